@@ -1,9 +1,10 @@
 """The array steps of an isolation forest (Liu, Ting and Zhou, ICDM 2008), run inside tasks.
 
 All trees of a forest advance together, one level at a time, and their nodes are listed in that
-order: the roots, then two children for each split node. A node is a feature and a value. The
-value is the threshold of a numeric split, the category that a categorical split sets apart
-(which is what any threshold on a one-hot column does), or the number of rows in a leaf.
+order: the roots, then for each level the first children of its split nodes and then the second
+ones. A node is a feature and a value. The value is the threshold of a numeric split, the category
+that a categorical split sets apart (which is what any threshold on a one-hot column does), or
+the number of rows in a leaf.
 
 A matrix here has one line per feature, the categorical codes first, and one column per row.
 """
@@ -14,69 +15,99 @@ LEAF = -1
 # Path lengths are summed as integers of this scale, so a score never depends on its batch.
 _PATH_SCALE = 2**40
 # Rows walked through the trees at once; sized for the processor's cache.
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 128
+
+
+def _at(array, positions, axis=None):
+    """Look up positions that are known to be valid; this mode is NumPy's fastest by far."""
+    return array.take(positions, axis, mode="wrap")
+
+
+def _numeric_bits(numbers):
+    """Each row's numeric ranks packed into one word, and the bits that each feature takes."""
+    words, masks, used = np.zeros(numbers.shape[1], np.uint64), [], 0
+    for line in numbers:
+        distinct, ranks = np.unique(line, return_inverse=True)
+        width = (distinct.size - 1).bit_length()
+        words |= ranks.astype(np.uint64) << used
+        masks.append((2**width - 1) << used)
+        used += width
+    return words, np.array(masks, np.uint64)
+
+
+def _one_hot_bits(codes, samples):
+    """The one-hot columns of the drawn rows as bits, and each tree's feature and code per bit.
+
+    A tree has bits only for the categories in its own sample, so a vocabulary of any size fits.
+    """
+    width = int(codes.max()) + 1
+    labels = (codes.astype(np.intp) + width * np.arange(len(codes))[:, None])[:, samples]
+    labels += width * len(codes) * np.arange(len(samples))[:, None]
+    drawn = np.zeros((len(samples), width * len(codes)), bool)
+    drawn.ravel()[labels] = True
+    bits = _at(np.cumsum(drawn, axis=1, dtype=np.uint64) - 1, labels).reshape(len(codes), -1)
+    n_bits = int(bits.max()) + 1
+    # Shifting by 64 or more gives 0, so each bit lands in exactly one word.
+    words = [np.bitwise_or.reduce(1 << (bits - first)) for first in range(0, n_bits, 64)]
+    return words, *np.divmod(np.argsort(~drawn, axis=1, kind="stable")[:, :n_bits], width)
 
 
 def grow(matrix, n_categorical, n_trees, sample_size, rng):
-    """Grow the trees, each on its own sample; returns the features and values of all nodes."""
-    samples = [rng.choice(matrix.shape[1], sample_size, replace=False) for _ in range(n_trees)]
-    members = np.concatenate(samples)
-    sizes = np.full(n_trees, sample_size)
+    """Grow the trees, each on its own sample; returns the features and values of all nodes.
+
+    A node is split on one of the numeric or one-hot columns that vary in it, drawn evenly. The
+    columns are packed into words, so that a few bitwise reductions show which ones do.
+    """
+    n_rows = matrix.shape[1]
+    samples = np.array([rng.choice(n_rows, sample_size, False, shuffle=False) for _ in range(n_trees)])
+    ranks, rank_masks = _numeric_bits(matrix[n_categorical:])
+    one_hot, bit_feature, bit_code = _one_hot_bits(matrix[:n_categorical], samples)
+    words = np.array([_at(ranks, samples.ravel()), *one_hot])
+    n_numeric, n_bits = rank_masks.size, bit_code.shape[1]
+
+    members, sizes = np.arange(samples.size), np.full(n_trees, sample_size)
     features, values = [], []
     for _ in range((sample_size - 1).bit_length()):
-        cells = matrix.take(members, axis=1)
+        starts = np.cumsum(sizes) - sizes
+        held = _at(words, members, axis=1)
+        differ = np.bitwise_or.reduceat(held, starts, axis=1) ^ np.bitwise_and.reduceat(held, starts, axis=1)
+        hot_bytes = np.ascontiguousarray(differ[1:].T, "<u8").view(np.uint8)
+        hot_varies = np.unpackbits(hot_bytes, axis=1, count=n_bits, bitorder="little").view(bool)
+        column = _draw_one(np.hstack([differ[0][:, None] & rank_masks != 0, hot_varies]), rng)
+
+        splits, is_hot = column >= 0, column >= n_numeric
+        bit = members[starts] // sample_size * n_bits + np.maximum(column - n_numeric, 0)
+        feature = np.where(is_hot, _at(bit_feature, bit), n_categorical + column)
         node_of = np.repeat(np.arange(sizes.size), sizes)
-        feature, value = _choose_splits(cells, node_of, sizes, n_categorical, rng)
-        features.append(feature)
-        values.append(value)
-
-        splits = feature != LEAF
-        moving = np.flatnonzero(splits[node_of])
-        parent = node_of[moving]
-        tested, limit = feature[parent], value[parent]
-        cell = cells[tested, moving]
-        goes_right = np.where(tested < n_categorical, cell == limit, cell > limit)
-        child = 2 * (np.cumsum(splits) - 1)[parent] + goes_right
-        sizes = np.bincount(child)
-        if not sizes.size:
-            break
-        by_child = np.argsort(child.astype(np.min_scalar_type(sizes.size)), kind="stable")
-        members = members[moving[by_child]]
+        cell = _at(matrix, _at(feature * n_rows, node_of) + _at(samples, members))
+        low, high = np.minimum.reduceat(cell, starts), np.maximum.reduceat(cell, starts)
+        cut = low + rng.random(sizes.size, np.float32) * (high - low)
+        value = np.where(is_hot, _at(bit_code, bit), np.where(cut < high, cut, low)).astype(np.float32)
+        features.append(np.where(splits, feature, LEAF))
+        values.append(np.where(splits, value, sizes))
+
+        above, up_to = _second_child_range(features[-1], value, n_categorical)
+        second = (cell > _at(above, node_of)) & (cell <= _at(up_to, node_of))
+        n_second = np.add.reduceat(second, starts, dtype=np.intp)[splits]
+        members = np.append(members.compress(_at(splits, node_of) & ~second), members.compress(second))
+        sizes = np.append(sizes[splits] - n_second, n_second)
     features.append(np.full(sizes.size, LEAF))
     values.append(sizes)
     return np.concatenate(features).astype("i1"), np.concatenate(values).astype("<f4")
 
 
-def _choose_splits(cells, node_of, sizes, n_categorical, rng):
-    """Draw, for each node, one of the numeric or one-hot columns that vary in it, and a cut."""
-    nodes = np.arange(sizes.size)
-    starts = np.cumsum(sizes) - sizes
-    lows = np.minimum.reduceat(cells, starts, axis=1)
-    highs = np.maximum.reduceat(cells, starts, axis=1)
-    options = (lows < highs).astype(np.int64)
-    categories = [_categories_by_node(codes, node_of) for codes in cells[:n_categorical]]
-    for line, (_, counts) in enumerate(categories):
-        options[line] *= counts
-
-    bounds = np.cumsum(options, axis=0)
-    pick = (rng.random(sizes.size) * bounds[-1]).astype(np.int64)
-    feature = np.argmax(pick < bounds, axis=0)
-    low, high = lows[feature, nodes], highs[feature, nodes]
-    cut = low + rng.random(sizes.size, dtype=np.float32) * (high - low)
-    value = np.minimum(cut, np.nextafter(high, low))
-    for line, (codes, counts) in enumerate(categories):
-        chosen = (feature == line) & (options[line] > 0)
-        value[chosen] = codes[(np.cumsum(counts) - bounds[line] + pick)[chosen]]
-    varies = bounds[-1] > 0
-    return np.where(varies, feature, LEAF), np.where(varies, value, sizes.astype(np.float32))
-
-
-def _categories_by_node(codes, node_of):
-    """The distinct codes of the first node, then of the next, and how many each node has."""
-    width = int(codes.max()) + 1
-    pairs = np.sort(node_of * width + codes.astype(np.int64))
-    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
-    return pairs % width, np.bincount(pairs // width)
+def _draw_one(allowed, rng):
+    """For each line, the position of one of its true entries, or -1 if it has none."""
+    entries = np.flatnonzero(allowed)
+    counts = np.bincount(entries // allowed.shape[1], minlength=len(allowed))
+    picks = np.cumsum(counts) - counts + (rng.random(counts.size) * counts).astype(np.intp)
+    return np.where(counts > 0, np.append(entries, 0)[picks] % allowed.shape[1], -1)
+
+
+def _second_child_range(features, values, n_categorical):
+    """A row goes to a node's second child if its cell is above the first and up to the second."""
+    categorical = features < n_categorical
+    return np.where(features == LEAF, np.inf, values - categorical), np.where(categorical, values, np.inf)
 
 
 def expected_depth(size):
@@ -88,31 +119,29 @@ def expected_depth(size):
 
 def score(matrix, n_categorical, n_trees, sample_size, features, values):
     """The anomaly score of each row: between 0 and 1, and higher the sooner it is isolated."""
-    splits = features != LEAF
-    splits_so_far = np.cumsum(splits)
-    # A row steps to the second child if above < cell <= up_to. A leaf steps to itself.
-    first_child = np.where(splits, n_trees + 2 * splits_so_far - 2, np.arange(features.size))
-    categorical = features < n_categorical
-    above = np.where(splits, values - categorical, np.inf)
-    up_to = np.where(categorical, values, np.inf)
+    # Both children of a leaf are the leaf itself, so all rows can take the same number of steps.
+    children = np.repeat(np.arange(features.size), 2).reshape(-1, 2)
+    depth = np.zeros(features.size)
+    start, end = 0, n_trees
+    while end < features.size:
+        parents = start + np.flatnonzero(features[start:end] != LEAF)
+        start, end = end, end + 2 * parents.size
+        children[parents] = np.arange(start, end).reshape(2, -1).T
+        depth[start:] += 1
+    leaf_sizes = np.where(features == LEAF, values, 1).astype(np.intp)
+    lengths = depth + expected_depth(np.arange(sample_size + 1))[leaf_sizes]
+    path = np.rint(lengths * _PATH_SCALE).astype(np.int64)
     tested = np.maximum(features, 0).astype(np.intp)
-
-    depth = np.zeros(features.size, dtype=np.int64)
-    level_end = n_trees
-    while level_end < features.size:
-        depth[level_end:] += 1
-        level_end = n_trees + 2 * splits_so_far[level_end - 1]
-    path = np.rint((depth + expected_depth(values)) * _PATH_SCALE).astype(np.int64)
+    above, up_to = _second_child_range(features, values, n_categorical)
 
     totals = np.empty(matrix.shape[1], dtype=np.int64)
-    for start in range(0, matrix.shape[1], _BLOCK_ROWS):
-        block = matrix[:, start : start + _BLOCK_ROWS].T
-        cells = block.ravel()
-        row_start = np.arange(0, cells.size, block.shape[1])[:, None]
-        node = np.arange(n_trees)[None, :]
-        for _ in range(depth[-1]):
-            cell = cells.take(row_start + tested.take(node))
-            node = first_child.take(node) + ((cell > above.take(node)) & (cell <= up_to.take(node)))
-        totals[start : start + _BLOCK_ROWS] = path.take(node).sum(axis=1)
+    for first in range(0, matrix.shape[1], _BLOCK_ROWS):
+        cells = matrix[:, first : first + _BLOCK_ROWS].T.ravel()
+        row_start = np.arange(0, cells.size, len(matrix))
+        node = np.arange(n_trees)[:, None]
+        for _ in range(int(depth[-1])):
+            cell = _at(cells, _at(tested, node) + row_start)
+            node = _at(children, node + node + ((cell > _at(above, node)) & (cell <= _at(up_to, node))))
+        totals[first : first + _BLOCK_ROWS] = _at(path, node).sum(axis=0)
     typical = n_trees * np.rint(expected_depth(sample_size) * _PATH_SCALE)
     return np.exp2(-totals / typical)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import DAY, micros, micros_between
 from dwellwatch.functions.sql import aggregate, literal, union_all
-from dwellwatch.operators.ordered import RunRule, runs, with_time_slice
+from dwellwatch.operators.ordered import RunRule, runs, sliced
 from dwellwatch.operators.readings import BATTERY_FIELDS
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint
@@ -56,7 +56,7 @@ def battery_discharge_fit(battery: DataFrame) -> DataFrame:
         last=("soc",),
         following=("soc",),
     )
-    current = runs(with_time_slice(charges), _BATTERY, cycle).where("next_soc IS NULL")
+    current = runs(sliced(charges, _BATTERY), _BATTERY, cycle).where("next_soc IS NULL")
     slope = f"regr_slope(soc, {micros_between('first_ts', 'ts')} / {micros(DAY)}L)"
     fitted = aggregate(
         charges.join(current, list(_BATTERY)).where("ts >= first_ts"),
@@ -89,7 +89,7 @@ def battery_drain_by_activity(battery: DataFrame, readings: DataFrame, catalog:
         last=(),
         following=("ts", "soc"),
     )
-    drops = runs(with_time_slice(timeline), _BATTERY, until_next_charge).selectExpr(
+    drops = runs(sliced(checkpoint(timeline), _BATTERY), _BATTERY, until_next_charge).selectExpr(
         *_BATTERY,
         "first_ts AS start_time",
         "next_ts AS end_time",

@@ -153,7 +153,7 @@ def daily_activity_profile(readings: DataFrame) -> DataFrame:
     Runs and periods span the whole history; their daily shares meet in one aggregation.
     """
     readings = checkpoint(readings.drop("bucket", "sensor", "received_at"))
-    transitions = room_transitions(readings)
+    transitions = checkpoint(room_transitions(readings))
 
     def dated(rows: DataFrame, day: str, *columns: str) -> DataFrame:
         return rows.selectExpr("home_id", f"{day} AS activity_date", *columns)

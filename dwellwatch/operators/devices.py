@@ -2,18 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import MILLISECOND, floor_div
+from dwellwatch.functions.clock import floor_div
 from dwellwatch.functions.sql import union_all
-from dwellwatch.operators.ordered import (
-    LOG_SPAN,
-    SLICE,
-    RunRule,
-    running,
-    runs,
-    slice_count,
-    without_copies,
-)
+from dwellwatch.operators.ordered import RunRule, running, runs, sliced, without_copies
 from dwellwatch.operators.readings import LOCATION_FIELD, SENSOR_VALUE
+from dwellwatch.sources.scratch import checkpoint
 
 # A device's clock restarts with every power cycle.
 _POWER_CYCLE = ("home_id", "device_id", "boot_no")
@@ -21,8 +14,7 @@ DEBOUNCE_SECONDS = 3
 
 
 def _by_device_time(rows: DataFrame) -> DataFrame:
-    width = max(1, LOG_SPAN // MILLISECOND // slice_count(rows.sparkSession))
-    return without_copies(rows.selectExpr("*", f"rtc_ms div {width} AS {SLICE}"), _POWER_CYCLE)
+    return without_copies(sliced(rows, _POWER_CYCLE, "rtc_ms"), _POWER_CYCLE)
 
 
 def debounce_triggers(triggers: DataFrame, delay_seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
@@ -70,7 +62,7 @@ def align_device_clock(triggers: DataFrame, syncs: DataFrame) -> DataFrame:
 
 def trigger_points(triggers: DataFrame, syncs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each debounced trigger as a point, with the `reason` if it cannot be stored as one."""
-    timed = align_device_clock(debounce_triggers(triggers), syncs)
+    timed = align_device_clock(checkpoint(debounce_triggers(triggers)), syncs)
     return timed.join(catalog.select("bucket", "measurement"), "bucket", "left").selectExpr(
         *triggers.columns,
         "measurement",

@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from dwellwatch.functions import isolation
 from dwellwatch.functions.sql import aggregate
 from dwellwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, with_features
-from dwellwatch.operators.ordered import SLICE, running, slice_count
+from dwellwatch.operators.ordered import running, sliced
+from dwellwatch.session import parallelism
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # The task code travels with the job, so executors need not have this package installed.
@@ -62,30 +63,36 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class _Shards:
-    """`rows` with their features and `shard`, and the `n_shards` of the `large` owners."""
+    """Some `moves`, the `n_shards` of their `large` owners, if any, and the `most` of those."""
 
     owner: str
-    rows: DataFrame
-    large: DataFrame
+    moves: DataFrame
+    large: DataFrame | None
     most: int
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Group by shard. Few bytes mean much work here, so the partitions are not merged."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(partitions, spark.sparkContext.defaultParallelism)
-        return rows.repartition(partitions, self.owner, "shard").groupBy(self.owner, "shard")
+        return rows.repartition(parallelism(rows.sparkSession), self.owner, "shard").groupBy(self.owner, "shard")
+
+    def with_shard_count(self, rows: DataFrame) -> DataFrame:
+        """Add the `n_shards` of each row's owner."""
+        if self.large is None:
+            return rows.selectExpr("*", "1 AS n_shards")
+        return rows.join(self.large, self.owner, "left").fillna(1, ["n_shards"])
+
+    @property
+    def rows(self) -> DataFrame:
+        """The moves with their features and `shard`."""
+        shard = "int(pmod(xxhash64(home_id, transition_seq, leave_time), n_shards)) AS shard"
+        return self.with_shard_count(with_features(self.moves)).selectExpr("*", shard)
 
 
 def _deal(transitions: DataFrame, owner: str, shard_rows: int) -> _Shards:
     moves = checkpoint(transitions)
     sizes = aggregate(moves, [owner], f"int(ceil(count(*) / {shard_rows})) AS n_shards")
-    large = checkpoint(sizes.where("n_shards > 1"))
-    (most,) = large.selectExpr("coalesce(max(n_shards), 1)").first()
-    large = broadcast_if_small(large)
-    shard = "int(pmod(xxhash64(home_id, transition_seq, leave_time), coalesce(n_shards, 1)))"
-    rows = with_features(moves).join(large, owner, "left").selectExpr("*", f"{shard} AS shard")
-    return _Shards(owner, rows, large, most)
+    (most,) = sizes.selectExpr("coalesce(max(n_shards), 1)").first()
+    large = broadcast_if_small(checkpoint(sizes.where("n_shards > 1"))) if most > 1 else None
+    return _Shards(owner, moves, large, most)
 
 
 def _matrix(moves: pa.Table, vocabularies: Sequence[pa.Array]) -> np.ndarray:
@@ -149,8 +156,7 @@ def _grow(shards: _Shards, rows: DataFrame, settings: ForestSettings, set_cutoff
 
 def _score(shards: _Shards, rows: DataFrame, forests: DataFrame) -> DataFrame:
     """Add `score` and `cutoff` to those of `rows` whose owner has a forest."""
-    copies = forests.selectExpr(shards.owner, "cutoff", *_TREE_COLUMNS)
-    copies = copies.join(shards.large, shards.owner, "left").fillna(1, ["n_shards"])
+    copies = shards.with_shard_count(forests.selectExpr(shards.owner, "cutoff", *_TREE_COLUMNS))
     copies = copies.selectExpr("*", f"explode(sequence(0, n_shards - 1, {_FAN_OUT})) AS lowest")
     if shards.most > _FAN_OUT:
         copies = copies.repartition(shards.most // _FAN_OUT + 1, shards.owner, "lowest")
@@ -185,13 +191,11 @@ def score_cutoffs(
 ) -> DataFrame:
     """Per owner and contamination, the `cutoff` and how many of its scores lie above it.
 
-    The cutoff is the exact, linearly interpolated quantile. Scores are ranked in slices of their
-    range, so an owner's scores never meet in one task.
+    The cutoff is the exact, linearly interpolated quantile. A large owner's scores are ranked in
+    slices of their range, and so never meet in one task.
     """
-    distinct = aggregate(scores, [owner, "score"], "count(*) AS times").selectExpr(
-        "*", f"int(score * {slice_count(scores.sparkSession)}) AS {SLICE}"
-    )
-    ranked = running(distinct, [owner], ["score"], totals={"rank": "times"})
+    distinct = checkpoint(aggregate(scores, [owner, "score"], "count(*) AS times"))
+    ranked = running(sliced(distinct, [owner], "bigint(score * 1e12D)"), [owner], ["score"], totals={"rank": "times"})
     quantiles = ", ".join(
         f"'{share}', double({'NULL' if share == AUTO else repr(str(1 - share))})"
         for share in contaminations
@@ -224,11 +228,11 @@ def fit_forests(
 ) -> DataFrame:
     """One row per owner with at least two moves: its trees, vocabularies and cutoff."""
     shards = _deal(transitions, owner, settings.shard_rows)
-    ordinary = _grow(shards, shards.rows.where("n_shards IS NULL"), settings, set_cutoff=True)
+    ordinary = _grow(shards, shards.rows.where("n_shards = 1"), settings, set_cutoff=True)
     if shards.most == 1:
         return ordinary
 
-    rows = shards.rows.where("n_shards IS NOT NULL")
+    rows = shards.rows.where("n_shards > 1")
     trees = checkpoint(_grow(shards, rows, settings, set_cutoff=False))
     cutoffs = score_cutoffs(_score(shards, rows, trees), [settings.contamination], owner)
     ends = rows.selectExpr(owner, "posexplode(array(from_loc, to_loc)) AS (side, location)")

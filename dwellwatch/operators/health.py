@@ -15,7 +15,6 @@ from dwellwatch.functions.clock import (
     utc_date,
 )
 from dwellwatch.functions.sql import aggregate, over, union_all
-from dwellwatch.operators.ordered import SLICE, time_slice
 from dwellwatch.settings import HOME, OUTAGE
 from dwellwatch.sources.scratch import checkpoint
 
@@ -55,21 +54,20 @@ def sensor_outage_causes(
 ) -> DataFrame:
     """For each sensor gap, what the rest of the home did meanwhile, and so the likely cause.
 
-    Gaps meet the other activity on home and slice of time. A home's silence that begins inside a
+    Gaps meet the other activity on home and day. A home's silence that begins inside a
     sensor's gap also ends inside it, so it is counted where it begins.
     """
     readings = checkpoint(readings.selectExpr(*SENSOR, "ts"))
-    spark = readings.sparkSession
     gap = [*SENSOR, "gap_start", "gap_end"]
-    slices = f"sequence({time_slice(spark, 'gap_start')}, {time_slice(spark, 'gap_end')})"
-    gap_slices = _gaps(readings, SENSOR, longer_than).selectExpr("*", f"explode({slices}) AS {SLICE}")
+    days = f"sequence({step_number('gap_start', DAY)}, {step_number('gap_end', DAY)})"
+    gap_days = _gaps(readings, SENSOR, longer_than).selectExpr("*", f"explode({days}) AS day")
     activity = union_all(
         readings.selectExpr("home_id", "ts", "true AS is_motion"),
         battery.selectExpr("home_id", "ts", "false AS is_motion"),
         _gaps(readings, HOME, longer_than).selectExpr("home_id", "gap_start AS ts", f"{_GAP_US} AS silent_us"),
-    ).selectExpr("*", f"{time_slice(spark)} AS {SLICE}")
+    ).selectExpr("*", f"{step_number('ts', DAY)} AS day")
     # The reading that opens a gap always joins, so no gap is lost.
-    meanwhile = activity.join(gap_slices, ["home_id", SLICE]).where("ts >= gap_start AND ts < gap_end")
+    meanwhile = activity.join(gap_days, ["home_id", "day"]).where("ts >= gap_start AND ts < gap_end")
     counted = aggregate(
         meanwhile,
         gap,

@@ -21,7 +21,7 @@ from dwellwatch.functions.clock import (
     wall_clock,
 )
 from dwellwatch.functions.sql import over
-from dwellwatch.operators.ordered import RunRule, runs, with_time_slice
+from dwellwatch.operators.ordered import RunRule, runs, sliced
 from dwellwatch.settings import ASLEEP, HOME, LONG_PAUSE, OUTSIDE, UNKNOWN_LOCATION
 
 TRANSITION_COLUMNS = ("transition_seq", "from_loc", "to_loc", "leave_time", "enter_time")
@@ -53,7 +53,7 @@ def visit_runs(
         following=("ts", "location"),
         totals={"moves_before": n_moves},
     )
-    return runs(with_time_slice(readings), keys, rule).selectExpr(
+    return runs(sliced(readings, keys), keys, rule).selectExpr(
         *keys,
         "run_no AS group_id",
         "last_location AS location",

@@ -6,8 +6,9 @@ from dwellwatch.functions.clock import MILLISECOND, TimeRange, floor_time
 from dwellwatch.functions.sql import aggregate, literal, literals
 from dwellwatch.functions.text import display_time_text
 from dwellwatch.operators.events import BURGLARY_EVENT, EMERGENCY_EVENT, ENVELOPE_MEMBER
-from dwellwatch.operators.ordered import SLICE, numbered, time_slice
+from dwellwatch.operators.ordered import BY_TIME, Slicing, numbered, sliced
 from dwellwatch.settings import HOME
+from dwellwatch.sources.scratch import checkpoint
 
 TODO, INFO = "todo", "info"
 INFO_LEVEL, ALERT_LEVEL = 1, 2
@@ -62,8 +63,12 @@ def current_items(
     return items.where(period.covers("ts") if period else "true").selectExpr(*ITEM_COLUMNS)
 
 
-def _feed(items: DataFrame, kind: str, period: TimeRange, order: list[str], slices: str) -> DataFrame:
-    shown = items.where(f"kind = '{kind}' AND {period.covers('ts')}").selectExpr("*", f"{slices} AS {SLICE}")
+def recent_items(items: DataFrame, kind: str, period: TimeRange) -> DataFrame:
+    """The items of one kind in a period."""
+    return items.where(f"kind = {literal(kind)} AND {period.covers('ts')}")
+
+
+def _feed(shown: DataFrame, kind: str, order: list[str]) -> DataFrame:
     return numbered(shown, HOME, order, "feed_position").selectExpr(
         "home_id",
         "feed_position",
@@ -81,15 +86,15 @@ def _feed(items: DataFrame, kind: str, period: TimeRange, order: list[str], slic
 
 def todo_feed(items: DataFrame, period: TimeRange) -> DataFrame:
     """Each home's to-dos of the period, most urgent and then oldest first, labelled for display."""
-    by_time = time_slice(items.sparkSession, span=period.length)
-    slices = f"struct(-bigint(item_level) AS urgency, {by_time} AS age)"
-    return _feed(items, TODO, period, ["item_level DESC", "ts", "seq"], slices)
+    shown = checkpoint(recent_items(items, TODO, period))
+    by_urgency = Slicing.measure(shown, HOME).apply(shown, outer="-bigint(item_level)")
+    return _feed(by_urgency, TODO, ["item_level DESC", "ts", "seq"])
 
 
 def info_feed(items: DataFrame, period: TimeRange) -> DataFrame:
     """Each home's information items of the period, newest first, labelled for display."""
-    by_time = time_slice(items.sparkSession, span=period.length)
-    return _feed(items, INFO, period, ["ts DESC", "seq"], f"-{by_time}")
+    shown = checkpoint(recent_items(items, INFO, period))
+    return _feed(sliced(shown, HOME, f"-{BY_TIME}"), INFO, ["ts DESC", "seq"])
 
 
 def alert_todos(events: DataFrame) -> DataFrame:

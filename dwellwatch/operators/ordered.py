@@ -1,55 +1,88 @@
-"""Order-dependent operators that never put all rows of one key into one task.
+"""Order-dependent operators that never put all rows of a large key into one task.
 
-Nearly every analysis walks a home's rows in time order, and one home may hold a large share of
-all rows. So the order is cut into slices. Windows run per key and slice; the last row of each
-slice sums it up; a second window over those summaries alone works out what each slice inherits
-from its neighbours; and a join hands that back. Results are exact and do not depend on the cuts.
+Nearly every analysis walks a home's rows in time order, and one home may hold a third of all
+rows. So the keys are measured first. An ordinary key takes a plain window: one shuffle, nothing
+stored. The order of a large key is cut into slices instead. Windows run per slice; the last row
+of each slice sums it up; a second window over those summaries alone works out what each slice
+inherits from its neighbours; and a join hands that back. Results do not depend on the cuts.
 
-Inputs carry the slice in the column `SLICE`, which must never decrease along the order. Keys
-must not be null.
+Inputs carry their slice in the column `SLICE`, which `sliced` adds. Keys must not be null.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType
 
 from dwellwatch.functions.clock import micros
-from dwellwatch.functions.sql import EARLIER, SO_FAR, over
+from dwellwatch.functions.sql import EARLIER, SO_FAR, WHOLE, aggregate, over
+from dwellwatch.session import parallelism
 from dwellwatch.sources.scratch import checkpoint
 
+# Null for an ordinary key, and of type void if no key is large.
 SLICE = "order_slice"
-SLICES_SETTING = "spark.dwellwatch.slices"
-_MIN_SLICES = 32
+BY_TIME = "unix_micros(ts)"
 
-# The least time that the rows of a large key are expected to spread over.
-HISTORY_SPAN = timedelta(days=32)
-LOG_SPAN = timedelta(days=2)
+# A key with more rows than this is large. One task orders that many in a second or two.
+LARGE_KEY_SETTING, _LARGE_KEY_ROWS = "spark.dwellwatch.largeKeyRows", 250_000
+# Slices are this many times smaller than a large key, or than an average shuffle partition.
+_FINENESS = 8
+# Slices are sized as if a key's rows spread over no more than this, so that a few stray
+# timestamps cannot widen them.
+_WIDEST_SPREAD = micros(timedelta(days=32))
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Slices per span: enough to make each slice of a dominant key an ordinary partition's size."""
-    if chosen := spark.conf.get(SLICES_SETTING, None):
-        return int(chosen)
-    return max(_MIN_SLICES, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
-
-
-def time_slice(spark: SparkSession, time: str = "ts", span: timedelta = HISTORY_SPAN) -> str:
-    """The slice that a timestamp falls in."""
-    return f"(unix_micros({time}) div {max(1, micros(span) // slice_count(spark))}L)"
-
-
-def with_time_slice(rows: DataFrame, time: str = "ts", span: timedelta = HISTORY_SPAN) -> DataFrame:
-    """Add the `SLICE` column. One that is already there is kept, and with it its shuffle."""
-    if SLICE in rows.columns:
-        return rows
-    return rows.selectExpr("*", f"{time_slice(rows.sparkSession, time, span)} AS {SLICE}")
+@dataclass(frozen=True)
+class Slicing:
+    """The `large` keys of some rows, if any, each with the width of its slices."""
+
+    keys: Sequence[str]
+    position: str
+    large: DataFrame | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], position: str = BY_TIME) -> "Slicing":
+        """Count the rows per key, reading only the keys and `position`.
+
+        `position` is a whole number that never falls along the order.
+        Only a fixed multiple of the partition count is sliced, largest first, which bounds the
+        broadcast. Any other key is then smaller than an average partition.
+        """
+        spark = rows.sparkSession
+        limit = int(spark.conf.get(LARGE_KEY_SETTING, str(_LARGE_KEY_ROWS)))
+        most = _FINENESS * parallelism(spark)
+        spread = f"least(double(max({position})) - min({position}), {_WIDEST_SPREAD}D)"
+        sizes = aggregate(rows, keys, "count(*) AS n_rows", f"{spread} AS spread")
+        n_slices = f"least({_FINENESS} * n_rows / {limit}, {most})"
+        large = sizes.where(f"n_rows > {limit}").orderBy("n_rows", ascending=False).limit(most)
+        large = checkpoint(large.selectExpr(*keys, f"bigint(spread / {n_slices}) + 1 AS slice_width"))
+        return cls(keys, position, None if large.isEmpty() else large.hint("broadcast"))
+
+    def apply(self, rows: DataFrame, outer: str | None = None) -> DataFrame:
+        """Add the `SLICE` column. `outer` is a term that the order puts before the position."""
+        if self.large is None:
+            return rows.selectExpr("*", f"NULL AS {SLICE}")
+        number = f"({self.position}) div slice_width"
+        if outer:
+            number = f"IF(slice_width IS NULL, NULL, struct({outer} AS outer, {number} AS number))"
+        return rows.join(self.large, list(self.keys), "left").selectExpr(*rows.columns, f"{number} AS {SLICE}")
+
+
+def sliced(rows: DataFrame, keys: Sequence[str], position: str = BY_TIME) -> DataFrame:
+    """Measure and slice `rows`. Slices that are already there are kept, and with them their shuffle."""
+    return rows if SLICE in rows.columns else Slicing.measure(rows, keys, position).apply(rows)
+
+
+def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """What windows over sliced `rows` are partitioned by."""
+    return list(keys) if rows.schema[SLICE].dataType == NullType() else [*keys, SLICE]
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop repeated rows in the same shuffle that `runs` or `running` will use."""
-    return rows.repartition(*keys, SLICE).distinct()
+    return rows.repartition(*slice_keys(rows, keys)).distinct()
 
 
 @dataclass(frozen=True)
@@ -76,7 +109,24 @@ class RunRule:
 
 def runs(rows: DataFrame, keys: Sequence[str], rule: RunRule) -> DataFrame:
     """One row per longest stretch of consecutive rows, with its `run_no` from 1 and `n_rows`."""
-    pieces = checkpoint(_runs_within_slices(rows, keys, rule))
+    group = slice_keys(rows, keys)
+    ordinary = _runs_within(rows.where(f"{SLICE} IS NULL"), group, rule).selectExpr(
+        *keys,
+        "runs_before + 1 AS run_no",
+        "bigint(n_rows) AS n_rows",
+        *(f"first_{c}" for c in rule.first),
+        *(f"last_{c}" for c in rule.last),
+        *(f"next_{c}" for c in rule.following),
+        *rule.totals,
+    )
+    if SLICE not in group:
+        return ordinary
+    pieces = checkpoint(_runs_within(rows.where(f"{SLICE} IS NOT NULL"), group, rule))
+    return ordinary.unionByName(_joined_up(pieces, keys, rule))
+
+
+def _joined_up(pieces: DataFrame, keys: Sequence[str], rule: RunRule) -> DataFrame:
+    """Whole runs from the runs within slices; each takes the place of its last piece."""
     inherited = _runs_across_slices(pieces.where("is_tail"), keys, rule)
     resumes = "row_no = n_rows AND resumed IS NOT NULL"
     return (
@@ -94,16 +144,15 @@ def runs(rows: DataFrame, keys: Sequence[str], rule: RunRule) -> DataFrame:
     )
 
 
-def _runs_within_slices(rows: DataFrame, keys: Sequence[str], rule: RunRule) -> DataFrame:
-    """The runs of each slice taken alone. Its last one, the tail, also shows its first row."""
-    group = [*keys, SLICE]
+def _runs_within(rows: DataFrame, group: Sequence[str], rule: RunRule) -> DataFrame:
+    """The runs of each group taken alone. Its last one, the tail, also shows its first row."""
     in_order = over(group, rule.order)
     looked_ahead = list(dict.fromkeys([*rule.first, *rule.following]))
     last_rows = rows.selectExpr(
         *group,
         *rule.order,
         f"row_number() {in_order} AS row_no",
-        f"lead({SLICE}) {in_order} IS NULL AS is_tail",
+        f"lead(true) {in_order} IS NULL AS is_tail",
         *(f"{c} AS last_{c}" for c in rule.last),
         *(f"lead({c}) {in_order} AS next_{c}" for c in looked_ahead),
         *(f"first({c}) {over(group, rule.order, SO_FAR)} AS head_{c}" for c in looked_ahead),
@@ -160,46 +209,55 @@ def running(
     order: Sequence[str],
     *,
     totals: Mapping[str, str] | None = None,
+    highest: Mapping[str, str] | None = None,
     latest: Mapping[str, str] | None = None,
     upcoming: Mapping[str, str] | None = None,
     keep: str = "true",
 ) -> DataFrame:
     """Add columns that depend on the rows around each row; return the rows that meet `keep`.
 
-    Each mapping goes from a new column's name to an expression. `totals` sums it up to and
-    including the row, and over the whole key as `overall_<name>`. `latest` takes its last value
-    that is not null up to and including the row, which makes an as-of join when facts and
-    questions share the input. `upcoming` takes its first such value after the row.
+    Each mapping goes from a new column's name to an expression. Up to and including the row,
+    `totals` sums it, `highest` takes its maximum and `latest` its last value that is not null,
+    which makes an as-of join when facts and questions share the input. `upcoming` takes its first
+    such value after the row. Each total also comes over the whole key, as `overall_<name>`.
     """
-    totals, latest, upcoming = totals or {}, latest or {}, upcoming or {}
-    group = [*keys, SLICE]
+    totals, highest, latest, upcoming = totals or {}, highest or {}, latest or {}, upcoming or {}
+    group = slice_keys(rows, keys)
+    given = [name for name in rows.columns if name != SLICE]
     in_order, so_far = over(group, order), over(group, order, SO_FAR)
     local = rows.selectExpr(
         "*",
-        f"lead({SLICE}) {in_order} IS NULL AS is_tail",
+        f"lead(true) {in_order} IS NULL AS is_tail",
         *(f"coalesce(sum({term}) {so_far}, 0) AS {name}" for name, term in totals.items()),
+        *(f"sum({term}) {over(group, order, WHOLE)} AS overall_{name}" for name, term in totals.items()),
+        *(f"max({value}) {so_far} AS {name}" for name, value in highest.items()),
         *(f"last({value}, true) {so_far} AS {name}" for name, value in latest.items()),
         *(f"lead({value}) IGNORE NULLS {in_order} AS {name}" for name, value in upcoming.items()),
         *(f"first({value}, true) {so_far} AS head_{name}" for name, value in upcoming.items()),
     )
-    local = checkpoint(local.where(f"is_tail OR ({keep})"))
-
-    earlier = over(keys, [SLICE], EARLIER)
-    later = over(keys, [f"{SLICE} DESC"], EARLIER)
-    inherited = local.where("is_tail").selectExpr(
+    overall = [f"overall_{name}" for name in totals]
+    ordinary = local.where(f"{SLICE} IS NULL AND ({keep})")
+    ordinary = ordinary.selectExpr(*given, *totals, *overall, *highest, *latest, *upcoming)
+    if SLICE not in group:
+        return ordinary
+
+    pieces = checkpoint(local.where(f"{SLICE} IS NOT NULL AND (is_tail OR ({keep}))").drop(*overall))
+    earlier, later = over(keys, [SLICE], EARLIER), over(keys, [f"{SLICE} DESC"], EARLIER)
+    inherited = pieces.where("is_tail").selectExpr(
         *group,
         *(f"coalesce(sum({name}) {earlier}, 0) AS inherited_{name}" for name in totals),
         *(f"sum({name}) {over(keys)} AS overall_{name}" for name in totals),
+        *(f"max({name}) {earlier} AS inherited_{name}" for name in highest),
         *(f"last({name}, true) {earlier} AS inherited_{name}" for name in latest),
         *(f"last(head_{name}, true) {later} AS inherited_{name}" for name in upcoming),
     )
-    return (
-        local.where(keep)
-        .join(inherited, group)
-        .selectExpr(
-            *(name for name in rows.columns if name != SLICE),
+    large = pieces.where(keep).join(inherited, group)
+    return ordinary.unionByName(
+        large.selectExpr(
+            *given,
             *(f"{name} + inherited_{name} AS {name}" for name in totals),
-            *(f"overall_{name}" for name in totals),
+            *overall,
+            *(f"greatest({name}, inherited_{name}) AS {name}" for name in highest),
             *(f"coalesce({name}, inherited_{name}) AS {name}" for name in [*latest, *upcoming]),
         )
     )

@@ -14,13 +14,13 @@ from dwellwatch.functions.clock import (
 )
 from dwellwatch.functions.sql import aggregate, literals
 from dwellwatch.functions.text import hours_minutes_text
-from dwellwatch.operators.ordered import SLICE, numbered
+from dwellwatch.operators.ordered import numbered, sliced
 from dwellwatch.settings import ASLEEP, HOME, OUTSIDE
+from dwellwatch.sources.scratch import checkpoint
 
 # Daily totals count a day up to 23:59:59.999999 and then add a whole second, so each midnight
 # that a period crosses adds this much.
 MIDNIGHT_PAD_US = 999_999
-_MOVES_PER_SLICE = 2**18
 
 
 def state_changes(transitions: DataFrame, keys: Sequence[str] = HOME) -> DataFrame:
@@ -28,10 +28,10 @@ def state_changes(transitions: DataFrame, keys: Sequence[str] = HOME) -> DataFra
     changes = transitions.selectExpr(
         *keys,
         "transition_seq",
-        f"transition_seq div {_MOVES_PER_SLICE} AS {SLICE}",
         "leave_time AS ts",
         "stack(2, to_loc, true, from_loc, false) AS (state, begins)",
     ).where(f"state IN ({literals([ASLEEP, OUTSIDE])})")
+    changes = sliced(checkpoint(changes), keys, "transition_seq")
     return numbered(changes, [*keys, "state", "begins"], ["transition_seq"], "occurrence")
 
 

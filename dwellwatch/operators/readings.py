@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import aggregate, literal, literals, over
-from dwellwatch.operators.ordered import HISTORY_SPAN, SLICE, with_time_slice
+from dwellwatch.operators.ordered import SLICE, Slicing, slice_keys
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # How devices label real data, and the series that hold locations and battery levels.
 SENSOR_VALUE = "sensor-value"
@@ -63,19 +64,16 @@ def sensor_readings(
 ) -> DataFrame:
     """The latest write of each motion or door reading, with its sensor and the catalog's room.
 
-    The result is partitioned by key and `SLICE`, so forming runs needs no second shuffle.
+    The result is sliced and partitioned for the ordered operators, which then need no shuffle.
     """
-    writes = _enabled_writes(during(points, period), catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
-    sliced = with_time_slice(writes, span=period.length if period else HISTORY_SPAN)
-    latest = aggregate(
-        sliced.repartition(*keys, SLICE),
-        [*keys, SLICE, "ts", "bucket"],
-        "max(seq) AS seq",
-        "max_by(value_str, seq) AS location",
-        "max_by(received_at, seq) AS received_at",
-    )
+    points = during(points, period)
+    writes = _enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
+    writes = Slicing.measure(points, HOME).apply(writes)
+    by_point = over(slice_keys(writes, keys), ["ts", "bucket", "seq"])
+    is_replaced = f"(lead(ts) {by_point} = ts AND lead(bucket) {by_point} = bucket) IS TRUE"
+    latest = writes.selectExpr("*", f"{is_replaced} AS is_replaced").where("NOT is_replaced")
     return latest.join(_sensors(catalog), "bucket").selectExpr(
-        "seq", *keys, "ts", "bucket", "sensor", "room", "location", "received_at", SLICE
+        "seq", *keys, "ts", "bucket", "sensor", "room", "value_str AS location", "received_at", SLICE
     )
 
 
@@ -117,15 +115,13 @@ def all_telemetry(readings: DataFrame, battery: DataFrame) -> DataFrame:
     return motion.unionByName(levels, allowMissingColumns=True)
 
 
-def sensor_timeline_codes(readings: DataFrame) -> DataFrame:
-    """Give each reading the position of its sensor among the home's sorted sensor names.
+def sensor_codes(readings: DataFrame) -> DataFrame:
+    """The position of each sensor among its home's sorted names. Repeated writes do no harm."""
+    sensors = readings.selectExpr("home_id", "sensor").distinct()
+    return sensors.selectExpr("*", f"row_number() {over(HOME, ['sensor'])} - 1 AS sensor_code")
 
-    The names travel back to the readings slice by slice, so a large home is not one join key.
-    """
-    readings = with_time_slice(readings)
-    per_slice = aggregate(readings, ["home_id", SLICE], "collect_set(sensor) AS seen")
-    names = f"array_sort(array_distinct(flatten(collect_set(array_sort(seen)) {over(HOME)})))"
-    sensors = per_slice.selectExpr("home_id", SLICE, f"{names} AS sensors")
-    return readings.join(sensors, ["home_id", SLICE]).selectExpr(
-        "seq", "home_id", "ts", "sensor", "int(array_position(sensors, sensor) - 1) AS sensor_code"
-    )
+
+def sensor_timeline(readings: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each reading's time with the code of its sensor."""
+    coded = readings.join(broadcast_if_small(checkpoint(codes)), ["home_id", "sensor"])
+    return coded.selectExpr("seq", "home_id", "ts", "sensor", "sensor_code")

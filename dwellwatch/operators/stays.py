@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import micros_between, seconds_between
 from dwellwatch.functions.sql import aggregate
-from dwellwatch.operators.ordered import RunRule, runs, with_time_slice
+from dwellwatch.operators.ordered import RunRule, runs, sliced
 from dwellwatch.settings import DOOR_ROOM, HOME, UNKNOWN_ROOM
 
 STAY_COLUMNS = ("group_id", "room", "start_time", "end_time", "duration_seconds")
@@ -32,7 +32,7 @@ def room_runs(
         last=("ts", "room"),
         following=("ts", "room"),
     )
-    return runs(with_time_slice(readings), keys, rule).selectExpr(
+    return runs(sliced(readings, keys), keys, rule).selectExpr(
         *keys,
         "run_no AS group_id",
         "last_room AS room",

@@ -49,8 +49,8 @@ def _inventory(version: int) -> str:
     as_of = f"(time_bucket(INTERVAL 12 HOUR, {_CLOCK}) - INTERVAL {12 * (version - 1)} HOUR)"
     from_moves = (
         f"""SELECT '{model_type}', home_id, count(*), len(list_distinct(list(from_loc) || list(to_loc)))
-            FROM {transitions(recent(hours, as_of))} GROUP BY ALL"""
-        for model_type, hours in (("motion", 168), ("burglary", 1008))
+            FROM {transitions(recent(hours, as_of))} GROUP BY ALL HAVING count(*) >= {fewest}"""
+        for model_type, hours, fewest in (("motion", 168, 1), ("burglary", 1008, 2))
     )
     return f"""
         SELECT model_type, {version} AS version, home_id, {as_of} AS as_of, n_inputs, n_places FROM (

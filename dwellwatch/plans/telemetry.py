@@ -106,7 +106,8 @@ def all_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_timeline_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading with a small number for its sensor, to plot a home's activity over time."""
-    return readings.sensor_timeline_codes(Fleet(spark, folder).readings())
+    fleet = Fleet(spark, folder)
+    return readings.sensor_timeline(fleet.readings(), readings.sensor_codes(fleet.reading_writes()))
 
 
 def scan_series(

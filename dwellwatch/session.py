@@ -22,3 +22,8 @@ _RECOMMENDED = {
 def session_builder(app_name: str = "dwellwatch") -> SparkSession.Builder:
     """A builder with the recommended settings; the master and sizes are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=_RECOMMENDED)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

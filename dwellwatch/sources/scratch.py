@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
 
+_checkpointed: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,8 +30,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and once, for plans that read them more than once."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpointed:
+        _shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpointed.add(rows)
+    return rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
