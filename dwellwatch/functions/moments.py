@@ -16,18 +16,15 @@ _SQUARED_DEVIATIONS = (
     f" - {_REST} / n_stays * {_REST})"
 )
 
-MEAN_US = f"({_WHOLE} + {_REST} / n_stays)"
-STD_US = f"IF(n_stays > 1, sqrt(greatest({_SQUARED_DEVIATIONS}, 0D) / (n_stays - 1)), 0D)"
-MEAN_AND_STD = (f"{MEAN_US} / 1e6D AS mean_seconds", f"{STD_US} / 1e6D AS std_seconds")
-
-
-def squared(length_us: str) -> str:
-    return f"(CAST({length_us} AS DECIMAL(18)) * CAST({length_us} AS DECIMAL(18)))"
+_MEAN_US = f"({_WHOLE} + {_REST} / n_stays)"
+_STD_US = f"IF(n_stays > 1, sqrt(greatest({_SQUARED_DEVIATIONS}, 0D) / (n_stays - 1)), 0D)"
+MEAN_AND_STD = (f"{_MEAN_US} / 1e6D AS mean_seconds", f"{_STD_US} / 1e6D AS std_seconds")
 
 
 def moments_of(length_us: str) -> dict[str, str]:
     """What one stay adds to each of the `MOMENTS`."""
-    return dict(zip(MOMENTS, ("1L", length_us, squared(length_us))))
+    wide = f"CAST({length_us} AS DECIMAL(18))"
+    return dict(zip(MOMENTS, ("1L", length_us, f"({wide} * {wide})")))
 
 
 def moment_sums(length_us: str) -> list[str]:

@@ -11,6 +11,7 @@ from dwellwatch.operators.notifications import (
     dismissal_keys,
 )
 from dwellwatch.sources.inputs import SCHEMAS
+from dwellwatch.sources.scratch import checkpoint
 from dwellwatch.sources.table import TableSpec
 from dwellwatch.sources.warehouse import Warehouse
 
@@ -68,7 +69,7 @@ def receive_posts(warehouse: Warehouse, posts: DataFrame) -> None:
 
 def dismiss(warehouse: Warehouse, dismissals: DataFrame) -> None:
     """Delete the dismissed items, and remember the dismissals for posts that arrive later."""
-    keys = dismissal_keys(dismissals).distinct()
+    keys = checkpoint(dismissal_keys(dismissals).distinct())
     warehouse.table(DISMISSED).insert_missing(keys)
     warehouse.table(NOTIFICATIONS).delete(keys)
 

@@ -12,12 +12,13 @@ _LATEST_EPOCH_MS = "4e12D"
 
 
 def _if_string(member: str) -> str:
-    return f"IF(startswith(to_json({member}), '\"'), string({member}), NULL)"
+    return f"IF(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
 
 
 def _if_number(member: str) -> str:
-    """The number as text, so that no digit is lost before it is converted."""
-    return f"IF(left(to_json({member}), 1) BETWEEN '-' AND '9', to_json({member}), NULL)"
+    """Still as a variant, so that no digit is lost before the number is converted."""
+    kind = f"substring_index(schema_of_variant({member}), '(', 1)"
+    return f"IF({kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE'), {member}, NULL)"
 
 
 def parse_reading_lines(lines: DataFrame) -> DataFrame:

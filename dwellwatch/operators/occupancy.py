@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import WEEK, day_segment, micros, micros_between, utc_date
-from dwellwatch.functions.moments import MEAN_AND_STD, MEAN_US, STD_US, moment_sums, squared
-from dwellwatch.functions.sql import aggregate, over
+from dwellwatch.functions.moments import MEAN_AND_STD, moment_sums
+from dwellwatch.functions.sql import aggregate
 from dwellwatch.operators.stays import STAY_LENGTH_US, room_stays
 from dwellwatch.settings import EMERGENCY_THRESHOLD, HOME
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
@@ -62,47 +62,39 @@ def trimmed_occupancy_stats(
 ) -> DataFrame:
     """Refit each room without the stays its statistics flag, until none is flagged.
 
-    The passes work on a histogram of lengths and share one shuffle. The calendar bounds that
-    histogram however many stays a home has: stays do not overlap, so k different lengths take at
-    least k(k-1)/2 ticks of the clock. A year of millisecond times allows 250,000 of them.
+    The passes work on one row per room, a histogram of its lengths, and need no further shuffle.
+    The calendar bounds that histogram however many stays a home has: stays do not overlap, so k
+    different lengths take at least k(k-1)/2 ticks of the clock. A year of millisecond times
+    allows 250,000 of them.
     """
-    kept = aggregate(stays, [*_ROOM, f"{STAY_LENGTH_US} AS length_us"], "count(*) AS times")
-    kept = kept.selectExpr(
-        "*",
-        f"{squared('length_us')} * times AS squares",
-        f"sum(times) {over(_ROOM)} AS n_at_start",
-        "0 AS n_rounds",
-    )
-    carried = [name for name in kept.columns if name != "n_rounds"]
-    summary = {
-        "n_stays": "sum(times)",
-        "total_us": "sum(times * length_us)",
-        "square_us": "sum(squares)",
-        "shortest_us": "min(length_us)",
-        "longest_us": "max(length_us)",
-    }
-    band = (f"{MEAN_US} AS mean_us", f"{threshold} * {STD_US} AS reach_us")
-    flags_some = "greatest(longest_us - mean_us, mean_us - shortest_us) > reach_us"
-    for _ in range(max_passes):
-        fitted = kept.selectExpr("*", *(f"{v} {over(_ROOM)} AS {k}" for k, v in summary.items()))
-        kept = (
-            fitted.selectExpr("*", *band)
-            .where("abs(length_us - mean_us) <= reach_us")
-            .selectExpr(*carried, f"n_rounds + int({flags_some}) AS n_rounds")
-        )
-    final = aggregate(
-        kept, [*_ROOM, "n_at_start", "n_rounds"], *(f"{v} AS {k}" for k, v in summary.items())
-    )
-    return final.selectExpr("*", *band).selectExpr(
-        *_ROOM,
-        "n_at_start AS n_stays",
-        "n_stays AS n_kept",
-        "n_rounds",
-        *MEAN_AND_STD,
-        f"NOT {flags_some} AS converged",
+    lengths = aggregate(stays, [*_ROOM, f"{STAY_LENGTH_US} AS us"], "count(*) AS times")
+    rooms = aggregate(lengths, _ROOM, "sum(times) AS n_stays", "sort_array(collect_list(struct(us, times))) AS bars")
+    refitted = _fit("last.inliers", "last.n_rounds + 1", threshold)
+    fit = f"""aggregate(array_repeat(0, {max_passes}), {_fit("bars", "0", threshold)},
+        (last, pass) -> IF(size(last.inliers) = last.n_bars, last, {refitted}))"""
+    return rooms.selectExpr(*_ROOM, "n_stays", f"inline(array({fit}))").selectExpr(
+        *_ROOM, "n_stays", "n_kept", "n_rounds", "mean_seconds", "std_seconds", "size(inliers) = n_bars AS converged"
     )
 
 
+def _fit(bars: str, n_rounds: str, threshold: float) -> str:
+    """The statistics of a histogram, and the `inliers` among its bars that they do not flag.
+
+    Each sum is handed on as a lambda argument. As a column of its own, the optimizer could move
+    it into the loop that uses it and compute it again for every bar.
+    """
+    mean = "(sums.us / sums.n)"
+    std = "sqrt(squares / greatest(sums.n - 1, 1))"
+    return f"""aggregate({bars}, struct(0L AS n, 0L AS us),
+        (sums, bar) -> struct(sums.n + bar.times AS n, sums.us + bar.times * bar.us AS us),
+        sums -> aggregate({bars}, 0D,
+            (squares, bar) -> squares + bar.times * pow(bar.us - {mean}, 2),
+            squares -> struct(
+                {n_rounds} AS n_rounds, sums.n AS n_kept, size({bars}) AS n_bars,
+                {mean} / 1e6D AS mean_seconds, {std} / 1e6D AS std_seconds,
+                filter({bars}, bar -> abs(bar.us - {mean}) <= {threshold} * {std}) AS inliers)))"""
+
+
 def fleet_stay_quantiles(stays: DataFrame) -> DataFrame:
     """Typical and extreme stay lengths per room over all homes, from mergeable sketches."""
     sketched = aggregate(

@@ -57,8 +57,8 @@ class Slicing:
         sizes = aggregate(rows, keys, "count(*) AS n_rows", f"{spread} AS spread")
         n_slices = f"least({_FINENESS} * n_rows / {limit}, {most})"
         large = sizes.where(f"n_rows > {limit}").orderBy("n_rows", ascending=False).limit(most)
-        large = checkpoint(large.selectExpr(*keys, f"bigint(spread / {n_slices}) + 1 AS slice_width"))
-        return cls(keys, position, None if large.isEmpty() else large.hint("broadcast"))
+        widths = large.selectExpr(*keys, f"bigint(spread / {n_slices}) + 1 AS slice_width").toArrow()
+        return cls(keys, position, spark.createDataFrame(widths).hint("broadcast") if widths.num_rows else None)
 
     def apply(self, rows: DataFrame, outer: str | None = None) -> DataFrame:
         """Add the `SLICE` column. `outer` is a term that the order puts before the position."""
@@ -224,12 +224,12 @@ def running(
     totals, highest, latest, upcoming = totals or {}, highest or {}, latest or {}, upcoming or {}
     group = slice_keys(rows, keys)
     given = [name for name in rows.columns if name != SLICE]
-    in_order, so_far = over(group, order), over(group, order, SO_FAR)
+    in_order, so_far, whole = over(group, order), over(group, order, SO_FAR), over(group, order, WHOLE)
     local = rows.selectExpr(
         "*",
         f"lead(true) {in_order} IS NULL AS is_tail",
         *(f"coalesce(sum({term}) {so_far}, 0) AS {name}" for name, term in totals.items()),
-        *(f"sum({term}) {over(group, order, WHOLE)} AS overall_{name}" for name, term in totals.items()),
+        *(f"coalesce(sum({term}) {whole}, 0) AS overall_{name}" for name, term in totals.items()),
         *(f"max({value}) {so_far} AS {name}" for name, value in highest.items()),
         *(f"last({value}, true) {so_far} AS {name}" for name, value in latest.items()),
         *(f"lead({value}) IGNORE NULLS {in_order} AS {name}" for name, value in upcoming.items()),

@@ -1,6 +1,7 @@
 """File access through Hadoop, so that any folder the cluster can reach will do."""
 
 import json
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,11 @@ class Files:
             raise FileExistsError(f"{folder}/{name} was written by another job")
         _made_here.add(f"{folder}/{name}")
 
+    def touch_in_order(self, paths: list[str]) -> None:
+        """Give the files rising modification times that end now."""
+        for moment, path in enumerate(paths, start=int(time.time() * 1000) - len(paths)):
+            self._system.setTimes(self._path(path), moment, -1)
+
     def new_folder(self, prefix: str) -> str:
         """An unused path that starts with `prefix`, for this process to write to."""
         folder = f"{prefix}{uuid.uuid4().hex}"

@@ -49,9 +49,9 @@ class Inputs:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name in _CONFIGURATION:
-            if Files(self.spark, self.folder).size(self._path(name)) <= _CONFIGURATION_LIMIT_BYTES:
+            if Files(self.spark, self.folder).size(self.path(name)) <= _CONFIGURATION_LIMIT_BYTES:
                 return rows.hint("broadcast")
         return rows
 
@@ -60,15 +60,15 @@ class Inputs:
 
         Jobs that load a table into a store use this, so a broken delivery never reaches it.
         """
-        found = dict(self.spark.read.parquet(self._path(name)).dtypes)
+        found = dict(self.spark.read.parquet(self.path(name)).dtypes)
         problems = [
             f"{field.name} is {found.get(field.name, 'missing')}, expected {expected}"
             for field in StructType.fromDDL(SCHEMAS[name])
             if found.get(field.name) != (expected := field.dataType.simpleString())
         ]
         if problems:
-            raise SchemaError(f"{self._path(name)}: {'; '.join(problems)}")
+            raise SchemaError(f"{self.path(name)}: {'; '.join(problems)}")
         return self.read(name)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import date_of, from_micros
 from dwellwatch.functions.sql import over
 from dwellwatch.sources.files import Files, Manifest
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # Spark's folder name for rows whose partition value is null. It sorts after every date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -145,7 +147,8 @@ class Table:
         Naming the `partitions` that the rows fall in saves a pass over them.
         """
         stored = self.read(self.touched_by(rows) if partitions is None else partitions)
-        self.append(rows.join(stored, list(self.spec.key), "left_anti"))
+        same_key = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
+        self.append(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         self.replace([], rows)
@@ -155,8 +158,10 @@ class Table:
 
     def delete(self, matches: DataFrame) -> None:
         """Remove the rows that equal one of `matches` in all of its columns."""
+        matches = checkpoint(matches)
         if partitions := self.touched_by(matches):
-            self.replace(partitions, self.read(partitions).join(matches, matches.columns, "left_anti"))
+            survivors = self.read(partitions).join(broadcast_if_small(matches), matches.columns, "left_anti")
+            self.replace(partitions, survivors)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """In one step, empty the given partitions and add `rows` to whichever they belong to."""

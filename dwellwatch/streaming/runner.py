@@ -3,12 +3,15 @@
 import math
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dwellwatch.jobs.parallel import side_by_side
 from dwellwatch.sources.files import Files
+from dwellwatch.sources.inputs import Inputs
 from dwellwatch.sources.scratch import checkpoint
 from dwellwatch.sources.warehouse import Warehouse
 
@@ -35,18 +38,30 @@ def start(
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
 
 
-def replay(log: DataFrame, arrival: str, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a log to the folder `inbox` in order of `arrival`, and stream it from there.
+def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFrame:
+    """Read a raw table as a stream of about so many `batches`.
 
-    The stream takes about `batches` batches. Delivering a log again only repeats its rows.
+    A table of enough files is streamed where it lies. Any other is first delivered to the folder
+    `inbox` in order of arrival; delivering it again only repeats its rows.
     """
-    spark = log.sparkSession
-    files = Files(spark, inbox)
-    n_before = len(files.names_in(inbox))
+    log, folder = inputs.read_checked(table), inputs.path(table)
+    n_files = len(log.inputFiles())
+    if n_files < batches:
+        folder, n_files = f"{inbox}/*", _deliver(log, inbox, batches)
+    reader = inputs.spark.readStream.schema(log.schema)
+    return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
+
+
+def _deliver(log: DataFrame, inbox: str, n_parts: int) -> int:
+    """Write a log as parts of about equal size, oldest first; returns the number of files."""
+    arrival = "received_at" if "received_at" in log.columns else "ts"
     times = log.selectExpr(f"unix_micros({arrival}) AS at")
-    cuts = times.approxQuantile("at", [part / batches for part in range(1, batches)], 0.01)
+    cuts = times.approxQuantile("at", [part / n_parts for part in range(1, n_parts)], 0.01)
     reached = ["true", *(f"{arrival} >= timestamp_micros({int(cut)}L)" for cut in cuts), "false"]
-    for this_part, next_part in pairwise(reached):
-        log.where(f"{this_part} AND NOT ({next_part})").write.mode("append").parquet(inbox)
-    per_batch = math.ceil((len(files.names_in(inbox)) - n_before) / batches)
-    return spark.readStream.schema(log.schema).option("maxFilesPerTrigger", max(1, per_batch)).parquet(inbox)
+    files = Files(log.sparkSession, inbox)
+    parts = {files.new_folder(f"{inbox}/"): log.where(f"{a} AND NOT ({b})") for a, b in pairwise(reached)}
+    side_by_side(log.sparkSession, [partial(part.write.parquet, folder) for folder, part in parts.items()])
+    # A file stream takes files in the order of their modification times.
+    written = [f"{folder}/{name}" for folder in parts for name in files.names_in(folder)]
+    files.touch_in_order(written)
+    return len(written)
