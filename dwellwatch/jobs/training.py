@@ -13,7 +13,7 @@ from dwellwatch.jobs.dashboard import post
 from dwellwatch.jobs.parallel import side_by_side
 from dwellwatch.operators.forest import FOREST_COLUMNS, ForestSettings, fit_forests
 from dwellwatch.operators.movement import room_transitions
-from dwellwatch.operators.notifications import info_items
+from dwellwatch.operators.notifications import INFO, new_items
 from dwellwatch.operators.occupancy import occupancy_stats
 from dwellwatch.operators.stays import room_stays
 from dwellwatch.settings import BURGLARY_LOOK_BACK, LONG_PAUSE, MOTION_LOOK_BACK, OCCUPANCY_LOOK_BACK
@@ -99,8 +99,9 @@ def publish_missing(warehouse: Warehouse, source: ReadingSource, due: Iterable[t
 def announce(warehouse: Warehouse, published: Iterable[tuple[Recipe, datetime]]) -> None:
     """Tell each home that has a model in one of these versions, once per version."""
     items = (
-        info_items(
+        new_items(
             warehouse.versions(recipe.spec).load_as_of(as_of),
+            INFO,
             f"New {recipe.model_type} model",
             "as_of",
             literal(f"It was trained on the readings of the last {recipe.look_back / HOUR:g} hours."),

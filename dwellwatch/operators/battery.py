@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import DAY, micros, micros_between
 from dwellwatch.functions.sql import aggregate, literal, union_all
-from dwellwatch.operators.ordered import RunRule, runs, sliced
+from dwellwatch.operators.ordered import RunRule, Slicing, running, runs, sliced
 from dwellwatch.operators.readings import BATTERY_FIELDS
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint
@@ -49,20 +49,23 @@ def _charges(battery: DataFrame) -> DataFrame:
 def battery_discharge_fit(battery: DataFrame) -> DataFrame:
     """A straight line through each battery's charge since it was last charged, and when it ends."""
     charges = checkpoint(_charges(battery))
-    cycle = RunRule(
-        order=("ts",),
-        continues=f"next_soc - last_soc <= {RECHARGE_JUMP}",
-        first=("ts",),
-        last=("soc",),
-        following=("soc",),
+    slicing = Slicing.measure(charges, _BATTERY)
+    paired = running(slicing.apply(charges), _BATTERY, ["ts"], upcoming={"next_soc": "soc"})
+    recharge = f"int((next_soc - soc > {RECHARGE_JUMP}) IS TRUE)"
+    counted = running(
+        slicing.apply(paired),
+        _BATTERY,
+        ["ts"],
+        totals={"recharges": recharge, "end_us": "IF(next_soc IS NULL, unix_micros(ts), 0)"},
     )
-    current = runs(sliced(charges, _BATTERY), _BATTERY, cycle).where("next_soc IS NULL")
-    slope = f"regr_slope(soc, {micros_between('first_ts', 'ts')} / {micros(DAY)}L)"
+    # Counting time from the last reading keeps the numbers small and the fit precise.
+    slope = f"regr_slope(soc, (unix_micros(ts) - overall_end_us) / {micros(DAY)}L)"
     fitted = aggregate(
-        charges.join(current, list(_BATTERY)).where("ts >= first_ts"),
-        [*_BATTERY, "first_ts AS cycle_start"],
+        counted.where(f"recharges - {recharge} = overall_recharges"),
+        _BATTERY,
+        "min(ts) AS cycle_start",
         "count(*) AS n_points",
-        "max(last_soc) AS last_soc",
+        "max_by(soc, ts) AS last_soc",
         f"IF(abs({slope}) < {_FLAT_SLOPE}, 0D, {slope}) AS soc_per_day",
     )
     return fitted.selectExpr("*", "IF(soc_per_day < 0, last_soc / -soc_per_day, NULL) AS days_left")

@@ -11,7 +11,8 @@ from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint
 
 TODO, INFO = "todo", "info"
-INFO_LEVEL, ALERT_LEVEL = 1, 2
+# The level at which the jobs post each kind.
+_POSTED_LEVELS = {TODO: 2, INFO: 1}
 DISPLAY_ZONE = "Europe/Berlin"
 
 ITEM_COLUMNS = ("seq", "home_id", "kind", "ts", "title", "item_level", "body")
@@ -106,22 +107,22 @@ def alert_todos(events: DataFrame) -> DataFrame:
         f"'{TODO}' AS kind",
         _WHOLE_MILLISECONDS,
         f"CASE event_name {titles} END AS title",
-        f"{ALERT_LEVEL} AS item_level",
+        f"{_POSTED_LEVELS[TODO]} AS item_level",
         f"concat('{{', {ENVELOPE_MEMBER}, '}}') AS body",
     )
 
 
-def info_items(rows: DataFrame, title: str, time: str, body: str, revision: int = 0) -> DataFrame:
-    """An information item per row; `time` and `body` are expressions over it.
+def new_items(rows: DataFrame, kind: str, title: str, time: str, body: str, revision: int = 0) -> DataFrame:
+    """An urgent to-do or an information item per row; `time` and `body` are expressions over it.
 
     Posting an item again changes it only under a higher `revision`.
     """
     return rows.selectExpr(
         f"{revision}L AS seq",
         "home_id",
-        f"'{INFO}' AS kind",
+        f"'{kind}' AS kind",
         f"{floor_time(time, MILLISECOND)} AS ts",
         f"{literal(title)} AS title",
-        f"{INFO_LEVEL} AS item_level",
+        f"{_POSTED_LEVELS[kind]} AS item_level",
         f"{body} AS body",
     )

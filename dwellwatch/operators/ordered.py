@@ -85,6 +85,11 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*slice_keys(rows, keys)).distinct()
 
 
+def _slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of the large keys, spread by slice even if they come partitioned by key alone."""
+    return rows.where(f"{SLICE} IS NOT NULL").repartition(*group)
+
+
 @dataclass(frozen=True)
 class RunRule:
     """What makes a run, and what to report about it.
@@ -121,7 +126,7 @@ def runs(rows: DataFrame, keys: Sequence[str], rule: RunRule) -> DataFrame:
     )
     if SLICE not in group:
         return ordinary
-    pieces = checkpoint(_runs_within(rows.where(f"{SLICE} IS NOT NULL"), group, rule))
+    pieces = checkpoint(_runs_within(_slices(rows, group), group, rule))
     return ordinary.unionByName(_joined_up(pieces, keys, rule))
 
 
@@ -225,7 +230,7 @@ def running(
     group = slice_keys(rows, keys)
     given = [name for name in rows.columns if name != SLICE]
     in_order, so_far, whole = over(group, order), over(group, order, SO_FAR), over(group, order, WHOLE)
-    local = rows.selectExpr(
+    within = (
         "*",
         f"lead(true) {in_order} IS NULL AS is_tail",
         *(f"coalesce(sum({term}) {so_far}, 0) AS {name}" for name, term in totals.items()),
@@ -236,12 +241,12 @@ def running(
         *(f"first({value}, true) {so_far} AS head_{name}" for name, value in upcoming.items()),
     )
     overall = [f"overall_{name}" for name in totals]
-    ordinary = local.where(f"{SLICE} IS NULL AND ({keep})")
+    ordinary = rows.where(f"{SLICE} IS NULL").selectExpr(*within).where(keep)
     ordinary = ordinary.selectExpr(*given, *totals, *overall, *highest, *latest, *upcoming)
     if SLICE not in group:
         return ordinary
 
-    pieces = checkpoint(local.where(f"{SLICE} IS NOT NULL AND (is_tail OR ({keep}))").drop(*overall))
+    pieces = checkpoint(_slices(rows, group).selectExpr(*within).where(f"is_tail OR ({keep})").drop(*overall))
     earlier, later = over(keys, [SLICE], EARLIER), over(keys, [f"{SLICE} DESC"], EARLIER)
     inherited = pieces.where("is_tail").selectExpr(
         *group,

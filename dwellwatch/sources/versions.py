@@ -73,11 +73,10 @@ class Versions:
         by_time = {micros(_time_of(entry)): entry for entry in self._manifest.read()[1]}
         return self._read(by_time.get(micros(as_of)), {})
 
-    def load_latest(self, moment: datetime) -> DataFrame:
-        """The latest version that does not lie in the future of `moment`."""
-        entries = self._manifest.read()[1]
-        known = (entry for entry in entries if micros(_time_of(entry)) <= micros(moment))
-        return self._read(next(known, None), {})
+    def load_before(self, moment: datetime) -> DataFrame:
+        """The latest version from before `moment`, so that a repeated check meets the same model."""
+        earlier = (entry for entry in self._manifest.read()[1] if micros(_time_of(entry)) < micros(moment))
+        return self._read(next(earlier, None), {})
 
     def unused_folders(self) -> list[str]:
         """Expired or unfinished versions left by earlier runs, for a retention job to clear."""
