@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import aggregate, literal, literals, over
-from dwellwatch.operators.ordered import SLICE, Slicing, slice_keys
+from dwellwatch.operators.ordered import SLICE, Slicing, slice_keys, sliced
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
@@ -56,22 +56,29 @@ def reading_writes(points: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def latest_writes(writes: DataFrame, keys: Sequence[str] = HOME) -> DataFrame:
+    """Of the writes of each reading, the one with the highest `seq`, once.
+
+    The result is sliced and partitioned for the ordered operators, which then need no shuffle.
+    """
+    writes = sliced(writes, HOME)
+    by_point = over(slice_keys(writes, keys), ["ts", "bucket", "seq"])
+    is_replaced = f"(lead(ts) {by_point} = ts AND lead(bucket) {by_point} = bucket) IS TRUE"
+    marked = writes.repartition(*slice_keys(writes, keys)).selectExpr("*", f"{is_replaced} AS is_replaced")
+    return marked.where("NOT is_replaced").drop("is_replaced")
+
+
 def sensor_readings(
     points: DataFrame,
     catalog: DataFrame,
     period: TimeRange | None = None,
     keys: Sequence[str] = HOME,
 ) -> DataFrame:
-    """The latest write of each motion or door reading, with its sensor and the catalog's room.
-
-    The result is sliced and partitioned for the ordered operators, which then need no shuffle.
-    """
+    """The `latest_writes` of the motion and door sensors, with their names and the catalog's room."""
     points = during(points, period)
     writes = _enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
-    writes = Slicing.measure(points, HOME).apply(writes)
-    by_point = over(slice_keys(writes, keys), ["ts", "bucket", "seq"])
-    is_replaced = f"(lead(ts) {by_point} = ts AND lead(bucket) {by_point} = bucket) IS TRUE"
-    latest = writes.selectExpr("*", f"{is_replaced} AS is_replaced").where("NOT is_replaced")
+    # Counting all of a home's points overstates its readings a little, but reads only two columns.
+    latest = latest_writes(Slicing.measure(points, HOME).apply(writes), keys)
     return latest.join(_sensors(catalog), "bucket").selectExpr(
         "seq", *keys, "ts", "bucket", "sensor", "room", "value_str AS location", "received_at", SLICE
     )

@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that take upserts and deletes and survive a stop at any point."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,6 +16,8 @@ from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # Spark's folder name for rows whose partition value is null. It sorts after every date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Each append adds a folder to a partition; at this many, the next one merges them.
+MAX_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -165,7 +168,13 @@ class Table:
 
     def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
         """In one step, empty the given partitions and add `rows` to whichever they belong to."""
-        self._commit(partitions, self._conformed(rows).hint("rebalance", self.spec.partition))
+        partitions = set(partitions)
+        counts = Counter(map(_partition_of, self.folders()))
+        crowded = {partition for partition, count in counts.items() if count >= MAX_FOLDERS} - partitions
+        rows = self._conformed(rows)
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+        self._commit(partitions | crowded, rows.hint("rebalance", self.spec.partition))
 
     def discard_replaced(self) -> None:
         """Remove what the last change replaced now, without waiting for its readers."""

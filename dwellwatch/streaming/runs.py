@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellwatch.functions.clock import MICROSECOND, TimeRange, from_micros, utc_date
 from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.operators.movement import TRANSITION_COLUMNS, moves_after, visit_runs
+from dwellwatch.operators.readings import latest_writes
 from dwellwatch.operators.stays import IS_STAY, STAY_COLUMNS, room_runs
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 from dwellwatch.sources.table import Table, TableSpec
 from dwellwatch.sources.warehouse import Warehouse
-from dwellwatch.streaming.arrivals import Arrival, follow_readings, stored_readings
+from dwellwatch.streaming.arrivals import Arrival, follow_readings, logged_writes
 
 
 def _by_closing_date(name: str, columns: str) -> TableSpec:
@@ -44,7 +45,7 @@ TRANSITIONS = _by_closing_date(
 
 
 def _rebuilt(
-    readings: Table,
+    log: Table,
     arrival: Arrival,
     in_doubt: DataFrame,
     form_runs: Callable[..., DataFrame],
@@ -72,11 +73,11 @@ def _rebuilt(
     (oldest,) = restarts.selectExpr("min(unix_micros(from_ts))").first()
     restarts = broadcast_if_small(restarts)
     needed = (
-        stored_readings(readings, TimeRange(from_micros(oldest), readings.newest("ts") + MICROSECOND))
+        logged_writes(log, TimeRange(from_micros(oldest), log.newest("ts") + MICROSECOND))
         .join(restarts, "home_id")
         .where("ts > from_ts OR (ts = from_ts AND (seq < from_seq) IS NOT TRUE)")
     )
-    runs = form_runs(needed, also_first=["seq"])
+    runs = form_runs(latest_writes(needed), also_first=["seq"])
     return runs.join(restarts, "home_id").selectExpr(
         *(f"{name} + {name}_offset AS {name}" if name in counters else name for name in runs.columns)
     )
@@ -87,9 +88,9 @@ def start_stays(
 ) -> StreamingQuery:
     """Keep `ROOM_RUNS`, and with it the `closed_stays`, current from a stream of points."""
 
-    def derive(readings: Table, arrival: Arrival, _: int) -> None:
+    def derive(log: Table, arrival: Arrival, _: int) -> None:
         runs = arrival.reopen(warehouse.table(ROOM_RUNS), "closed_at")
-        runs.settle(_rebuilt(readings, arrival, runs.in_doubt, room_runs, "start_time", {"group_id": 1}))
+        runs.settle(_rebuilt(log, arrival, runs.in_doubt, room_runs, "start_time", {"group_id": 1}))
 
     return follow_readings(points, catalog, warehouse, "stays", derive, every)
 
@@ -105,10 +106,10 @@ def start_transitions(
 ) -> StreamingQuery:
     """Keep `VISITS` and `TRANSITIONS` current from a stream of points."""
 
-    def derive(readings: Table, arrival: Arrival, _: int) -> None:
+    def derive(log: Table, arrival: Arrival, _: int) -> None:
         visits = arrival.reopen(warehouse.table(VISITS), "closed_at")
         counters = {"group_id": 1, "moves_before": 0}
-        rebuilt = checkpoint(_rebuilt(readings, arrival, visits.in_doubt, visit_runs, "enter_time", counters))
+        rebuilt = checkpoint(_rebuilt(log, arrival, visits.in_doubt, visit_runs, "enter_time", counters))
         moves = arrival.reopen(warehouse.table(TRANSITIONS), "closed_at")
         moves.settle(moves_after(rebuilt, ("home_id", "closed_at")))
         visits.settle(rebuilt)
