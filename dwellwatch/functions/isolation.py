@@ -23,33 +23,30 @@ def _at(array, positions, axis=None):
     return array.take(positions, axis, mode="wrap")
 
 
-def _numeric_bits(numbers):
-    """Each row's numeric ranks packed into one word, and the bits that each feature takes."""
-    words, masks, used = np.zeros(numbers.shape[1], np.uint64), [], 0
+def _packed_numbers(numbers):
+    """Each row's numeric ranks in one word, the mask of each feature, and the bits they take."""
+    word, masks, used = np.zeros(numbers.shape[1], np.uint64), [], 0
     for line in numbers:
         distinct, ranks = np.unique(line, return_inverse=True)
         width = (distinct.size - 1).bit_length()
-        words |= ranks.astype(np.uint64) << used
+        word |= ranks.astype(np.uint64) << used
         masks.append((2**width - 1) << used)
         used += width
-    return words, np.array(masks, np.uint64)
+    return word, np.array(masks, np.uint64), used
 
 
-def _one_hot_bits(codes, samples):
-    """The one-hot columns of the drawn rows as bits, and each tree's feature and code per bit.
+def _one_hot_columns(codes, samples):
+    """The one-hot columns that each drawn row sets, and each tree's feature and code per column.
 
-    A tree has bits only for the categories in its own sample, so a vocabulary of any size fits.
+    A tree has columns only for the categories in its own sample, so a vocabulary of any size fits.
     """
     width = int(codes.max()) + 1
-    labels = (codes.astype(np.intp) + width * np.arange(len(codes))[:, None])[:, samples]
+    labels = _at(codes.astype(np.intp) + width * np.arange(len(codes))[:, None], samples, axis=1)
     labels += width * len(codes) * np.arange(len(samples))[:, None]
     drawn = np.zeros((len(samples), width * len(codes)), bool)
     drawn.ravel()[labels] = True
-    bits = _at(np.cumsum(drawn, axis=1, dtype=np.uint64) - 1, labels).reshape(len(codes), -1)
-    n_bits = int(bits.max()) + 1
-    # Shifting by 64 or more gives 0, so each bit lands in exactly one word.
-    words = [np.bitwise_or.reduce(1 << (bits - first)) for first in range(0, n_bits, 64)]
-    return words, *np.divmod(np.argsort(~drawn, axis=1, kind="stable")[:, :n_bits], width)
+    columns = _at(np.cumsum(drawn, axis=1, dtype=np.uint64) - 1, labels).reshape(len(codes), -1)
+    return columns, *np.divmod(np.argsort(~drawn, axis=1, kind="stable")[:, : int(columns.max()) + 1], width)
 
 
 def grow(matrix, n_categorical, n_trees, sample_size, rng):
@@ -60,29 +57,29 @@ def grow(matrix, n_categorical, n_trees, sample_size, rng):
     """
     n_rows = matrix.shape[1]
     samples = np.array([rng.choice(n_rows, sample_size, False, shuffle=False) for _ in range(n_trees)])
-    ranks, rank_masks = _numeric_bits(matrix[n_categorical:])
-    one_hot, bit_feature, bit_code = _one_hot_bits(matrix[:n_categorical], samples)
-    words = np.array([_at(ranks, samples.ravel()), *one_hot])
-    n_numeric, n_bits = rank_masks.size, bit_code.shape[1]
+    ranks, rank_masks, n_rank_bits = _packed_numbers(matrix[n_categorical:])
+    hot, hot_feature, hot_code = _one_hot_columns(matrix[:n_categorical], samples)
+    n_numeric, n_hot = rank_masks.size, hot_code.shape[1]
+    # Shifting by 64 or more gives 0, so each bit lands in exactly one word.
+    words = np.array([np.bitwise_or.reduce(1 << (hot + n_rank_bits - at)) for at in range(0, n_rank_bits + n_hot, 64)])
+    words[0] |= _at(ranks, samples.ravel())
 
     members, sizes = np.arange(samples.size), np.full(n_trees, sample_size)
     features, values = [], []
     for _ in range((sample_size - 1).bit_length()):
         starts = np.cumsum(sizes) - sizes
-        held = _at(words, members, axis=1)
-        differ = np.bitwise_or.reduceat(held, starts, axis=1) ^ np.bitwise_and.reduceat(held, starts, axis=1)
-        hot_bytes = np.ascontiguousarray(differ[1:].T, "<u8").view(np.uint8)
-        hot_varies = np.unpackbits(hot_bytes, axis=1, count=n_bits, bitorder="little").view(bool)
-        column = _draw_one(np.hstack([differ[0][:, None] & rank_masks != 0, hot_varies]), rng)
+        differ = _differing_bits(_at(words, members, axis=1), starts)
+        hot_varies = np.unpackbits(differ.view(np.uint8), axis=1, count=n_rank_bits + n_hot, bitorder="little")
+        column = _draw_one(np.hstack([differ[:, :1] & rank_masks != 0, hot_varies[:, n_rank_bits:].view(bool)]), rng)
 
         splits, is_hot = column >= 0, column >= n_numeric
-        bit = members[starts] // sample_size * n_bits + np.maximum(column - n_numeric, 0)
-        feature = np.where(is_hot, _at(bit_feature, bit), n_categorical + column)
+        slot = members[starts] // sample_size * n_hot + np.maximum(column - n_numeric, 0)
+        feature = np.where(is_hot, _at(hot_feature, slot), n_categorical + column)
         node_of = np.repeat(np.arange(sizes.size), sizes)
         cell = _at(matrix, _at(feature * n_rows, node_of) + _at(samples, members))
         low, high = np.minimum.reduceat(cell, starts), np.maximum.reduceat(cell, starts)
         cut = low + rng.random(sizes.size, np.float32) * (high - low)
-        value = np.where(is_hot, _at(bit_code, bit), np.where(cut < high, cut, low)).astype(np.float32)
+        value = np.where(is_hot, _at(hot_code, slot), np.where(cut < high, cut, low)).astype(np.float32)
         features.append(np.where(splits, feature, LEAF))
         values.append(np.where(splits, value, sizes))
 
@@ -96,6 +93,14 @@ def grow(matrix, n_categorical, n_trees, sample_size, rng):
     return np.concatenate(features).astype("i1"), np.concatenate(values).astype("<f4")
 
 
+def _differing_bits(words, starts):
+    """For each node, whose rows begin at one of `starts`, the bits in which they are not all alike."""
+    steps = np.empty_like(words)
+    np.bitwise_xor(words[:, 1:], words[:, :-1], out=steps[:, 1:])
+    steps[:, starts] = 0
+    return np.ascontiguousarray(np.bitwise_or.reduceat(steps, starts, axis=1).T, "<u8")
+
+
 def _draw_one(allowed, rng):
     """For each line, the position of one of its true entries, or -1 if it has none."""
     entries = np.flatnonzero(allowed)

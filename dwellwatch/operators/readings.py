@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import aggregate, literal, literals, over
-from dwellwatch.operators.ordered import SLICE, Slicing, slice_keys, sliced
+from dwellwatch.operators.ordered import SLICE, slice_keys, sliced
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
@@ -30,11 +30,9 @@ def during(rows: DataFrame, period: TimeRange | None) -> DataFrame:
 def _enabled_writes(
     points: DataFrame, catalog: DataFrame, measurements: Sequence[str], fields: Sequence[str]
 ) -> DataFrame:
-    wanted = points.where(
-        f"ts IS NOT NULL AND point_type = '{SENSOR_VALUE}' AND field IN ({literals(fields)})"
-        f" AND measurement IN ({literals(measurements)})"
-    )
-    return wanted.join(catalog.where("enabled"), ["bucket", "measurement"], "left_semi")
+    wanted = points.where(f"ts IS NOT NULL AND field IN ({literals(fields)}) AND point_type = '{SENSOR_VALUE}'")
+    enabled = catalog.where(f"enabled AND measurement IN ({literals(measurements)})")
+    return wanted.join(enabled, ["bucket", "measurement"], "left_semi")
 
 
 def _sensors(catalog: DataFrame) -> DataFrame:
@@ -75,10 +73,9 @@ def sensor_readings(
     keys: Sequence[str] = HOME,
 ) -> DataFrame:
     """The `latest_writes` of the motion and door sensors, with their names and the catalog's room."""
-    points = during(points, period)
-    writes = _enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
     # Counting all of a home's points overstates its readings a little, but reads only two columns.
-    latest = latest_writes(Slicing.measure(points, HOME).apply(writes), keys)
+    points = sliced(during(points, period), HOME)
+    latest = latest_writes(_enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD]), keys)
     return latest.join(_sensors(catalog), "bucket").selectExpr(
         "seq", *keys, "ts", "bucket", "sensor", "room", "value_str AS location", "received_at", SLICE
     )
