@@ -34,13 +34,13 @@ def dispatch(warehouse: Warehouse, events: DataFrame, rules: DataFrame) -> DataF
     may overlap earlier input, and a stop between the two writes loses and doubles nothing.
     """
     outbox, unconsumed = warehouse.table(OUTBOX), warehouse.table(UNCONSUMED_EVENTS)
-    sent = outbox.read()
+    revision, sent = outbox.revision(), outbox.read()
     offered = deliveries(events, rules).unionByName(unconsumed.read().drop("rule"))
     used = sent.selectExpr("rule_name", "explode(consumed) AS seq")
     matches = checkpoint(match_events(offered.join(used, ["rule_name", "seq"], "left_anti"), rules))
 
     counts = aggregate(sent, CONSUMER, "max(firing_no) AS n_sent")
     fired = envelopes(matches).join(counts, list(CONSUMER), "left")
-    outbox.append(fired.selectExpr("*", "coalesce(n_sent, 0) + match_no AS firing_no"))
+    outbox.replace([], fired.selectExpr("*", "coalesce(n_sent, 0) + match_no AS firing_no"), revision)
     unconsumed.overwrite(matches.where("fired_at IS NULL"))
     return outbox.read().drop("consumed", "rule")

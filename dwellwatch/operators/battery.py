@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import DAY, micros, micros_between
 from dwellwatch.functions.sql import aggregate, literal, union_all
-from dwellwatch.operators.ordered import RunRule, Slicing, running, runs, sliced
+from dwellwatch.operators.ordered import RunRule, running, runs
 from dwellwatch.operators.readings import BATTERY_FIELDS
+from dwellwatch.operators.slicing import Slicing, sliced
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import floor_div
 from dwellwatch.functions.sql import union_all
-from dwellwatch.operators.ordered import RunRule, running, runs, sliced, without_copies
+from dwellwatch.operators.ordered import RunRule, running, runs
 from dwellwatch.operators.readings import LOCATION_FIELD, SENSOR_VALUE
+from dwellwatch.operators.slicing import sliced_without_copies
 from dwellwatch.sources.scratch import checkpoint
 
 # A device's clock restarts with every power cycle.
@@ -13,10 +14,6 @@ _POWER_CYCLE = ("home_id", "device_id", "boot_no")
 DEBOUNCE_SECONDS = 3
 
 
-def _by_device_time(rows: DataFrame) -> DataFrame:
-    return without_copies(sliced(rows, _POWER_CYCLE, "rtc_ms"), _POWER_CYCLE)
-
-
 def debounce_triggers(triggers: DataFrame, delay_seconds: int = DEBOUNCE_SECONDS) -> DataFrame:
     """Keep the first trigger of each burst and count the rest as `n_dropped`.
 
@@ -31,7 +28,7 @@ def debounce_triggers(triggers: DataFrame, delay_seconds: int = DEBOUNCE_SECONDS
         last=("rtc_ms",),
         following=("rtc_ms",),
     )
-    return runs(_by_device_time(triggers), _POWER_CYCLE, burst).selectExpr(
+    return runs(sliced_without_copies(triggers, _POWER_CYCLE, burst.order), _POWER_CYCLE, burst).selectExpr(
         "first_seq AS seq",
         *_POWER_CYCLE,
         "first_rtc_ms AS rtc_ms",
@@ -49,11 +46,12 @@ def align_device_clock(triggers: DataFrame, syncs: DataFrame) -> DataFrame:
     offsets = syncs.where("epoch_ms IS NOT NULL").selectExpr(
         "seq", *_POWER_CYCLE, "rtc_ms", "epoch_ms - rtc_ms AS offset_ms", "false AS is_trigger"
     )
-    timeline = _by_device_time(union_all(triggers.selectExpr("*", "true AS is_trigger"), offsets))
+    timeline = union_all(triggers.selectExpr("*", "true AS is_trigger"), offsets)
+    order = ["rtc_ms", "int(is_trigger)", "seq"]
     aligned = running(
-        timeline,
+        sliced_without_copies(timeline, _POWER_CYCLE, order),
         _POWER_CYCLE,
-        ["rtc_ms", "is_trigger", "seq"],
+        order,
         latest={"sync_seq": "IF(is_trigger, NULL, seq)", "sync_offset_ms": "offset_ms"},
         keep="is_trigger",
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dwellwatch.functions.clock import micros, micros_between, seconds_between
 from dwellwatch.functions.sql import aggregate, literals, over
 from dwellwatch.functions.text import json_string, time_text
-from dwellwatch.operators.ordered import RunRule, numbered, runs, sliced, without_copies
+from dwellwatch.operators.ordered import RunRule, numbered, runs
+from dwellwatch.operators.slicing import sliced_without_copies
 from dwellwatch.sources.scratch import checkpoint
 
 EMERGENCY_EVENT = "EmergencyEvent"
@@ -56,7 +57,7 @@ def match_events(delivered: DataFrame, rules: DataFrame) -> DataFrame:
     queue = [*CONSUMER, "event_name"]
     needs = rules.selectExpr("rule_name", "size(topics) AS n_topics", "explode(topics) AS event_name")
     wanted = delivered.join(needs, ["rule_name", "event_name"])
-    queued = without_copies(sliced(wanted, queue), queue)
+    queued = sliced_without_copies(wanted, queue)
     match = over([*CONSUMER, "match_no"])
     return numbered(queued, queue, ["ts", "seq"], "match_no").selectExpr(
         *delivered.columns,
@@ -133,7 +134,7 @@ def alert_episodes(events: DataFrame, pause: timedelta = EPISODE_PAUSE) -> DataF
         last=("ts", "payload"),
         following=("ts",),
     )
-    return runs(without_copies(sliced(alerts, keys), keys), keys, episode).selectExpr(
+    return runs(sliced_without_copies(alerts, keys), keys, episode).selectExpr(
         *keys,
         "run_no AS episode_no",
         "first_ts AS first_alert",

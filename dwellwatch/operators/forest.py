@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from dwellwatch.functions import isolation
 from dwellwatch.functions.sql import aggregate
 from dwellwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, with_features
-from dwellwatch.operators.ordered import running, sliced
+from dwellwatch.operators.ordered import running
+from dwellwatch.operators.slicing import sliced
 from dwellwatch.session import parallelism
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
@@ -195,11 +196,9 @@ def score_cutoffs(
     slices of their range, and so never meet in one task.
     """
     distinct = checkpoint(aggregate(scores, [owner, "score"], "count(*) AS times"))
-    ranked = running(sliced(distinct, [owner], "bigint(score * 1e12D)"), [owner], ["score"], totals={"rank": "times"})
-    quantiles = ", ".join(
-        f"'{share}', double({'NULL' if share == AUTO else repr(str(1 - share))})"
-        for share in contaminations
-    )
+    by_score = sliced(distinct, [owner], ["bigint(score * 1e12D)"])
+    ranked = running(by_score, [owner], ["score"], totals={"rank": "times"})
+    quantiles = ", ".join(f"'{c}', {'double(NULL)' if c == AUTO else f'{1 - c}D'}" for c in contaminations)
     asked = ranked.selectExpr(
         "*", f"stack({len(contaminations)}, {quantiles}) AS (contamination, quantile)"
     ).selectExpr("*", "(overall_rank - 1) * quantile AS position")

@@ -21,7 +21,8 @@ from dwellwatch.functions.clock import (
     wall_clock,
 )
 from dwellwatch.functions.sql import over
-from dwellwatch.operators.ordered import RunRule, runs, sliced
+from dwellwatch.operators.ordered import RunRule, runs
+from dwellwatch.operators.slicing import sliced
 from dwellwatch.settings import ASLEEP, HOME, LONG_PAUSE, OUTSIDE, UNKNOWN_LOCATION
 
 TRANSITION_COLUMNS = ("transition_seq", "from_loc", "to_loc", "leave_time", "enter_time")

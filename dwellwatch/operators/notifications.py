@@ -6,7 +6,8 @@ from dwellwatch.functions.clock import MILLISECOND, TimeRange, floor_time
 from dwellwatch.functions.sql import aggregate, literal, literals
 from dwellwatch.functions.text import display_time_text
 from dwellwatch.operators.events import BURGLARY_EVENT, EMERGENCY_EVENT, ENVELOPE_MEMBER
-from dwellwatch.operators.ordered import BY_TIME, Slicing, numbered, sliced
+from dwellwatch.operators.ordered import numbered
+from dwellwatch.operators.slicing import sliced
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint
 
@@ -69,7 +70,8 @@ def recent_items(items: DataFrame, kind: str, period: TimeRange) -> DataFrame:
     return items.where(f"kind = {literal(kind)} AND {period.covers('ts')}")
 
 
-def _feed(shown: DataFrame, kind: str, order: list[str]) -> DataFrame:
+def _feed(items: DataFrame, kind: str, period: TimeRange, order: list[str]) -> DataFrame:
+    shown = sliced(checkpoint(recent_items(items, kind, period)), HOME, order)
     return numbered(shown, HOME, order, "feed_position").selectExpr(
         "home_id",
         "feed_position",
@@ -87,15 +89,12 @@ def _feed(shown: DataFrame, kind: str, order: list[str]) -> DataFrame:
 
 def todo_feed(items: DataFrame, period: TimeRange) -> DataFrame:
     """Each home's to-dos of the period, most urgent and then oldest first, labelled for display."""
-    shown = checkpoint(recent_items(items, TODO, period))
-    by_urgency = Slicing.measure(shown, HOME).apply(shown, outer="-bigint(item_level)")
-    return _feed(by_urgency, TODO, ["item_level DESC", "ts", "seq"])
+    return _feed(items, TODO, period, ["-bigint(item_level)", "unix_micros(ts)", "seq"])
 
 
 def info_feed(items: DataFrame, period: TimeRange) -> DataFrame:
     """Each home's information items of the period, newest first, labelled for display."""
-    shown = checkpoint(recent_items(items, INFO, period))
-    return _feed(sliced(shown, HOME, f"-{BY_TIME}"), INFO, ["ts DESC", "seq"])
+    return _feed(items, INFO, period, ["-unix_micros(ts)", "seq"])
 
 
 def alert_todos(events: DataFrame) -> DataFrame:

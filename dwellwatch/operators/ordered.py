@@ -1,89 +1,20 @@
 """Order-dependent operators that never put all rows of a large key into one task.
 
-Nearly every analysis walks a home's rows in time order, and one home may hold a third of all
-rows. So the keys are measured first. An ordinary key takes a plain window: one shuffle, nothing
-stored. The order of a large key is cut into slices instead. Windows run per slice; the last row
-of each slice sums it up; a second window over those summaries alone works out what each slice
-inherits from its neighbours; and a join hands that back. Results do not depend on the cuts.
-
-Inputs carry their slice in the column `SLICE`, which `sliced` adds. Keys must not be null.
+Their inputs are `sliced`, and their keys must not be null. An ordinary key takes a plain window:
+one shuffle, nothing stored. For a large key the windows run per slice; the last row of each
+slice sums it up; a second window over those summaries alone works out what each slice inherits
+from its neighbours; and a join hands that back.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NullType
 
-from dwellwatch.functions.clock import micros
-from dwellwatch.functions.sql import EARLIER, SO_FAR, WHOLE, aggregate, over
-from dwellwatch.session import parallelism
+from dwellwatch.functions.sql import EARLIER, SO_FAR, WHOLE, over
+from dwellwatch.operators.slicing import SLICE, slice_keys
 from dwellwatch.sources.scratch import checkpoint
 
-# Null for an ordinary key, and of type void if no key is large.
-SLICE = "order_slice"
-BY_TIME = "unix_micros(ts)"
-
-# A key with more rows than this is large. One task orders that many in a second or two.
-LARGE_KEY_SETTING, _LARGE_KEY_ROWS = "spark.dwellwatch.largeKeyRows", 250_000
-# Slices are this many times smaller than a large key, or than an average shuffle partition.
-_FINENESS = 8
-# Slices are sized as if a key's rows spread over no more than this, so that a few stray
-# timestamps cannot widen them.
-_WIDEST_SPREAD = micros(timedelta(days=32))
-
-
-@dataclass(frozen=True)
-class Slicing:
-    """The `large` keys of some rows, if any, each with the width of its slices."""
-
-    keys: Sequence[str]
-    position: str
-    large: DataFrame | None
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], position: str = BY_TIME) -> "Slicing":
-        """Count the rows per key, reading only the keys and `position`.
-
-        `position` is a whole number that never falls along the order.
-        Only a fixed multiple of the partition count is sliced, largest first, which bounds the
-        broadcast. Any other key is then smaller than an average partition.
-        """
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(LARGE_KEY_SETTING, str(_LARGE_KEY_ROWS)))
-        most = _FINENESS * parallelism(spark)
-        spread = f"least(double(max({position})) - min({position}), {_WIDEST_SPREAD}D)"
-        sizes = aggregate(rows, keys, "count(*) AS n_rows", f"{spread} AS spread")
-        n_slices = f"least({_FINENESS} * n_rows / {limit}, {most})"
-        large = sizes.where(f"n_rows > {limit}").orderBy("n_rows", ascending=False).limit(most)
-        widths = large.selectExpr(*keys, f"bigint(spread / {n_slices}) + 1 AS slice_width").toArrow()
-        return cls(keys, position, spark.createDataFrame(widths).hint("broadcast") if widths.num_rows else None)
-
-    def apply(self, rows: DataFrame, outer: str | None = None) -> DataFrame:
-        """Add the `SLICE` column. `outer` is a term that the order puts before the position."""
-        if self.large is None:
-            return rows.selectExpr("*", f"NULL AS {SLICE}")
-        number = f"({self.position}) div slice_width"
-        if outer:
-            number = f"IF(slice_width IS NULL, NULL, struct({outer} AS outer, {number} AS number))"
-        return rows.join(self.large, list(self.keys), "left").selectExpr(*rows.columns, f"{number} AS {SLICE}")
-
-
-def sliced(rows: DataFrame, keys: Sequence[str], position: str = BY_TIME) -> DataFrame:
-    """Measure and slice `rows`. Slices that are already there are kept, and with them their shuffle."""
-    return rows if SLICE in rows.columns else Slicing.measure(rows, keys, position).apply(rows)
-
-
-def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
-    """What windows over sliced `rows` are partitioned by."""
-    return list(keys) if rows.schema[SLICE].dataType == NullType() else [*keys, SLICE]
-
-
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated rows in the same shuffle that `runs` or `running` will use."""
-    return rows.repartition(*slice_keys(rows, keys)).distinct()
-
 
 def _slices(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """The rows of the large keys, spread by slice even if they come partitioned by key alone."""

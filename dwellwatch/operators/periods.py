@@ -14,7 +14,8 @@ from dwellwatch.functions.clock import (
 )
 from dwellwatch.functions.sql import aggregate, literals
 from dwellwatch.functions.text import hours_minutes_text
-from dwellwatch.operators.ordered import numbered, sliced
+from dwellwatch.operators.ordered import numbered
+from dwellwatch.operators.slicing import sliced
 from dwellwatch.settings import ASLEEP, HOME, OUTSIDE
 from dwellwatch.sources.scratch import checkpoint
 
@@ -31,7 +32,7 @@ def state_changes(transitions: DataFrame, keys: Sequence[str] = HOME) -> DataFra
         "leave_time AS ts",
         "stack(2, to_loc, true, from_loc, false) AS (state, begins)",
     ).where(f"state IN ({literals([ASLEEP, OUTSIDE])})")
-    changes = sliced(checkpoint(changes), keys, "transition_seq")
+    changes = sliced(checkpoint(changes), keys, ["transition_seq"])
     return numbered(changes, [*keys, "state", "begins"], ["transition_seq"], "occurrence")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import aggregate, literal, literals, over
-from dwellwatch.operators.ordered import SLICE, slice_keys, sliced
+from dwellwatch.operators.slicing import SLICE, Slicing, slice_keys
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
@@ -54,12 +54,17 @@ def reading_writes(points: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def latest_writes(writes: DataFrame, keys: Sequence[str] = HOME) -> DataFrame:
+def latest_writes(writes: DataFrame, keys: Sequence[str] = HOME, slicing: Slicing | None = None) -> DataFrame:
     """Of the writes of each reading, the one with the highest `seq`, once.
 
-    The result is sliced and partitioned for the ordered operators, which then need no shuffle.
+    The result carries `SLICE` and is partitioned for the ordered operators, which then need no
+    shuffle. Only if some reading was written very many times do tasks thin their writes first.
     """
-    writes = sliced(writes, HOME)
+    slicing = slicing or Slicing.measure(writes, HOME)
+    if slicing.has_piles:
+        age = f"row_number() {over([*keys, 'ts', 'bucket'], ['seq DESC'])} AS age"
+        writes = writes.selectExpr("*", age).where("age = 1").drop("age")
+    writes = slicing.apply(writes)
     by_point = over(slice_keys(writes, keys), ["ts", "bucket", "seq"])
     is_replaced = f"(lead(ts) {by_point} = ts AND lead(bucket) {by_point} = bucket) IS TRUE"
     marked = writes.repartition(*slice_keys(writes, keys)).selectExpr("*", f"{is_replaced} AS is_replaced")
@@ -73,9 +78,10 @@ def sensor_readings(
     keys: Sequence[str] = HOME,
 ) -> DataFrame:
     """The `latest_writes` of the motion and door sensors, with their names and the catalog's room."""
+    points = during(points, period)
+    writes = _enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
     # Counting all of a home's points overstates its readings a little, but reads only two columns.
-    points = sliced(during(points, period), HOME)
-    latest = latest_writes(_enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD]), keys)
+    latest = latest_writes(writes, keys, Slicing.measure(points.where("ts IS NOT NULL"), HOME))
     return latest.join(_sensors(catalog), "bucket").selectExpr(
         "seq", *keys, "ts", "bucket", "sensor", "room", "value_str AS location", "received_at", SLICE
     )

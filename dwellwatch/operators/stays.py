@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import micros_between, seconds_between
 from dwellwatch.functions.sql import aggregate
-from dwellwatch.operators.ordered import RunRule, runs, sliced
+from dwellwatch.operators.ordered import RunRule, runs
+from dwellwatch.operators.slicing import sliced
 from dwellwatch.settings import DOOR_ROOM, HOME, UNKNOWN_ROOM
 
 STAY_COLUMNS = ("group_id", "room", "start_time", "end_time", "duration_seconds")

@@ -9,7 +9,7 @@ from dwellwatch.functions.clock import HOUR, WEEK, TimeRange, instant
 from dwellwatch.functions.sql import union_all
 from dwellwatch.jobs import points as point_store
 from dwellwatch.operators import devices, points, readings
-from dwellwatch.operators.ordered import SLICE
+from dwellwatch.operators.slicing import SLICE
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.settings import DEFAULT_NOW
 from dwellwatch.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def purge_recent_points(spark: SparkSession, folder: str, *, output: str | None
     The input is never changed: a warehouse without points first gets a copy of them.
     """
     fleet, warehouse = Fleet(spark, folder), Warehouse(spark, output)
-    if not warehouse.table(point_store.POINTS).exists():
+    if warehouse.table(point_store.POINTS).revision() == 0:
         point_store.store_points(warehouse, *_checked_points_and_catalog(fleet))
     erased = point_store.purge_points(warehouse, fleet.read_checked("purge_requests"))
     return point_store.purge_summary(warehouse, erased)

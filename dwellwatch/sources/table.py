@@ -39,13 +39,14 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Merge:
-    """New rows set against the stored rows of the `partitions` they touch.
+    """New rows set against those that a `revision` of the table has in the `partitions` they touch.
 
     Each of the `rows` tells whether it `is_new`, whether it `wins` its key, whether it
     `beats_another` row of that key, and whether it `is_outdated` by a higher version, which holds
     for one copy of each such row.
     """
 
+    revision: int
     partitions: list[str]
     rows: DataFrame
 
@@ -57,7 +58,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class Table:
-    """A table with one writer at a time.
+    """A table with one writer at a time; a change that another has overtaken fails.
 
     A change writes the partitions it touches to a new folder and then lists them in the
     manifest; all other partitions stay as they are. Replaced folders remain readable until the
@@ -73,9 +74,9 @@ class Table:
         self._manifest = Manifest(self._files, self.path)
         self._replaced: list[str] = []
 
-    def exists(self) -> bool:
-        """Whether anything was ever written, even if no row is left."""
-        return self._manifest.read()[0] > 0
+    def revision(self) -> int:
+        """The number of changes so far."""
+        return self._manifest.read()[0]
 
     def folders(self) -> list[str]:
         """The current partition folders, relative to `path`."""
@@ -122,7 +123,7 @@ class Table:
         One range shuffle both brings equal keys together and lays out the files: evenly sized,
         sorted by key, and few per partition however unequal the partitions or homes are.
         """
-        partitions = self.touched_by(rows)
+        revision, partitions = self.revision(), self.touched_by(rows)
         both = self.read(partitions).selectExpr("*", "false AS is_new")
         both = both.unionByName(self._conformed(rows).selectExpr("*", "true AS is_new"))
         identity = [self.spec.partition, *self.spec.key]
@@ -132,49 +133,52 @@ class Table:
             "*",
             f"lag(is_new) {ranking} IS NULL AS wins",
             f"lead(is_new) {ranking} IS NOT NULL AS beats_another",
-            f"{f'lag({version}) {ranking} > {version}' if version else 'false'} AS is_outdated",
+            f"lag({version}) {ranking} > {version} AS is_outdated" if version else "false AS is_outdated",
         )
-        return Merge(partitions, ranked)
+        return Merge(revision, partitions, ranked)
 
     def apply(self, merge: Merge) -> None:
         """Store the winners of a merge."""
-        self._commit(merge.partitions, merge.rows.where("wins").selectExpr(*self._schema.names))
+        self._commit(merge.revision, merge.partitions, merge.rows.where("wins").selectExpr(*self._schema.names))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, keeping one row per key. Doing so again changes nothing."""
         self.apply(self.compare(rows))
 
-    def insert_missing(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Append those of `rows` whose key is not stored yet; stored rows never change.
-
-        Naming the `partitions` that the rows fall in saves a pass over them.
-        """
-        stored = self.read(self.touched_by(rows) if partitions is None else partitions)
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append those of `rows` whose key is not stored yet; stored rows never change."""
+        revision, stored = self.revision(), self.read(self.touched_by(rows))
         same_key = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
-        self.append(rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"))
+        self.replace([], rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"), revision)
 
     def append(self, rows: DataFrame) -> None:
+        """Add `rows` without looking at their keys."""
         self.replace([], rows)
 
     def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
         self.replace(self.partitions(), rows)
 
     def delete(self, matches: DataFrame) -> None:
         """Remove the rows that equal one of `matches` in all of its columns."""
-        matches = checkpoint(matches)
+        revision, matches = self.revision(), checkpoint(matches)
         if partitions := self.touched_by(matches):
             survivors = self.read(partitions).join(broadcast_if_small(matches), matches.columns, "left_anti")
-            self.replace(partitions, survivors)
+            self.replace(partitions, survivors, revision)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame) -> None:
-        """In one step, empty the given partitions and add `rows` to whichever they belong to."""
+    def replace(self, partitions: Iterable[str], rows: DataFrame, revision: int | None = None) -> None:
+        """In one step, empty the given partitions and add `rows` to whichever they belong to.
+
+        If the rows derive from this table, pass the `revision` from before they were read.
+        """
+        revision = self.revision() if revision is None else revision
         partitions = set(partitions)
         counts = Counter(map(_partition_of, self.folders()))
         crowded = {partition for partition, count in counts.items() if count >= MAX_FOLDERS} - partitions
         rows = self._conformed(rows)
         if crowded:
             rows = rows.unionByName(self.read(crowded))
-        self._commit(partitions | crowded, rows.hint("rebalance", self.spec.partition))
+        self._commit(revision, partitions | crowded, rows.hint("rebalance", self.spec.partition))
 
     def discard_replaced(self) -> None:
         """Remove what the last change replaced now, without waiting for its readers."""
@@ -201,14 +205,14 @@ class Table:
             )
         )
 
-    def _commit(self, partitions: Iterable[str], rows: DataFrame) -> None:
-        number, before = self._manifest.read()
+    def _commit(self, revision: int, partitions: Iterable[str], rows: DataFrame) -> None:
+        before = self.folders()
         target = self._files.new_folder(f"{self.path}/write=")
         rows.write.partitionBy(self.spec.partition).parquet(target)
         written = [f"{target.rpartition('/')[2]}/{name}" for name in self._files.names_in(target)]
         emptied = set(partitions)
         kept = [folder for folder in before if _partition_of(folder) not in emptied]
-        self._manifest.write_after(number, kept + written)
+        self._manifest.write_after(revision, kept + written)
         self.discard_replaced()
         self._replaced = [folder for folder in before if _partition_of(folder) in emptied]
         if not written:

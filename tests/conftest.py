@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from dwellwatch.operators.ordered import LARGE_KEY_SETTING
+from dwellwatch.operators.slicing import LARGE_KEY_SETTING
 from dwellwatch.plans.registry import QUERIES
 from dwellwatch.session import session_builder
 from tests.compare import as_table, defined
@@ -33,9 +33,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark) -> SparkSession:
-    """A session in which a few dozen rows make a key large, and whose time zone is far from UTC."""
+    """A session in which a few dozen rows make a key large, with a time zone far from UTC."""
     session = spark.newSession()
     session.conf.set(LARGE_KEY_SETTING, "30")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 

@@ -14,6 +14,11 @@ def _definition(name: str) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+EXACT = [name for name in QUERIES if _definition(name)]
+# Streams take long and learn nothing from a tidier fleet, so they run on the awkward one alone.
+CASES = [("awkward", name) for name in reversed(EXACT)] + [("sample", n) for n in EXACT if not n.startswith("stream_")]
+
+
 @pytest.fixture(scope="module", autouse=True)
 def start_the_selected_queries(request):
     for test in request.session.items:
@@ -21,7 +26,7 @@ def start_the_selected_queries(request):
             request.getfixturevalue(test.callspec.params["fleet"]).start(test.callspec.params["name"])
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _definition(name)])
+@pytest.mark.parametrize("fleet, name", CASES, indirect=["fleet"])
 def test_query_equals_its_definition(fleet, name):
     expected = fleet.defined(_definition(name))
     assert expected.num_rows > 0

@@ -10,8 +10,7 @@ from dwellwatch.functions.clock import DAY, HOUR, SECOND
 from dwellwatch.operators import forest
 from dwellwatch.operators.burglary import ALL_CLEAR
 from dwellwatch.plans.burglary_sql import ENCODE_TRANSITIONS
-from dwellwatch.plans.fleet_sql import hours_before, recent, transitions, windowed
-from dwellwatch.plans.streams_sql import ticks
+from dwellwatch.plans.fleet_sql import hours_before, recent, transitions
 from dwellwatch.sources.scratch import checkpoint
 from tests.compare import records, rows
 from tests.fleets import at, frame
@@ -60,6 +59,12 @@ def test_a_cutoff_is_the_exact_quantile_of_all_scores_sharded_or_not(history, fo
     assert rows(forests.where("home_id < 3"), "n_features", "n_locations", "sample_size") == [(13, 3, 256)] * 2
 
 
+def test_scores_do_not_depend_on_how_a_forest_reaches_its_shards(history, forests, monkeypatch):
+    whole = rows(forest.score_transitions(history, forests))
+    monkeypatch.setattr(forest, "_FAN_OUT", 4)
+    assert rows(forest.score_transitions(history, forests, shard_rows=300)) == whole
+
+
 def test_a_forest_ignores_row_order_and_other_homes_but_not_the_seed(history, forests):
     reordered = history.where("home_id < 3").repartition(5)
     assert rows(forest.fit_forests(reordered, SMALL_SHARDS)) == rows(forests.where("home_id < 3"))
@@ -96,7 +101,7 @@ def test_unusable_settings_are_refused(changes):
 class TestQueries:
     @pytest.fixture(autouse=True)
     def start_the_queries(self, fleet):
-        fleet.start("train_burglary_model", "score_transitions", "stream_burglary_monitor", "anomalous_transitions")
+        fleet.start("train_burglary_model", "score_transitions", "anomalous_transitions")
         fleet.start("anomaly_routes", "contamination_sweep", "burglary_model_reload", "burglary_messages")
         fleet.start("burglary_check", "fleet_burglary_model")
 
@@ -208,16 +213,3 @@ class TestQueries:
         agreement = np.corrcoef([scores, *naive])
         assert np.abs(scores - np.mean(naive, axis=0)).mean() < 0.015
         assert agreement[0, 1:].mean() >= agreement[1:, 1:].min()
-
-    def test_the_monitor_judges_each_hour_by_its_own_readings(self, fleet, cutoffs):
-        expected = f"""WITH seen AS {windowed(ticks(60, 2), "tick", 2)}
-            SELECT home_id, tick, max(n), count(transition_seq)
-            FROM (SELECT home_id, tick, count(*) AS n FROM seen GROUP BY ALL)
-            LEFT JOIN {transitions("seen", "home_id, tick")} USING (home_id, tick) GROUP BY ALL"""
-        verdicts = fleet.result("stream_burglary_monitor")
-        assert rows(verdicts, "home_id", "tick", "n_readings", "n_transitions") == rows(fleet.defined(expected))
-        for tick in records(verdicts):
-            was_scored = tick["has_model"] and tick["n_transitions"] > 0
-            assert tick["cutoff"] == cutoffs.get(tick["home_id"])
-            assert (tick["max_score"] is not None) == was_scored
-            assert tick["is_burglary"] == (was_scored and tick["max_score"] > tick["cutoff"])
