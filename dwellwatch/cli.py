@@ -27,7 +27,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
         for option in sorted(_OPTIONS.keys() & inspect.signature(query).parameters.keys()):
             parse, meaning = _OPTIONS[option]
-            command.add_argument(f"--{option}", type=parse, help=meaning, default=argparse.SUPPRESS)
+            # A scheduled run must never fall back on the library's fixed default time.
+            needed = option == "now"
+            command.add_argument(f"--{option}", type=parse, help=meaning, required=needed, default=argparse.SUPPRESS)
     return parser
 
 

@@ -1,6 +1,7 @@
 """File access through Hadoop, so that any folder the cluster can reach will do."""
 
 import json
+import threading
 import time
 import uuid
 
@@ -10,6 +11,10 @@ from pyspark.sql import SparkSession
 _made_here: set[str] = set()
 
 
+class Overtaken(RuntimeError):
+    """Another job changed a dataset first, so this change did not take effect."""
+
+
 class Files:
     """The file system that holds `root`."""
 
@@ -44,7 +49,7 @@ class Files:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{folder}/{name} was written by another job")
+            raise Overtaken(f"{folder}/{name} was written by another job")
         _made_here.add(f"{folder}/{name}")
 
     def touch_in_order(self, paths: list[str]) -> None:
@@ -73,6 +78,8 @@ class Manifest:
     """
 
     _KEPT = 5
+    # A local rename replaces its target, so the threads of one process take turns.
+    _turn = threading.Lock()
 
     def __init__(self, files: Files, dataset: str):
         self._files = files
@@ -88,9 +95,10 @@ class Manifest:
 
     def write_after(self, number: int, entries: list) -> None:
         """Succeed manifest `number`; fails if another writer has already done so."""
-        if self._files.names_in(self._folder)[-1:] > [self._name(number)]:
-            raise FileExistsError(f"{self._folder} was changed by another job")
-        self._files.create_text(self._folder, self._name(number + 1), json.dumps(entries, indent=1))
+        with self._turn:
+            if self._files.names_in(self._folder)[-1:] > [self._name(number)]:
+                raise Overtaken(f"{self._folder} was changed by another job")
+            self._files.create_text(self._folder, self._name(number + 1), json.dumps(entries, indent=1))
         self._files.discard(f"{self._folder}/{self._name(number + 1 - self._KEPT)}")
 
     @staticmethod

@@ -1,9 +1,11 @@
 """Partitioned Parquet tables that take upserts and deletes and survive a stop at any point."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import date_of, from_micros
 from dwellwatch.functions.sql import over
-from dwellwatch.sources.files import Files, Manifest
+from dwellwatch.sources.files import Files, Manifest, Overtaken
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # Spark's folder name for rows whose partition value is null. It sorts after every date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Each append adds a folder to a partition; at this many, the next one merges them.
 MAX_FOLDERS = 32
+_RETRIES = 4
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def _retried(change: Callable[["Table", DataFrame], None]) -> Callable[["Table", DataFrame], None]:
+    """Work a change out again if another job's came first, so that jobs can share a table."""
+
+    @wraps(change)
+    def persistent(table: "Table", rows: DataFrame) -> None:
+        for _ in range(_RETRIES):
+            with suppress(Overtaken):
+                return change(table, rows)
+        return change(table, rows)
+
+    return persistent
+
+
 class Table:
-    """A table with one writer at a time; a change that another has overtaken fails.
+    """A table whose changes take effect whole, and never on top of one they have not seen.
 
     A change writes the partitions it touches to a new folder and then lists them in the
     manifest; all other partitions stay as they are. Replaced folders remain readable until the
@@ -141,16 +157,19 @@ class Table:
         """Store the winners of a merge."""
         self._commit(merge.revision, merge.partitions, merge.rows.where("wins").selectExpr(*self._schema.names))
 
+    @_retried
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, keeping one row per key. Doing so again changes nothing."""
         self.apply(self.compare(rows))
 
+    @_retried
     def insert_missing(self, rows: DataFrame) -> None:
         """Append those of `rows` whose key is not stored yet; stored rows never change."""
         revision, stored = self.revision(), self.read(self.touched_by(rows))
         same_key = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
         self.replace([], rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"), revision)
 
+    @_retried
     def append(self, rows: DataFrame) -> None:
         """Add `rows` without looking at their keys."""
         self.replace([], rows)
@@ -159,6 +178,7 @@ class Table:
         """Make `rows` the table's whole content."""
         self.replace(self.partitions(), rows)
 
+    @_retried
     def delete(self, matches: DataFrame) -> None:
         """Remove the rows that equal one of `matches` in all of its columns."""
         revision, matches = self.revision(), checkpoint(matches)
