@@ -11,7 +11,7 @@ from dwellwatch.operators.ordered import RunRule, running, runs
 from dwellwatch.operators.readings import BATTERY_FIELDS
 from dwellwatch.operators.slicing import Slicing, sliced
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 REPORTED_DEVICES = ("kitchen", "livingroom")
 REPORT_LENGTH = timedelta(weeks=12)
@@ -37,7 +37,7 @@ def battery_report(
 ) -> DataFrame:
     """The last `length` of the `battery_pivot`, counted back from each home's newest reading."""
     table = checkpoint(battery_pivot(battery, devices))
-    newest = aggregate(table, HOME, "max(ts) AS newest")
+    newest = lookup(aggregate(table, HOME, "max(ts) AS newest"))
     recent = f"{micros_between('ts', 'newest')} <= {micros(length)}L"
     return table.join(newest, "home_id").where(recent).drop("newest")
 

@@ -1,10 +1,13 @@
 """How a move looks to the anomaly model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import seconds_between, utc_hour, utc_minute, utc_second
 from dwellwatch.functions.sql import aggregate
 from dwellwatch.settings import HOME
+from dwellwatch.sources.scratch import lookup
 
 CATEGORICAL_FEATURES = ("from_loc", "to_loc")
 NUMERIC_FEATURES = {
@@ -23,11 +26,11 @@ def with_features(transitions: DataFrame) -> DataFrame:
     return transitions.selectExpr("*", *(f"{v} AS {name}" for name, v in NUMERIC_FEATURES.items()))
 
 
-def vocabularies(training: DataFrame) -> DataFrame:
+def vocabularies(training: DataFrame, keys: Sequence[str] = HOME) -> DataFrame:
     """Each home's sorted `origins` and `targets`; together no longer than one of its vectors."""
     return aggregate(
-        training.selectExpr("home_id", *CATEGORICAL_FEATURES).distinct(),
-        HOME,
+        training.selectExpr(*keys, *CATEGORICAL_FEATURES).distinct(),
+        keys,
         "sort_array(collect_set(from_loc)) AS origins",
         "sort_array(collect_set(to_loc)) AS targets",
     )
@@ -40,7 +43,7 @@ def _one_hot(index: str, vocabulary: str) -> str:
 
 def encode_transitions(transitions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each move as a vector: one-hot origin and target, all zeros if unseen, then its numbers."""
-    indexed = transitions.join(vocabulary, "home_id").selectExpr(
+    indexed = transitions.join(lookup(vocabulary), "home_id").selectExpr(
         "*",
         "int(nullif(array_position(origins, from_loc), 0) - 1) AS from_index",
         "int(nullif(array_position(targets, to_loc), 0) - 1) AS to_index",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from dwellwatch.functions.clock import day_segment, instant
 from dwellwatch.functions.sql import aggregate, over, union_all
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 
 def next_location_model(transitions: DataFrame, test_from: datetime) -> DataFrame:
@@ -53,13 +53,9 @@ def location_forecast(transitions: DataFrame, steps: int = 10) -> DataFrame:
             "max(transition_seq) AS last_used",
         )
     )
-    ends = routes.selectExpr(
-        "home_id", "stack(2, from_loc, true, 0L, to_loc, false, last_used) AS (location, leaves, reached)"
-    )
-    places = aggregate(
-        ends, ["home_id", "location"], "bool_or(leaves) AS is_left", "max(reached) AS reached"
-    )
-    starts = aggregate(routes, HOME, "max_by(to_loc, last_used) AS start_loc")
+    ends = routes.selectExpr("home_id", "stack(2, from_loc, true, to_loc, false) AS (location, leaves)")
+    places = aggregate(ends, ["home_id", "location"], "bool_or(leaves) AS is_left")
+    starts = lookup(aggregate(routes, HOME, "max_by(to_loc, last_used) AS start_loc"))
     # Every location gets a loop that carries its earlier probabilities along to the next step.
     edges = checkpoint(
         union_all(
@@ -75,9 +71,7 @@ def location_forecast(transitions: DataFrame, steps: int = 10) -> DataFrame:
             ),
         )
     )
-    state = places.selectExpr(
-        "home_id", "location", f"double(reached = max(reached) {over(HOME)}) AS p0"
-    )
+    state = places.join(starts, "home_id").selectExpr("home_id", "location", "double(location = start_loc) AS p0")
     for step in range(1, steps + 1):
         state = aggregate(
             state.join(edges, ["home_id", "location"]),

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import WEEK, day_segment, micros, micros_between, utc_date
 from dwellwatch.functions.moments import MEAN_AND_STD, moment_sums
-from dwellwatch.functions.sql import aggregate
+from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.operators.stays import STAY_LENGTH_US, room_stays
 from dwellwatch.settings import EMERGENCY_THRESHOLD, HOME
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint, lookup
 
 _ROOM = ("home_id", "room")
 
@@ -40,7 +40,7 @@ def weekly_occupancy_stats(readings: DataFrame, beginnings: DataFrame) -> DataFr
 
     Stays are formed within each week alone, so a boundary cuts a stay in two.
     """
-    beginnings = broadcast_if_small(checkpoint(beginnings))
+    beginnings = lookup(beginnings)
     week_no = f"int({micros_between('first_seen', 'ts')} div {micros(WEEK)}L)"
     keys = ("home_id", "week_no")
     weekly = readings.join(beginnings, "home_id").selectExpr("*", f"{week_no} AS week_no")
@@ -62,37 +62,35 @@ def trimmed_occupancy_stats(
 ) -> DataFrame:
     """Refit each room without the stays its statistics flag, until none is flagged.
 
-    The passes work on one row per room, a histogram of its lengths, and need no further shuffle.
-    The calendar bounds that histogram however many stays a home has: stays do not overlap, so k
-    different lengths take at least k(k-1)/2 ticks of the clock. A year of millisecond times
-    allows 250,000 of them.
+    What remains of a room is always a range of lengths. So each pass is one aggregation over the
+    lengths within the bounds of the pass before, for those rooms only that still flag a stay.
     """
-    lengths = aggregate(stays, [*_ROOM, f"{STAY_LENGTH_US} AS us"], "count(*) AS times")
-    rooms = aggregate(lengths, _ROOM, "sum(times) AS n_stays", "sort_array(collect_list(struct(us, times))) AS bars")
-    refitted = _fit("last.inliers", "last.n_rounds + 1", threshold)
-    fit = f"""aggregate(array_repeat(0, {max_passes}), {_fit("bars", "0", threshold)},
-        (last, pass) -> IF(size(last.inliers) = last.n_bars, last, {refitted}))"""
-    return rooms.selectExpr(*_ROOM, "n_stays", f"inline(array({fit}))").selectExpr(
-        *_ROOM, "n_stays", "n_kept", "n_rounds", "mean_seconds", "std_seconds", "size(inliers) = n_bars AS converged"
+    lengths = checkpoint(stays.selectExpr(*_ROOM, f"{STAY_LENGTH_US} AS us"))
+    fits = [_fit(lengths, 0, threshold)]
+    while len(fits) <= max_passes and not (unsettled := fits[-1].where("NOT converged")).isEmpty():
+        inliers = lengths.join(broadcast_if_small(unsettled), list(_ROOM)).where(
+            f"us BETWEEN shortest AND longest AND {_is_usual('us', threshold)}"
+        )
+        fits.append(_fit(inliers, len(fits), threshold))
+    return aggregate(
+        union_all(*fits),
+        _ROOM,
+        "max(n_stays) AS n_stays",
+        "min(n_stays) AS n_kept",
+        *(f"max_by({name}, n_rounds) AS {name}" for name in ("n_rounds", "mean_seconds", "std_seconds", "converged")),
     )
 
 
-def _fit(bars: str, n_rounds: str, threshold: float) -> str:
-    """The statistics of a histogram, and the `inliers` among its bars that they do not flag.
+def _is_usual(length_us: str, threshold: float) -> str:
+    return f"abs({length_us} / 1e6D - mean_seconds) <= {threshold} * std_seconds"
 
-    Each sum is handed on as a lambda argument. As a column of its own, the optimizer could move
-    it into the loop that uses it and compute it again for every bar.
-    """
-    mean = "(sums.us / sums.n)"
-    std = "sqrt(squares / greatest(sums.n - 1, 1))"
-    return f"""aggregate({bars}, struct(0L AS n, 0L AS us),
-        (sums, bar) -> struct(sums.n + bar.times AS n, sums.us + bar.times * bar.us AS us),
-        sums -> aggregate({bars}, 0D,
-            (squares, bar) -> squares + bar.times * pow(bar.us - {mean}, 2),
-            squares -> struct(
-                {n_rounds} AS n_rounds, sums.n AS n_kept, size({bars}) AS n_bars,
-                {mean} / 1e6D AS mean_seconds, {std} / 1e6D AS std_seconds,
-                filter({bars}, bar -> abs(bar.us - {mean}) <= {threshold} * {std}) AS inliers)))"""
+
+def _fit(lengths: DataFrame, n_rounds: int, threshold: float) -> DataFrame:
+    """Each room's statistics; it has `converged` if they flag neither its shortest nor its longest stay."""
+    moments = aggregate(lengths, _ROOM, *moment_sums("us"), "min(us) AS shortest", "max(us) AS longest")
+    fitted = moments.selectExpr(*_ROOM, "n_stays", "shortest", "longest", f"{n_rounds} AS n_rounds", *MEAN_AND_STD)
+    converged = f"{_is_usual('shortest', threshold)} AND {_is_usual('longest', threshold)} AS converged"
+    return checkpoint(fitted.selectExpr("*", converged))
 
 
 def fleet_stay_quantiles(stays: DataFrame) -> DataFrame:

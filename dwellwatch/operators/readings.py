@@ -8,7 +8,7 @@ from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import aggregate, literal, literals, over
 from dwellwatch.operators.slicing import SLICE, Slicing, slice_keys
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.sources.scratch import lookup
 
 # How devices label real data, and the series that hold locations and battery levels.
 SENSOR_VALUE = "sensor-value"
@@ -133,5 +133,5 @@ def sensor_codes(readings: DataFrame) -> DataFrame:
 
 def sensor_timeline(readings: DataFrame, codes: DataFrame) -> DataFrame:
     """Each reading's time with the code of its sensor."""
-    coded = readings.join(broadcast_if_small(checkpoint(codes)), ["home_id", "sensor"])
+    coded = readings.join(lookup(codes), ["home_id", "sensor"])
     return coded.selectExpr("seq", "home_id", "ts", "sensor", "sensor_code")

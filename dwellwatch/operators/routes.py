@@ -91,14 +91,13 @@ def frequent_paths(transitions: DataFrame, count: int = 5) -> DataFrame:
         .where("last_loc IS NOT NULL")
     )
     stops = ["first_loc", "via_loc", "last_loc"]
-    ranked = aggregate(paths, ["home_id", *stops], "count(*) AS n_paths").selectExpr(
-        "home_id",
-        f"row_number() {over(HOME, ['n_paths DESC', *stops])} AS path_rank",
-        *stops,
-        "n_paths",
-        f"n_paths / sum(n_paths) {over(HOME)} AS share",
+    counts = checkpoint(aggregate(paths, ["home_id", *stops], "count(*) AS n_paths"))
+    # With the rank alone in its window, each task passes on only its own best paths.
+    rank = f"row_number() {over(HOME, ['n_paths DESC', *stops])} AS path_rank"
+    best = counts.selectExpr("*", rank).where(f"path_rank <= {count}")
+    return best.join(aggregate(counts, HOME, "sum(n_paths) AS n_all"), "home_id").selectExpr(
+        "home_id", "path_rank", *stops, "n_paths", "n_paths / n_all AS share"
     )
-    return ranked.where(f"path_rank <= {count}")
 
 
 def weekly_movement_shift(transitions: DataFrame) -> DataFrame:

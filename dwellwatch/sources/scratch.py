@@ -44,3 +44,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     return rows.hint("broadcast") if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """The smaller side of a join in which one key may be large.
+
+    Adaptive execution cannot split a join whose side is still an aggregate on the join's key, so that
+    side is computed first even when it is too large to broadcast.
+    """
+    return broadcast_if_small(checkpoint(rows))
