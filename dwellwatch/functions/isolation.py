@@ -40,23 +40,30 @@ def _one_hot_columns(codes, samples):
 
     A tree has columns only for the categories in its own sample, so a vocabulary of any size fits.
     """
-    width = int(codes.max()) + 1
-    labels = _at(codes.astype(np.intp) + width * np.arange(len(codes))[:, None], samples, axis=1)
+    known, codes = np.unique(codes, return_inverse=True)
+    width = known.size
+    labels = _at(codes + width * np.arange(len(codes))[:, None], samples, axis=1)
     labels += width * len(codes) * np.arange(len(samples))[:, None]
     drawn = np.zeros((len(samples), width * len(codes)), bool)
     drawn.ravel()[labels] = True
     columns = _at(np.cumsum(drawn, axis=1, dtype=np.uint64) - 1, labels).reshape(len(codes), -1)
-    return columns, *np.divmod(np.argsort(~drawn, axis=1, kind="stable")[:, : int(columns.max()) + 1], width)
+    feature, code = np.divmod(np.argsort(~drawn, axis=1, kind="stable")[:, : int(columns.max()) + 1], width)
+    return columns, feature, known[code]
 
 
-def grow(matrix, n_categorical, n_trees, sample_size, rng):
-    """Grow the trees, each on its own sample; returns the features and values of all nodes.
+def draw_samples(n_rows, n_trees, sample_size, rng):
+    """One line per tree: the positions of the rows it is grown on, drawn without replacement."""
+    return np.array([rng.choice(n_rows, sample_size, False, shuffle=False) for _ in range(n_trees)])
+
+
+def grow(matrix, n_categorical, samples, rng):
+    """Grow a tree on each line of `samples`; returns the features and values of all nodes.
 
     A node is split on one of the numeric or one-hot columns that vary in it, drawn evenly. The
     columns are packed into words, so that a few bitwise reductions show which ones do.
     """
     n_rows = matrix.shape[1]
-    samples = np.array([rng.choice(n_rows, sample_size, False, shuffle=False) for _ in range(n_trees)])
+    n_trees, sample_size = samples.shape
     ranks, rank_masks, n_rank_bits = _packed_numbers(matrix[n_categorical:])
     hot, hot_feature, hot_code = _one_hot_columns(matrix[:n_categorical], samples)
     n_numeric, n_hot = rank_masks.size, hot_code.shape[1]

@@ -1,15 +1,17 @@
 """Isolation forests over moves: one per home, or one for any other owner such as the fleet.
 
-No task ever sees more than one shard of an owner's moves. An ordinary home is a single shard,
-so one task grows its trees and sets its cutoff. The moves of a larger owner are dealt to shards
-by hash. Its trees draw their samples from the first shard, itself a uniform draw, which gives
-every move the same chance; then all shards are scored in parallel and the cutoff is their exact
-quantile. A forest is one row of an ordinary table, and depends only on its owner's moves and
-the seed.
+Each tree draws positions from all of its owner's moves, and the vocabularies cover all of them. A
+forest is one row of an ordinary table, and depends only on those moves and the seed.
+
+No task ever sees more than one shard of an owner's moves. An ordinary home is a single shard, so
+one task grows its trees and sets its cutoff. For a larger owner, a join fetches the drawn moves, and
+the cutoff is the exact quantile of shards that are scored in parallel. The forest is the same.
+
+An `owner` is a list of columns, of which the first is a whole number that seeds the draws.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions import isolation
-from dwellwatch.functions.sql import aggregate
-from dwellwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, with_features
-from dwellwatch.operators.ordered import running
+from dwellwatch.functions.sql import aggregate, union_all
+from dwellwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, vocabularies, with_features
+from dwellwatch.operators.ordered import numbered, running
 from dwellwatch.operators.slicing import sliced
 from dwellwatch.session import parallelism
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.settings import HOME
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(isolation)
@@ -39,6 +42,7 @@ FOREST_COLUMNS = """n_transitions BIGINT, n_features INT, n_locations BIGINT, cu
     n_flagged BIGINT, n_trees INT, sample_size INT, origins ARRAY<STRING>, targets ARRAY<STRING>,
     node_features BINARY, node_values BINARY"""
 _TREE_COLUMNS = ("n_trees", "sample_size", "origins", "targets", "node_features", "node_values")
+_MOVE_ORDER = ("home_id", "transition_seq")
 
 SHARD_ROWS = 50_000
 # The most copies of one forest that a single task makes.
@@ -58,28 +62,33 @@ class ForestSettings:
     def __post_init__(self):
         if self.contamination != AUTO and not 0 < self.contamination <= 0.5:
             raise ValueError(f"contamination must be '{AUTO}' or lie in (0, 0.5]")
-        if self.shard_rows < 4 * self.max_samples:
-            raise ValueError("a shard must hold at least four times the rows that a tree draws")
+        if min(self.n_trees, self.max_samples - 1, self.shard_rows) < 1:
+            raise ValueError("a forest needs a tree, a tree two rows, and a shard one")
+
+    def draw(self, owner_id: int, n_moves: int) -> tuple[np.ndarray, np.random.Generator]:
+        """The positions of each tree's moves, and the generator that goes on to split them."""
+        rng = np.random.default_rng([self.seed % 2**64, owner_id % 2**64])
+        return isolation.draw_samples(n_moves, self.n_trees, min(self.max_samples, n_moves), rng), rng
 
 
 @dataclass(frozen=True)
 class _Shards:
-    """Some `moves`, the `n_shards` of their `large` owners, if any, and the `most` of those."""
+    """Some `moves`, the `n_moves` and `n_shards` of their `large` owners, if any, and the `most` shards."""
 
-    owner: str
+    owner: list[str]
     moves: DataFrame
     large: DataFrame | None
     most: int
 
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Group by shard. Few bytes mean much work here, so the partitions are not merged."""
-        return rows.repartition(parallelism(rows.sparkSession), self.owner, "shard").groupBy(self.owner, "shard")
+        return rows.repartition(parallelism(rows.sparkSession), *self.owner, "shard").groupBy(*self.owner, "shard")
 
     def with_shard_count(self, rows: DataFrame) -> DataFrame:
         """Add the `n_shards` of each row's owner."""
         if self.large is None:
             return rows.selectExpr("*", "1 AS n_shards")
-        return rows.join(self.large, self.owner, "left").fillna(1, ["n_shards"])
+        return rows.join(self.large, self.owner, "left").selectExpr(*rows.columns, "coalesce(n_shards, 1) AS n_shards")
 
     @property
     def rows(self) -> DataFrame:
@@ -88,19 +97,18 @@ class _Shards:
         return self.with_shard_count(with_features(self.moves)).selectExpr("*", shard)
 
 
-def _deal(transitions: DataFrame, owner: str, shard_rows: int) -> _Shards:
+def _deal(transitions: DataFrame, owner: Sequence[str], shard_rows: int) -> _Shards:
     moves = checkpoint(transitions)
-    sizes = aggregate(moves, [owner], f"int(ceil(count(*) / {shard_rows})) AS n_shards")
+    sizes = aggregate(moves, owner, "count(*) AS n_moves", f"int(ceil(count(*) / {shard_rows})) AS n_shards")
     (most,) = sizes.selectExpr("coalesce(max(n_shards), 1)").first()
-    large = broadcast_if_small(checkpoint(sizes.where("n_shards > 1"))) if most > 1 else None
-    return _Shards(owner, moves, large, most)
+    return _Shards(list(owner), moves, lookup(sizes.where("n_shards > 1")) if most > 1 else None, most)
 
 
-def _matrix(moves: pa.Table, vocabularies: Sequence[pa.Array]) -> np.ndarray:
+def _matrix(moves: pa.Table, locations: Sequence[pa.Array]) -> np.ndarray:
     """One line per feature; a location outside the vocabulary gets the code -1."""
     codes = [
         pc.index_in(moves[name], value_set=known).fill_null(-1)
-        for name, known in zip(CATEGORICAL_FEATURES, vocabularies)
+        for name, known in zip(CATEGORICAL_FEATURES, locations)
     ]
     lines = [*codes, *(moves[name] for name in NUMERIC_FEATURES)]
     return np.array([line.to_numpy() for line in lines], dtype=np.float32)
@@ -115,52 +123,78 @@ def _cutoff(scores: np.ndarray, contamination: float | str) -> float:
     return float(below + (above - below) * (position - int(position)))
 
 
-def _grow(shards: _Shards, rows: DataFrame, settings: ForestSettings, set_cutoff: bool) -> DataFrame:
-    """One forest per owner with at least two `rows`, described by the moves of its first shard."""
+def _drawn_moves(shards: _Shards, moves: DataFrame, settings: ForestSettings) -> DataFrame:
+    """For each large owner, the moves that any tree draws, and one row with its count and vocabularies."""
+    owner = shards.owner
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                samples, _ = settings.draw(batch[0][at].as_py(), batch["n_moves"][at].as_py())
+                numbers = pa.array(np.unique(samples) + 1)
+                yield batch.select(owner).take([at] * len(numbers)).append_column("move_no", numbers)
+
+    sizes = shards.large.select(*owner, "n_moves")
+    draws = sizes.mapInArrow(draw, sizes.withColumnRenamed("n_moves", "move_no").schema)
+    in_order = numbered(sliced(moves, owner, _MOVE_ORDER), owner, _MOVE_ORDER, "move_no")
+    drawn = in_order.join(lookup(draws), [*owner, "move_no"], "left_semi")
+    return union_all(drawn, vocabularies(moves, owner).join(sizes, owner))
+
+
+def _grow(shards: _Shards, settings: ForestSettings, set_cutoff: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The forests of the ordinary owners, and those of the large ones, if any, still without their cutoffs."""
     owner = shards.owner
-    schema = StructType.fromDDL(f"{owner} BIGINT, {FOREST_COLUMNS}")
+    schema = StructType([*shards.moves.select(owner).schema.toNullable(), *StructType.fromDDL(FOREST_COLUMNS)])
     layout = to_arrow_schema(schema)
 
-    def grow_one(moves: pa.Table) -> pa.Table:
-        if moves.num_rows < 2:
-            return layout.empty_table()
-        moves = moves.sort_by([("home_id", "ascending"), ("transition_seq", "ascending")])
-        origins, targets = (pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES)
-        matrix = _matrix(moves, [origins, targets])
-        owner_id = moves[owner][0].as_py()
-        rng = np.random.default_rng([settings.seed % 2**64, owner_id % 2**64])
-        sample_size = min(settings.max_samples, moves.num_rows)
-        shape = (len(CATEGORICAL_FEATURES), settings.n_trees, sample_size)
-        features, values = isolation.grow(matrix, *shape, rng)
-        forest = {
-            owner: owner_id,
-            "n_transitions": moves.num_rows,
-            "n_features": len(origins) + len(targets) + len(NUMERIC_FEATURES),
-            "n_locations": len(pc.unique(pa.concat_arrays([origins, targets]))),
-            "n_trees": settings.n_trees,
-            "sample_size": sample_size,
-            "origins": origins.to_pylist(),
-            "targets": targets.to_pylist(),
+    def forest_of(moves: pa.Table, n_moves: int, positions: np.ndarray | None, locations: list[pa.Array]) -> pa.Table:
+        matrix = _matrix(moves.sort_by([(name, "ascending") for name in _MOVE_ORDER]), locations)
+        samples, rng = settings.draw(moves[owner[0]][0].as_py(), n_moves)
+        held = samples if positions is None else np.searchsorted(positions, samples)
+        features, values = isolation.grow(matrix, len(CATEGORICAL_FEATURES), held, rng)
+        forest = {name: moves[name][0].as_py() for name in owner} | {
+            "n_transitions": n_moves,
+            "n_features": sum(map(len, locations)) + len(NUMERIC_FEATURES),
+            "n_locations": len(pc.unique(pa.concat_arrays(locations))),
+            "n_trees": samples.shape[0],
+            "sample_size": samples.shape[1],
+            "origins": locations[0].to_pylist(),
+            "targets": locations[1].to_pylist(),
             "node_features": features.tobytes(),
             "node_values": values.tobytes(),
         }
-        if set_cutoff:
-            scores = isolation.score(matrix, *shape, features, values)
+        if set_cutoff and positions is None:
+            scores = isolation.score(matrix, len(CATEGORICAL_FEATURES), *samples.shape, features, values)
             forest["cutoff"] = _cutoff(scores, settings.contamination)
             forest["n_flagged"] = int((scores > forest["cutoff"]).sum())
         return pa.Table.from_pylist([forest], layout)
 
-    needed = {owner, "shard", "home_id", "transition_seq", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES}
-    first_shards = rows.where("shard = 0").selectExpr(*sorted(needed))
-    return shards.grouped(first_shards).applyInArrow(grow_one, schema)
+    def from_all(moves: pa.Table) -> pa.Table:
+        if moves.num_rows < 2:
+            return layout.empty_table()
+        return forest_of(moves, moves.num_rows, None, [pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES])
+
+    def from_drawn(rows: pa.Table) -> pa.Table:
+        moves, whole = (rows.filter(rows[name].is_valid()) for name in ("move_no", "n_moves"))
+        locations = [whole[name][0].values for name in ("origins", "targets")]
+        return forest_of(moves, whole["n_moves"][0].as_py(), np.sort(moves["move_no"].to_numpy()) - 1, locations)
+
+    def grown(rows: DataFrame, grow_one: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        return shards.grouped(rows.selectExpr("*", "0 AS shard")).applyInArrow(grow_one, schema)
+
+    needed = sorted({*owner, *_MOVE_ORDER, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES})
+    ordinary = grown(shards.rows.where("n_shards = 1").select(needed), from_all)
+    if shards.large is None:
+        return ordinary, None
+    return ordinary, grown(_drawn_moves(shards, shards.rows.where("n_shards > 1").select(needed), settings), from_drawn)
 
 
 def _score(shards: _Shards, rows: DataFrame, forests: DataFrame) -> DataFrame:
     """Add `score` and `cutoff` to those of `rows` whose owner has a forest."""
-    copies = shards.with_shard_count(forests.selectExpr(shards.owner, "cutoff", *_TREE_COLUMNS))
+    copies = shards.with_shard_count(forests.selectExpr(*shards.owner, "cutoff", *_TREE_COLUMNS))
     copies = copies.selectExpr("*", f"explode(sequence(0, n_shards - 1, {_FAN_OUT})) AS lowest")
     if shards.most > _FAN_OUT:
-        copies = copies.repartition(shards.most // _FAN_OUT + 1, shards.owner, "lowest")
+        copies = copies.repartition(shards.most // _FAN_OUT + 1, *shards.owner, "lowest")
     each_shard = f"explode(sequence(lowest, least(lowest + {_FAN_OUT}, n_shards) - 1)) AS shard"
     copies = copies.selectExpr("*", each_shard)
 
@@ -187,17 +221,15 @@ def _score(shards: _Shards, rows: DataFrame, forests: DataFrame) -> DataFrame:
     return shards.grouped(moves).cogroup(shards.grouped(copies)).applyInArrow(score_shard, schema)
 
 
-def score_cutoffs(
-    scores: DataFrame, contaminations: Sequence[float | str], owner: str = "home_id"
-) -> DataFrame:
+def score_cutoffs(scores: DataFrame, contaminations: Sequence[float | str], owner: Sequence[str] = HOME) -> DataFrame:
     """Per owner and contamination, the `cutoff` and how many of its scores lie above it.
 
     The cutoff is the exact, linearly interpolated quantile. A large owner's scores are ranked in
     slices of their range, and so never meet in one task.
     """
-    distinct = checkpoint(aggregate(scores, [owner, "score"], "count(*) AS times"))
-    by_score = sliced(distinct, [owner], ["bigint(score * 1e12D)"])
-    ranked = running(by_score, [owner], ["score"], totals={"rank": "times"})
+    distinct = checkpoint(aggregate(scores, [*owner, "score"], "count(*) AS times"))
+    by_score = sliced(distinct, owner, ["bigint(score * 1e12D)"])
+    ranked = running(by_score, owner, ["score"], totals={"rank": "times"})
     quantiles = ", ".join(f"'{c}', {'double(NULL)' if c == AUTO else f'{1 - c}D'}" for c in contaminations)
     asked = ranked.selectExpr(
         "*", f"stack({len(contaminations)}, {quantiles}) AS (contamination, quantile)"
@@ -205,7 +237,7 @@ def score_cutoffs(
     # `rank` is the last 1-based position that a score occupies; `position` counts from 0.
     around = aggregate(
         asked,
-        [owner, "contamination", "overall_rank AS n_transitions", "position"],
+        [*owner, "contamination", "overall_rank AS n_transitions", "position"],
         "min(IF(rank > floor(position), score, NULL)) AS below",
         "min(IF(rank > floor(position), rank, NULL)) AS below_rank",
         "min(IF(rank > ceil(position), score, NULL)) AS above",
@@ -214,7 +246,7 @@ def score_cutoffs(
     )
     between = "below + (above - below) * (position - floor(position))"
     return around.selectExpr(
-        owner,
+        *owner,
         "contamination",
         "n_transitions",
         f"coalesce({between}, {AUTO_CUTOFF}D) AS cutoff",
@@ -223,40 +255,35 @@ def score_cutoffs(
 
 
 def fit_forests(
-    transitions: DataFrame, settings: ForestSettings = ForestSettings(), owner: str = "home_id"
+    transitions: DataFrame, settings: ForestSettings = ForestSettings(), owner: Sequence[str] = HOME
 ) -> DataFrame:
     """One row per owner with at least two moves: its trees, vocabularies and cutoff."""
     shards = _deal(transitions, owner, settings.shard_rows)
-    ordinary = _grow(shards, shards.rows.where("n_shards = 1"), settings, set_cutoff=True)
-    if shards.most == 1:
+    ordinary, large = _grow(shards, settings, set_cutoff=True)
+    if large is None:
         return ordinary
-
-    rows = shards.rows.where("n_shards > 1")
-    trees = checkpoint(_grow(shards, rows, settings, set_cutoff=False))
-    cutoffs = score_cutoffs(_score(shards, rows, trees), [settings.contamination], owner)
-    ends = rows.selectExpr(owner, "posexplode(array(from_loc, to_loc)) AS (side, location)")
-    widths = aggregate(
-        ends.distinct(),
-        [owner],
-        f"int(count(*) + {len(NUMERIC_FEATURES)}) AS n_features",
-        "count(DISTINCT location) AS n_locations",
-    )
-    large = trees.selectExpr(owner, *_TREE_COLUMNS).join(cutoffs, owner).join(widths, owner)
-    return ordinary.unionByName(large.drop("contamination"))
+    large = checkpoint(large)
+    cutoffs = score_cutoffs(_score(shards, shards.rows.where("n_shards > 1"), large), [settings.contamination], owner)
+    measured = ("cutoff", "n_flagged")
+    return ordinary.unionByName(large.drop(*measured).join(cutoffs.select(*owner, *measured), list(owner)))
 
 
 def score_transitions(
-    transitions: DataFrame, forests: DataFrame, owner: str = "home_id", shard_rows: int = SHARD_ROWS
+    transitions: DataFrame, forests: DataFrame, owner: Sequence[str] = HOME, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """Add the features, `score`, `cutoff` and `is_anomaly` to the moves that have a forest."""
+    """Add the features, `score`, `cutoff` and `is_anomaly` to the moves that have a forest.
+
+    Only the forests of owners with a move are shuffled.
+    """
     shards = _deal(transitions, owner, shard_rows)
-    return _score(shards, shards.rows, forests).selectExpr("*", "score > cutoff AS is_anomaly")
+    needed = forests.join(lookup(shards.moves.select(*owner).distinct()), list(owner), "left_semi")
+    return _score(shards, shards.rows, needed).selectExpr("*", "score > cutoff AS is_anomaly")
 
 
 def training_scores(
-    transitions: DataFrame, settings: ForestSettings = ForestSettings(), owner: str = "home_id"
+    transitions: DataFrame, settings: ForestSettings = ForestSettings(), owner: Sequence[str] = HOME
 ) -> DataFrame:
     """Grow the trees of `fit_forests` and add each training move's `score`; sets no cutoff."""
     shards = _deal(transitions, owner, settings.shard_rows)
-    trees = _grow(shards, shards.rows, settings, set_cutoff=False)
+    trees = union_all(*(part for part in _grow(shards, settings, set_cutoff=False) if part is not None))
     return _score(shards, shards.rows, trees).drop("cutoff")

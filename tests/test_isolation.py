@@ -36,9 +36,14 @@ def naive_scores(training: np.ndarray, asked: np.ndarray, n_trees: int, seed: in
     return 2 ** (-lengths / n_trees / _depth_left(sample_size))
 
 
+def _grown(matrix, shape, seed):
+    rng = np.random.default_rng(seed)
+    return isolation.grow(matrix, shape[0], isolation.draw_samples(matrix.shape[1], *shape[1:], rng), rng)
+
+
 def _fitted_scores(training, asked, n_trees=100):
     shape = (2, n_trees, min(256, training.shape[1]))
-    return isolation.score(asked, *shape, *isolation.grow(training, *shape, np.random.default_rng(1)))
+    return isolation.score(asked, *shape, *_grown(training, shape, 1))
 
 
 def _moves(n_rows: int, n_categories: int) -> np.ndarray:
@@ -77,7 +82,7 @@ def test_rows_that_are_all_alike_score_exactly_one_half(n_rows):
 def test_leaves_share_out_each_sample_and_a_score_ignores_its_batch(moves):
     matrix = np.array(moves, np.float32).T.copy()
     shape = (2, 10, min(8, len(moves)))
-    features, values = isolation.grow(matrix, *shape, np.random.default_rng(0))
+    features, values = _grown(matrix, shape, 0)
     leaves = values[features == isolation.LEAF]
     assert leaves.min() >= 1 and leaves.sum() == shape[1] * shape[2]
     scores = isolation.score(matrix, *shape, features, values)
