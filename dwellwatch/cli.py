@@ -7,10 +7,14 @@ from datetime import datetime
 
 from dwellwatch.plans.registry import QUERIES
 from dwellwatch.session import session_builder
+from dwellwatch.sources.warehouse import Warehouse
+
+LEFTOVERS = "leftovers"
 
 # The keyword arguments of queries that can be set from the command line.
 _OPTIONS = {
     "now": (datetime.fromisoformat, "the present, in ISO format; UTC unless it names an offset"),
+    "since": (datetime.fromisoformat, "the time of the first report to make, in ISO format"),
     "output": (str, "the warehouse folder; run again with the same one to resume"),
     "threshold": (float, "how many standard deviations make an emergency"),
     "zone": (str, "the residents' time zone"),
@@ -27,16 +31,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
         for option in sorted(_OPTIONS.keys() & inspect.signature(query).parameters.keys()):
             parse, meaning = _OPTIONS[option]
-            # A scheduled run must never fall back on the library's fixed default time.
-            needed = option == "now"
+            # A scheduled run must never fall back on the library's fixed time, or on a scratch folder.
+            needed = option in ("now", "output")
             command.add_argument(f"--{option}", type=parse, help=meaning, required=needed, default=argparse.SUPPRESS)
+    leftovers = commands.add_parser(LEFTOVERS, help="List the folders of a warehouse that hold nothing current.")
+    leftovers.add_argument("warehouse", help="the warehouse folder")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, save = options.pop("query"), options.pop("save")
-    result = QUERIES[name](session_builder(f"dwellwatch {name}").getOrCreate(), **options)
+    name, save = options.pop("query"), options.pop("save", None)
+    spark = session_builder(f"dwellwatch {name}").getOrCreate()
+    if name == LEFTOVERS:
+        for folder in Warehouse(spark, options["warehouse"]).unused_folders():
+            print(folder)
+        return
+    result = QUERIES[name](spark, **options)
     if save:
         result.write.parquet(save)
     else:

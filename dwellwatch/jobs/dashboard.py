@@ -56,8 +56,10 @@ def stored_items(warehouse: Warehouse) -> DataFrame:
 def post(warehouse: Warehouse, items: DataFrame) -> None:
     """Upsert valid items, except those that were dismissed before they came."""
     dismissed = warehouse.table(DISMISSED)
-    cleared = dismissed.read(dismissed.touched_by(items))
-    warehouse.table(NOTIFICATIONS).upsert(items.join(cleared, list(DISMISSAL_KEY), "left_anti"))
+    if dismissed.partitions():
+        items = checkpoint(items)
+        items = items.join(dismissed.near(items), list(DISMISSAL_KEY), "left_anti")
+    warehouse.table(NOTIFICATIONS).upsert(items)
 
 
 def receive_posts(warehouse: Warehouse, posts: DataFrame) -> None:
@@ -87,6 +89,6 @@ def emit_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame, seq:
     return events
 
 
-def raise_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame) -> None:
+def raise_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame, seq: str = "0L") -> None:
     """Emit the alerts and put an urgent to-do on the dashboard for each."""
-    post(warehouse, alert_todos(emit_alerts(warehouse, event_name, flagged)))
+    post(warehouse, alert_todos(emit_alerts(warehouse, event_name, flagged, seq)))

@@ -1,7 +1,7 @@
 """Training, publishing and announcing the occupancy, motion and burglary models."""
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -17,7 +17,7 @@ from dwellwatch.operators.notifications import INFO, new_items
 from dwellwatch.operators.occupancy import occupancy_stats
 from dwellwatch.operators.stays import room_stays
 from dwellwatch.settings import BURGLARY_LOOK_BACK, LONG_PAUSE, MOTION_LOOK_BACK, OCCUPANCY_LOOK_BACK
-from dwellwatch.sources.versions import VersionSpec
+from dwellwatch.sources.versions import VersionError, VersionSpec
 from dwellwatch.sources.warehouse import Warehouse
 
 # Gives the readings of a period, from raw points, the point store or a stream's table.
@@ -44,12 +44,18 @@ BURGLARY_MODEL = VersionSpec(
 
 @dataclass(frozen=True)
 class Recipe:
-    """How one type of model is `built` from the readings of its `look_back`."""
+    """How one type of model is `built` from the readings of its `look_back`, under which `options`."""
 
     model_type: str
     spec: VersionSpec
     look_back: timedelta
     built: Callable[[DataFrame], DataFrame]
+    options: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def arguments(self) -> dict[str, object]:
+        """All that a model depends on beside its time and readings. It is recorded with each version."""
+        return {"look_back_seconds": self.look_back.total_seconds(), **self.options}
 
 
 def occupancy_recipe(look_back: timedelta = OCCUPANCY_LOOK_BACK) -> Recipe:
@@ -61,7 +67,8 @@ def occupancy_recipe(look_back: timedelta = OCCUPANCY_LOOK_BACK) -> Recipe:
 
 def motion_recipe(look_back: timedelta = MOTION_LOOK_BACK, long_pause: timedelta = LONG_PAUSE) -> Recipe:
     """The ordered moves between locations."""
-    return Recipe("motion", MOTION_MODEL, look_back, partial(room_transitions, long_pause=long_pause))
+    built = partial(room_transitions, long_pause=long_pause)
+    return Recipe("motion", MOTION_MODEL, look_back, built, {"long_pause_seconds": long_pause.total_seconds()})
 
 
 def burglary_recipe(
@@ -74,18 +81,20 @@ def burglary_recipe(
     def built(readings: DataFrame) -> DataFrame:
         return fit_forests(room_transitions(readings, long_pause=long_pause), settings)
 
-    return Recipe("burglary", BURGLARY_MODEL, look_back, built)
+    options = asdict(settings) | {"long_pause_seconds": long_pause.total_seconds()}
+    del options["shard_rows"]
+    return Recipe("burglary", BURGLARY_MODEL, look_back, built, options)
 
 
 STANDARD_RECIPES = (occupancy_recipe(), motion_recipe(), burglary_recipe())
 
 
 def publish(warehouse: Warehouse, source: ReadingSource, due: Iterable[tuple[Recipe, datetime]]) -> None:
-    """Build and publish each model as of its time."""
+    """Build and publish each model as of its time. A `VersionError` tells that later ones leave it no room."""
 
     def publish_one(recipe: Recipe, as_of: datetime) -> None:
         model = recipe.built(source(TimeRange.before(as_of, recipe.look_back)))
-        warehouse.versions(recipe.spec).publish(model, as_of)
+        warehouse.versions(recipe.spec).publish(model, as_of, recipe.arguments)
 
     side_by_side(warehouse.spark, (partial(publish_one, *version) for version in due))
 
@@ -112,7 +121,14 @@ def announce(warehouse: Warehouse, published: Iterable[tuple[Recipe, datetime]])
 
 
 def train(warehouse: Warehouse, source: ReadingSource, recipes: Sequence[Recipe], as_of: datetime) -> None:
-    """Publish and announce the models as of one time. A second run adds no version or item."""
+    """Publish and announce the models as of one time. A second run adds no version or item.
+
+    Verdicts may rest on a published version, so asking for it with other arguments is a `VersionError`.
+    """
+    for recipe in recipes:
+        versions = warehouse.versions(recipe.spec)
+        if versions.has(as_of) and (used := versions.arguments(as_of)) != recipe.arguments:
+            raise VersionError(f"{versions.path} has a version for {as_of} made with {used}, not {recipe.arguments}")
     due = [(recipe, as_of) for recipe in recipes]
     publish_missing(warehouse, source, due)
     announce(warehouse, due)

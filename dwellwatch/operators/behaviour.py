@@ -1,12 +1,13 @@
 """Daily routines, and how they differ between an old and a new snapshot of a home's moves."""
 
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import DAY, SECOND, day_order, instant, units_into, utc_date
+from dwellwatch.functions.clock import DAY, SECOND, day_order, floor_time, shifted, units_into, utc_date
 from dwellwatch.functions.sql import aggregate, literal, literals, union_all
 from dwellwatch.functions.text import time_text
+from dwellwatch.operators.events import BEHAVIOUR_TIMERS, timer_events
 from dwellwatch.operators.movement import room_transitions
 from dwellwatch.operators.periods import (
     bed_and_wake_times,
@@ -17,7 +18,8 @@ from dwellwatch.operators.periods import (
 )
 from dwellwatch.operators.routes import daily_visits, transition_counts
 from dwellwatch.operators.stays import room_stays
-from dwellwatch.settings import ASLEEP, HOME, OUTSIDE, STANDARD_LOCATIONS
+from dwellwatch.operators.windows import moves_per_window, ticks_with_readings, windows_before
+from dwellwatch.settings import ASLEEP, MOTION_LOOK_BACK, OUTSIDE, REPORT_TIME_OF_DAY, RETRAIN_EVERY, STANDARD_LOCATIONS
 from dwellwatch.sources.scratch import checkpoint
 
 OLD, NEW = "Old", "New"
@@ -32,77 +34,119 @@ _HEADINGS = {
 EMPTY_SECTION = "Nothing recorded."
 
 
-def _standard_visits(snapshots: DataFrame) -> DataFrame:
-    return daily_visits(snapshots.where(f"to_loc IN ({literals(STANDARD_LOCATIONS)})"), SNAPSHOT)
+def _standard_visits(snapshots: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
+    return daily_visits(snapshots.where(f"to_loc IN ({literals(STANDARD_LOCATIONS)})"), keys)
 
 
-def _move_matrix(snapshots: DataFrame) -> DataFrame:
+def _move_matrix(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The count for every observed origin and every observed target, zeros included."""
-    counts = transition_counts(snapshots, SNAPSHOT)
-    origins = aggregate(
-        counts, [*SNAPSHOT, "from_loc"], "map_from_entries(collect_list(struct(to_loc, n_moves))) AS moves"
-    )
-    targets = counts.selectExpr(*SNAPSHOT, "to_loc").distinct()
-    return origins.join(targets, list(SNAPSHOT)).selectExpr("*", "coalesce(moves[to_loc], 0) AS n_moves")
+    counts = transition_counts(snapshots, keys)
+    origins = aggregate(counts, [*keys, "from_loc"], "map_from_entries(collect_list(struct(to_loc, n_moves))) AS moves")
+    targets = counts.selectExpr(*keys, "to_loc").distinct()
+    return origins.join(targets, list(keys)).selectExpr("*", "coalesce(moves[to_loc], 0) AS n_moves")
 
 
-def behaviour_facts(snapshots: DataFrame) -> DataFrame:
-    """One row per fact of the behaviour report, from moves tagged with their `snapshot`."""
+def behaviour_facts(snapshots: DataFrame, keys: Sequence[str] = SNAPSHOT, unused_routes: bool = True) -> DataFrame:
+    """One row per fact of the behaviour report, for each snapshot of moves that the `keys` tell apart."""
     snapshots = checkpoint(snapshots)
-    changes = state_changes(snapshots, SNAPSHOT)
+    changes = state_changes(snapshots, keys)
 
     def section(rows: DataFrame, name: str, item: str, subitem: str, value: str) -> DataFrame:
         return rows.selectExpr(
-            *SNAPSHOT,
+            *keys,
             f"'{name}' AS section",
             f"string({item}) AS item",
             f"string({subitem}) AS subitem",
             f"string({value}) AS value_text",
         )
 
-    days = sleep_outside_summary(state_periods(changes, SNAPSHOT), SNAPSHOT).selectExpr(
+    days = sleep_outside_summary(state_periods(changes, keys), keys).selectExpr(
         "*", "stack(2, 'sleep_time', sleep_time, 'time_outside', time_outside) AS (state, total)"
     )
-    nights = bed_and_wake_times(changes, SNAPSHOT)
+    routes = (_move_matrix if unused_routes else transition_counts)(snapshots, keys)
     return union_all(
         section(days, "sleep_outside", "period_date", "state", "total"),
-        section(_standard_visits(snapshots), "visits", "visit_date", "location", "n_visits"),
-        section(nights, "sleep_times", "kind", "occurrence", time_text("ts")),
-        section(_move_matrix(snapshots), "moves", "from_loc", "to_loc", "n_moves"),
+        section(_standard_visits(snapshots, keys), "visits", "visit_date", "location", "n_visits"),
+        section(bed_and_wake_times(changes, keys), "sleep_times", "kind", "occurrence", time_text("ts")),
+        section(routes, "moves", "from_loc", "to_loc", "n_moves"),
+    )
+
+
+def daily_snapshots(readings: DataFrame) -> DataFrame:
+    """Each motion model that has a reading, as the `snapshot` that it is in the report of its day."""
+    models = ticks_with_readings(readings, RETRAIN_EVERY, MOTION_LOOK_BACK)
+    report_time = shifted(floor_time("tick", DAY), REPORT_TIME_OF_DAY)
+    return models.selectExpr(
+        "home_id",
+        f"{report_time} AS report_time",
+        f"IF(tick = {report_time}, '{NEW}', '{OLD}') AS snapshot",
+        "tick AS model_as_of",
     )
 
 
-def behaviour_comparison(facts: DataFrame) -> DataFrame:
-    """The `behaviour_facts` with the old and the new value of each side by side."""
+def requested_snapshots(events: DataFrame) -> DataFrame:
+    """For each analysis event, the home's last two training events before it, as far as there are any."""
+    timers = checkpoint(timer_events(events, BEHAVIOUR_TIMERS))
+    halves = f"stack(2, '{NEW}', n_trainings, '{OLD}', n_trainings - 1) AS (snapshot, n_trainings)"
+    asked = timers.where("is_request").selectExpr("seq", "home_id", "ts AS report_time", halves)
+    trained = timers.where("NOT is_request").select("home_id", "n_trainings", "model_as_of")
+    found = asked.join(trained, ["home_id", "n_trainings"])
+    return found.select("seq", "home_id", "report_time", "snapshot", "model_as_of")
+
+
+def snapshot_windows(snapshots: DataFrame) -> DataFrame:
+    """The distinct windows of the motion models (`home_id`, `model_as_of`) that `snapshots` name."""
+    return windows_before(snapshots, "model_as_of", MOTION_LOOK_BACK, "model_as_of").distinct()
+
+
+def snapshot_facts(snapshots: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each row of `snapshots` with the `behaviour_facts` of its motion model, all models in one pass."""
+    snapshots, model = checkpoint(snapshots), ["home_id", "model_as_of"]
+    moves = moves_per_window(snapshot_windows(snapshots), readings).drop("window_start", "window_end")
+    facts = snapshots.join(behaviour_facts(moves, model), model)
+    return facts.select(*snapshots.columns, "section", "item", "subitem", "value_text")
+
+
+def behaviour_comparison(snapshots: DataFrame) -> DataFrame:
+    """The old and the new value of each fact, from moves tagged with their `snapshot`.
+
+    A fact that one snapshot lacks is '0' there. A bed or wake-up time is the `subitem`, and its value
+    counts it, so a night that leaves the window does not make the others look changed.
+    """
+    is_time = "section = 'sleep_times'"
+
+    def value(snapshot: str) -> str:
+        own = f"IF(snapshot = '{snapshot}', value_text, NULL)"
+        return f"IF({is_time}, string(count({own})), coalesce(max({own}), '0'))"
+
     paired = aggregate(
-        facts,
-        ["home_id", "section", "item", "subitem"],
-        f"max(IF(snapshot = '{OLD}', value_text, NULL)) AS old_text",
-        f"max(IF(snapshot = '{NEW}', value_text, NULL)) AS new_text",
+        behaviour_facts(snapshots, unused_routes=False),
+        ["home_id", "section", "item", f"IF({is_time}, value_text, subitem) AS subitem"],
+        f"{value(OLD)} AS old_text",
+        f"{value(NEW)} AS new_text",
     )
-    return paired.selectExpr("*", "NOT old_text <=> new_text AS has_changed")
+    return paired.selectExpr("*", "old_text != new_text AS has_changed")
 
 
-def behaviour_report_text(facts: DataFrame, report_time: datetime) -> DataFrame:
-    """One Markdown report per home from its `behaviour_facts`, the old half before the new."""
+def behaviour_report_text(facts: DataFrame, keys: Sequence[str] = ("home_id", "report_time")) -> DataFrame:
+    """One Markdown `report` per key from `behaviour_facts` with a `report_time`, the old half before the new."""
     # Times are listed by their occurrence number, everything else by name.
     entry = """IF(section = 'sleep_times',
         named_struct('position', bigint(subitem), 'text', value_text),
         named_struct('position', 0L, 'text', subitem || ' ' || value_text))"""
     lines = aggregate(
         facts,
-        [*SNAPSHOT, "section", "item"],
+        [*keys, "snapshot", "section", "item"],
         f"concat('- ', item, ': ', array_join(sort_array(collect_list({entry})).text, ', ')) AS line",
     )
-    parts = [f"'# Behaviour report of ' || {time_text(instant(report_time))} || ' UTC'"]
+    parts = [f"'# Behaviour report of ' || {time_text('report_time')} || ' UTC'"]
     for snapshot in (OLD, NEW):
         parts.append(literal(f"## {snapshot} motion model"))
         for section, heading in _HEADINGS.items():
             listed = f"collect_list(IF(snapshot = '{snapshot}' AND section = '{section}', line, NULL))"
             parts.append(literal(f"### {heading}"))
             parts.append(f"IF(size({listed}) = 0, '{EMPTY_SECTION}', array_join(sort_array({listed}), '\\n'))")
-    reports = aggregate(lines, HOME, f"concat_ws('\\n\\n', {', '.join(parts)}) AS report")
-    return reports.selectExpr("home_id", f"{instant(report_time)} AS report_time", "report")
+    return aggregate(lines, keys, f"concat_ws('\\n\\n', {', '.join(parts)}) AS report")
 
 
 def weekday_behaviour_comparison(snapshots: DataFrame) -> DataFrame:

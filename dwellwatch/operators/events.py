@@ -5,6 +5,7 @@ firing n takes the n-th event of every topic, and matching comes down to numberi
 """
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from dwellwatch.functions.clock import micros, micros_between, seconds_between
 from dwellwatch.functions.sql import aggregate, literals, over
 from dwellwatch.functions.text import json_string, time_text
-from dwellwatch.operators.ordered import RunRule, numbered, runs
+from dwellwatch.operators.ordered import RunRule, numbered, running, runs
 from dwellwatch.operators.slicing import sliced_without_copies
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.settings import HOME
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 EMERGENCY_EVENT = "EmergencyEvent"
 BURGLARY_EVENT = "BurglaryEvent"
@@ -31,6 +33,38 @@ ENVELOPE_MEMBER = f"""concat({json_string("event_name")}, ':{{',
     '"timestamp":"', {time_text("ts", "T")}, '"}}')"""
 
 
+class Timers(NamedTuple):
+    """The names of the events that ask for an analysis, and for a new model behind it."""
+
+    request: str
+    training: str
+
+
+EMERGENCY_TIMERS = Timers("CheckEmergencyEvent", "TrainOccupancyModelEvent")
+BURGLARY_TIMERS = Timers("CheckBurglaryEvent", "TrainBurglaryModelEvent")
+BEHAVIOUR_TIMERS = Timers("AnalyzeMotionEvent", "TrainMotionModelEvent")
+
+
+def timer_events(events: DataFrame, timers: Timers) -> DataFrame:
+    """Each such event once, with the home's `n_trainings` so far and the time of the last, `model_as_of`."""
+    own = events.where(f"event_name IN ({literals(timers)})").selectExpr(
+        "seq", "home_id", "ts", f"event_name = '{timers.request}' AS is_request"
+    )
+    return running(
+        sliced_without_copies(own, HOME),
+        HOME,
+        ["ts", "seq"],
+        totals={"n_trainings": "int(NOT is_request)"},
+        latest={"model_as_of": "IF(is_request, NULL, ts)"},
+    )
+
+
+def requested_checks(events: DataFrame, timers: Timers) -> DataFrame:
+    """Each request, with the time of the home's last training event before it."""
+    requests = timer_events(events, timers).where("is_request")
+    return requests.selectExpr("seq", "home_id", "ts AS checked_at", "model_as_of")
+
+
 def active_rules(subscriptions: DataFrame) -> DataFrame:
     """The rules whose last change registered them, each with its sorted distinct `topics`."""
     latest = aggregate(subscriptions, ["rule_name"], "max_by(struct(verb, topics), seq) AS last")
@@ -66,6 +100,12 @@ def match_events(delivered: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def numbered_after(matches: DataFrame, counters: DataFrame) -> DataFrame:
+    """Let each `match_no` count on from the `firing_no` that its home and rule have in `counters`."""
+    counted = matches.join(lookup(counters), list(CONSUMER), "left")
+    return counted.selectExpr("* EXCEPT (match_no, firing_no)", "match_no + coalesce(firing_no, 0) AS match_no")
+
+
 def firings(matches: DataFrame) -> DataFrame:
     """The events of the complete matches, each with the time it waited for the others."""
     return matches.where("fired_at IS NOT NULL").selectExpr(

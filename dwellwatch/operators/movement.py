@@ -31,6 +31,11 @@ TRANSITION_COLUMNS = ("transition_seq", "from_loc", "to_loc", "leave_time", "ent
 NIGHT_FROM_HOUR, NIGHT_UNTIL_HOUR = 21, 7
 
 
+def at_night(time: str, zone: str = "UTC") -> str:
+    hour = utc_hour(wall_clock(time, zone))
+    return f"({hour} >= {NIGHT_FROM_HOUR} OR {hour} < {NIGHT_UNTIL_HOUR})"
+
+
 def visit_runs(
     readings: DataFrame,
     keys: Sequence[str] = HOME,
@@ -89,11 +94,9 @@ def location_visits(readings: DataFrame, keys: Sequence[str] = HOME) -> DataFram
 
 def moves_after(visits: DataFrame, keys: Sequence[str] = HOME, zone: str = "UTC") -> DataFrame:
     """The moves out of each of the `visit_runs`: one, or two around sleep or time outside."""
-    hour = utc_hour(wall_clock("enter_time", zone))
-    at_night = f"{hour} >= {NIGHT_FROM_HOUR} OR {hour} < {NIGHT_UNTIL_HOUR}"
     legs = visits.where("n_moves > 0").selectExpr(
         "*",
-        f"IF({at_night}, '{ASLEEP}', '{OUTSIDE}') AS away",
+        f"IF({at_night('enter_time', zone)}, '{ASLEEP}', '{OUTSIDE}') AS away",
         "explode(IF(n_moves = 1, array(1), array(1, 2))) AS leg",
     )
     return legs.selectExpr(

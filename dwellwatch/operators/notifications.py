@@ -111,8 +111,10 @@ def alert_todos(events: DataFrame) -> DataFrame:
     )
 
 
-def new_items(rows: DataFrame, kind: str, title: str, time: str, body: str, revision: int = 0) -> DataFrame:
-    """An urgent to-do or an information item per row; `time` and `body` are expressions over it.
+def new_items(
+    rows: DataFrame, kind: str, title: str, time: str, body: str, revision: int = 0, suffix: str = "''"
+) -> DataFrame:
+    """An urgent to-do or an information item per row; `time`, `body` and the title's `suffix` are expressions.
 
     Posting an item again changes it only under a higher `revision`.
     """
@@ -121,7 +123,7 @@ def new_items(rows: DataFrame, kind: str, title: str, time: str, body: str, revi
         "home_id",
         f"'{kind}' AS kind",
         f"{floor_time(time, MILLISECOND)} AS ts",
-        f"{literal(title)} AS title",
+        f"concat({literal(title)}, {suffix}) AS title",
         f"{_POSTED_LEVELS[kind]} AS item_level",
         f"{body} AS body",
     )

@@ -1,6 +1,8 @@
 """DuckDB definitions of the sleep, time outside and behaviour queries."""
 
 from dwellwatch.plans.fleet_sql import (
+    EVENTS,
+    NOW,
     READINGS,
     STAYS,
     TRANSITIONS,
@@ -8,9 +10,11 @@ from dwellwatch.plans.fleet_sql import (
     recent,
     seconds,
     transitions,
+    windowed,
 )
 
 _SNAPSHOT = "home_id, snapshot"
+_MODEL = "home_id, model_as_of"
 _USUAL = "('bathroom', 'kitchen', 'livingroombedarea', 'livingroomdoor')"
 
 
@@ -63,6 +67,24 @@ def _summary(moves: str, keys: str = "home_id") -> str:
         FROM {_totals(moves, keys)} GROUP BY ALL)"""
 
 
+def _facts(moves: str, keys: str) -> str:
+    return f"""(
+        SELECT {keys}, 'sleep_outside' AS section, period_date::VARCHAR AS item,
+            unnest(['sleep_time', 'time_outside']) AS subitem, unnest([sleep_time, time_outside]) AS value_text
+        FROM {_summary(moves, keys)}
+        UNION ALL
+        SELECT {keys}, 'visits', enter_time::DATE::VARCHAR, to_loc, count(*)::VARCHAR
+        FROM {moves} WHERE to_loc IN {_USUAL} GROUP BY ALL
+        UNION ALL
+        SELECT {keys}, 'sleep_times', kind, occurrence::VARCHAR, strftime(ts, '%Y-%m-%d %H:%M:%S')
+        FROM {_sleep_times(moves, keys)}
+        UNION ALL
+        SELECT {keys}, 'moves', from_loc, to_loc, count(transition_seq)::VARCHAR
+        FROM (SELECT DISTINCT {keys}, from_loc FROM {moves})
+        JOIN (SELECT DISTINCT {keys}, to_loc FROM {moves}) USING ({keys})
+        LEFT JOIN {moves} USING ({keys}, from_loc, to_loc) GROUP BY ALL)"""
+
+
 def _snapshots(hours_apart: int) -> str:
     return f"""(
         SELECT *, 'Old' AS snapshot FROM {transitions(recent(168, hours_before(hours_apart)))}
@@ -111,27 +133,40 @@ LEFT JOIN (
         max(total_seconds) FILTER (state = 'went outside') AS outside
     FROM {_totals("moves")} GROUP BY ALL) USING (home_id, day)"""
 
-BEHAVIOUR_REPORT = f"""
-WITH moves AS {_snapshots(12)}
-SELECT {_SNAPSHOT}, 'sleep_outside' AS section, period_date::VARCHAR AS item,
-    unnest(['sleep_time', 'time_outside']) AS subitem, unnest([sleep_time, time_outside]) AS value_text
-FROM {_summary("moves", _SNAPSHOT)}
-UNION ALL
-SELECT {_SNAPSHOT}, 'visits', enter_time::DATE::VARCHAR, to_loc, count(*)::VARCHAR
-FROM moves WHERE to_loc IN {_USUAL} GROUP BY ALL
-UNION ALL
-SELECT {_SNAPSHOT}, 'sleep_times', kind, occurrence::VARCHAR, strftime(ts, '%Y-%m-%d %H:%M:%S')
-FROM {_sleep_times("moves", _SNAPSHOT)}
-UNION ALL
-SELECT {_SNAPSHOT}, 'moves', from_loc, to_loc, count(transition_seq)::VARCHAR
-FROM (SELECT DISTINCT {_SNAPSHOT}, from_loc FROM moves)
-JOIN (SELECT DISTINCT {_SNAPSHOT}, to_loc FROM moves) USING ({_SNAPSHOT})
-LEFT JOIN moves USING ({_SNAPSHOT}, from_loc, to_loc) GROUP BY ALL"""
+BEHAVIOUR_REPORT = f"WITH moves AS {_snapshots(12)} FROM {_facts('moves', _SNAPSHOT)}"
+
+DAILY_BEHAVIOUR_REPORTS = f"""
+WITH noons AS (
+    SELECT DISTINCT home_id, ts::DATE + INTERVAL 12 HOUR + to_days(unnest(range(9))) AS report_time FROM {READINGS}),
+asked AS (
+    SELECT home_id, report_time, unnest(['Old', 'New']) AS snapshot,
+        unnest([{hours_before(12, "report_time")}, report_time]) AS model_as_of
+    FROM noons WHERE report_time <= {NOW}),
+moves AS {transitions(windowed("asked", "model_as_of", 168), _MODEL)}
+SELECT * EXCLUDE (model_as_of) FROM asked JOIN {_facts("moves", _MODEL)} USING ({_MODEL})"""
+
+EVENT_DRIVEN_BEHAVIOUR_REPORTS = f"""
+WITH requests AS (
+    SELECT seq, home_id, ts AS report_time,
+        list(ts ORDER BY ts) FILTER (event_name = 'TrainMotionModelEvent')
+            OVER (PARTITION BY home_id ORDER BY ts, seq) AS trainings
+    FROM {EVENTS} QUALIFY event_name = 'AnalyzeMotionEvent'),
+asked AS (
+    SELECT seq, home_id, report_time, unnest(['Old', 'New']) AS snapshot,
+        unnest([trainings[-2], trainings[-1]]) AS model_as_of
+    FROM requests),
+moves AS {transitions(windowed("asked", "model_as_of", 168), _MODEL)}
+FROM asked JOIN {_facts("moves", _MODEL)} USING ({_MODEL})"""
 
 BEHAVIOUR_COMPARISON = f"""
-WITH facts AS ({BEHAVIOUR_REPORT})
-SELECT home_id, section, item, subitem, a.value_text AS old_text, b.value_text AS new_text,
-    a.value_text IS DISTINCT FROM b.value_text AS has_changed
+WITH report AS ({BEHAVIOUR_REPORT}),
+facts AS (
+    FROM report WHERE section != 'sleep_times' AND (section, value_text) != ('moves', '0')
+    UNION ALL
+    SELECT {_SNAPSHOT}, section, item, value_text, count(*)::VARCHAR FROM report WHERE section = 'sleep_times'
+    GROUP BY ALL)
+SELECT home_id, section, item, subitem, coalesce(a.value_text, '0') AS old_text,
+    coalesce(b.value_text, '0') AS new_text, old_text != new_text AS has_changed
 FROM (FROM facts WHERE snapshot = 'Old') a FULL JOIN (FROM facts WHERE snapshot = 'New') b
     USING (home_id, section, item, subitem)"""
 

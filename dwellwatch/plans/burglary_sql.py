@@ -1,6 +1,6 @@
 """DuckDB definitions of what the anomaly model sees. Its random trees have no such definition."""
 
-from dwellwatch.plans.fleet_sql import TRANSITIONS, recent, seconds, transitions
+from dwellwatch.plans.fleet_sql import EVENTS, NOW, TRANSITIONS, hours_before, recent, seconds, transitions, windowed
 
 TRANSITION_FEATURES = f"""
 SELECT home_id, transition_seq, from_loc, to_loc, {seconds("leave_time", "enter_time")} AS duration_seconds,
@@ -19,3 +19,43 @@ SELECT home_id, transition_seq, (list_position(origins, from_loc) - 1)::INT AS f
         || [duration_seconds, leave_hour, leave_minute, leave_second, enter_hour, enter_minute, enter_second]
         AS features
 FROM ({TRANSITION_FEATURES}) JOIN vocabularies USING (home_id)"""
+
+PATH_ANOMALY_DETECTION = f"""
+WITH moves AS (
+    SELECT *, 1 + count(*) FILTER (to_loc IN ('went to sleep', 'went outside')) OVER (
+        PARTITION BY home_id ORDER BY transition_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS path_no
+    FROM {TRANSITIONS}),
+marked AS (
+    SELECT *, min(leave_time) OVER path >= {hours_before(1008)} AND max(enter_time) OVER path < {NOW} AS trains
+    FROM moves WINDOW path AS (PARTITION BY home_id, path_no)),
+paths AS (
+    SELECT home_id, path_no, trains, min(leave_time) AS start_time, max(enter_time) AS end_time, count(*) AS n_moves,
+        avg(ln((coalesce(n_a, 0) + v) / (coalesce(n_ab, 0) + 1))) AS score
+    FROM marked
+    JOIN (SELECT home_id, 1 + count(DISTINCT to_loc) AS v FROM marked WHERE trains GROUP BY ALL) USING (home_id)
+    LEFT JOIN (SELECT home_id, from_loc, count(*) AS n_a FROM marked WHERE trains GROUP BY ALL)
+        USING (home_id, from_loc)
+    LEFT JOIN (SELECT home_id, from_loc, to_loc, count(*) AS n_ab FROM marked WHERE trains GROUP BY ALL)
+        USING (home_id, from_loc, to_loc)
+    GROUP BY ALL)
+SELECT * EXCLUDE (trains), quantile_cont(score, 0.99::DOUBLE) FILTER (trains) OVER (PARTITION BY home_id) AS cutoff,
+    score - cutoff > 1e-9 AS is_anomaly
+FROM paths"""
+
+
+def _move_counts(end: str, hours: int) -> str:
+    moves = transitions(windowed("checks", end, hours), f"home_id, {end}")
+    return f"(SELECT home_id, {end}, count(*) AS n FROM {moves} GROUP BY ALL)"
+
+
+# The columns of `event_driven_burglary_checks` that no random draw affects.
+REQUESTED_CHECK_COUNTS = f"""
+WITH checks AS (
+    SELECT seq, home_id, ts AS checked_at,
+        max(if(event_name = 'TrainBurglaryModelEvent', ts, NULL))
+            OVER (PARTITION BY home_id ORDER BY ts, seq) AS model_as_of
+    FROM {EVENTS} QUALIFY event_name = 'CheckBurglaryEvent')
+SELECT checks.*, coalesce(a.n, 0) AS n_training, n_training >= 2 AS has_model, coalesce(b.n, 0) AS n_transitions
+FROM checks
+LEFT JOIN {_move_counts("model_as_of", 1008)} a USING (home_id, model_as_of)
+LEFT JOIN {_move_counts("checked_at", 2)} b USING (home_id, checked_at)"""

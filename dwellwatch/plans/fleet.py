@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import TimeRange
+from dwellwatch.functions.clock import TimeRange, instant
 from dwellwatch.operators.behaviour import NEW, OLD, SNAPSHOT
 from dwellwatch.operators.events import active_rules
 from dwellwatch.operators.movement import room_transitions
@@ -33,6 +33,10 @@ class Fleet(Inputs):
     def readings(self, period: TimeRange | None = None) -> DataFrame:
         return sensor_readings(*self.points_and_catalog(), period)
 
+    def readings_before(self, end: datetime) -> DataFrame:
+        points, catalog = self.points_and_catalog()
+        return sensor_readings(points.where(f"ts < {instant(end)}"), catalog)
+
     def battery(self, period: TimeRange | None = None) -> DataFrame:
         return battery_readings(*self.points_and_catalog(), period)
 

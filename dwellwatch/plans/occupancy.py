@@ -4,11 +4,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellwatch.functions.clock import TimeRange, instant
+from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import union_all
-from dwellwatch.jobs.checks import answer_check_events, check_emergencies
+from dwellwatch.jobs.checks import alert_on_silences, answer_check_events, check_emergencies
 from dwellwatch.jobs.training import OCCUPANCY_MODEL, occupancy_recipe, publish, publish_missing, train
-from dwellwatch.operators import emergency, occupancy, rolling, stays
+from dwellwatch.operators import emergency, inactivity, occupancy, rolling, stays
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.settings import (
     DEFAULT_NOW,
@@ -67,8 +67,7 @@ def fleet_stay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_occupancy_models(spark: SparkSession, folder: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Backfill the occupancy model of every twelve-hourly retraining up to `now`."""
-    readings = Fleet(spark, folder).readings().where(f"ts < {instant(now)}")
-    return rolling.rolling_occupancy_models(readings, now)
+    return rolling.rolling_occupancy_models(Fleet(spark, folder).readings_before(now), now)
 
 
 def train_occupancy_model(
@@ -91,9 +90,10 @@ def model_snapshot_rotation(
 ) -> DataFrame:
     """Publish the last three occupancy models in turn, and read back the two that are kept."""
     warehouse, source = Warehouse(spark, output), Fleet(spark, folder).readings
-    for age in (2, 1, 0):
-        publish(warehouse, source, [(occupancy_recipe(), now - age * RETRAIN_EVERY)])
     versions = warehouse.versions(OCCUPANCY_MODEL)
+    # In a second run, the oldest of the three has expired already.
+    for age in (1, 0) if versions.has_expired(now - 2 * RETRAIN_EVERY) else (2, 1, 0):
+        publish(warehouse, source, [(occupancy_recipe(), now - age * RETRAIN_EVERY)])
     columns = ("home_id", "room", "as_of", "mean_seconds", "std_seconds")
     return union_all(*(versions.load(n).selectExpr(f"{n} AS version", *columns) for n in (1, 2, 3)))
 
@@ -108,7 +108,8 @@ def emergency_check(
 ) -> DataFrame:
     """Tell for every home whether its current stay is abnormal, and alert those where it is.
 
-    The model of twelve hours before is published first if the warehouse lacks it.
+    The model of twelve hours before is published first if the warehouse lacks it. If later models
+    have taken its place, a `VersionError` leaves the recorded verdicts as they are.
     """
     fleet, warehouse = Fleet(spark, folder), Warehouse(spark, output)
     publish_missing(warehouse, fleet.readings, [(occupancy_recipe(), now - RETRAIN_EVERY)])
@@ -152,3 +153,17 @@ def late_data_verdict_changes(spark: SparkSession, folder: str, *, now: datetime
     """The emergencies that were missed or raised wrongly because readings had not arrived yet."""
     fleet = Fleet(spark, folder)
     return emergency.late_data_verdict_changes(fleet.read("homes"), *fleet.points_and_catalog(), now)
+
+
+def inactivity_alerts(
+    spark: SparkSession,
+    folder: str,
+    *,
+    now: datetime = DEFAULT_NOW,
+    look_back: timedelta = OCCUPANCY_LOOK_BACK,
+    threshold: float = EMERGENCY_THRESHOLD,
+    output: str | None = None,
+) -> DataFrame:
+    """Every time a resident showed no motion for abnormally long; alerts where that still goes on."""
+    silences = inactivity.silences(Fleet(spark, folder).readings_before(now), now)
+    return alert_on_silences(Warehouse(spark, output), inactivity.abnormal_silences(silences, look_back, threshold))

@@ -9,6 +9,7 @@ from dwellwatch.plans.fleet_sql import (
     hours_before,
     readings_of,
     recent,
+    seconds,
     segment,
     stay_stats,
     stays,
@@ -149,3 +150,17 @@ SELECT home_id, coalesce(live.n_readings, 0) AS n_live, coalesce(whole.n_reading
          WHEN whole.status = live.status THEN 'same' ELSE 'changed' END AS effect
 FROM {_verdicts_now(readings_of(f"(FROM {WRITES} WHERE received_at < {NOW})"))} live
 JOIN {_verdicts_now()} whole USING (home_id)"""
+
+INACTIVITY_ALERTS = f"""
+WITH silences AS (
+    SELECT seq, home_id, room, ts AS silent_from, hour(ts) >= 21 OR hour(ts) < 7 AS is_night,
+        {seconds("ts", f"coalesce(lead(ts) OVER w, {NOW})")} AS silent_seconds, lead(ts) OVER w IS NULL AS is_open
+    FROM {READINGS} WHERE ts < {NOW}
+    WINDOW w AS (PARTITION BY home_id ORDER BY ts, seq) QUALIFY room != 'livingroom_door_open')
+SELECT * FROM (
+    SELECT s.*, count(*) AS n_peers,
+        if(min(p.silent_seconds) = max(p.silent_seconds), min(p.silent_seconds),
+            avg(p.silent_seconds) + 3 * stddev_samp(p.silent_seconds)) AS limit_seconds
+    FROM silences s JOIN silences p USING (home_id, room, is_night)
+    WHERE p.silent_from >= {hours_before(336, "s.silent_from")} AND p.silent_from < s.silent_from GROUP BY ALL)
+WHERE n_peers >= 2 AND silent_seconds > limit_seconds"""

@@ -18,6 +18,8 @@ BATTERY_LOOK_BACK = timedelta(weeks=50)
 RETRAIN_EVERY = timedelta(hours=12)
 EMERGENCY_CHECK_EVERY = timedelta(minutes=30)
 BURGLARY_CHECK_EVERY = timedelta(hours=1)
+# The daily behaviour report follows the second training of each UTC day.
+REPORT_TIME_OF_DAY = RETRAIN_EVERY
 
 # A stay is an emergency beyond this many standard deviations from its room's mean.
 EMERGENCY_THRESHOLD = 3

@@ -2,8 +2,9 @@
 
 import json
 import threading
-import time
 import uuid
+import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,16 @@ class Overtaken(RuntimeError):
     """Another job changed a dataset first, so this change did not take effect."""
 
 
+class LeftoverFiles(UserWarning):
+    """Data is no longer part of its dataset, but is still on disk."""
+
+
+def warn_of_leftovers(what: str, folders: Sequence[str]) -> None:
+    if folders:
+        advice = "A run removes only the files that it wrote itself; have your retention job remove"
+        warnings.warn(f"{what} may still be on disk. {advice}: {', '.join(folders)}", LeftoverFiles, stacklevel=3)
+
+
 class Files:
     """The file system that holds `root`."""
 
@@ -29,6 +40,9 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in a file or under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -52,22 +66,19 @@ class Files:
             raise Overtaken(f"{folder}/{name} was written by another job")
         _made_here.add(f"{folder}/{name}")
 
-    def touch_in_order(self, paths: list[str]) -> None:
-        """Give the files rising modification times that end now."""
-        for moment, path in enumerate(paths, start=int(time.time() * 1000) - len(paths)):
-            self._system.setTimes(self._path(path), moment, -1)
-
     def new_folder(self, prefix: str) -> str:
         """An unused path that starts with `prefix`, for this process to write to."""
         folder = f"{prefix}{uuid.uuid4().hex}"
         _made_here.add(folder)
         return folder
 
-    def discard(self, path: str) -> None:
-        """Remove `path` if this process made it, or made the folder it lies in."""
-        if path in _made_here or path.rpartition("/")[0] in _made_here:
+    def discard(self, path: str) -> bool:
+        """Remove `path` if this process made it, or made the folder it lies in; tells whether it did."""
+        is_own = path in _made_here or path.rpartition("/")[0] in _made_here
+        if is_own:
             self._system.delete(self._path(path), True)
             _made_here.discard(path)
+        return is_own
 
 
 class Manifest:
@@ -83,6 +94,7 @@ class Manifest:
 
     def __init__(self, files: Files, dataset: str):
         self._files = files
+        self._dataset = dataset
         self._folder = f"{dataset}/_manifest"
 
     def read(self) -> tuple[int, list]:
@@ -93,6 +105,15 @@ class Manifest:
         entries = json.loads(self._files.read_text(f"{self._folder}/{names[-1]}"))
         return int(names[-1].removesuffix(".json")), entries
 
+    def unused_folders(self) -> list[str]:
+        """The dataset's folders that are not current. An entry is a folder, or names one as its `folder`."""
+        current = {entry if isinstance(entry, str) else entry["folder"] for entry in self.read()[1]}
+        unused = []
+        for name in self._files.names_in(self._dataset):
+            parts = self._files.names_in(f"{self._dataset}/{name}")
+            unused += [f"{name}/{part}" for part in parts] if "=" in name else [name]
+        return [f"{self._dataset}/{folder}" for folder in unused if folder not in current]
+
     def write_after(self, number: int, entries: list) -> None:
         """Succeed manifest `number`; fails if another writer has already done so."""
         with self._turn:

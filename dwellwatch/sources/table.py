@@ -1,26 +1,29 @@
 """Partitioned Parquet tables that take upserts and deletes and survive a stop at any point."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import date_of, from_micros
-from dwellwatch.functions.sql import over
+from dwellwatch.functions.sql import over, union_all
 from dwellwatch.sources.files import Files, Manifest, Overtaken
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
 # Spark's folder name for rows whose partition value is null. It sorts after every date.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Each append adds a folder to a partition; at this many, the next one merges them.
+# Each append or correction adds folders to a partition; at this many, the next one merges them.
 MAX_FOLDERS = 32
 _RETRIES = 4
+# Where only this many owners matter in a partition, they are pushed down into its scan.
+_FEW_OWNERS = 256
+_ADDED, _RETRACTED = "write", "retracted"
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,8 @@ class TableSpec:
 
     `partition` is the last of the `columns` and is computed from the others by `partition_by`.
     For upserts, rows with the same `key` must share a partition. The highest `version` wins, and
-    the stored row on a tie; in a table without a version the new row always wins.
+    the stored row on a tie; in a table without a version the new row always wins. Files are sorted
+    by their rows' owner, which is the first column of the key or, without one, of the table.
     """
 
     name: str
@@ -76,9 +80,10 @@ def _retried(change: Callable[["Table", DataFrame], None]) -> Callable[["Table",
 class Table:
     """A table whose changes take effect whole, and never on top of one they have not seen.
 
-    A change writes the partitions it touches to a new folder and then lists them in the
-    manifest; all other partitions stay as they are. Replaced folders remain readable until the
-    next change and are then removed, if this process wrote them.
+    A change writes new folders and then lists them in the manifest. It either replaces whole
+    partitions, or corrects them by adding rows and noting the places of retracted ones, which costs
+    only as much as the rows it changes. Replaced folders remain readable until the next change and
+    are then removed, if this process wrote them.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -86,6 +91,7 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self._spark = spark
         self._schema = StructType.fromDDL(spec.columns)
+        self._owner = (spec.key or self._schema.names)[0]
         self._files = Files(spark, root)
         self._manifest = Manifest(self._files, self.path)
         self._replaced: list[str] = []
@@ -111,20 +117,42 @@ class Table:
         stored = self.partitions()
         if not stored:
             return []
-        values = rows.selectExpr(f"coalesce(string({self.spec.partition_by}), '{NULL_PARTITION}')")
+        values = rows.selectExpr(self._partition_name)
         return sorted({value for (value,) in values.distinct().collect()}.intersection(stored))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
-        folders = self.folders()
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(f"{self.spec.columns}, write STRING")
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return reader.option("basePath", self.path).parquet(*paths).drop("write")
+        return self._located(self.partitions() if partitions is None else partitions).drop("place")
+
+    def near(self, rows: DataFrame, onward: bool = False, whole: Iterable[str] = ()) -> DataFrame:
+        """At least the stored rows that share owner and partition with one of `rows`, each with its `place`.
+
+        With `onward`, an owner's later partitions count too. The partitions in `whole` are read in
+        any case. A few late homes thus cost their own pages of the old dates, not the fleet's.
+        """
+        wanted, stored = defaultdict(set), self.partitions()
+        if stored:
+            pairs = rows.selectExpr(f"{self._partition_name} AS name", f"{self._owner} AS owner").distinct()
+            counted = pairs.selectExpr("*", f"row_number() {over(['name'], ['owner'])} AS number")
+            for name, owner, _ in counted.where(f"number <= {_FEW_OWNERS + 1}").collect():
+                wanted[name].add(owner)
+        dense, sparse, few, owners = set(whole), set(), set(), set()
+        for name in sorted({*stored, *wanted}):
+            owners = owners | wanted[name] if onward else wanted[name]
+            if len(owners) > _FEW_OWNERS:
+                dense.add(name)
+            elif owners and name not in dense:
+                sparse.add(name)
+                few |= owners
+        owner = F.col(self._owner)
+        return self._located(dense).union(self._located(sparse).where(owner.isin(*few - {None}) | owner.isNull()))
+
+    def with_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key is that of one of the checkpointed `rows`, each with its `place`."""
+        if not self.folders():
+            return self._located([])
+        keys = broadcast_if_small(rows.select(*self.spec.key)).alias("new")
+        return self.near(rows).alias("stored").join(keys, self._same_key, "left_semi")
 
     def newest(self, time: str) -> datetime | None:
         """The latest value of the time column that the table is partitioned by."""
@@ -134,40 +162,35 @@ class Table:
         return from_micros(self.read(last_day).selectExpr(f"max(unix_micros({time}))").first()[0])
 
     def compare(self, rows: DataFrame) -> Merge:
-        """Work out an upsert without applying it.
+        """Work out a bulk upsert, which rewrites the partitions that it touches, without applying it.
 
         One range shuffle both brings equal keys together and lays out the files: evenly sized,
         sorted by key, and few per partition however unequal the partitions or homes are.
         """
         revision, partitions = self.revision(), self.touched_by(rows)
-        both = self.read(partitions).selectExpr("*", "false AS is_new")
-        both = both.unionByName(self._conformed(rows).selectExpr("*", "true AS is_new"))
-        identity = [self.spec.partition, *self.spec.key]
-        version = self.spec.version
-        ranking = over(identity, [f"{version} DESC", "is_new"] if version else ["is_new DESC"])
-        ranked = both.repartitionByRange(*identity).selectExpr(
-            "*",
-            f"lag(is_new) {ranking} IS NULL AS wins",
-            f"lead(is_new) {ranking} IS NOT NULL AS beats_another",
-            f"lag({version}) {ranking} > {version} AS is_outdated" if version else "false AS is_outdated",
-        )
-        return Merge(revision, partitions, ranked)
+        both = self._together(self.read(partitions), rows)
+        return Merge(revision, partitions, self._ranked(both.repartitionByRange(self.spec.partition, *self.spec.key)))
 
     def apply(self, merge: Merge) -> None:
         """Store the winners of a merge."""
-        self._commit(merge.revision, merge.partitions, merge.rows.where("wins").selectExpr(*self._schema.names))
+        self._commit(merge.revision, set(merge.partitions), merge.rows.where("wins").selectExpr(*self._schema.names))
 
     @_retried
     def upsert(self, rows: DataFrame) -> None:
-        """Add `rows`, keeping one row per key. Doing so again changes nothing."""
-        self.apply(self.compare(rows))
+        """Add `rows` by a correction, keeping one row per key. Doing so again changes no row."""
+        revision = self.revision()
+        if not self.folders():
+            self.replace([], self._ranked(self._together(self.read([]), rows)).where("wins"), revision)
+            return
+        rows = checkpoint(rows)
+        changes = checkpoint(self._ranked(self._together(self.with_keys_of(rows), rows)).where("is_new = wins"))
+        self.correct(changes.where("NOT is_new"), changes.where("is_new"), revision)
 
     @_retried
     def insert_missing(self, rows: DataFrame) -> None:
         """Append those of `rows` whose key is not stored yet; stored rows never change."""
-        revision, stored = self.revision(), self.read(self.touched_by(rows))
-        same_key = F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
-        self.replace([], rows.alias("new").join(stored.alias("stored"), same_key, "left_anti"), revision)
+        revision, stored = self.revision(), self.near(rows)
+        self.replace([], rows.alias("new").join(stored.alias("stored"), self._same_key, "left_anti"), revision)
 
     @_retried
     def append(self, rows: DataFrame) -> None:
@@ -180,7 +203,7 @@ class Table:
 
     @_retried
     def delete(self, matches: DataFrame) -> None:
-        """Remove the rows that equal one of `matches` in all of its columns."""
+        """Remove the rows that equal one of `matches` in all of its columns, by rewriting their partitions."""
         revision, matches = self.revision(), checkpoint(matches)
         if partitions := self.touched_by(matches):
             survivors = self.read(partitions).join(broadcast_if_small(matches), matches.columns, "left_anti")
@@ -191,14 +214,11 @@ class Table:
 
         If the rows derive from this table, pass the `revision` from before they were read.
         """
-        revision = self.revision() if revision is None else revision
-        partitions = set(partitions)
-        counts = Counter(map(_partition_of, self.folders()))
-        crowded = {partition for partition, count in counts.items() if count >= MAX_FOLDERS} - partitions
-        rows = self._conformed(rows)
-        if crowded:
-            rows = rows.unionByName(self.read(crowded))
-        self._commit(revision, partitions | crowded, rows.hint("rebalance", self.spec.partition))
+        self._change(self.revision() if revision is None else revision, set(partitions), rows)
+
+    def correct(self, retracted: DataFrame, rows: DataFrame, revision: int) -> None:
+        """In one step, retract the stored rows with these `place`s, as read at `revision`, and add `rows`."""
+        self._change(revision, set(), rows, None if retracted.isEmpty() else retracted.select("place"))
 
     def discard_replaced(self) -> None:
         """Remove what the last change replaced now, without waiting for its readers."""
@@ -207,13 +227,49 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders that hold no current rows, left by earlier runs, for a retention job to clear."""
-        current = set(self.folders())
-        return [
-            f"{self.path}/{write}/{name}"
-            for write in self._files.names_in(self.path)
-            for name in self._files.names_in(f"{self.path}/{write}")
-            if f"{write}/{name}" not in current
-        ]
+        return self._manifest.unused_folders()
+
+    @property
+    def _partition_name(self) -> str:
+        return f"coalesce(string({self.spec.partition_by}), '{NULL_PARTITION}')"
+
+    @property
+    def _same_key(self) -> Column:
+        return F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
+
+    def _located(self, partitions: Iterable[str]) -> DataFrame:
+        wanted = set(partitions)
+        folders = [folder for folder in self.folders() if _partition_of(folder) in wanted]
+        partition = f"{self.spec.partition} {self._schema[self.spec.partition].dataType.simpleString()}"
+        place = f"place STRUCT<{partition}, file_name STRING, row_index BIGINT>"
+        if not folders:
+            return no_rows(self._spark, StructType.fromDDL(f"{place}, {self.spec.columns}"))
+
+        def scan(kind: str, columns: str) -> DataFrame:
+            reader = self._spark.read.schema(f"{columns}, {kind} STRING").option("basePath", self.path)
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders if folder.startswith(kind)))
+
+        rows = scan(_ADDED, self.spec.columns).selectExpr(
+            f"struct({self.spec.partition}, _metadata.file_name, _metadata.row_index) AS place", *self._schema.names
+        )
+        if any(folder.startswith(_RETRACTED) for folder in folders):
+            rows = rows.join(scan(_RETRACTED, f"{place}, {partition}"), "place", "left_anti")
+        return rows
+
+    def _together(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        new = self._conformed(rows).selectExpr("*", "true AS is_new")
+        return union_all(stored.selectExpr("*", "false AS is_new"), new)
+
+    def _ranked(self, both: DataFrame) -> DataFrame:
+        version = self.spec.version
+        order = [f"{version} DESC", "is_new"] if version else ["is_new DESC"]
+        ranking = over([self.spec.partition, *self.spec.key], order)
+        return both.selectExpr(
+            "*",
+            f"lag(is_new) {ranking} IS NULL AS wins",
+            f"lead(is_new) {ranking} IS NOT NULL AS beats_another",
+            f"lag({version}) {ranking} > {version} AS is_outdated" if version else "false AS is_outdated",
+        )
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         computed = {self.spec.partition: self.spec.partition_by}
@@ -225,18 +281,37 @@ class Table:
             )
         )
 
-    def _commit(self, revision: int, partitions: Iterable[str], rows: DataFrame) -> None:
+    def _change(self, revision: int, emptied: set[str], rows: DataFrame, places: DataFrame | None = None) -> None:
+        partition = self.spec.partition
+        counts = Counter(map(_partition_of, self.folders()))
+        crowded = {name for name, count in counts.items() if count >= MAX_FOLDERS} - emptied
+        rows = self._conformed(rows)
+        if crowded:
+            merged = self._located(crowded)
+            merged = merged if places is None else merged.join(places, "place", "left_anti")
+            rows = rows.unionByName(merged.drop("place"))
+        if places is not None:
+            places = places.selectExpr("place", f"place.{partition}").hint("rebalance", partition)
+        laid_out = rows.hint("rebalance", partition).sortWithinPartitions(partition, self._owner)
+        self._commit(revision, emptied | crowded, laid_out, places)
+
+    def _commit(self, revision: int, emptied: set[str], rows: DataFrame, places: DataFrame | None = None) -> None:
         before = self.folders()
-        target = self._files.new_folder(f"{self.path}/write=")
+        written = self._write(_ADDED, rows)
+        standing = before + (self._write(_RETRACTED, places) if places is not None else [])
+        after = [folder for folder in standing if _partition_of(folder) not in emptied] + written
+        if after != before or revision != self.revision():
+            self._manifest.write_after(revision, after)
+            self.discard_replaced()
+            self._replaced = [folder for folder in standing if _partition_of(folder) in emptied]
+
+    def _write(self, kind: str, rows: DataFrame) -> list[str]:
+        target = self._files.new_folder(f"{self.path}/{kind}=")
         rows.write.partitionBy(self.spec.partition).parquet(target)
         written = [f"{target.rpartition('/')[2]}/{name}" for name in self._files.names_in(target)]
-        emptied = set(partitions)
-        kept = [folder for folder in before if _partition_of(folder) not in emptied]
-        self._manifest.write_after(revision, kept + written)
-        self.discard_replaced()
-        self._replaced = [folder for folder in before if _partition_of(folder) in emptied]
         if not written:
             self._files.discard(target)
+        return written
 
 
 def _partition_of(folder: str) -> str:

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import from_micros, instant, micros
-from dwellwatch.sources.files import Files, Manifest
+from dwellwatch.sources.files import Files, Manifest, warn_of_leftovers
 from dwellwatch.sources.table import no_rows
 
 
+class VersionError(ValueError):
+    """The version for a time is missing, has expired, or was made with other arguments."""
+
+
 @dataclass(frozen=True)
 class VersionSpec:
     """The columns and file format of a published dataset, and how many versions are kept."""
@@ -28,7 +32,7 @@ class Versions:
     """The kept versions of one dataset. Version 1 is the latest, version 2 the one before.
 
     A version is invisible until all its files are written. One that drops out is unlisted, and
-    its files are removed if this process wrote them.
+    its files are removed if this process wrote them; otherwise a warning names them.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: VersionSpec):
@@ -47,21 +51,30 @@ class Versions:
     def has(self, as_of: datetime) -> bool:
         return micros(as_of) in map(micros, self.times())
 
-    def publish(self, rows: DataFrame, as_of: datetime) -> None:
+    def has_expired(self, as_of: datetime) -> bool:
+        """Whether later versions leave no room for one of this time."""
+        return sum(micros(time) > micros(as_of) for time in self.times()) >= self.spec.keep
+
+    def arguments(self, as_of: datetime) -> Mapping[str, object] | None:
+        """What the version for this time was made with."""
+        return self._entry(as_of).get("arguments")
+
+    def publish(self, rows: DataFrame, as_of: datetime, arguments: Mapping[str, object] | None = None) -> None:
         """Store `rows` as the version for `as_of`, in place of any with the same time."""
         as_of = from_micros(micros(as_of))
+        if self.has_expired(as_of):
+            raise VersionError(f"{self.path} keeps only later versions than that of {as_of}; use another warehouse")
         target = self._files.new_folder(f"{self.path}/{as_of:%Y%m%dT%H%M%S}-")
         writer = rows.selectExpr(*self._schema.names).write.options(**self.spec.options)
         writer.format(self.spec.file_format).save(target)
-        added = {"as_of": as_of.isoformat(), "folder": target.rpartition("/")[2]}
+        added = {"as_of": as_of.isoformat(), "folder": target.rpartition("/")[2], "arguments": arguments}
         with self._listing:
             number, before = self._manifest.read()
             others = [entry for entry in before if _time_of(entry) != as_of]
             kept = sorted([added, *others], key=_time_of, reverse=True)[: self.spec.keep]
             self._manifest.write_after(number, kept)
-        for entry in [added, *before]:
-            if entry not in kept:
-                self._files.discard(f"{self.path}/{entry['folder']}")
+        dropped = (f"{self.path}/{entry['folder']}" for entry in [added, *before] if entry not in kept)
+        warn_of_leftovers("An expired version", [folder for folder in dropped if not self._files.discard(folder)])
 
     def load(self, version: int = 1, **options: str) -> DataFrame:
         """The rows of a version, with its `as_of`; none if there is no such version."""
@@ -69,20 +82,18 @@ class Versions:
         return self._read(numbered.get(version), options)
 
     def load_as_of(self, as_of: datetime) -> DataFrame:
-        """The version published for exactly this time."""
-        by_time = {micros(_time_of(entry)): entry for entry in self._manifest.read()[1]}
-        return self._read(by_time.get(micros(as_of)), {})
-
-    def load_before(self, moment: datetime) -> DataFrame:
-        """The latest version from before `moment`, so that a repeated check meets the same model."""
-        earlier = (entry for entry in self._manifest.read()[1] if micros(_time_of(entry)) < micros(moment))
-        return self._read(next(earlier, None), {})
+        """The version published for exactly this time. No other ever stands in for it."""
+        return self._read(self._entry(as_of), {})
 
     def unused_folders(self) -> list[str]:
         """Expired or unfinished versions left by earlier runs, for a retention job to clear."""
-        current = {entry["folder"] for entry in self._manifest.read()[1]}
-        names = self._files.names_in(self.path)
-        return [f"{self.path}/{name}" for name in names if name not in current]
+        return self._manifest.unused_folders()
+
+    def _entry(self, as_of: datetime) -> dict:
+        for entry in self._manifest.read()[1]:
+            if micros(_time_of(entry)) == micros(as_of):
+                return entry
+        raise VersionError(f"{self.path} has no version for {as_of}")
 
     def _read(self, entry: dict | None, options: Mapping[str, str]) -> DataFrame:
         if entry is None:

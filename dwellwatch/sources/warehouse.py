@@ -2,10 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+from dwellwatch.sources.files import Files, Manifest
 from dwellwatch.sources.scratch import scratch_folder
 from dwellwatch.sources.table import Table, TableSpec
 from dwellwatch.sources.versions import Versions, VersionSpec
 
+# The subfolder for the checkpoints of streams.
+STREAMS = "streams"
+
 
 class Warehouse:
     """The tables, models and stream checkpoints under `root`, or under a new scratch folder."""
@@ -25,3 +29,14 @@ class Warehouse:
         if spec.name not in self._versions:
             self._versions.setdefault(spec.name, Versions(self.spark, self.root, spec))
         return self._versions[spec.name]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of all tables and models that hold nothing current. Ask while no job is writing."""
+        files, unused, unseen = Files(self.spark, self.root), [], [self.root]
+        while unseen:
+            manifest = Manifest(files, folder := unseen.pop())
+            if manifest.read()[0]:
+                unused += manifest.unused_folders()
+            elif folder != f"{self.root}/{STREAMS}":
+                unseen += filter(files.is_folder, (f"{folder}/{name}" for name in files.names_in(folder)))
+        return sorted(unused)

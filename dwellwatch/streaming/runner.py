@@ -1,19 +1,25 @@
-"""Starting streams, and replaying a stored log as one."""
+"""Reading a raw table as a stream, and starting a job on it."""
 
-import math
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellwatch.jobs.parallel import side_by_side
-from dwellwatch.sources.files import Files
 from dwellwatch.sources.inputs import Inputs
 from dwellwatch.sources.scratch import checkpoint
-from dwellwatch.sources.warehouse import Warehouse
+from dwellwatch.sources.warehouse import STREAMS, Warehouse
+
+# The most bytes of files that one batch takes, so that a backlog is worked off in bounded steps.
+BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.dwellwatch.batchBytes", 2**32
+
+
+def arriving(inputs: Inputs, table: str) -> DataFrame:
+    """The files of a raw table as a stream, oldest first."""
+    reader = inputs.spark.readStream.schema(inputs.read_checked(table).schema)
+    limit = inputs.spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    # As a pattern, the path may also name a single file.
+    return reader.option("maxBytesPerTrigger", limit).parquet(inputs.path(f"{{{table}}}"))
 
 
 def start(
@@ -30,38 +36,9 @@ def start(
     """
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/{STREAMS}/{name}")
         .foreachBatch(lambda batch, number: update(checkpoint(batch), number))
     )
     if every is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds").start()
-
-
-def replay(inputs: Inputs, table: str, inbox: str, batches: int = 3) -> DataFrame:
-    """Read a raw table as a stream of about so many `batches`.
-
-    A table of enough files is streamed where it lies. Any other is first delivered to the folder
-    `inbox` in order of arrival; delivering it again only repeats its rows.
-    """
-    log, folder = inputs.read_checked(table), inputs.path(table)
-    n_files = len(log.inputFiles())
-    if n_files < batches:
-        folder, n_files = f"{inbox}/*", _deliver(log, inbox, batches)
-    reader = inputs.spark.readStream.schema(log.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
-
-
-def _deliver(log: DataFrame, inbox: str, n_parts: int) -> int:
-    """Write a log as parts of about equal size, oldest first; returns the number of files."""
-    arrival = "received_at" if "received_at" in log.columns else "ts"
-    times = log.selectExpr(f"unix_micros({arrival}) AS at")
-    cuts = times.approxQuantile("at", [part / n_parts for part in range(1, n_parts)], 0.01)
-    reached = ["true", *(f"{arrival} >= timestamp_micros({int(cut)}L)" for cut in cuts), "false"]
-    files = Files(log.sparkSession, inbox)
-    parts = {files.new_folder(f"{inbox}/"): log.where(f"{a} AND NOT ({b})") for a, b in pairwise(reached)}
-    side_by_side(log.sparkSession, [partial(part.write.parquet, folder) for folder, part in parts.items()])
-    # A file stream takes files in the order of their modification times.
-    written = [f"{folder}/{name}" for folder in parts for name in files.names_in(folder)]
-    files.touch_in_order(written)
-    return len(written)

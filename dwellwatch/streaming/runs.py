@@ -6,16 +6,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellwatch.functions.clock import MICROSECOND, TimeRange, from_micros, utc_date
+from dwellwatch.functions.clock import utc_date
 from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.operators.movement import TRANSITION_COLUMNS, moves_after, visit_runs
 from dwellwatch.operators.readings import latest_writes
 from dwellwatch.operators.stays import IS_STAY, STAY_COLUMNS, room_runs
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 from dwellwatch.sources.table import Table, TableSpec
 from dwellwatch.sources.warehouse import Warehouse
-from dwellwatch.streaming.arrivals import Arrival, follow_readings, logged_writes
+from dwellwatch.streaming.arrivals import Arrival, follow_readings
 
 
 def _by_closing_date(name: str, columns: str) -> TableSpec:
@@ -69,11 +69,9 @@ def _rebuilt(
         "IF(min(began) < min(since), min_by(first_seq, group_id), NULL) AS from_seq",
         *(f"coalesce(min({name}) - {first}, 0) AS {name}_offset" for name, first in counters.items()),
     )
-    restarts = checkpoint(restarts)
-    (oldest,) = restarts.selectExpr("min(unix_micros(from_ts))").first()
-    restarts = broadcast_if_small(restarts)
+    restarts = lookup(restarts)
     needed = (
-        logged_writes(log, TimeRange(from_micros(oldest), log.newest("ts") + MICROSECOND))
+        log.near(restarts.selectExpr("home_id", "from_ts AS ts"), onward=True)
         .join(restarts, "home_id")
         .where("ts > from_ts OR (ts = from_ts AND (seq < from_seq) IS NOT TRUE)")
     )
