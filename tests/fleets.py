@@ -220,7 +220,16 @@ def _awkward_events(rng: random.Random) -> dict[str, list[tuple]]:
         ("never there", "delete", None),
     ]
     subscriptions = [(seq, *change) for seq, change in enumerate(changes)]
-    return {"named_events": _delivered(rng, events), "subscriptions": subscriptions}
+    return {"named_events": _delivered(rng, events) + _awkward_timers(), "subscriptions": subscriptions}
+
+
+def _awkward_timers() -> list[tuple]:
+    """Requests and trainings for the motion and burglary models, tied, retried and right on an edge."""
+    rng = random.Random(0)
+    names = ["CheckBurglaryEvent"] * 2 + ["TrainBurglaryModelEvent", "AnalyzeMotionEvent", "TrainMotionModelEvent"]
+    homes, moments = [1, 1, 1, 2, 3, 6, 9, 77], [NOW - hours * HOUR for hours in (0, 0, 0.5, 2, 12, 24, 30)]
+    timers = [(seq, *map(rng.choice, (homes, names, moments)), None) for seq in range(10_000, 10_150)]
+    return timers + timers[:10]
 
 
 def _awkward_dashboard(rng: random.Random) -> dict[str, list[tuple]]:

@@ -21,3 +21,9 @@ def test_a_query_runs_at_the_given_time_and_saves_its_result(spark, tmp_path):
     main(["train_occupancy_model", folder, "--now", "2030-01-01T10:30+01:00", *places])
     assert rows(spark.read.parquet(f"{tmp_path}/result"), "room", "mean_seconds") == [("kitchen", 120)]
     assert list(tmp_path.glob("warehouse/models/occupancy/20300101T093000-*/*.json"))
+
+
+def test_a_query_that_writes_needs_a_warehouse(capsys):
+    with pytest.raises(SystemExit):
+        main(["emergency_check", "raw", "--now", "2030-01-01"])
+    assert "--output" in capsys.readouterr().err

@@ -6,10 +6,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from dwellwatch.functions.clock import DAY, HOUR, SECOND
+from dwellwatch.functions.clock import DAY, HOUR, SECOND, TimeRange
 from dwellwatch.operators import forest
 from dwellwatch.operators.burglary import ALL_CLEAR
-from dwellwatch.plans.burglary_sql import ENCODE_TRANSITIONS
+from dwellwatch.plans.burglary_sql import ENCODE_TRANSITIONS, REQUESTED_CHECK_COUNTS
+from dwellwatch.plans.fleet import Fleet
 from dwellwatch.plans.fleet_sql import hours_before, recent, transitions
 from dwellwatch.sources.scratch import checkpoint
 from tests.compare import records, rows
@@ -59,6 +60,25 @@ def test_a_cutoff_is_the_exact_quantile_of_all_scores_sharded_or_not(history, fo
     assert rows(forests.where("home_id < 3"), "n_features", "n_locations", "sample_size") == [(13, 3, 256)] * 2
 
 
+def test_a_forest_is_the_same_for_any_shard_size(history, forests):
+    assert rows(forest.fit_forests(history)) == rows(forests)
+    assert rows(forest.fit_forests(history, forest.ForestSettings(shard_rows=100))) == rows(forests)
+
+
+def test_a_large_home_is_drawn_from_and_described_whole(spark):
+    moves = spark.range(1, 200_001).selectExpr(
+        "1L AS home_id",
+        "id AS transition_seq",
+        "IF(id % 10000 = 0, 'rare ' || id, 'room ' || id div 50001) AS from_loc",
+        "'hall' AS to_loc",
+        "timestamp_seconds(id * 61) AS leave_time",
+        "timestamp_seconds(id * 61 + id % 7) AS enter_time",
+    )
+    (model,) = records(forest.fit_forests(moves))
+    assert len(model["origins"]) + len(model["targets"]) + 7 == model["n_features"] == 24 + 1 + 7
+    assert [model] == records(forest.fit_forests(moves, forest.ForestSettings(shard_rows=200_000)))
+
+
 def test_scores_do_not_depend_on_how_a_forest_reaches_its_shards(history, forests, monkeypatch):
     whole = rows(forest.score_transitions(history, forests))
     monkeypatch.setattr(forest, "_FAN_OUT", 4)
@@ -92,7 +112,7 @@ def test_cutoffs_with_tied_scores(slicing_spark):
         assert (count, n_flagged) == (len(scores[home]), sum(score > cutoff for score in scores[home]))
 
 
-@pytest.mark.parametrize("changes", [{"contamination": 0}, {"contamination": 0.6}, {"shard_rows": 300}])
+@pytest.mark.parametrize("changes", [{"contamination": 0}, {"contamination": 0.6}, {"shard_rows": 0}])
 def test_unusable_settings_are_refused(changes):
     with pytest.raises(ValueError):
         forest.ForestSettings(**changes)
@@ -103,7 +123,7 @@ class TestQueries:
     def start_the_queries(self, fleet):
         fleet.start("train_burglary_model", "score_transitions", "anomalous_transitions")
         fleet.start("anomaly_routes", "contamination_sweep", "burglary_model_reload", "burglary_messages")
-        fleet.start("burglary_check", "fleet_burglary_model")
+        fleet.start("burglary_check", "fleet_burglary_model", "event_driven_burglary_checks")
 
     @pytest.fixture
     def cutoffs(self, fleet) -> dict[int, float]:
@@ -192,7 +212,7 @@ class TestQueries:
             assert not was_scored or (2, home["home_id"], home["cutoff"]) in audit
             assert home["is_burglary"] == (was_scored and home["max_score"] > home["cutoff"])
 
-    def test_the_fleet_forest_scores_every_move_against_one_cutoff(self, fleet):
+    def test_the_fleet_forest_scores_every_move_against_one_cutoff(self, fleet, sample):
         scored = fleet.result("fleet_burglary_model")
         columns = ("home_id", "transition_seq", "from_loc", "to_loc", "leave_time")
         moves = rows(fleet.defined(f"FROM {TRAINING}"))
@@ -213,3 +233,21 @@ class TestQueries:
         agreement = np.corrcoef([scores, *naive])
         assert np.abs(scores - np.mean(naive, axis=0)).mean() < 0.015
         assert agreement[0, 1:].mean() >= agreement[1:, 1:].min()
+        if fleet is sample:
+            assert len(scores) >= 1000 and agreement[0, 1:].min() > 0.7
+
+    def test_each_requested_check_has_the_forest_and_the_moves_of_its_moment(self, fleet):
+        verdicts = fleet.result("event_driven_burglary_checks")
+        expected = fleet.defined(REQUESTED_CHECK_COUNTS)
+        assert rows(verdicts, *expected.column_names) == rows(expected)
+        scored = [check for check in records(verdicts) if check["max_score"] is not None]
+        assert len(scored) == sum(check["has_model"] and check["n_transitions"] > 0 for check in records(verdicts))
+        check = max(scored, key=lambda check: check["max_score"])
+        source = Fleet(fleet.spark, fleet.folder)
+        training, recent_moves = (
+            source.transitions(TimeRange.before(check[end], hours * HOUR)).where(f"home_id = {check['home_id']}")
+            for end, hours in (("model_as_of", 1008), ("checked_at", 2))
+        )
+        alone = rows(forest.score_transitions(recent_moves, forest.fit_forests(training)), "score", "cutoff")
+        assert (check["max_score"], check["cutoff"]) == max(alone)
+        assert check["n_anomalies"] == sum(score > cutoff for score, cutoff in alone)
