@@ -106,7 +106,11 @@ def _vote(documents: DataFrame, shapes: DataFrame, gram_words: int) -> DataFrame
 
 
 def _merge_diagonals(diagonals: DataFrame, gram_words: int) -> DataFrame:
-    """Bands of the diagonals around a strongest one, no further from it than the tolerated edits."""
+    """Bands of the diagonals around a strongest one, no further from it than the tolerated edits.
+
+    A band's span runs from its hit of the lowest template position to that of the highest. Where two
+    diagonals have that hit, the one with more votes close to it counts; the other is a stray phrase.
+    """
     nearby = over((*_DOCUMENT, "template"), ["diagonal / (slack + 0.5D)"], "RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING")
     banded = diagonals.selectExpr("*", "size(places) AS votes").selectExpr(
         "*",
@@ -115,11 +119,13 @@ def _merge_diagonals(diagonals: DataFrame, gram_words: int) -> DataFrame:
         "array_min(places) AS lowest",
         "array_max(places) AS highest",
     )
+    support = f"size(filter(places, place -> abs(place - {{}}) < {MIN_NOTICE_WORDS})), votes"
     return aggregate(
         banded,
         (*_DOCUMENT, "template", "length", "slack", "band"),
-        "min_by(diagonal + lowest, struct(lowest, -votes, diagonal)) AS first_word",
-        f"max_by(diagonal + highest, struct(highest, votes, -diagonal)) + {gram_words} AS end_word",
+        f"max_by(diagonal + lowest, struct(-lowest, {support.format('lowest')}, diagonal)) AS first_word",
+        f"""max_by(diagonal + highest, struct(highest, {support.format('highest')}, -diagonal)) + {gram_words}
+            AS end_word""",
         "flatten(collect_list(transform(places, place -> struct(diagonal + place AS at, place AS place)))) AS hits",
     ).where(f"template IS NULL OR size(hits) * {gram_words} >= length - slack")
 
