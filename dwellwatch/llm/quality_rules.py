@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dwellwatch.functions.sql import EARLIER, aggregate, literal, over
 from dwellwatch.llm.batches import text_function
 from dwellwatch.llm.corpus import quality_labels
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 COUNTS = (
     "n_words",
@@ -165,7 +165,7 @@ def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, rules: Mapping[str, st
     limits = aggregate(cutoffs, ["stratum AS calibrated"], f"map_from_entries(collect_list({limit})) AS limits")
     failed = f"map_keys(map_filter({_steps(rules)}, (rule, step) -> step > try_element_at(limits, rule)))"
     return (
-        signals.join(broadcast_if_small(checkpoint(limits)), F.expr("stratum <=> calibrated"), "left")
+        signals.join(lookup(limits), F.expr("stratum <=> calibrated"), "left")
         .selectExpr(*signals.columns, f"{failed} AS failed_rules")
         .selectExpr("*", "NOT base_failed AND size(failed_rules) = 0 AS kept")
     )

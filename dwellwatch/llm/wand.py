@@ -8,7 +8,7 @@ import numpy as np
 
 from dwellwatch.llm.batches import offsets, run_starts
 
-THRESHOLD = 2**20
+THRESHOLD = 2**32
 
 _FILTER_BITS = 22
 
