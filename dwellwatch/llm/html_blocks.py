@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 BLOCK_TYPE = "STRUCT<text STRING, link_density DOUBLE, heading INT, furniture BOOLEAN, region INT>"
 
-# How surely the markup says that a block belongs to the article.
-UNMARKED, MAIN, ARTICLE = 0, 1, 2
+# A block's `region` has a bit for each way in which the markup places it in the article. The least
+# sure is an element that opens with a title and holds most of the page's text.
+UNMARKED, TITLED, MAIN, ARTICLE = REGIONS = (0, 1, 2, 4)
 
 # Elements of the HTML standard, by how they affect the text.
 _INLINE = frozenset(
@@ -40,19 +43,36 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class _Block(NamedTuple):
+    text: str
+    link_density: float
+    heading: int
+    furniture: bool
+    region: int
+
+
+@dataclass
+class _Box:
+    """The blocks of one element: from the `first` to before the `end`."""
+
+    tag: str
+    first: int
+    end: int = -1
+
+
 class _Element(NamedTuple):
-    """An open element, with what holds for all text inside it."""
+    """An open element, with what holds for all text inside it. `furniture` is the innermost such box."""
 
     tag: str = ""
     block: str = ""
     hidden: bool = False
     link: bool = False
     heading: int = 0
-    furniture: frozenset[str] = frozenset()
+    furniture: _Box | None = None
     region: int = UNMARKED
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
-        style = attributes.get("style") or ""
+    def child(self, box: _Box, attributes: dict[str, str | None]) -> "_Element":
+        tag, style = box.tag, attributes.get("style") or ""
         if self.hidden or tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(style):
             return self._replace(tag=tag, block=self.block if tag in _INLINE else tag, hidden=True)
         named = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
@@ -61,47 +81,42 @@ class _Element(NamedTuple):
         if tag in _INLINE:
             return self._replace(tag=tag, link=self.link or tag == "a" and "href" in attributes or bool(marks))
 
-        # Some sites wrap the whole page in a form, or in a box named after its sidebar.
-        inherited = self.furniture - {"form"} if tag == "article" else frozenset() if tag == "main" else self.furniture
-        furniture = inherited | marks
-        region = ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES else UNMARKED
-        region = self.region if furniture else max(region, self.region)
-        return _Element(tag, tag, False, self.link, _HEADINGS.get(tag, self.heading), furniture, region)
+        # An article's own header holds its title and lead.
+        if marks == {"header"} and (self.region == ARTICLE or names & _ARTICLE_NAMES):
+            marks = set()
+        region = UNMARKED if marks else ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES else UNMARKED
+        furniture = box if marks else None if tag == "main" else self.furniture
+        heading = _HEADINGS.get(tag, self.heading)
+        return _Element(tag, tag, False, self.link, heading, furniture, region | self.region)
 
 
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks = []
-        self._open, self._n_open = [_Element()], Counter()
+        self._found, self._titled = [], []
+        self._open, self._boxes, self._n_open = [_Element()], [], Counter()
         self._parts, self._linked, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._parts.append(" ")
             self._after_break = True
         elif self._is_boundary(tag):
-            self.end_block()
+            self._end_block()
         if tag not in _INLINE and tag not in _NOT_TEXT and tag not in _VOID:
             for ended in ({"p"}, _ENDS.get(tag, ())):
                 if self._open[-1].block in ended:
                     self.handle_endtag(self._open[-1].block)
         if tag not in _VOID:
-            self._open.append(self._open[-1].child(tag, dict(attrs)))
+            self._boxes.append(_Box(tag, len(self._found)))
+            self._open.append(self._open[-1].child(self._boxes[-1], dict(attrs)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        if not self._n_open[tag]:
-            return
-        while True:
-            if self._is_boundary(self._open[-1].tag):
-                self.end_block()
-            closed = self._open.pop().tag
-            self._n_open[closed] -= 1
-            if closed == tag:
-                return
+        while self._n_open[tag] and self._close_element() != tag:
+            pass
 
     def handle_data(self, data):
         if not self._open[-1].hidden:
@@ -110,14 +125,48 @@ class _Splitter(HTMLParser):
             if self._open[-1].link:
                 self._linked += len("".join(data.split()))
 
-    def end_block(self):
-        words, element = "".join(self._parts).split(), self._open[-1]
-        if words:
-            # An article's own header holds its title.
-            is_title = element.heading and element.region and element.furniture == {"header"}
-            furniture = bool(element.furniture) and not is_title
-            link_density = self._linked / sum(map(len, words))
-            self.blocks.append((" ".join(words), link_density, element.heading, furniture, element.region))
+    def blocks(self) -> list[_Block]:
+        """End the page. Some sites wrap all of it in a form, or in a box named after its sidebar; that is ignored."""
+        self.close()
+        while self._boxes:
+            self._close_element()
+        self._end_block()
+        chars = list(accumulate((len(text) * (1 - linked) for text, linked, _ in self._found), initial=0))
+        titles = list(accumulate((element.heading == 1 for *_, element in self._found), initial=0))
+
+        def holds_most(box: _Box) -> bool:
+            return 2 * (chars[box.end] - chars[box.first]) > chars[-1]
+
+        def is_furniture(box: _Box) -> bool:
+            return box.tag in _FURNITURE - {"form"} or titles[box.first] == titles[box.end] or not holds_most(box)
+
+        spans = (range(box.first, box.end) for box in self._titled if holds_most(box))
+        titled = next((span for span in spans if len(span) < len(self._found)), ())
+        return [
+            _Block(
+                text,
+                linked,
+                element.heading,
+                element.furniture is not None and is_furniture(element.furniture),
+                element.region | TITLED * (number in titled),
+            )
+            for number, (text, linked, element) in enumerate(self._found)
+        ]
+
+    def _close_element(self) -> str:
+        if self._is_boundary(self._open[-1].tag):
+            self._end_block()
+        self._open.pop()
+        box = self._boxes.pop()
+        box.end = len(self._found)
+        self._n_open[box.tag] -= 1
+        if box.first + 1 < box.end and self._found[box.first][2].heading == 1:
+            self._titled.append(box)
+        return box.tag
+
+    def _end_block(self) -> None:
+        if words := "".join(self._parts).split():
+            self._found.append((" ".join(words), self._linked / sum(map(len, words)), self._open[-1]))
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _is_boundary(self, tag: str) -> bool:
@@ -132,6 +181,4 @@ def split_blocks(html: bytes) -> list[tuple]:
     splitter = _Splitter()
     # Older parsers raise on an unknown marked section, which browsers read as a comment.
     splitter.feed(html.decode("utf-8-sig", errors="replace").replace("<![", "<! ["))
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    return splitter.blocks()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.sql import literal, literals
 from dwellwatch.llm.batches import text_function
-from dwellwatch.llm.html_blocks import BLOCK_TYPE, UNMARKED, split_blocks
+from dwellwatch.llm.html_blocks import BLOCK_TYPE, REGIONS, UNMARKED, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -36,8 +36,13 @@ _NOT_LETTERS = literal(r"\P{L}+")
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters; densities are shares of a block's characters or words."""
+    """Lengths are in characters; densities are shares of a block's characters or words.
 
+    Markup is believed about the article only if that has over `min_article_share` of the page's
+    prose; a teaser or a byline is often marked up like one.
+    """
+
+    min_article_share: float = 0.2
     max_link_density: float = 0.35
     max_article_link_density: float = 0.75
     short_length: int = 70
@@ -58,10 +63,13 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     ignored; no rows give no rows.
     """
     split = text_function(lambda htmls: list(map(split_blocks, htmls)), f"ARRAY<{BLOCK_TYPE}>")
-    prose = f"filter(blocks, b -> NOT b.furniture AND b.heading = 0 AND b.link_density <= {rules.max_link_density})"
+    prose = f"NOT b.furniture AND b.heading = 0 AND b.link_density <= {rules.max_link_density}"
+    within = f"aggregate(blocks, 0L, (sum, b) -> sum + if({prose} AND b.region & region = region, length(b.text), 0))"
+    trusted = f"filter(regions, r -> r.chars > {rules.min_article_share} * regions[0].chars).region"
     judged = (
         pages.select("page_id", "url", split("html").alias("blocks"))
-        .selectExpr("*", f"coalesce(array_max({prose}.region), {UNMARKED}) AS article_region")
+        .selectExpr("*", f"transform(array{REGIONS}, region -> struct(region AS region, {within} AS chars)) AS regions")
+        .selectExpr("*", f"coalesce(array_max({trusted}), {UNMARKED}) AS article_region")
         .selectExpr("*", f"transform(blocks, b -> {_first_pass(rules)}) AS labels")
     )
     good = f"zip_with(blocks, labels, (b, label) -> if(label = {_GOOD}, b.text, NULL))"
@@ -72,7 +80,7 @@ def _first_pass(rules: BlockRules) -> str:
     """The label of the block `b`. Within a marked article, a lack of stop words alone condemns nothing."""
     stop_words = f"filter(split(lower(b.text), {_NOT_LETTERS}), word -> word IN ({literals(sorted(rules.stop_words))}))"
     density = f"size({stop_words}) / size(split(b.text, ' '))"
-    inside = f"(b.region = article_region AND article_region > {UNMARKED})"
+    inside = f"(b.region & article_region > {UNMARKED})"
     by_density = f"""transform(array({density}), density -> CASE
         WHEN density >= {rules.high_stop_density} AND length(b.text) >= {rules.long_length} THEN {_GOOD}
         WHEN density >= {rules.low_stop_density} OR {inside} OR b.heading > 0 THEN {_NEAR_GOOD}
@@ -81,7 +89,7 @@ def _first_pass(rules: BlockRules) -> str:
     return f"""CASE
         WHEN b.furniture THEN {_BAD}
         WHEN b.heading = 1 AND ({inside} OR b.link_density = 0) THEN {_SHORT}
-        WHEN b.region < article_region OR NOT {inside} AND contains(b.text, '©') THEN {_BAD}
+        WHEN b.region & article_region < article_region OR NOT {inside} AND contains(b.text, '©') THEN {_BAD}
         WHEN b.link_density > if({inside}, {rules.max_article_link_density}, {rules.max_link_density}) THEN {_BAD}
         WHEN length(b.text) < {rules.short_length} THEN {_SHORT}
         ELSE {by_density} END"""
@@ -98,14 +106,14 @@ def _second_pass(judged: DataFrame) -> DataFrame:
     edge = f"array(if({marked}, {_GOOD}, {_BAD}))"
     promoted = f"transform(labels, label -> if(label = {_NEAR_GOOD}, {_GOOD}, label))"
     # What surrounds or interrupts a marked article says nothing about the blocks within it.
-    deciding = f"""zip_with(blocks, labels, (b, label) -> if(
-        label IN ({_GOOD}, {_BAD}) AND NOT ({marked} AND (b.furniture OR b.region < article_region)), label, '?'))"""
+    apart = f"{marked} AND (b.furniture OR b.region & article_region = {UNMARKED})"
+    deciding = f"zip_with(blocks, labels, (b, label) -> if(label IN ({_GOOD}, {_BAD}) AND NOT ({apart}), label, '?'))"
     # The gaps lie around the decided labels, so each label is repeated over a gap and one more block.
     spread = "flatten(zip_with(gaps, {}, (gap, label) -> array_repeat(label, length(gap) + 1)))"
     ends_sentence = literal(r"""[.!?…:]["'”»)]?$""")
     verdict = f"""CASE
         WHEN x.labels IN ({_GOOD}, {_BAD}) THEN x.labels
-        WHEN x.blocks.region < article_region THEN if(x.following != {_BAD}, x.after, {_BAD})
+        WHEN x.blocks.region & article_region < article_region THEN if(x.following != {_BAD}, x.after, {_BAD})
         WHEN x.before = x.after THEN x.before
         WHEN {marked} THEN {_GOOD}
         WHEN x.blocks.heading > 0 THEN x.after

@@ -24,6 +24,9 @@ LAYOUTS = {
         <div class="entry-content">{BODY}</div><div class="comment-list"><p>{CHATTER}</div></div>
         <div>{CHATTER}</div>""",
     "plain boxes": f"<div>Site</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>© Site. {CHATTER}</div>",
+    "unnamed comments": f"<div class=a1>{CHATTER}</div><div class=a2>{BODY}</div><div class=a3><p>Ann<p>So true.</div>",
+    "marked teaser": f'<div class="content">{BODY}</div><div class="post">Next week: more</div>',
+    "named after its sidebar": f'<div class="sidebar-left"><div class="sidebar">{CHATTER}</div>{BODY}</div>',
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Weather<tr><td><a href=/>Home</a></table>",
     "all in a form": f"<form><nav>{MENU}</nav><article>{BODY}</article><label>Search</label><input></form>",
     "title apart": f"<nav>{MENU}</nav><h1>A title</h1><article>{BODY.removeprefix('<h1>A title</h1>')}</article>",
