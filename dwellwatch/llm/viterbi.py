@@ -18,6 +18,7 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 20
 _NEVER = 2**30
+_PART_LETTERS, _MAX_PARTS = 256, 32
 # How much worse than the rarest piece a unigram model rates a character that it lacks.
 _UNKNOWN_PENALTY = 10.0
 
@@ -67,6 +68,30 @@ class PieceTable:
 
     def segment(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of code points with a word per row: each piece's id at its last character, else -1."""
+        if self._merges and words.shape[1] > 2 * _PART_LETTERS:
+            return np.stack(list(map(self._search_in_parts, words)))
+        return self._search(words)
+
+    def _search_in_parts(self, word: np.ndarray) -> np.ndarray:
+        """The byte-pair path of a very long word, such as a ruler of dashes, whose parts mostly repeat.
+
+        Each part starts at a piece of the one before. If it finds that piece too, all neighbours on
+        the joined path have stood together, so it is the right one. Otherwise the word is searched whole.
+        """
+        path, known, start = np.full(len(word), -1, np.int32), {}, 0
+        while True:
+            part = word[start : start + 2 * _PART_LETTERS]
+            if (key := part.tobytes()) not in known:
+                known[key] = self._search(part[None])[0]
+            ends = np.flatnonzero(known[key] >= 0)
+            if len(known) > _MAX_PARTS or start and path[start + ends[0]] != known[key][ends[0]]:
+                return self._search(word[None])[0]
+            path[start : start + len(part)] = known[key]
+            if start + len(part) == len(word):
+                return path
+            start += ends[len(ends) // 2 - 1] + 1
+
+    def _search(self, words: np.ndarray) -> np.ndarray:
         n_words, length = words.shape
         lattice = self._lattice(np.ascontiguousarray(words.T))
         everyone = np.arange(n_words)
