@@ -66,6 +66,7 @@ def train_quality_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_entries: int = 12_000_000,
+    min_count: int = 3,
     cost: float = 4.0,
     seed: int = 42,
 ) -> QualityModel:
@@ -73,7 +74,8 @@ def train_quality_model(
 
     The model is fitted on a uniform sample of at most `max_examples` labelled documents, and on
     fewer if together they have more than `max_entries` features; that bounds the memory it takes.
-    Every sampled text is used whole. `cost` is the penalty of a margin violation.
+    Every sampled text is used whole. A feature that fewer than `min_count` of them have is left out,
+    as the model could only memorise by it. `cost` is the penalty of a margin violation.
 
     Null labels and ids teach nothing, and a document labelled both ways is bad. Repeated rows are one
     example. Without examples of both classes, the model scores every text 0.5 and so rejects none.
@@ -89,7 +91,7 @@ def train_quality_model(
     if len(set(signs)) < 2:
         return QualityModel(np.zeros(2**FEATURE_BITS, np.float32), np.zeros(2**FEATURE_BITS, np.float32), 0.0)
     features = [example.values.to_numpy() for example in table["features"]]
-    return fit_hinge_loss(features, signs, _log_count_ratios(examples), cost, seed)
+    return fit_hinge_loss(features, signs, _log_count_ratios(examples, min_count), cost, seed)
 
 
 def fit_hinge_loss(
@@ -156,15 +158,16 @@ def _within(examples: DataFrame, max_entries: int) -> DataFrame:
     return examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
 
 
-def _log_count_ratios(examples: DataFrame) -> np.ndarray:
-    """Per feature, the log of its smoothed share in good texts over that in bad ones; 0 if none has it."""
+def _log_count_ratios(examples: DataFrame, min_count: int) -> np.ndarray:
+    """Per feature, the log of its smoothed share in good texts over that in bad ones; 0 if it is too rare."""
     counts = aggregate(
         examples.selectExpr("good", "explode(features) AS feature"),
         ["feature"],
-        "1 + count_if(good) AS in_good",
-        "1 + count_if(NOT good) AS in_bad",
-    ).toArrow()
-    in_good, in_bad = counts["in_good"].to_numpy(), counts["in_bad"].to_numpy()
+        "count_if(good) AS in_good",
+        "count_if(NOT good) AS in_bad",
+    )
+    counts = counts.where(f"in_good + in_bad >= {min_count}").toArrow()
+    in_good, in_bad = 1 + counts["in_good"].to_numpy(), 1 + counts["in_bad"].to_numpy()
     ratios = np.zeros(2**FEATURE_BITS, np.float32)
     ratios[counts["feature"].to_numpy()] = np.log(in_good / in_good.sum()) - np.log(in_bad / in_bad.sum())
     return ratios

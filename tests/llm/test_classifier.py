@@ -46,7 +46,7 @@ def test_no_step_lowers_the_loss_that_coordinate_descent_reaches():
 
 def test_ratios_are_the_smoothed_log_count_ratios(spark):
     labels = table(spark, LABELS, [(0, 1), (1, 1), (2, 0)])
-    ratios = train_quality_model(documents(spark, enumerate(["aa", "aa", "bb"])), labels).ratios
+    ratios = train_quality_model(documents(spark, enumerate(["aa", "aa", "bb"])), labels, min_count=1).ratios
     # Both words have one shape. Smoothed, the good counts are 3, 1, 3 and the bad ones 1, 2, 2.
     assert sorted(np.exp(ratios[ngram_features(b"aa")])) == pytest.approx([(3 / 7) / (2 / 5), (3 / 7) / (1 / 5)])
 

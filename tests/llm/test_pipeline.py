@@ -21,7 +21,7 @@ PLANTED = {
 
 
 def write_tables(spark, folder, texts) -> str:
-    rows = [(doc, text, None, "web", text and len(text)) for doc, text in texts]
+    rows = [(doc, text, None, "web", None if text is None else len(text)) for doc, text in texts]
     labels = [(doc, 1) for doc in range(100)] + [(doc, 0) for doc in range(200, 245)]
     with_clashes(table(spark, DOCUMENTS, rows), "leaks", "n_words").write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id BIGINT, quality INT", labels).write.parquet(f"{folder}/labels.parquet")
