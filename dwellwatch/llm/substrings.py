@@ -1,19 +1,21 @@
 """Removing passages that occur earlier in the corpus, exactly.
 
-1. Recompression gives every window of words an anchor, a high-level symbol inside it. About seven
-   neighbouring windows share one, and only the anchors are shuffled.
-2. Equal windows have equal anchors, so only windows whose anchor occurs twice can repeat.
-3. Those candidates are verified by a 128-bit digest of their actual words. The earliest place of
-   each digest is its original, and all other candidates are repeats.
-
-A passage that a third of the corpus shares is no hot key: each chunk of texts sends one row per
-anchor to its place, and digests are reduced to their earliest place before they are shuffled.
+1. Recompression gives every window of words an anchor, a high-level symbol inside it. A stretch of
+   about seven neighbouring windows shares one, and a row per stretch is shuffled to its anchor.
+2. Equal windows have equal anchors, so only stretches whose anchor is shared can repeat. They are
+   verified by a 128-bit digest of their actual words: a later one with the same digest is a repeat
+   as a whole. That settles the inside of long repeats.
+3. Where the stretches of an anchor differ, as at the ends of a repeat, their windows are digested
+   one by one. The earliest place of each digest is its original, and all others are repeats.
+
+A passage that a third of the corpus shares is no hot key: each chunk of texts sends one row to an
+anchor, and digests of windows are reduced to their earliest place before they are shuffled.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.sql import aggregate, over
-from dwellwatch.llm.batches import mix, offsets, run_starts, text_chunks, word_hashes
+from dwellwatch.llm.batches import distinct, mix, offsets, run_starts, text_chunks, word_hashes
 from dwellwatch.llm.corpus import DOCUMENT_KEY, KEYED
 from dwellwatch.llm.recompression import window_anchors
 from dwellwatch.sources.scratch import checkpoint
@@ -69,11 +71,8 @@ def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window has at least one word")
     rows = documents.select(*map(F.expr, KEYED), "text", F.struct("*").dropFields("text").alias("rest"))
 
-    anchors = rows.drop("rest").mapInArrow(
-        partial(_anchors, window), "doc BIGINT, version INT, anchor BIGINT, stretch BIGINT"
-    )
-    shared = anchors.selectExpr("*", f"count(*) {over(['anchor'])} AS copies").where("copies > 1 OR anchor < 0")
-    candidates = checkpoint(aggregate(shared, _KEY, "collect_set(stretch) AS stretches"))
+    columns = "doc BIGINT, version INT, stretch BIGINT, repeats BOOLEAN, anchor BIGINT, digest BINARY"
+    candidates = checkpoint(_judge_stretches(rows.drop("rest").mapInArrow(partial(_stretches, window), columns)))
 
     # Both later steps take all columns of this join, so that Spark shuffles the texts only once.
     located = rows.join(candidates.hint("merge"), _KEY, "left")
@@ -85,37 +84,72 @@ def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
     return located.join(originals.hint("merge"), _KEY, "left").mapInArrow(partial(_cut, window), result)
 
 
-def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch of windows with one anchor.
+def _judge_stretches(stretches: DataFrame) -> DataFrame:
+    """Per document, its stretches that are `repeated` as a whole, and the `doubtful` ones."""
+    anchor = over(["anchor"])
+    shared = stretches.selectExpr("*", f"count(*) {anchor} AS copies").where("copies > 1 OR repeats IS NOT NULL")
+    verdict = f"""CASE
+        WHEN repeats IS NOT NULL THEN repeats
+        WHEN rank() {over(("anchor", "digest"), (*_KEY, "stretch"))} > 1 THEN true
+        WHEN min(digest) {anchor} != max(digest) {anchor} THEN false END"""
+    return aggregate(
+        shared.selectExpr(*_KEY, "stretch", f"{verdict} AS repeats").where("repeats IS NOT NULL"),
+        _KEY,
+        "collect_set(stretch) FILTER (WHERE repeats) AS repeated",
+        "collect_set(stretch) FILTER (WHERE NOT repeats) AS doubtful",
+    )
 
-    A negative anchor marks a stretch that is a candidate whatever other chunks hold: its key was seen
-    before in this chunk, or it has none. Those are spread evenly over the shuffle.
-    """
+
+def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each stretch of windows with one anchor, and the digest of its words."""
     for chunk, texts in text_chunks(batches):
-        words = [word_hashes(text.split()) for text in texts]
+        words = [text.split() for text in texts]
         sizes = np.array(list(map(len, words)))
         if sizes.max() < window:
             continue
-        starts = offsets(sizes)
-        keys, anchor = window_anchors(np.concatenate(words), window)
-        anchor[np.arange(starts[-1]) + window > np.repeat(starts[1:], sizes)] = _NO_WINDOW
-        first = np.union1d(run_starts(anchor), starts[starts < starts[-1]])
-        count = np.diff(first, append=len(anchor))
+        words, starts = list(chain.from_iterable(words)), offsets(sizes)
+        keys, anchor = window_anchors(word_hashes(words), window)
+        anchor[np.arange(len(words)) + window > np.repeat(starts[1:], sizes)] = _NO_WINDOW
+        first = distinct(np.concatenate([run_starts(anchor), starts[starts < len(words)]]))
+        count = np.diff(first, append=len(words))
         first, count = first[anchor[first] != _NO_WINDOW], count[anchor[first] != _NO_WINDOW]
 
-        anchored = np.flatnonzero(anchor[first] != _NO_ANCHOR)
-        key, leading, group, copies = np.unique_all(keys[anchor[first[anchored]]] >> 1)
-        certain = np.ones(len(first), bool)
-        certain[anchored] = copies[group] > 1
-        sent = np.concatenate([anchored[leading], np.flatnonzero(certain)])
-        row = np.searchsorted(starts, first[sent], side="right") - 1
-        stretch = (first[sent] - starts[row]) << _STRETCH_BITS | count[sent]
-        salt = ~(mix(chunk["doc"].to_numpy().view(np.uint64), 0) >> 1)[row[len(key) :]]
-        names = np.concatenate([key, salt]).view(np.int64)
-        # In the order of the text, a document's key repeats from row to row and compresses away.
-        order = np.argsort(sent)
-        found = chunk.select(_KEY).take(row[order])
-        yield found.append_column("anchor", pa.array(names[order])).append_column("stretch", pa.array(stretch[order]))
+        row = np.searchsorted(starts, first, side="right") - 1
+        stretch = pa.array((first - starts[row]) << _STRETCH_BITS | count)
+        names = np.append((keys >> 1).view(np.int64), _NO_ANCHOR)[anchor[first]]
+        digests = pa.array(_digests_of(words, first, first + count - 1 + window), pa.binary())
+        yield from _settled_locally(chunk.select(_KEY).take(row).append_column("stretch", stretch), names, digests)
+
+
+def _settled_locally(places: pa.RecordBatch, anchors: np.ndarray, digests: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Set `repeats` where this chunk alone decides it, and give those rows a salt for an anchor.
+
+    A stretch is doubtful if it has no anchor, or if the chunk has different stretches with its
+    anchor. One row without a stretch then tells that anchor's rows from other chunks.
+    """
+    place = np.stack([column.to_numpy() for column in places.columns])
+    wording = digests.dictionary_encode().indices.to_numpy()
+    order = np.lexsort([*place[::-1], wording])
+    originals = order[run_starts(wording[order])]
+    is_copy = (place != place[:, originals[wording]]).any(axis=0)
+    names, first, group, n_wordings = np.unique_all(anchors[originals])
+    settled = is_copy | (anchors == _NO_ANCHOR) | (n_wordings > 1)[group[wording]]
+
+    salts = ~(mix(place[0].view(np.uint64), 0) >> 1).view(np.int64)
+    columns = [*places.column_names, "repeats", "anchor", "digest"]
+    added = pa.array(is_copy, mask=~settled), np.where(settled, salts, anchors), pc.if_else(settled, b"", digests)
+    yield pa.record_batch([*places.columns, *added], columns)
+
+    mixed = (n_wordings > 1) & (names != _NO_ANCHOR)
+    keys = places.select(_KEY).take(originals[first[mixed]])
+    unset = (pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.bool_()))
+    yield pa.record_batch([*keys.columns, *unset, names[mixed], pa.repeat(b"", len(keys))], columns)
+
+
+def _digests_of(words: list[bytes], first: np.ndarray, end: np.ndarray) -> list[bytes]:
+    line, starts = b" ".join(words), offsets(np.fromiter(map(len, words), np.int64) + 1)
+    passages = map(line.__getitem__, map(slice, starts[first].tolist(), (starts[end] - 1).tolist()))
+    return list(map(xxhash.xxh3_128_digest, passages))
 
 
 def _windows(stretches: pa.ListScalar) -> np.ndarray:
@@ -125,30 +159,26 @@ def _windows(stretches: pa.ListScalar) -> np.ndarray:
 
 
 def _digests(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each candidate window, with the two halves of the digest of its words."""
+    """A row for each doubtful window, with the two halves of the digest of its words."""
     for chunk, texts in text_chunks(batches):
-        rows = np.flatnonzero(chunk["stretches"].is_valid())
-        places, digests = [_windows(chunk["stretches"][row]) for row in rows], []
-        for row, at in zip(rows, places):
-            words = texts[row].split()
-            line, starts = b" ".join(words), offsets(np.fromiter(map(len, words), np.int64) + 1)
-            passages = map(line.__getitem__, map(slice, starts[at].tolist(), (starts[at + window] - 1).tolist()))
-            digests.append(b"".join(map(xxhash.xxh3_128_digest, passages)))
-        if digests:
+        rows = np.flatnonzero(pc.list_value_length(chunk["doubtful"]).fill_null(0))
+        if len(rows):
+            places = [_windows(chunk["doubtful"][row]) for row in rows]
+            digests = (_digests_of(texts[row].split(), at, at + window) for row, at in zip(rows, places))
+            halves = np.frombuffer(b"".join(map(b"".join, digests)), "<i8").reshape(-1, 2).T
             keys = chunk.select(_KEY).take(np.repeat(rows, list(map(len, places))))
-            halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
             columns = [*keys.columns, np.concatenate(places).astype(np.int32), *halves]
             yield pa.record_batch(columns, [*_KEY, "at", "high", "low"])
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row without the words of its candidate windows that are not originals."""
+    """Each row without the words of its repeated windows, and of the doubtful ones that are not originals."""
     for chunk, texts in text_chunks(batches):
         n_words = np.array([len(text.split()) for text in texts])
         n_removed, shortened = np.zeros_like(n_words), [None] * len(texts)
-        for row in np.flatnonzero(chunk["stretches"].is_valid()):
+        for row in np.flatnonzero(chunk["repeated"].is_valid()):
             is_repeat = np.zeros(n_words[row] - window + 1, bool)
-            is_repeat[_windows(chunk["stretches"][row])] = True
+            is_repeat[_windows(chunk["repeated"][row])] = is_repeat[_windows(chunk["doubtful"][row])] = True
             if (originals := chunk["originals"][row]).is_valid:
                 is_repeat[originals.values.to_numpy()] = False
             if is_repeat.any():
