@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Identifies and orders documents even where ids are null or repeated: by id, nulls last, and then
 # by a hash of the text. Rows that are equal in id and text are the same document.
 DOCUMENT_KEY = ("doc", "version")
-KEYED = (f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}) AS doc", "hash(coalesce(text, '')) AS version")
+KEYED = (f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}) AS doc", "xxhash64(coalesce(text, '')) AS version")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -71,12 +71,13 @@ def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
         raise ValueError("a window has at least one word")
     rows = documents.select(*map(F.expr, KEYED), "text", F.struct("*").dropFields("text").alias("rest"))
 
-    columns = "doc BIGINT, version INT, stretch BIGINT, repeats BOOLEAN, anchor BIGINT, digest BINARY"
+    columns = "doc BIGINT, version BIGINT, stretch BIGINT, repeats BOOLEAN, anchor BIGINT, digest BINARY"
     candidates = checkpoint(_judge_stretches(rows.drop("rest").mapInArrow(partial(_stretches, window), columns)))
 
     # Both later steps take all columns of this join, so that Spark shuffles the texts only once.
     located = rows.join(candidates.hint("merge"), _KEY, "left")
-    digests = located.mapInArrow(partial(_digests, window), "doc BIGINT, version INT, at INT, high BIGINT, low BIGINT")
+    columns = "doc BIGINT, version BIGINT, at INT, high BIGINT, low BIGINT"
+    digests = located.mapInArrow(partial(_digests, window), columns)
     earliest = aggregate(digests, ("high", "low"), "min(struct(doc, version, at)) AS place").select("place.*")
     originals = aggregate(earliest, _KEY, "collect_list(at) AS originals")
 
@@ -135,7 +136,7 @@ def _settled_locally(places: pa.RecordBatch, anchors: np.ndarray, digests: pa.Ar
     names, first, group, n_wordings = np.unique_all(anchors[originals])
     settled = is_copy | (anchors == _NO_ANCHOR) | (n_wordings > 1)[group[wording]]
 
-    salts = ~(mix(place[0].view(np.uint64), 0) >> 1).view(np.int64)
+    salts = ~(mix(place[0].view(np.uint64), place[1]) >> 1).view(np.int64)
     columns = [*places.column_names, "repeats", "anchor", "digest"]
     added = pa.array(is_copy, mask=~settled), np.where(settled, salts, anchors), pc.if_else(settled, b"", digests)
     yield pa.record_batch([*places.columns, *added], columns)
