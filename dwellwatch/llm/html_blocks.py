@@ -75,14 +75,16 @@ class _Element(NamedTuple):
         tag, style = box.tag, attributes.get("style") or ""
         if self.hidden or tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(style):
             return self._replace(tag=tag, block=self.block if tag in _INLINE else tag, hidden=True)
-        named = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+        # A heading's id usually just repeats its words.
+        naming = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+        named = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in naming))
         names = set() if tag in ("html", "body") else {name.lower() for name in _NAME.findall(f"{tag} {named}")}
         marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
         if tag in _INLINE:
             return self._replace(tag=tag, link=self.link or tag == "a" and "href" in attributes or bool(marks))
 
         # An article's own header holds its title and lead.
-        if marks == {"header"} and (self.region == ARTICLE or names & _ARTICLE_NAMES):
+        if marks == {"header"} and (self.region & ARTICLE or names & _ARTICLE_NAMES):
             marks = set()
         region = UNMARKED if marks else ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES else UNMARKED
         furniture = box if marks else None if tag == "main" else self.furniture

@@ -98,9 +98,10 @@ def _first_pass(rules: BlockRules) -> str:
 def _second_pass(judged: DataFrame) -> DataFrame:
     """Replace `labels` by ones that are all good or bad.
 
-    A short block needs good neighbours on both sides, unless it ends a sentence. One side is
-    enough for that, for a nearly good block, and within a marked article. A heading belongs to
-    what follows it. On a page without a good block, the nearly good ones take that role.
+    A block between like neighbours takes their label. A tie between a good and a bad one is good
+    within a marked article, for a nearly good block, and for one that ends a sentence; a heading
+    goes with what follows it. Nearly good blocks are good in any case within a marked article, or
+    if the page has no better ones.
     """
     marked = f"article_region > {UNMARKED}"
     edge = f"array(if({marked}, {_GOOD}, {_BAD}))"
@@ -114,6 +115,7 @@ def _second_pass(judged: DataFrame) -> DataFrame:
     verdict = f"""CASE
         WHEN x.labels IN ({_GOOD}, {_BAD}) THEN x.labels
         WHEN x.blocks.region & article_region < article_region THEN if(x.following != {_BAD}, x.after, {_BAD})
+        WHEN {marked} AND x.labels = {_NEAR_GOOD} THEN {_GOOD}
         WHEN x.before = x.after THEN x.before
         WHEN {marked} THEN {_GOOD}
         WHEN x.blocks.heading > 0 THEN x.after

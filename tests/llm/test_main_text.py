@@ -13,7 +13,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 
 FIRST, SECOND, CHATTER = (f"{prose(seed, 45)}." for seed in range(3))
 ARTICLE = ["A title", FIRST, "Short", "A heading", SECOND, "The end."]
-BODY = f"<h1>A title</h1><p>{FIRST}<p>Short</p><h2>A heading</h2><p>{SECOND}</p><p>The end.</p>"
+BODY = f"<h1>A title</h1><p>{FIRST}<p>Short</p><h2 id=related-work>A heading</h2><p>{SECOND}</p><p>The end.</p>"
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 6).split()) + "</ul>"
 SCRAPS = "<p> </p> <li> <td> <a> </a> <b> </div> <div/> <br/> <svg> <!-- &# < > x \n".split(" ")
 
@@ -59,7 +59,8 @@ def test_short_blocks_inherit_from_their_nearest_decided_neighbours(spark):
 
 
 def test_a_marked_article_keeps_blocks_without_stop_words(spark):
-    html = "<article><header><h1>1 &lt; 2</h1></header><p><b>Fish&nbsp;&amp;\n <i>chi</i>ps&#33;<br>x<br> <br>y &copy;"
+    html = "<main><article><header><h1>1 &lt; 2</h1></header>"
+    html += "<p><b>Fish&nbsp;&amp;\n <i>chi</i>ps&#33;<br>x<br> <br>y &copy;"
     figures = " | ".join(["12"] * 80)
     assert texts_of(spark, [f"{html}<pre>{figures}"]) == [f"1 < 2\n\nFish & chips! x\n\ny ©\n\n{figures}"]
 
