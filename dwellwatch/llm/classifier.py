@@ -80,8 +80,7 @@ def train_quality_model(
     Null labels and ids teach nothing, and a document labelled both ways is bad. Repeated rows are one
     example. Without examples of both classes, the model scores every text 0.5 and so rejects none.
     """
-    drawn = quality_labels(labels).selectExpr("*", f"xxhash64(doc_id, {seed}) AS draw")
-    sample = F.broadcast(drawn.orderBy("draw").limit(max_examples))
+    sample = F.broadcast(_draw(quality_labels(labels), max_examples, seed))
     featured = text_function(lambda texts: list(map(ngram_features, texts)), "ARRAY<INT>")
     rows = documents.select("doc_id", "text").join(sample, "doc_id").withColumn("features", featured("text"))
     examples = _within(checkpoint(aggregate(rows, ("draw", "good"), "max(features) AS features")), max_entries)
@@ -130,8 +129,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, from 0 to 1 and higher for better texts, and `predicted`, 1 from a score of 0.5 on.
 
     The score rises with the margin and depends on the whole `text` alone; it is not a calibrated
-    probability. Null and blank texts get the score of the bias. Every row stays, repeated or not.
-    Columns of these two names are replaced, and all others are kept.
+    probability. Null and blank texts get the score of the bias. Every row stays, repeated or not, and no
+    rows give no rows. Columns of these two names are replaced, and all others are kept, nulls included.
     """
     scored = documents.withColumn("score", _score(model))
     return scored.withColumn("predicted", F.expr("CAST(score >= 0.5 AS INT)"))
@@ -151,6 +150,13 @@ def _unit(vector: np.ndarray) -> np.ndarray:
     return vector / (np.sqrt(vector @ vector) or 1)
 
 
+def _draw(labels: DataFrame, count: int, seed: int) -> DataFrame:
+    """The `count` rows with the lowest `draw`. They are thinned first, or each task would send that many."""
+    drawn = labels.selectExpr("*", f"shiftrightunsigned(xxhash64(doc_id, {seed}), 1) AS draw")
+    share = min(1.0, (2 * count + 100) / max(labels.count(), 1))
+    return drawn.where(f"draw <= {share * 2**63}D").orderBy("draw").limit(count)
+
+
 def _within(examples: DataFrame, max_entries: int) -> DataFrame:
     """The examples drawn first, as many as have `max_entries` features together."""
     sizes = examples.selectExpr("draw", "size(features) AS entries").toArrow().sort_by("draw")

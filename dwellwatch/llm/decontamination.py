@@ -91,7 +91,8 @@ def find_leaks(
     Null and empty texts have no leaks; long texts are searched whole. Items shorter than a gram, null
     ones included, cannot be told from chance and match nothing. Repeated items count once, and equal
     items with different ids, or a null id, are all reported. Every document row stays, repeated or
-    not. A column `leaks` is replaced, and all others are kept. An empty benchmark finds nothing.
+    not. A column `leaks` is replaced, and all others are kept, nulls included. An empty benchmark finds
+    nothing, and no documents give no rows.
     """
     searched = _search(documents, benchmark, answer, rule, shard_words)
     kept = [F.col("original")[name].alias(name) for name in documents.columns if name.lower() != "leaks"]

@@ -123,8 +123,8 @@ def encode(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     U+2581, which the format takes for a space.
 
     A null text is empty and has no tokens; long texts are encoded whole. Of equally good unigram
-    paths, the one with the longer last piece wins. Every row stays, repeated or not. Columns of these
-    three names are replaced, and all others are kept.
+    paths, the one with the longer last piece wins. Every row stays, repeated or not, and no rows give
+    no rows. Columns of these three names are replaced, and all others are kept, nulls included.
     """
     tokenizer = load_tokenizer(model_file)
 

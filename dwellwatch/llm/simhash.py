@@ -94,9 +94,10 @@ def near_duplicate_groups(
     """Per row: `doc_id, fingerprint, component_id`, the smallest id that chains of close fingerprints reach.
 
     Words are cut at ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle is one shingle. Null and blank texts have the fingerprint 0, which links like any other;
-    long texts are hashed whole. Repeated rows each get their row. A null id links like any other, but
-    is the `component_id` only where no member has an id. Other columns are ignored; no rows give no rows.
+    shingle is one shingle, and a bit whose vote is tied is 0. Null and blank texts have the fingerprint
+    0, which links like any other; long texts are hashed whole. Repeated rows each get their row. A null
+    id links like any other, but is the `component_id` only where no member has an id. Other columns are
+    ignored; no rows give no rows.
     """
     members, leaders = _groups(documents, shingle_words, max_distance, code_bits)
     return members.join(leaders, "root").selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
