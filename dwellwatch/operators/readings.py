@@ -71,17 +71,27 @@ def latest_writes(writes: DataFrame, keys: Sequence[str] = HOME, slicing: Slicin
     return marked.where("NOT is_replaced").drop("is_replaced")
 
 
+def point_slicing(points: DataFrame, period: TimeRange | None = None) -> Slicing:
+    """How to slice the readings of a period, or of any part of it.
+
+    Counting all of a home's points overstates its readings a little, but reads only two columns.
+    """
+    return Slicing.measure(during(points, period).where("ts IS NOT NULL"), HOME)
+
+
 def sensor_readings(
     points: DataFrame,
     catalog: DataFrame,
     period: TimeRange | None = None,
     keys: Sequence[str] = HOME,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
-    """The `latest_writes` of the motion and door sensors, with their names and the catalog's room."""
-    points = during(points, period)
-    writes = _enabled_writes(points, catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
-    # Counting all of a home's points overstates its readings a little, but reads only two columns.
-    latest = latest_writes(writes, keys, Slicing.measure(points.where("ts IS NOT NULL"), HOME))
+    """The `latest_writes` of the motion and door sensors, with their names and the catalog's room.
+
+    A job that reads several periods can measure one `point_slicing` for all of them.
+    """
+    writes = _enabled_writes(during(points, period), catalog, MOTION_MEASUREMENTS, [LOCATION_FIELD])
+    latest = latest_writes(writes, keys, slicing or point_slicing(points, period))
     return latest.join(_sensors(catalog), "bucket").selectExpr(
         "seq", *keys, "ts", "bucket", "sensor", "room", "value_str AS location", "received_at", SLICE
     )

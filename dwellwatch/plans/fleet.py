@@ -1,6 +1,6 @@
 """The first steps that most queries share."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from dwellwatch.operators.events import active_rules
 from dwellwatch.operators.movement import room_transitions
 from dwellwatch.operators.readings import (
     battery_readings,
+    point_slicing,
     reading_writes,
     sensor_readings,
     snapshot_readings,
 )
+from dwellwatch.operators.slicing import Slicing
 from dwellwatch.operators.stays import room_stays
 from dwellwatch.settings import MOTION_LOOK_BACK
 from dwellwatch.sources.inputs import Inputs
@@ -24,6 +26,8 @@ from dwellwatch.sources.inputs import Inputs
 class Fleet(Inputs):
     """The raw tables and what is derived from them, for a period or, without one, for all time."""
 
+    _slicings: dict[TimeRange | None, Slicing] = field(default_factory=dict, init=False, repr=False, compare=False)
+
     def points_and_catalog(self) -> tuple[DataFrame, DataFrame]:
         return self.read("sensor_points"), self.read("sensor_catalog")
 
@@ -31,7 +35,11 @@ class Fleet(Inputs):
         return reading_writes(*self.points_and_catalog())
 
     def readings(self, period: TimeRange | None = None) -> DataFrame:
-        return sensor_readings(*self.points_and_catalog(), period)
+        """Large homes are measured once per period, and not at all once that is done for all time."""
+        points, catalog = self.points_and_catalog()
+        if period not in self._slicings:
+            self._slicings[period] = self._slicings.get(None) or point_slicing(points, period)
+        return sensor_readings(points, catalog, period, slicing=self._slicings[period])
 
     def readings_before(self, end: datetime) -> DataFrame:
         points, catalog = self.points_and_catalog()
