@@ -6,13 +6,15 @@ and one more where it already has some. Escaping is thus reversible and leaves o
 
 Prefix sums of the turns' tokens place each turn on a grid whose cells fill the budget, less the
 system turn and the history. The turns that end in a cell form a window. One that begins too far
-before the cell gets a window of its own. The sums are taken per slice of turn numbers and then joined
-up, so that a very long conversation is spread over many tasks.
+before the cell gets a window of its own.
+
+The texts are shuffled once, by conversation and slice of turn numbers, so a very long conversation
+is spread over many tasks. Each slice hands the system turn and its last turns on to the next.
 """
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.sql import EARLIER, SO_FAR, aggregate, literal, over
+from dwellwatch.functions.sql import EARLIER, SO_FAR, WHOLE, aggregate, literal, over
 
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ASST]", "</s>")}
@@ -46,50 +48,40 @@ def format_conversations(
     """From rows of `conv_id, turn, role, text`, a row per window.
 
     Its columns are `conv_id`, `first_turn` (the place of its first new turn, from 0), `n_turns` (its
-    new turns), `n_repeated` (the turns before them), `n_tokens`, `over_budget`, `text` and
-    `loss_spans`. Every turn is new in exactly one window. Later windows repeat an opening system
-    turn, and as many last turns of the window before as fit into `history` tokens. The loss spans
-    (`start` from 0 and `length`, in code points) cover the new assistant texts only, so no target is
-    learnt twice. `tokens` is a SQL expression for a text's tokens, such as a column of exact counts.
+    new turns), `n_repeated` (the turns before them), `is_last`, `n_tokens`, `over_budget`, `text` and
+    `loss_spans`. Every turn is new in exactly one window, and a window also ends at each multiple of
+    `slice_turns`. Later windows repeat an opening system turn, and as many last turns of the window
+    or slice before as fit into `history` tokens. The loss spans (`start` from 0 and `length`, in code
+    points) cover the new assistant texts only, so no target is learnt twice. `tokens` is a SQL
+    expression for a text's tokens, such as a column of exact counts.
 
     Turns are never cut. A window is `over_budget` only if it holds one new turn that does not fit, or
     if the system turn takes over three quarters of the budget. Null texts and roles are empty. Null
-    turn numbers come last, ties are ordered by role and text, and a repeated row is a further turn.
-    Rows with a null `conv_id` form one conversation. Other columns are ignored; no rows give no rows.
+    turn numbers form a last slice. Ties are ordered by role and text, and a repeated row is a further
+    turn. Rows with a null `conv_id` form one conversation. Other columns are ignored; no rows give no rows.
     """
     if budget < 4 or history < 0:
         raise ValueError("the budget must be at least 4 tokens, and the history cannot be negative")
     room = f"greatest({budget} - fixed_tokens, {budget // 4})"
-    cell = "(greatest(start + tokens - fixed_tokens - room, 0) + stride - 1) div stride"
     placed = (
-        _numbered_turns(conversations, tokens, slice_turns)
+        _with_context(_numbered_turns(conversations, tokens, slice_turns), history)
         .selectExpr("*", f"{room} AS room", f"{room} - least({history}, {room} div 2) AS stride")
-        .selectExpr("*", f"{cell} AS cell")
-        .selectExpr("*", "cell > 0 AND start < fixed_tokens + cell * stride AS alone")
+        .selectExpr("*", "(greatest(start + tokens - room, 0) + stride - 1) div stride AS cell")
+        .selectExpr("*", "cell > 0 AND start < cell * stride AS alone")
     )
     spans = aggregate(
         placed,
-        ("conv", "cell", "alone"),
-        "sort_array(collect_list(struct(place, start, tokens, char_start, block))) AS turns",
-        "first(system) AS system",
-        "first(fixed_tokens) AS fixed_tokens",
-    ).selectExpr(
-        "*",
-        "turns[0].place AS first_turn",
-        "turns[0].start AS span_start",
-        "element_at(turns, -1).start + element_at(turns, -1).tokens AS span_end",
-    )
-    tails = spans.selectExpr(
-        "conv",
-        "first_turn + size(turns) AS first_turn",
-        f"filter(turns, t -> t.start >= greatest(span_end - {history}, fixed_tokens)) AS tail",
-    )
-    fitting = f"filter(coalesce(tail, array()), t -> fixed_tokens + span_end - t.start <= {budget})"
-    windows = spans.join(tails, ["conv", "first_turn"], "left").selectExpr(
-        "*",
-        f"concat({fitting}, turns) AS shown",
-        "first_turn > 0 AND system IS NOT NULL AS repeats_system",
+        (*_SLICE, "cell", "alone"),
+        "sort_array(collect_list(struct(place, start, char_start, block))) AS turns",
+        "min(place) AS first_turn",
+        "max(start + tokens) AS span_end",
+        *(f"first({name}) AS {name}" for name in ("n_places", "system", "fixed_tokens", "handed")),
     )
+    fitting = f"""filter(before, t -> (t.place > 0 OR system IS NULL)
+        AND t.start >= greatest(turns[0].start - {history}, fixed_tokens + span_end - {budget}))"""
+    windows = spans.selectExpr(
+        "*", f"coalesce(lag(turns) {over(_SLICE, ['first_turn'])}, handed, array()) AS before"
+    ).selectExpr("*", f"concat({fitting}, turns) AS shown", "first_turn > 0 AND system IS NOT NULL AS repeats_system")
     return _render(windows, budget, loss_on_end_marker)
 
 
@@ -107,10 +99,9 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 
 def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) -> DataFrame:
-    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it.
+    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it in its slice.
 
-    `system` is the conversation's opening system block, and `fixed_tokens` what that and the begin
-    marker take of every window. The id is wrapped in a struct, so that null joins like a value.
+    The id is wrapped in a struct, so that null joins like a value.
     """
     open_role, close_role, close_turn = OTHER_MARKERS
     known = " ".join(f"WHEN '{role}' THEN '{first}' || body || '{last}'" for role, (first, last) in MARKERS.items())
@@ -123,43 +114,50 @@ def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) ->
         "coalesce(text, '') AS text",
         f"{_MARKER_TOKENS}L + greatest({tokens}, 0) AS tokens",
     )
-    earlier = over(_SLICE, ("turn NULLS LAST", "role", "text", "tokens"), EARLIER)
-    within = (
+    layout = aggregate(turns, _SLICE, "count(*) AS places").selectExpr(
+        *_SLICE,
+        f"coalesce(sum(places) {over(['conv'], ['slice'], EARLIER)}, 0) AS places_before",
+        f"sum(places) {over(['conv'], ['slice'], WHOLE)} AS n_places",
+        f"lead(slice) {over(['conv'], ['slice'])} AS next_slice",
+    )
+    order = ("turn NULLS LAST", "role", "text", "tokens")
+    earlier, whole = over(_SLICE, order, EARLIER), over(_SLICE, order, WHOLE)
+    return (
         turns.repartition(*_SLICE)
+        .join(layout, list(_SLICE))
         .selectExpr("*", f"{escaped('text')} AS body")
         .selectExpr("*", f"{block} AS block")
         .selectExpr(
-            *_SLICE,
-            "role",
-            "block",
-            "tokens",
-            f"count(*) {earlier} AS place",
+            "* EXCEPT (turn, role, text, body)",
+            f"places_before + count(*) {earlier} AS place",
             f"coalesce(sum(tokens) {earlier}, 0) AS start",
             f"coalesce(sum(length(block)) {earlier}, 0) AS char_start",
+            f"sum(tokens) {whole} AS slice_tokens",
+            f"sum(length(block)) {whole} AS slice_chars",
+            f"first(if(places_before = 0 AND role = 'system', struct(block, tokens), NULL)) {whole} AS opening",
         )
     )
-    before = over(["conv"], ["slice"], EARLIER)
-    slices = aggregate(
-        within,
-        _SLICE,
-        "count(*) AS places",
-        "sum(tokens) AS tokens",
-        "sum(length(block)) AS chars",
-        "max(struct(block, tokens)) FILTER (WHERE place = 0 AND role = 'system') AS opening",
-    ).selectExpr(
-        *_SLICE,
-        *(f"coalesce(sum({name}) {before}, 0) AS {name}_before" for name in ("places", "tokens", "chars")),
-        f"first(opening) {over(['conv'], ['slice'], SO_FAR)} AS opening",
-    )
-    return within.join(slices, list(_SLICE)).selectExpr(
-        "conv",
-        "block",
-        "tokens",
-        "places_before + place AS place",
-        "1 + tokens_before + start AS start",
-        "chars_before + char_start AS char_start",
-        "opening.block AS system",
-        "1 + coalesce(opening.tokens, 0) AS fixed_tokens",
+
+
+def _with_context(turns: DataFrame, history: int) -> DataFrame:
+    """Add the conversation's `system` block, and the last turns that the slice before has `handed` on.
+
+    `fixed_tokens` is what the system turn and the begin marker take of every window. Tokens are now
+    counted from the end of the system turn, and handed turns start below zero.
+    """
+    last_turn = "struct(place, start - slice_tokens AS start, char_start - slice_chars AS char_start, block)"
+    handed = aggregate(
+        turns.where("next_slice IS NOT NULL"),
+        (*_SLICE, "next_slice"),
+        "first(opening) AS opening",
+        f"sort_array(collect_list({last_turn}) FILTER (WHERE slice_tokens - start <= {history})) AS handed",
+    ).selectExpr("*", f"first(opening) {over(['conv'], ['slice'], SO_FAR)} AS inherited")
+    handed = handed.selectExpr("conv", "next_slice AS slice", "handed", "inherited")
+    return turns.join(handed, list(_SLICE), "left").selectExpr(
+        "* EXCEPT (start)",
+        "start - coalesce(opening.tokens, 0) AS start",
+        "coalesce(opening, inherited).block AS system",
+        "1 + coalesce(opening.tokens, inherited.tokens, 0) AS fixed_tokens",
     )
 
 
@@ -180,6 +178,7 @@ def _render(windows: DataFrame, budget: int, loss_on_end_marker: bool) -> DataFr
             "first_turn",
             "size(turns) AS n_turns",
             "size(shown) - size(turns) + CAST(repeats_system AS INT) AS n_repeated",
+            "first_turn + size(turns) = n_places AS is_last",
             "n_tokens",
             f"n_tokens > {budget} AS over_budget",
             "head || concat_ws('', shown.block) AS text",

@@ -1,6 +1,7 @@
 """Chat windows: worked by hand, and read back exactly. All conversations are made up."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -23,6 +24,11 @@ def test_windows_worked_by_hand(spark):
         (4, 2, 41, "<s>[SYS]S[/SYS][INST]u1[/INST][ASST]a1</s>[INST]u2[/INST]", ["a1"]),
         (6, 2, 31, "<s>[SYS]S[/SYS][INST]u2[/INST][ASST]a2</s>", ["a2"]),
     ]
+    sliced = format_conversations(turns, budget=41, history=10, tokens="8", slice_turns=3)
+    assert listed(sliced.where("first_turn > 0"), "first_turn", "text") == [
+        (3, "<s>[SYS]S[/SYS][INST]u1[/INST][ASST]a1</s>[INST]u2[/INST]"),
+        (6, "<s>[SYS]S[/SYS][INST]u2[/INST][ASST]a2</s>"),
+    ]
     masked = read_back(format_conversations(turns, budget=31, history=10, tokens="8", loss_on_end_marker=True))
     assert listed(masked.where("first_turn BETWEEN 3 AND 4"), "first_turn", "text", "targets") == [
         (3, "<s>[SYS]S[/SYS][ASST]a0</s>[INST]u1[/INST]", []),
@@ -46,13 +52,16 @@ def turns(spark, said):
     return table(spark, TURNS, ((conv, 2 * n - 9, *turn) for conv in said for n, turn in enumerate(said[conv])))
 
 
-def test_every_turn_and_target_comes_back_once_within_the_budget(turns, said):
-    windows = read_back(format_conversations(turns, 200, 40, "length(text)")).orderBy("conv_id", "first_turn").collect()
+@pytest.mark.parametrize("slice_turns", [4096, 7])
+def test_every_turn_and_target_comes_back_once_within_the_budget(turns, said, slice_turns):
+    formatted = format_conversations(turns, 200, 40, "length(text)", slice_turns=slice_turns)
+    windows = read_back(formatted).orderBy("conv_id", "first_turn").collect()
     assert len({window.conv_id for window in windows}) == len(said)
     for conv, group in groupby(windows, lambda window: window.conv_id):
         own = list(group)
         assert [tuple(turn) for window in own for turn in window.turns] == said[conv]
         assert sum((window.targets for window in own), []) == [text for role, text in said[conv] if role == "assistant"]
+        assert [window.is_last for window in own] == [False] * (len(own) - 1) + [True]
         for window in own:
             system = said[conv][:1] if said[conv][0][0] == "system" and window.first_turn else []
             history = said[conv][window.first_turn - window.n_repeated + len(system) : window.first_turn]
@@ -64,8 +73,12 @@ def test_every_turn_and_target_comes_back_once_within_the_budget(turns, said):
                 assert not window.over_budget or (window.n_turns, window.n_repeated) == (1, 1)
 
 
-def test_slicing_a_long_conversation_changes_nothing(turns):
-    assert listed(format_conversations(turns, 200, 40, slice_turns=7)) == listed(format_conversations(turns, 200, 40))
+def test_the_texts_are_read_and_shuffled_once(spark, turns, tmp_path, capsys):
+    turns.write.parquet(f"{tmp_path}/turns")
+    windows = format_conversations(spark.read.parquet(f"{tmp_path}/turns"), slice_turns=50)
+    windows.collect()
+    windows.explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", capsys.readouterr().out.partition("Initial Plan")[0])) == 1
 
 
 def test_odd_rows(spark):
@@ -73,8 +86,8 @@ def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     rows += [(None, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)] + [(2, 0, "assistant", long)]
     windows = read_back(format_conversations(with_clashes(table(spark, TURNS, rows), "block", "conv")))
-    tied, huge, odd = listed(windows, "conv_id", "over_budget", "turns", "targets")
-    ordered = [tuple(turn.values()) for turn in tied[2]]
+    tied, last, huge, odd = listed(windows, "conv_id", "first_turn", "turns", "targets", "over_budget")
+    ordered = [tuple(turn.values()) for turn in tied[2] + last[2]]
     assert ordered == [*[("user", "a")] * 2, ("user", "b"), ("", ""), ("user", "last")]
-    assert (huge[1], huge[3]) == (True, [long])
+    assert huge[3:] == ([long], True)
     assert odd[3] == [text or "" for text in ODD_TEXTS]
