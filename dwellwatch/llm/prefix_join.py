@@ -11,7 +11,6 @@ fill, so neither side needs to be small or evenly distributed.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dwellwatch.functions.sql import SO_FAR, over, union_all
 from dwellwatch.session import parallelism
@@ -27,7 +26,7 @@ def prefix_join(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Pair `key, probe` rows with all `key, prefix` rows whose key starts theirs, as `probe, prefix`.
 
     Keys are strings and never null; the other two columns may hold anything but null. A probe
-    that no prefix fits appears once, with a null `prefix`. Both inputs are read twice.
+    that no prefix fits appears once, with a null `prefix`. Both inputs are counted and sampled first.
     """
     probes = probes.selectExpr("CAST(key AS BINARY) AS key", "CAST(hash(probe) AS BIGINT) AS spread", "probe")
     prefixes = prefixes.selectExpr("CAST(key AS BINARY) AS key", f"{-_MAX_SPREAD}L AS spread", "prefix")
@@ -56,8 +55,8 @@ def prefix_join(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _cuts(keys: DataFrame) -> list[tuple[bytes, int]]:
     """Where the ranges begin, from a bounded sample. They balance the work and never alter the result."""
     n_ranges = min(parallelism(keys.sparkSession) * _RANGES_PER_TASK, _MAX_RANGES)
-    drawn = keys.selectExpr(f"substr(key, 1, {_MAX_CUT_BYTES}) AS cut", "spread", "xxhash64(key, spread) AS draw")
-    sample = drawn.orderBy(F.col("draw")).limit(n_ranges * _SAMPLES_PER_RANGE).collect()
+    share = min(1.0, n_ranges * _SAMPLES_PER_RANGE / max(keys.count(), 1))
+    sample = keys.sample(share, seed=0).selectExpr(f"substr(key, 1, {_MAX_CUT_BYTES}) AS cut", "spread").collect()
     ordered = sorted((bytes(row.cut), row.spread) for row in sample)
     return [(b"", -_MAX_SPREAD), *ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
