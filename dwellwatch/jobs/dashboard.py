@@ -73,7 +73,7 @@ def dismiss(warehouse: Warehouse, dismissals: DataFrame) -> None:
     """Delete the dismissed items, and remember the dismissals for posts that arrive later."""
     keys = checkpoint(dismissal_keys(dismissals).distinct())
     warehouse.table(DISMISSED).insert_missing(keys)
-    warehouse.table(NOTIFICATIONS).delete(keys)
+    warehouse.table(NOTIFICATIONS).retract(keys)
 
 
 def emit_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame, seq: str = "0L") -> DataFrame:

@@ -122,7 +122,27 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
-        return self._located(self.partitions() if partitions is None else partitions).drop("place")
+        return self.located(self.partitions() if partitions is None else partitions).drop("place")
+
+    def located(self, partitions: Iterable[str]) -> DataFrame:
+        """The current rows of some partitions, each with the `place` by which it can be retracted."""
+        wanted = set(partitions)
+        folders = [folder for folder in self.folders() if _partition_of(folder) in wanted]
+        partition = f"{self.spec.partition} {self._schema[self.spec.partition].dataType.simpleString()}"
+        place = f"place STRUCT<{partition}, file_name STRING, row_index BIGINT>"
+        if not folders:
+            return no_rows(self._spark, StructType.fromDDL(f"{place}, {self.spec.columns}"))
+
+        def scan(kind: str, columns: str) -> DataFrame:
+            reader = self._spark.read.schema(f"{columns}, {kind} STRING").option("basePath", self.path)
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders if folder.startswith(kind)))
+
+        rows = scan(_ADDED, self.spec.columns).selectExpr(
+            f"struct({self.spec.partition}, _metadata.file_name, _metadata.row_index) AS place", *self._schema.names
+        )
+        if any(folder.startswith(_RETRACTED) for folder in folders):
+            rows = rows.join(scan(_RETRACTED, f"{place}, {partition}"), "place", "left_anti")
+        return rows
 
     def near(self, rows: DataFrame, onward: bool = False, whole: Iterable[str] = ()) -> DataFrame:
         """At least the stored rows that share owner and partition with one of `rows`, each with its `place`.
@@ -145,12 +165,12 @@ class Table:
                 sparse.add(name)
                 few |= owners
         owner = F.col(self._owner)
-        return self._located(dense).union(self._located(sparse).where(owner.isin(*few - {None}) | owner.isNull()))
+        return self.located(dense).union(self.located(sparse).where(owner.isin(*few - {None}) | owner.isNull()))
 
     def with_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key is that of one of the checkpointed `rows`, each with its `place`."""
         if not self.folders():
-            return self._located([])
+            return self.located([])
         keys = broadcast_if_small(rows.select(*self.spec.key)).alias("new")
         return self.near(rows).alias("stored").join(keys, self._same_key, "left_semi")
 
@@ -201,9 +221,17 @@ class Table:
         """Make `rows` the table's whole content."""
         self.replace(self.partitions(), rows)
 
+    @_retried
+    def retract(self, matches: DataFrame) -> None:
+        """Remove the rows that equal one of `matches` in all of its columns, by a correction."""
+        revision, matches = self.revision(), checkpoint(matches)
+        if self.folders():
+            found = checkpoint(self.near(matches).join(broadcast_if_small(matches), matches.columns, "left_semi"))
+            self.correct(found, self.read([]), revision)
+
     @_retried
     def delete(self, matches: DataFrame) -> None:
-        """Remove the rows that equal one of `matches` in all of its columns, by rewriting their partitions."""
+        """Like `retract`, but rewrite the partitions, so that no current file holds the rows any more."""
         revision, matches = self.revision(), checkpoint(matches)
         if partitions := self.touched_by(matches):
             survivors = self.read(partitions).join(broadcast_if_small(matches), matches.columns, "left_anti")
@@ -237,25 +265,6 @@ class Table:
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
 
-    def _located(self, partitions: Iterable[str]) -> DataFrame:
-        wanted = set(partitions)
-        folders = [folder for folder in self.folders() if _partition_of(folder) in wanted]
-        partition = f"{self.spec.partition} {self._schema[self.spec.partition].dataType.simpleString()}"
-        place = f"place STRUCT<{partition}, file_name STRING, row_index BIGINT>"
-        if not folders:
-            return no_rows(self._spark, StructType.fromDDL(f"{place}, {self.spec.columns}"))
-
-        def scan(kind: str, columns: str) -> DataFrame:
-            reader = self._spark.read.schema(f"{columns}, {kind} STRING").option("basePath", self.path)
-            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders if folder.startswith(kind)))
-
-        rows = scan(_ADDED, self.spec.columns).selectExpr(
-            f"struct({self.spec.partition}, _metadata.file_name, _metadata.row_index) AS place", *self._schema.names
-        )
-        if any(folder.startswith(_RETRACTED) for folder in folders):
-            rows = rows.join(scan(_RETRACTED, f"{place}, {partition}"), "place", "left_anti")
-        return rows
-
     def _together(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         new = self._conformed(rows).selectExpr("*", "true AS is_new")
         return union_all(stored.selectExpr("*", "false AS is_new"), new)
@@ -287,7 +296,7 @@ class Table:
         crowded = {name for name, count in counts.items() if count >= MAX_FOLDERS} - emptied
         rows = self._conformed(rows)
         if crowded:
-            merged = self._located(crowded)
+            merged = self.located(crowded)
             merged = merged if places is None else merged.join(places, "place", "left_anti")
             rows = rows.unionByName(merged.drop("place"))
         if places is not None:
