@@ -72,6 +72,13 @@ def test_a_passage_that_overlaps_its_only_copy_is_found(spark):
     assert set(listed(remove_repeats(documents(spark, enumerate(texts))), "n_removed")) == {(20,)}
 
 
+def test_a_passage_in_every_text_is_cut_alike_in_one_task_and_in_many(spark):
+    texts = [f"{prose(100 + n, n % 30)} {prose(1, 20 + n % 9)} {prose(900 + n, n % 7)}" for n in range(400)]
+    rows = documents(spark, enumerate(texts))
+    for dealt in (rows.coalesce(1), rows.repartition(16)):
+        assert [text.encode().split() for _, text, *_ in listed(remove_repeats(dealt))] == kept_words(texts, 20)
+
+
 def test_odd_rows(spark):
     a, b, long = prose(1, 30), prose(2, 30), prose(3, 200_000)
     rows = [(-5, a), (-5, a), (None, f"new\n{a}\n\nend"), (1, a), (2, None)]
