@@ -6,16 +6,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 4 * 2**20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks about two chunks at a time, unless the session sets its own limit.
+
+    Ten thousand texts are tens of megabytes, of which the executor and its worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of rows whose sizes add up to about `limit`. A row is never cut, however large."""
     filled = np.cumsum(sizes.fill_null(0).to_numpy()) // limit
@@ -37,6 +47,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 def text_function(compute: Callable[[list[bytes]], Sequence | pa.Array], result: str) -> Callable[[str], Column]:
     """A column function of SQL type `result`; `compute` gives one value for each text of a chunk."""
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 

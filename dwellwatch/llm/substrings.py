@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.sql import aggregate, over
-from dwellwatch.llm.batches import distinct, mix, offsets, run_starts, text_chunks, word_hashes
+from dwellwatch.llm.batches import distinct, limit_batches, mix, offsets, run_starts, text_chunks, word_hashes
 from dwellwatch.llm.corpus import DOCUMENT_KEY, KEYED
 from dwellwatch.llm.recompression import window_anchors
 from dwellwatch.sources.scratch import checkpoint
@@ -69,6 +69,7 @@ def _restored(names: list[str]) -> list[Column]:
 def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
+    limit_batches(documents.sparkSession)
     rows = documents.select(*map(F.expr, KEYED), "text", F.struct("*").dropFields("text").alias("rest"))
 
     columns = "doc BIGINT, version BIGINT, stretch BIGINT, repeats BOOLEAN, anchor BIGINT, digest BINARY"
