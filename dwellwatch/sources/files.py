@@ -35,11 +35,14 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if it does not exist."""
-        if not self._system.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
