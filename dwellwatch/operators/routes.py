@@ -1,7 +1,8 @@
 """Which ways people take through their home, and how that changes.
 
-Every operator first reduces the moves to counts per route. Windows over a home then see one
-row per distinct route or location, never one per move.
+Every operator first reduces the moves to counts per route. Locations are free text, so a large home
+may have very many routes too, and they stay spread over tasks. A caller who knows that there are no
+`large_homes` can say so and save a shuffle; the result is the same.
 """
 
 from collections.abc import Sequence
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame
 from dwellwatch.functions.clock import DAY_SEGMENTS, day_name, utc_date
 from dwellwatch.functions.sql import aggregate, literal, literals, over
 from dwellwatch.operators.movement import transition_day_segments
+from dwellwatch.operators.ordered import numbered
+from dwellwatch.operators.slicing import Slicing, by_text, sliced
 from dwellwatch.settings import ASLEEP, HOME, OUTSIDE, STANDARD_LOCATIONS, UNKNOWN_LOCATION
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 MATRIX_TARGETS = (*STANDARD_LOCATIONS, UNKNOWN_LOCATION, OUTSIDE, ASLEEP)
 WIDEST_EDGE = 5
@@ -24,10 +27,19 @@ def transition_counts(transitions: DataFrame, keys: Sequence[str] = HOME) -> Dat
     return aggregate(transitions, [*keys, "from_loc", "to_loc"], "count(*) AS n_moves")
 
 
-def transition_graph(transitions: DataFrame) -> DataFrame:
+def _with_totals(rows: DataFrame, keys: Sequence[str], large_keys: bool, **totals: str) -> DataFrame:
+    """Add aggregates over each key: by a window, or by a join where one task must not get all of a key's rows."""
+    if not large_keys:
+        return rows.selectExpr("*", *(f"{total} {over(keys)} AS {name}" for name, total in totals.items()))
+    rows = checkpoint(rows)
+    summary = aggregate(rows, keys, *(f"{total} AS {name}" for name, total in totals.items()))
+    return rows.join(lookup(summary), list(keys))
+
+
+def transition_graph(transitions: DataFrame, large_homes: bool = True) -> DataFrame:
     """The routes as directed edges, with a drawing width relative to the home's busiest one."""
-    width = f"n_moves / max(n_moves) {over(HOME)} * {WIDEST_EDGE}"
-    return transition_counts(transitions).selectExpr("*", f"{width} AS edge_width")
+    counts = _with_totals(transition_counts(transitions), HOME, large_homes, busiest="max(n_moves)")
+    return counts.selectExpr("* EXCEPT (busiest)", f"n_moves / busiest * {WIDEST_EDGE} AS edge_width")
 
 
 def transition_matrix(transitions: DataFrame, targets: Sequence[str] = MATRIX_TARGETS) -> DataFrame:
@@ -40,14 +52,17 @@ def transition_matrix(transitions: DataFrame, targets: Sequence[str] = MATRIX_TA
     return aggregate(transitions, ["home_id", "from_loc"], *cells, others)
 
 
-def location_domain(transitions: DataFrame) -> DataFrame:
+def location_domain(transitions: DataFrame, large_homes: bool = True) -> DataFrame:
     """The sorted locations that each home's moves start or end in, with both counts."""
     ends = transition_counts(transitions).selectExpr(
         "home_id", "stack(2, from_loc, n_moves, 0L, to_loc, 0L, n_moves) AS (location, n_out, n_in)"
     )
     totals = aggregate(ends, ["home_id", "location"], "sum(n_out) AS n_out", "sum(n_in) AS n_in")
-    position = f"row_number() {over(HOME, ['location'])} AS location_no"
-    return totals.selectExpr("home_id", "location", position, "n_out", "n_in")
+    order = by_text("location")
+    totals = sliced(checkpoint(totals), HOME, order) if large_homes else Slicing(HOME, order).apply(totals)
+    return numbered(totals, HOME, ["location"], "position").selectExpr(
+        "home_id", "location", "int(position) AS location_no", "n_out", "n_in"
+    )
 
 
 def segment_transition_grid(transitions: DataFrame) -> DataFrame:
@@ -100,7 +115,7 @@ def frequent_paths(transitions: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def weekly_movement_shift(transitions: DataFrame) -> DataFrame:
+def weekly_movement_shift(transitions: DataFrame, large_homes: bool = True) -> DataFrame:
     """The total variation distance between the route shares of consecutive calendar weeks."""
     day = utc_date("leave_time")
     weekly = transitions.selectExpr("*", f"date_sub({day}, weekday({day})) AS monday")
@@ -112,11 +127,12 @@ def weekly_movement_shift(transitions: DataFrame) -> DataFrame:
     )
     week = ["home_id", "week_date"]
     routes = aggregate(
-        in_both_roles.repartition(*week),
+        in_both_roles if large_homes else in_both_roles.repartition(*week),
         [*week, "from_loc", "to_loc"],
         "sum(now) AS now",
         "sum(before) AS before",
-    ).selectExpr("*", f"sum(now) {over(week)} AS n_moves", f"sum(before) {over(week)} AS previous_moves")
+    )
+    routes = _with_totals(routes, week, large_homes, n_moves="sum(now)", previous_moves="sum(before)")
     # Summing over a common denominator is exact, so equal shares give exactly 0.
     apart = "abs(CAST(now AS DECIMAL(18)) * previous_moves - CAST(before AS DECIMAL(18)) * n_moves)"
     return aggregate(

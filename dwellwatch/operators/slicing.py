@@ -28,6 +28,12 @@ LARGE_KEY_SETTING, _LARGE_KEY_ROWS = "spark.dwellwatch.largeKeyRows", 250_000
 _FINENESS = 8
 
 
+def by_text(column: str, n_terms: int = 8) -> tuple[str, ...]:
+    """The leading bytes of a text, seven to a whole number, as an order that agrees with the text's own."""
+    digits = (f"rpad(hex(substr(binary({column}), {1 + 7 * term}, 7)), 14, '0')" for term in range(n_terms))
+    return tuple(f"bigint(conv({term}, 16, 10))" for term in digits)
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How to cut the rows of each key.

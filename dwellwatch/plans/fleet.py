@@ -34,12 +34,17 @@ class Fleet(Inputs):
     def reading_writes(self) -> DataFrame:
         return reading_writes(*self.points_and_catalog())
 
-    def readings(self, period: TimeRange | None = None) -> DataFrame:
+    def _slicing(self, period: TimeRange | None) -> Slicing:
         """Large homes are measured once per period, and not at all once that is done for all time."""
-        points, catalog = self.points_and_catalog()
         if period not in self._slicings:
-            self._slicings[period] = self._slicings.get(None) or point_slicing(points, period)
-        return sensor_readings(points, catalog, period, slicing=self._slicings[period])
+            self._slicings[period] = self._slicings.get(None) or point_slicing(self.read("sensor_points"), period)
+        return self._slicings[period]
+
+    def has_large_homes(self) -> bool:
+        return bool(self._slicing(None).cuts)
+
+    def readings(self, period: TimeRange | None = None) -> DataFrame:
+        return sensor_readings(*self.points_and_catalog(), period, slicing=self._slicing(period))
 
     def readings_before(self, end: datetime) -> DataFrame:
         points, catalog = self.points_and_catalog()

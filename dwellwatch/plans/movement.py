@@ -58,7 +58,8 @@ def transition_day_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def transition_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Each home's moves per route, as the weighted edges of a directed graph."""
-    return routes.transition_graph(Fleet(spark, folder).transitions())
+    fleet = Fleet(spark, folder)
+    return routes.transition_graph(fleet.transitions(), fleet.has_large_homes())
 
 
 def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,8 @@ def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_domain(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted locations of each home's moves: the axes of its heat maps."""
-    return routes.location_domain(Fleet(spark, folder).transitions())
+    fleet = Fleet(spark, folder)
+    return routes.location_domain(fleet.transitions(), fleet.has_large_homes())
 
 
 def segment_transition_grid(spark: SparkSession, folder: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -89,7 +91,8 @@ def frequent_paths(spark: SparkSession, folder: str, *, count: int = 5) -> DataF
 
 def weekly_movement_shift(spark: SparkSession, folder: str) -> DataFrame:
     """How much each home's mix of routes changed from one calendar week to the next, 0 to 1."""
-    return routes.weekly_movement_shift(Fleet(spark, folder).transitions())
+    fleet = Fleet(spark, folder)
+    return routes.weekly_movement_shift(fleet.transitions(), fleet.has_large_homes())
 
 
 def next_location_model(spark: SparkSession, folder: str, *, now: datetime = DEFAULT_NOW) -> DataFrame:
