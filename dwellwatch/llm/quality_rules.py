@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 The rules and a grid of cutoffs are fixed beforehand, so all labelled documents serve as a holdout.
-A cutoff is certified in a stratum if an exact binomial test rules out that it rejects more than its
-rule's part of the allowed share of good documents. A tighter cutoff never rejects fewer, so a rule's
-grid is one fixed sequence of tests; Bonferroni's correction covers the rules and strata. The
-guarantee then holds for all certified cutoffs at once, and the most useful of them can be chosen
-freely (Angelopoulos et al., "Learn then Test", 2021).
+If each of d rules rejects at most k of a stratum's n good documents, then together they reject more
+than a share p of unseen good ones with a probability of at most P(Binomial(n, p) < d(k + 1)). This
+exact bound holds however the rules depend on each other (Tukey, "Statistically equivalent blocks",
+1947), and Bonferroni's correction extends it to all strata. It covers every looser cutoff as well,
+so the most useful of the certified ones can be chosen freely.
 
 The texts are read once. Calibration shuffles histograms, whose size does not grow with a stratum.
 """
@@ -120,14 +120,22 @@ def allowed_rejections(n: int, rate: float, level: float) -> int:
     return first - 1 + int(np.count_nonzero(np.logaddexp.accumulate(log_terms) <= math.log(level)))
 
 
+def allowed_per_rule(n: int, n_rules: int, rate: float, level: float) -> int:
+    """How many of `n` good documents each rule may reject, or -1 if they are too few to certify any cutoff.
+
+    The rules together then reject more than `rate` of all good documents with a probability of at most `level`.
+    """
+    return (allowed_rejections(n, rate, level) + 1) // n_rules - 1
+
+
 def calibrate_cutoffs(
     signals: DataFrame, labels: DataFrame, risk: Risk = Risk(), rules: Mapping[str, str] = RULES
 ) -> DataFrame:
     """The chosen cutoffs: `stratum, rule, cutoff, n_good, n_allowed, good_rejected, bad_rejected`.
 
     `labels` has `doc_id, quality`. The guarantee is for documents that pass the base rule and are
-    drawn like the labelled ones. A rule has no row in a stratum with too few good documents to
-    certify any cutoff, or where no cutoff is worth its cost.
+    drawn like the labelled ones. A rule has no row where no cutoff is worth its cost, or in a stratum
+    with too few good documents to certify any: with the defaults and four strata, under about 220.
     """
     holdout = signals.where("NOT base_failed").join(quality_labels(labels), "doc_id").distinct()
     histogram = checkpoint(
@@ -138,12 +146,11 @@ def calibrate_cutoffs(
             "count_if(NOT good) AS bad",
         )
     )
-    rate = risk.false_rejection / len(rules)
-    level = (1 - risk.confidence) / max(1, histogram.select("stratum", "rule").distinct().count())
+    level = (1 - risk.confidence) / max(1, histogram.select("stratum").distinct().count())
 
     @F.arrow_udf("BIGINT")
     def allowed(sizes: pa.Array) -> pa.Array:
-        limits = {n: allowed_rejections(n, rate, level) for n in sizes.unique().to_pylist()}
+        limits = {n: allowed_per_rule(n, len(rules), risk.false_rejection, level) for n in sizes.unique().to_pylist()}
         return pa.array(map(limits.get, sizes.to_pylist()), pa.int64())
 
     test = ("stratum", "rule")

@@ -5,6 +5,7 @@ import random
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from dwellwatch.llm import quality_rules
@@ -43,6 +44,27 @@ def test_the_bound_of_a_huge_holdout_nears_the_normal_one():
     assert allowed_rejections(n, 0.01, 0.025) == pytest.approx(n * 0.01 - 1.96 * math.sqrt(n * 0.0099), abs=20)
 
 
+@pytest.mark.parametrize("n", [200, 700])
+def test_the_bound_on_all_rules_together_holds_and_is_tight(n):
+    # The worst case: each document is exposed to one rule only, so the rules' losses add up.
+    rng, n_rules, trials = np.random.default_rng(n), 5, 2000
+    exposed = rng.integers(n_rules, size=(trials, 1, n)) == np.arange(n_rules)[:, None]
+    highest = np.sort(rng.random(exposed.shape) * exposed)[..., ::-1]
+    too_risky = ((1 - highest).mean(axis=1) > 0.05).mean(axis=0)
+    allowed = quality_rules.allowed_per_rule(n, n_rules, rate=0.05, level=0.05)
+    assert allowed >= 0 and too_risky[allowed] <= 0.05 < too_risky[allowed + 1]
+
+
+def test_a_few_hundred_labels_calibrate_a_stratum(spark):
+    sizes = {"a": 230, "b": 230, "c": 230, "too few": 200}
+    rows = [(name, 0.01, 1) for name, size in sizes.items() for _ in range(size)] + [(name, 0.5, 0) for name in sizes]
+    columns = "doc_id BIGINT, base_failed BOOLEAN, stratum STRING, share DOUBLE, quality INT"
+    signals = table(spark, columns, ((number, False, *row) for number, row in enumerate(rows)))
+    rules = dict.fromkeys(quality_rules.RULES, "share")
+    cutoffs = quality_rules.calibrate_cutoffs(signals.drop("quality"), signals, rules=rules)
+    assert listed(cutoffs, "stratum", "rule") == [(name, rule) for name in "abc" for rule in sorted(rules)]
+
+
 def test_no_stratum_loses_more_good_documents_than_allowed(spark):
     # Good shares are uniform up to the stratum's spread, so a cutoff's true risk is known. Bad ones overlap them.
     rng, spreads = random.Random(1), {f"s{n}": 0.2 + n / 40 for n in range(20)}
