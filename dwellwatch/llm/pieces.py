@@ -2,10 +2,11 @@
 
 The `sentencepiece` package reads the model file and applies its normalisation rules. The pieces are
 found by the batched search in `viterbi`, once for each distinct word of a chunk of texts. Unigram and
-byte-pair models are supported, without user-defined symbols. Nothing is shuffled.
+byte-pair models are supported; their user-defined symbols are cut out first. Nothing is shuffled.
 """
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellwatch.llm.batches import chunks, offsets, run_starts, text_function
+from dwellwatch.llm.piece_model import model_facts
 from dwellwatch.llm.viterbi import PieceTable, code_points
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -31,6 +33,9 @@ class Tokenizer:
 
     def __init__(self, model_file: str):
         self._model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        kind, symbol_ids = model_facts(model.serialized_model_proto())
+        if kind not in ("unigram", "byte-pair"):
+            raise ValueError(f"{model_file} is a {kind} model; only unigram and byte-pair models are supported")
         self._adds_space = model.normalize("a").startswith(_SPACE)
         pieces, surfaces, byte_ids = {}, [], {}
         for number, piece in enumerate(model.id_to_piece(list(range(len(model))))):
@@ -45,8 +50,11 @@ class Tokenizer:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._spaced = np.isin(np.arange(len(model)), [pieces[piece][0] for piece in pieces if piece[0] == _SPACE])
         self._byte_ids = np.array([byte_ids[value] for value in sorted(byte_ids)], np.int32)
-        # Byte-pair models store merge ranks as their scores, unigram models log probabilities.
-        self._table = PieceTable(pieces, by_merges=all(score.is_integer() for _, score in pieces.values()))
+        symbols = sorted(map(model.id_to_piece, symbol_ids), key=len, reverse=True)
+        self._symbol_pattern = re.compile("|".join(map(re.escape, symbols))) if symbols else None
+        self._symbols = pa.array([code_points(symbol).tobytes() for symbol in symbols], pa.large_binary())
+        self._symbol_ids = pa.array([pieces.pop(symbol)[0] for symbol in symbols], pa.int32())
+        self._table = PieceTable(pieces, by_merges=kind == "byte-pair")
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         normalized = [self._model.normalize(text.decode(errors="replace")) for text in texts]
@@ -55,6 +63,11 @@ class Tokenizer:
         is_start = np.ones(len(letters) + 1, bool)
         is_start[1:-1] = self._table.borders(letters)
         is_start[text_starts] = True
+        if self._symbol_pattern:
+            for text, first in zip(normalized, text_starts):
+                for symbol in self._symbol_pattern.finditer(text):
+                    start, end = first + symbol.start(), first + symbol.end()
+                    is_start[start + 1 : end], is_start[[start, end]] = False, True
         word_starts = np.flatnonzero(is_start)
 
         buffers = [None, pa.py_buffer(word_starts * letters.itemsize), pa.py_buffer(letters)]
@@ -90,7 +103,10 @@ class Tokenizer:
                 places = starts[alike[first : first + together], None] + np.arange(length)
                 path[places] = self._table.segment(letters[places])
         ids = np.where(path == self._table.unknown, ~letters.view(np.int32), path)
-        return pa.ListArray.from_arrays(offsets(path >= 0)[starts], ids[path >= 0])
+        symbol = self._symbol_ids.take(pc.index_in(words, self._symbols)).fill_null(-1).to_numpy()
+        ends_piece, last = (path >= 0) & np.repeat(symbol < 0, lengths), starts[1:][symbol >= 0] - 1
+        ends_piece[last], ids[last] = True, symbol[symbol >= 0]
+        return pa.ListArray.from_arrays(offsets(ends_piece)[starts], ids[ends_piece])
 
     def _replace_unknown(self, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spell unknown characters in bytes. Without byte pieces, each run of them is one unknown token."""
