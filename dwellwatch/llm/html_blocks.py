@@ -20,7 +20,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio button canvas datalist iframe noscript object rp rt script select style svg template textarea title
+    video""".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
@@ -37,6 +38,14 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
+# How English, German, French and Spanish pages usually head their readers' comments.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
+    r"|\d+ (comment|responses?|replies)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+_PARAGRAPH_CHARS = 150
+
 # A class such as `has-sidebar` or `tag-ads` says what an element has, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -175,6 +184,26 @@ class _Splitter(HTMLParser):
         return not (tag in _INLINE or tag in _NOT_TEXT or self._open[-1].hidden)
 
 
+def _comments_start(blocks: list[_Block]) -> int:
+    """Where comments begin that only their heading names, or the number of blocks.
+
+    That heading follows a title and a paragraph, and its section is the page's last. A chapter
+    called "Comments" has further chapters after it, and a counter under the title is a link.
+    """
+    start, level, has_title, has_paragraph = len(blocks), 0, False, False
+    for number, block in enumerate(blocks):
+        if block.furniture:
+            continue
+        if not block.heading:
+            has_paragraph |= has_title and len(block.text) >= _PARAGRAPH_CHARS
+        elif block.heading > 1 and has_paragraph and not block.link_density and _COMMENTS_HEADING.fullmatch(block.text):
+            start, level = min(start, number), level or block.heading
+        elif block.heading <= level:
+            start, level = len(blocks), 0
+        has_title |= block.heading == 1
+    return start
+
+
 def split_blocks(html: bytes) -> list[tuple]:
     """The visible blocks in page order, as values of `BLOCK_TYPE`.
 
@@ -183,4 +212,6 @@ def split_blocks(html: bytes) -> list[tuple]:
     splitter = _Splitter()
     # Older parsers raise on an unknown marked section, which browsers read as a comment.
     splitter.feed(html.decode("utf-8-sig", errors="replace").replace("<![", "<! ["))
-    return splitter.blocks()
+    blocks = splitter.blocks()
+    start = _comments_start(blocks)
+    return blocks[:start] + [block._replace(furniture=True) for block in blocks[start:]]

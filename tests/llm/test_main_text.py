@@ -25,6 +25,8 @@ LAYOUTS = {
         <div>{CHATTER}</div>""",
     "plain boxes": f"<div>Site</div><div>{MENU}</div><div>{BODY}</div><div>{MENU}</div><div>© Site. {CHATTER}</div>",
     "unnamed comments": f"<div class=a1>{CHATTER}</div><div class=a2>{BODY}</div><div class=a3><p>Ann<p>So true.</div>",
+    "comments under a heading": f"""<article>{BODY}<h2>2 Comments</h2><h4>Ann</h4><p>{CHATTER}<h4>Bo</h4><p>{CHATTER}
+        <h2>Leave a reply</h2><p>Be kind.</article><footer><h2>About</h2></footer>""",
     "marked teaser": f'<div class="content">{BODY}</div><div class="post">Next week: more</div>',
     "named after its sidebar": f'<div class="sidebar-left"><div class="sidebar">{CHATTER}</div>{BODY}</div>',
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Weather<tr><td><a href=/>Home</a></table>",
@@ -48,6 +50,20 @@ def test_every_layout_gives_the_same_article(spark):
     assert dict(zip(LAYOUTS, texts_of(spark, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n\n".join(ARTICLE))
 
 
+def test_a_heading_about_comments_within_the_article_ends_nothing(spark):
+    chapter = f"<article>{BODY}<h2>Comments</h2><p>{CHATTER}<h2>Strings</h2><p>{FIRST}"
+    counter = f"<article><h1>A title</h1><h4>3 comments</h4><p>{FIRST}<h4><a href=#c>3 comments</a></h4><p>{SECOND}"
+    assert [text.split("\n\n") for text in texts_of(spark, [chapter, counter])] == [
+        [*ARTICLE, "Comments", CHATTER, "Strings", FIRST],
+        ["A title", "3 comments", FIRST, SECOND],
+    ]
+
+
+def test_reading_aids_do_not_cut_a_paragraph(spark):
+    html = "<article><p><ruby>台<rp>(<rt>だい</rt><rp>)</ruby><ruby>所<rt>どころ</ruby>です。"
+    assert texts_of(spark, [html]) == ["台所です。"]
+
+
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours(spark):
     rng = random.Random(1)
     markup = {"G": f"<p>{FIRST}</p>", "B": '<p><a href="/">link</a></p>', "S": "<p>short</p>"}
