@@ -31,6 +31,8 @@ LEAK_TYPE = "STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answe
 K1, B = 1.2, 0.75
 
 _WORD = re.compile(r"\w+")
+# Unicode's blocks of Han characters, which are written without spaces.
+_HAN = re.compile(r"[\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,9 @@ class LeakRule:
 
 
 def normal_words(text: bytes) -> list[str]:
-    """A text's words, regardless of case, punctuation, spacing and Unicode form."""
-    return _WORD.findall(unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold())
+    """A text's words, regardless of case, punctuation, spacing and Unicode form. Each Han character is a word."""
+    folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
+    return _WORD.findall(folded if folded.isascii() else _HAN.sub(r" \g<0> ", folded))
 
 
 def check_overlap(item: list[str], n_question: int, passages: list[list[str]], rule: LeakRule) -> tuple | None:

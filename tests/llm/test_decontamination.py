@@ -70,6 +70,13 @@ def test_words_ignore_case_punctuation_and_unicode_form():
     assert normal_words("Straße, ﬁn-de  e\u0301té!".encode()) == ["strasse", "fin", "de", "été"]
 
 
+def test_an_item_without_spaces_is_found_within_a_sentence(spark):
+    item = "蓝色的猫每天早上在屋顶上数七只鸽子"
+    texts = [f"有人说{item}然后睡觉。", "屋顶上的鸽子每天早上看见七只蓝色的猫。"]
+    found = leaks_of(spark, texts, table(spark, ITEMS, [(1, item)]))
+    assert [[leak["n_words"] for leak in leaks] for leaks in found] == [[len(item)], []]
+
+
 def test_odd_rows(spark):
     item = prose(1, 30)
     odd_items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "two words")]
