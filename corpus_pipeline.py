@@ -5,14 +5,22 @@ All but the last return the columns of `documents`. Null and empty texts, null i
 further columns pass through as the stage's operator describes, and no rows give no rows.
 """
 
+import argparse
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellwatch.llm import classifier, decontamination, pieces, simhash, substrings
 from dwellwatch.llm.corpus import read_table
 from dwellwatch.llm.queries import HELD_OUT
+from dwellwatch.session import session_builder
+from dwellwatch.sources.files import Files
 from dwellwatch.sources.scratch import scratch_folder
 
+# Marks a stage's result as whole, and names the tables that it came from.
+_SOURCE = "_SOURCE"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labels that are not held out, rejects."""
@@ -52,11 +60,37 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet and reading it back for the next.
 
-    The results go to new subfolders of `output`, or of a new folder under `spark.checkpoint.dir`.
+    The results go to subfolders of `output`, or of a new folder under `spark.checkpoint.dir`. Given
+    the `output` of a stopped run over the same, unchanged tables, it goes on after the last whole stage.
     """
-    output = output or scratch_folder(spark)
+    output, source = output or scratch_folder(spark), sf_dir.rstrip("/")
+    files = Files(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = _stage_folder(files, f"{output}/{name}")
+        if not files.exists(folder):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            files.create_text(folder, _SOURCE, source)
+        elif (earlier := files.read_text(f"{folder}/{_SOURCE}")) != source:
+            raise ValueError(f"{folder} was made from {earlier}; choose another output for {source}")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def _stage_folder(files: Files, path: str) -> str:
+    """The folder with a stage's whole result, or else an unused one. What a stopped write left is passed over."""
+    attempts = (path if attempt == 1 else f"{path}-{attempt}" for attempt in count(1))
+    return next(folder for folder in attempts if files.exists(f"{folder}/{_SOURCE}") or not files.exists(folder))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result; run again with the same one to resume")
+    options = parser.parse_args()
+    encoded = run(session_builder("corpus pipeline").getOrCreate(), options.folder, options.output)
+    encoded.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()

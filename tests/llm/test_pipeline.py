@@ -5,6 +5,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from dwellwatch.llm.pieces import decode
 from tests.llm.texts import junk, listed, prose, table, with_clashes
+from tests.stops import Stopped, stopping
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 ITEM, SHARED = prose(9001, 30), prose(9002, 60)
@@ -42,6 +43,27 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert dict(listed(decode(encoded), "doc_id", "text")) == CLEAN | {302: PLANTED[302], 303: prose(303, 40)}
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def dropping(doc: int):
+        def stage(spark, docs, folder):
+            begun.append(doc)
+            return docs.where(f"doc_id != {doc}")
+
+        return f"without_{doc}", stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [dropping(doc) for doc in (1, 2, 3)])
+    folder, output = write_tables(spark, tmp_path, [(doc, "a") for doc in range(5)]), f"{tmp_path}/stages"
+    with pytest.raises(Stopped), stopping({output: 1}):
+        run(spark, folder, output)
+    for _ in range(2):
+        assert listed(run(spark, folder, output), "doc_id") == [(0,), (4,)]
+        assert begun == [1, 2, 2, 3]
+    with pytest.raises(ValueError, match="choose another output"):
+        run(spark, write_tables(spark, tmp_path / "other", []), output)
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)], [(1, "")]], ids=["no rows", "nulls", "empty text"])
 def test_every_stage_passes_on_what_it_cannot_judge(spark, pool, tmp_path, texts):
     folder = write_tables(spark, tmp_path, texts)
