@@ -58,7 +58,8 @@ _SYMBOLS = b"#*$%&|<>"
 class Risk:
     """With probability `confidence`, no stratum loses more than `false_rejection` of its good documents.
 
-    Within that limit, rejecting a good document must be repaid by `cost` bad ones.
+    Within that limit, rejecting a good document must be repaid by `cost` bad ones. A cutoff is charged
+    half a good document more than it rejects in the holdout, so that a stray bad one sets none.
     """
 
     false_rejection: float = 0.05
@@ -153,7 +154,7 @@ def calibrate_cutoffs(
         limits = {n: allowed_per_rule(n, len(rules), risk.false_rejection, level) for n in sizes.unique().to_pylist()}
         return pa.array(map(limits.get, sizes.to_pylist()), pa.int64())
 
-    test = ("stratum", "rule")
+    test, gain = ("stratum", "rule"), f"bad_rejected - {risk.cost}D * (good_rejected + 0.5D)"
     # All cutoffs up to the next observed step reject the same documents; the middle leaves most room.
     candidates = histogram.selectExpr(
         *test,
@@ -161,7 +162,7 @@ def calibrate_cutoffs(
         f"sum(good) {over(test)} AS n_good",
         f"sum(good) {over(test, ['step DESC'], EARLIER)} AS good_rejected",
         f"sum(bad) {over(test, ['step DESC'], EARLIER)} AS bad_rejected",
-    ).withColumns({"n_allowed": allowed("n_good"), "gain": F.expr(f"bad_rejected - {risk.cost}D * good_rejected")})
+    ).withColumns({"n_allowed": allowed("n_good"), "gain": F.expr(gain)})
     best = "max_by(struct(cutoff, n_good, n_allowed, good_rejected, bad_rejected), struct(gain, cutoff)) AS best"
     return aggregate(candidates.where("good_rejected <= n_allowed AND gain > 0"), test, best).select(*test, "best.*")
 

@@ -55,14 +55,14 @@ def test_the_bound_on_all_rules_together_holds_and_is_tight(n):
     assert allowed >= 0 and too_risky[allowed] <= 0.05 < too_risky[allowed + 1]
 
 
-def test_a_few_hundred_labels_calibrate_a_stratum(spark):
-    sizes = {"a": 230, "b": 230, "c": 230, "too few": 200}
-    rows = [(name, 0.01, 1) for name, size in sizes.items() for _ in range(size)] + [(name, 0.5, 0) for name in sizes]
+def test_a_few_hundred_labels_calibrate_a_stratum_but_one_bad_document_does_not(spark):
+    sizes = {"a": (230, 11), "b": (230, 50), "one bad": (230, 1), "too few good": (200, 50)}
+    rows = [row for name, (good, bad) in sizes.items() for row in [(name, 0.01, 1)] * good + [(name, 0.5, 0)] * bad]
     columns = "doc_id BIGINT, base_failed BOOLEAN, stratum STRING, share DOUBLE, quality INT"
     signals = table(spark, columns, ((number, False, *row) for number, row in enumerate(rows)))
     rules = dict.fromkeys(quality_rules.RULES, "share")
     cutoffs = quality_rules.calibrate_cutoffs(signals.drop("quality"), signals, rules=rules)
-    assert listed(cutoffs, "stratum", "rule") == [(name, rule) for name in "abc" for rule in sorted(rules)]
+    assert listed(cutoffs, "stratum", "rule") == [(name, rule) for name in "ab" for rule in sorted(rules)]
 
 
 def test_no_stratum_loses_more_good_documents_than_allowed(spark):
