@@ -47,7 +47,6 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 def text_function(compute: Callable[[list[bytes]], Sequence | pa.Array], result: str) -> Callable[[str], Column]:
     """A column function of SQL type `result`; `compute` gives one value for each text of a chunk."""
-    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellwatch.llm.batches import limit_batches
+
 # Identifies and orders documents even where ids are null or repeated: by id, nulls last, and then
 # by a hash of the text. Rows that are equal in id and text are the same document.
 DOCUMENT_KEY = ("doc", "version")
@@ -14,6 +16,8 @@ KEYED = (f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1}) AS doc", "xxhash64(coal
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table for a ready-made query or a pipeline stage, and `limit_batches` for that job."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -1,12 +1,26 @@
 """Each text operator over a folder of tables, as a function of a session and that folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellwatch.functions.sql import literal
-from dwellwatch.llm import classifier, decontamination, licenses, main_text, pieces, quality_rules, simhash, substrings
+from dwellwatch.llm import (
+    classifier,
+    collocations,
+    decontamination,
+    licenses,
+    main_text,
+    mixing,
+    pieces,
+    quality_rules,
+    simhash,
+    spelling,
+    substrings,
+)
 from dwellwatch.llm.corpus import literal_table, read_table
 from dwellwatch.llm.license_texts import BASE_PHRASES
 from dwellwatch.llm.urls import judge_urls
+from dwellwatch.sources.scratch import broadcast_if_small
 
 # Host, path and verdict.
 URL_RULES = (
@@ -97,3 +111,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS items",
         *(f"coalesce(array_max(leaks.{name}), 0D) AS {name}" for name in measures),
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent spelling, the far more usual form that is one edit away, and the root of their group."""
+    return spelling.group_variants(spelling.letter_runs(read_table(spark, folder, "documents")))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts occur least without each other."""
+    counts = collocations.count_phrases(read_table(spark, folder, "documents"))
+    return collocations.top_phrases(collocations.score_phrases(counts))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes of each document, if the sources weigh 5, 2 and 1 in turn."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    mix = mixing.mix_sources(documents, mixing.weights_in_turn(5, 2, 1))
+    targets = broadcast_if_small(mix.sources.withColumnRenamed("source", "name"))
+    return mix.documents.join(targets, F.expr("source <=> name")).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * size(uses) AS taken", "source", "size(uses) AS n_copies"
+    )

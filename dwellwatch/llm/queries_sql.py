@@ -70,3 +70,76 @@ covered AS (
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
+
+
+def variants_of(occurrences: str) -> str:
+    """The spelling groups of a table with a row per occurrence of a `word`."""
+    return f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM {occurrences} WHERE length(word) >= 6 GROUP BY 1 HAVING n >= 5),
+gapped AS (
+    SELECT word, place, word[:place] || word[place + 2:] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM gapped a JOIN gapped b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM gapped
+    UNION SELECT rest, word FROM gapped),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near JOIN words ON other = words.word GROUP BY 1),
+forms AS (
+    SELECT word, if(other_n >= 5 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(other_n >= 5 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
+
+
+SPELLING_VARIANTS = variants_of(
+    f"(SELECT unnest(regexp_extract_all(translate(text, {_LOWER}), '[a-zÀ-ÿ]+')) AS word FROM documents)"
+)
+
+TOP_COLLOCATIONS = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array(translate(text, {_LOWER}), '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+places AS (SELECT lang, unnest([words[i:i + 3] FOR i IN range(1, len(words) + 1)]) AS ahead FROM clauses),
+counts AS (
+    SELECT lang, ahead[:size] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(ahead) + 1)) AS size FROM places) GROUP BY ALL HAVING f >= 30),
+candidates AS (SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1),
+scored AS (
+    SELECT c.lang, phrase, a, head.f AS l, rest.f AS r, (2000000::HUGEINT * a // (l::HUGEINT + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates longer
+    WHERE longer.lang = scored.lang AND longer.phrase != scored.phrase AND 100 * longer.a >= 80 * scored.a
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' '))
+QUALIFY rank <= 2000"""
+
+# The columns of `source_mix` that no random draw affects.
+SOURCE_TARGETS = r"""
+WITH RECURSIVE sizes AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes GROUP BY source),
+sharing(per_weight) AS (
+    SELECT 0::DOUBLE
+    UNION SELECT (
+        SELECT sum(if(per_weight * weight > 3 * source_size, -2, 1) * source_size)
+            / sum(if(per_weight * weight > 3 * source_size, 0, weight))
+        FROM sources)
+    FROM sharing)
+SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(per_weight) FROM sharing)) AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source"""
