@@ -1,5 +1,6 @@
 """Time arithmetic in whole microseconds, independent of the session's time zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -33,6 +34,10 @@ def round_down(moment: datetime, step: timedelta) -> datetime:
     return from_micros(micros(moment) - micros(moment) % micros(step))
 
 
+def is_multiple(moment: datetime, step: timedelta) -> bool:
+    return micros(moment) % micros(step) == 0
+
+
 def date_of(moment: datetime) -> date:
     """The UTC date of a time."""
     return from_micros(micros(moment)).date()
@@ -43,6 +48,12 @@ def instant(moment: datetime) -> str:
     return f"timestamp_micros({micros(moment)}L)"
 
 
+def instants(moments: Iterable[datetime]) -> str:
+    """An array of the distinct timestamps, in order."""
+    distinct = map(from_micros, sorted(set(map(micros, moments))))
+    return f"CAST(array({', '.join(map(instant, distinct))}) AS ARRAY<TIMESTAMP>)"
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """The times from `start` up to, but not including, `end`."""
@@ -60,6 +71,11 @@ class TimeRange:
     def length(self) -> timedelta:
         return self.end - self.start
 
+    def ticks(self, step: timedelta) -> list[datetime]:
+        """The multiples of `step` among these times."""
+        first = micros(self.start) + -micros(self.start) % micros(step)
+        return list(map(from_micros, range(first, micros(self.end), micros(step))))
+
     def covers(self, time: str) -> str:
         """A predicate on a timestamp column that reaches the file scan."""
         return f"({time} >= {instant(self.start)} AND {time} < {instant(self.end)})"

@@ -89,6 +89,11 @@ def emit_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame, seq:
     return events
 
 
-def raise_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame, seq: str = "0L") -> None:
+def raise_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame) -> None:
     """Emit the alerts and put an urgent to-do on the dashboard for each."""
-    post(warehouse, alert_todos(emit_alerts(warehouse, event_name, flagged, seq)))
+    post(warehouse, alert_todos(emit_alerts(warehouse, event_name, flagged)))
+
+
+def raise_requested_alerts(warehouse: Warehouse, event_name: str, flagged: DataFrame) -> None:
+    """The same for checks that events asked for. A title names its `seq`, so those of one millisecond stay apart."""
+    post(warehouse, alert_todos(emit_alerts(warehouse, event_name, flagged, "seq"), "' on request ' || seq"))

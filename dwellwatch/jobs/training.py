@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import HOUR, TimeRange
+from dwellwatch.functions.clock import HOUR, MICROSECOND, TimeRange, micros
 from dwellwatch.functions.sql import literal, union_all
 from dwellwatch.jobs.dashboard import post
 from dwellwatch.jobs.parallel import side_by_side
@@ -16,7 +16,7 @@ from dwellwatch.operators.movement import room_transitions
 from dwellwatch.operators.notifications import INFO, new_items
 from dwellwatch.operators.occupancy import occupancy_stats
 from dwellwatch.operators.stays import room_stays
-from dwellwatch.settings import BURGLARY_LOOK_BACK, LONG_PAUSE, MOTION_LOOK_BACK, OCCUPANCY_LOOK_BACK
+from dwellwatch.settings import BURGLARY_LOOK_BACK, LONG_PAUSE, MOTION_LOOK_BACK, OCCUPANCY_LOOK_BACK, RETRAIN_EVERY
 from dwellwatch.sources.versions import VersionError, VersionSpec
 from dwellwatch.sources.warehouse import Warehouse
 
@@ -99,10 +99,32 @@ def publish(warehouse: Warehouse, source: ReadingSource, due: Iterable[tuple[Rec
     side_by_side(warehouse.spark, (partial(publish_one, *version) for version in due))
 
 
-def publish_missing(warehouse: Warehouse, source: ReadingSource, due: Iterable[tuple[Recipe, datetime]]) -> None:
-    """Like `publish`, but a version that is already there stands."""
-    missing = [(recipe, as_of) for recipe, as_of in due if not warehouse.versions(recipe.spec).has(as_of)]
-    publish(warehouse, source, missing)
+def ensure_version(
+    warehouse: Warehouse, source: ReadingSource, recipe: Recipe, until: datetime, as_of: datetime | None = None
+) -> datetime:
+    """The time of the newest version up to `until`. Only without any is one trained, `as_of` a time or that one.
+
+    A store without such a version either has room for it or raises a `VersionError`, so none is evicted.
+    """
+    if found := warehouse.versions(recipe.spec).latest(until):
+        return found[0]
+    publish(warehouse, source, [(recipe, as_of or until)])
+    return as_of or until
+
+
+def ensure_version_before(warehouse: Warehouse, source: ReadingSource, recipe: Recipe, now: datetime) -> None:
+    """Give a check at `now` a model: any from before then, or else that of one training earlier."""
+    ensure_version(warehouse, source, recipe, now - MICROSECOND, now - RETRAIN_EVERY)
+
+
+def ensure_two_versions(warehouse: Warehouse, source: ReadingSource, recipe: Recipe, now: datetime) -> None:
+    """Give a report at `now` an old and a new model, training only those that a store with room lacks."""
+    match warehouse.versions(recipe.spec).latest(now, 2):
+        case []:
+            publish(warehouse, source, [(recipe, now - RETRAIN_EVERY), (recipe, now)])
+        case [only]:
+            is_old = micros(only) <= micros(now - RETRAIN_EVERY)
+            publish(warehouse, source, [(recipe, now if is_old else only - RETRAIN_EVERY)])
 
 
 def announce(warehouse: Warehouse, published: Iterable[tuple[Recipe, datetime]]) -> None:
@@ -129,6 +151,6 @@ def train(warehouse: Warehouse, source: ReadingSource, recipes: Sequence[Recipe]
         versions = warehouse.versions(recipe.spec)
         if versions.has(as_of) and (used := versions.arguments(as_of)) != recipe.arguments:
             raise VersionError(f"{versions.path} has a version for {as_of} made with {used}, not {recipe.arguments}")
-    due = [(recipe, as_of) for recipe in recipes]
-    publish_missing(warehouse, source, due)
-    announce(warehouse, due)
+    missing = [recipe for recipe in recipes if not warehouse.versions(recipe.spec).has(as_of)]
+    publish(warehouse, source, [(recipe, as_of) for recipe in missing])
+    announce(warehouse, [(recipe, as_of) for recipe in recipes])

@@ -97,15 +97,15 @@ def info_feed(items: DataFrame, period: TimeRange) -> DataFrame:
     return _feed(items, INFO, period, ["-unix_micros(ts)", "seq"])
 
 
-def alert_todos(events: DataFrame) -> DataFrame:
-    """An urgent to-do for each alert event, whose body is the event's whole envelope."""
+def alert_todos(events: DataFrame, suffix: str = "''") -> DataFrame:
+    """An urgent to-do for each alert event, with its whole envelope as body. The expression `suffix` ends the title."""
     titles = " ".join(f"WHEN '{name}' THEN {literal(title)}" for name, title in ALERT_TITLES.items())
     return events.where(f"event_name IN ({literals(ALERT_TITLES)})").selectExpr(
         "seq",
         "home_id",
         f"'{TODO}' AS kind",
         _WHOLE_MILLISECONDS,
-        f"CASE event_name {titles} END AS title",
+        f"CASE event_name {titles} END || {suffix} AS title",
         f"{_POSTED_LEVELS[TODO]} AS item_level",
         f"concat('{{', {ENVELOPE_MEMBER}, '}}') AS body",
     )

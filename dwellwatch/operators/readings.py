@@ -1,10 +1,11 @@
 """From raw writes to the motion, door and battery readings that every analysis starts from."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import TimeRange
+from dwellwatch.functions.clock import TimeRange, instants, shifted
 from dwellwatch.functions.sql import aggregate, literal, literals, over
 from dwellwatch.operators.slicing import SLICE, Slicing, slice_keys
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
@@ -107,6 +108,15 @@ def snapshot_readings(
     return tagged.where("snapshot IS NOT NULL")
 
 
+def readings_per_check(readings: DataFrame, times: Sequence[datetime], look_back: timedelta) -> DataFrame:
+    """Each reading once for every time, as `checked_at`, that has it in its `look_back`.
+
+    The copies are made after the readings' shuffle, within their task.
+    """
+    seen = f"ts < checked_at AND ts >= {shifted('checked_at', -look_back)}"
+    return readings.selectExpr("*", f"explode({instants(times)}) AS checked_at").where(seen)
+
+
 def battery_readings(
     points: DataFrame, catalog: DataFrame, period: TimeRange | None = None
 ) -> DataFrame:

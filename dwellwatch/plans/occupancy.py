@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import union_all
 from dwellwatch.jobs.checks import alert_on_silences, answer_check_events, check_emergencies
-from dwellwatch.jobs.training import OCCUPANCY_MODEL, occupancy_recipe, publish, publish_missing, train
+from dwellwatch.jobs.training import OCCUPANCY_MODEL, ensure_version_before, occupancy_recipe, publish, train
 from dwellwatch.operators import emergency, inactivity, occupancy, rolling, stays
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.settings import (
@@ -108,13 +108,13 @@ def emergency_check(
 ) -> DataFrame:
     """Tell for every home whether its current stay is abnormal, and alert those where it is.
 
-    The model of twelve hours before is published first if the warehouse lacks it. If later models
-    have taken its place, a `VersionError` leaves the recorded verdicts as they are.
+    It uses the newest published model from before `now`. Only a warehouse without one first gets that of
+    twelve hours before. If it keeps none but later ones, a `VersionError` leaves its verdicts as they are.
     """
     fleet, warehouse = Fleet(spark, folder), Warehouse(spark, output)
-    publish_missing(warehouse, fleet.readings, [(occupancy_recipe(), now - RETRAIN_EVERY)])
-    verdicts = check_emergencies(warehouse, fleet.read("homes"), fleet.readings, now, threshold)
-    return verdicts.drop("checked_at")
+    ensure_version_before(warehouse, fleet.readings, occupancy_recipe(), now)
+    verdicts = check_emergencies(warehouse, fleet.read("homes"), fleet.readings, [now], threshold)
+    return verdicts.drop("checked_at", "model_as_of")
 
 
 def emergency_messages(

@@ -1,7 +1,7 @@
 """Datasets that are published whole, version after version: models and exports."""
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import from_micros, instant, micros
+from dwellwatch.functions.sql import union_all
 from dwellwatch.sources.files import Files, Manifest, warn_of_leftovers
 from dwellwatch.sources.table import no_rows
 
@@ -48,6 +49,18 @@ class Versions:
         """The `as_of` times of the kept versions, latest first."""
         return [_time_of(entry) for entry in self._manifest.read()[1]]
 
+    def latest(self, until: datetime, count: int = 1) -> list[datetime]:
+        """The times of the newest `count` versions at or before `until`, latest first.
+
+        There are fewer only if no more had been published by then. If later versions may have taken
+        their place, that is a `VersionError`.
+        """
+        kept = self.times()
+        found = [time for time in kept if micros(time) <= micros(until)][:count]
+        if len(found) < count and len(kept) >= self.spec.keep:
+            raise VersionError(f"{self.path} no longer keeps what was current at {until}; use another warehouse")
+        return found
+
     def has(self, as_of: datetime) -> bool:
         return micros(as_of) in map(micros, self.times())
 
@@ -85,6 +98,10 @@ class Versions:
         """The version published for exactly this time. No other ever stands in for it."""
         return self._read(self._entry(as_of), {})
 
+    def load_all(self, times: Sequence[datetime]) -> DataFrame:
+        """The rows of the versions for these times, told apart by `as_of`; none without a time."""
+        return union_all(*map(self.load_as_of, times)) if times else self._read(None, {})
+
     def unused_folders(self) -> list[str]:
         """Expired or unfinished versions left by earlier runs, for a retention job to clear."""
         return self._manifest.unused_folders()
