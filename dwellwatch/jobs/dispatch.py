@@ -2,49 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import from_micros, utc_date
-from dwellwatch.functions.sql import aggregate, union_all
-from dwellwatch.operators.events import CONSUMER, deliveries, envelopes, match_events, numbered_after
-from dwellwatch.sources.scratch import checkpoint
-from dwellwatch.sources.table import NULL_PARTITION, TableSpec
+from dwellwatch.functions.clock import utc_date
+from dwellwatch.jobs.queues import fired_rows, offer_events, queue_table
+from dwellwatch.operators.events import CONSUMER, deliveries, envelopes
 from dwellwatch.sources.warehouse import Warehouse
 
 # A rule's name can be any text; its folder gets a readable part of it and a hash of all of it.
 _RULE_FOLDER = "concat(left(regexp_replace(rule_name, '[^A-Za-z0-9]', '_'), 40), '-', hex(xxhash64(rule_name)))"
 
-# One box per date and rule. The undated one holds what the next run starts from: each `waiting` event,
-# and per home and rule the last `firing_no`. Being part of the table, it changes in the same step.
-OUTBOX = TableSpec(
-    "outbox",
-    """home_id BIGINT, rule_name STRING, firing_no BIGINT, fired_at TIMESTAMP, envelope STRING,
-    consumed ARRAY<BIGINT>, waiting STRUCT<seq BIGINT, event_name STRING, ts TIMESTAMP, payload STRING>,
-    box STRING""",
-    partition="box",
-    partition_by=f"concat({utc_date('fired_at')}, '-', {_RULE_FOLDER})",
+# One box of envelopes per date and rule.
+OUTBOX = queue_table(
+    "outbox", f"concat({utc_date('fired_at')}, '-', {_RULE_FOLDER})", "payload STRING", "envelope STRING"
 )
 
 
 def dispatch(warehouse: Warehouse, events: DataFrame, rules: DataFrame) -> DataFrame:
     """Match new and waiting events, add their firings to the outbox, and return the outbox.
 
-    Each delivery records the events it consumed, and those are never offered again, so `events` may
-    overlap earlier input. No event fires before its own time, so older boxes are not read.
+    An event is queued only once, so `events` may overlap earlier input. A delivery is never taken back.
     """
     outbox = warehouse.table(OUTBOX)
-    revision, state = outbox.revision(), outbox.read([NULL_PARTITION])
-    (earliest,) = events.selectExpr("min(unix_micros(ts))").first()
-    recent = outbox.read([] if earliest is None else outbox.dates_from(from_micros(earliest)))
-    used = recent.selectExpr("rule_name", "explode(consumed) AS seq")
-    offered = deliveries(events, rules).join(used, ["rule_name", "seq"], "left_anti")
-    waiting = state.where("waiting IS NOT NULL").selectExpr(*CONSUMER, "waiting.*")
-    counters = state.where("waiting IS NULL").selectExpr(*CONSUMER, "firing_no")
-    matches = checkpoint(numbered_after(match_events(offered.unionByName(waiting), rules), counters))
-
-    numbers = counters.union(matches.where("fired_at IS NOT NULL").selectExpr(*CONSUMER, "match_no"))
-    changes = union_all(
-        envelopes(matches).withColumnRenamed("match_no", "firing_no"),
-        matches.where("fired_at IS NULL").selectExpr(*CONSUMER, "struct(seq, event_name, ts, payload) AS waiting"),
-        aggregate(numbers, CONSUMER, "max(firing_no) AS firing_no"),
-    )
-    outbox.replace([NULL_PARTITION], changes, revision)
-    return outbox.read().where("box IS NOT NULL").drop("consumed", "waiting", "box")
+    offer_events(outbox, deliveries(events, rules), rules, envelopes, revise=False)
+    return fired_rows(outbox.read()).selectExpr(*CONSUMER, "match_no AS firing_no", "fired_at", "envelope")

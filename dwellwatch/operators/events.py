@@ -24,6 +24,7 @@ BURGLARY_EVENT = "BurglaryEvent"
 EPISODE_PAUSE = timedelta(hours=2)
 
 CONSUMER = ("home_id", "rule_name")
+QUEUE = (*CONSUMER, "event_name")
 # Payloads that say nothing, and are left out of an envelope.
 _EMPTY_PAYLOADS = ("", "null", "false", "0", '""', "[]", "{}")
 
@@ -72,10 +73,14 @@ def active_rules(subscriptions: DataFrame) -> DataFrame:
     return latest.where("last.verb = 'register'").selectExpr("rule_name", f"{topics} AS topics")
 
 
+def topics_of(rules: DataFrame) -> DataFrame:
+    """A row per rule and topic, as `event_name`, with the rule's `n_topics`."""
+    return rules.selectExpr("rule_name", "size(topics) AS n_topics", "explode(topics) AS event_name")
+
+
 def deliveries(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row of `events` once per rule that wants its name; repeated rows stay repeated."""
-    wanted = rules.selectExpr("rule_name", "explode(topics) AS event_name")
-    return events.join(wanted, "event_name").selectExpr("rule_name", *events.columns)
+    return events.join(topics_of(rules), "event_name").selectExpr("rule_name", *events.columns)
 
 
 def route_events(events: DataFrame, rules: DataFrame) -> DataFrame:
@@ -83,17 +88,18 @@ def route_events(events: DataFrame, rules: DataFrame) -> DataFrame:
     return deliveries(events.distinct(), rules)
 
 
+def queue_positions(delivered: DataFrame) -> DataFrame:
+    """Each event once per rule, with its `match_no`: its position in its queue, from 1."""
+    return numbered(sliced_without_copies(delivered, QUEUE), QUEUE, ["ts", "seq"], "match_no")
+
+
 def match_events(delivered: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each event's `match_no`, and `fired_at` if that match has all of the rule's topics.
 
     Events of a topic that their rule has given up are left out.
     """
-    queue = [*CONSUMER, "event_name"]
-    needs = rules.selectExpr("rule_name", "size(topics) AS n_topics", "explode(topics) AS event_name")
-    wanted = delivered.join(needs, ["rule_name", "event_name"])
-    queued = sliced_without_copies(wanted, queue)
     match = over([*CONSUMER, "match_no"])
-    return numbered(queued, queue, ["ts", "seq"], "match_no").selectExpr(
+    return queue_positions(delivered.join(topics_of(rules), ["rule_name", "event_name"])).selectExpr(
         *delivered.columns,
         "match_no",
         f"IF(count(*) {match} = n_topics, max(ts) {match}, NULL) AS fired_at",
@@ -101,9 +107,9 @@ def match_events(delivered: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def numbered_after(matches: DataFrame, counters: DataFrame) -> DataFrame:
-    """Let each `match_no` count on from the `firing_no` that its home and rule have in `counters`."""
-    counted = matches.join(lookup(counters), list(CONSUMER), "left")
-    return counted.selectExpr("* EXCEPT (match_no, firing_no)", "match_no + coalesce(firing_no, 0) AS match_no")
+    """Let each `match_no` count on from the `last_no` that its queue has in `counters`."""
+    counted = matches.join(lookup(counters), list(QUEUE))
+    return counted.selectExpr("* EXCEPT (match_no, last_no)", "match_no + last_no AS match_no")
 
 
 def firings(matches: DataFrame) -> DataFrame:
@@ -120,13 +126,12 @@ def firings(matches: DataFrame) -> DataFrame:
 
 
 def envelopes(matches: DataFrame) -> DataFrame:
-    """One JSON envelope per complete match, and the `seq` of each event it `consumed`."""
+    """One JSON envelope per complete match."""
     members = f"sort_array(collect_list(struct(event_name, {ENVELOPE_MEMBER} AS member))).member"
     return aggregate(
         matches.where("fired_at IS NOT NULL"),
         [*CONSUMER, "match_no", "fired_at"],
         f"concat('{{', array_join({members}, ','), '}}') AS envelope",
-        "sort_array(collect_list(seq)) AS consumed",
     )
 
 
