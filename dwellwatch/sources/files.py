@@ -84,6 +84,12 @@ class Files:
         return is_own
 
 
+def folders_of(*entries: str | dict) -> list[str]:
+    """The folders that a manifest's entries name. Each is a folder, or has a `folder` and perhaps `replacements`."""
+    named = ([e] if isinstance(e, str) else [e["folder"], *e.get("replacements", ())] for e in entries)
+    return [folder for folders in named for folder in folders]
+
+
 class Manifest:
     """A small JSON list that says which folders of a dataset are current.
 
@@ -109,8 +115,8 @@ class Manifest:
         return int(names[-1].removesuffix(".json")), entries
 
     def unused_folders(self) -> list[str]:
-        """The dataset's folders that are not current. An entry is a folder, or names one as its `folder`."""
-        current = {entry if isinstance(entry, str) else entry["folder"] for entry in self.read()[1]}
+        """The dataset's folders that are not current."""
+        current = set(folders_of(*self.read()[1]))
         unused = []
         for name in self._files.names_in(self._dataset):
             parts = self._files.names_in(f"{self._dataset}/{name}")

@@ -1,4 +1,4 @@
-"""Datasets that are published whole, version after version: models and exports."""
+"""Datasets that are published version after version: models and exports."""
 
 import threading
 from collections.abc import Mapping, Sequence
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dwellwatch.functions.clock import from_micros, instant, micros
-from dwellwatch.functions.sql import union_all
-from dwellwatch.sources.files import Files, Manifest, warn_of_leftovers
+from dwellwatch.functions.sql import aggregate, union_all
+from dwellwatch.sources.files import Files, Manifest, Overtaken, folders_of, warn_of_leftovers
 from dwellwatch.sources.table import no_rows
 
+# A version with this many replacements has them merged by the next. Its base is never written again.
+MAX_REPLACEMENTS = 16
+
 
 class VersionError(ValueError):
     """The version for a time is missing, has expired, or was made with other arguments."""
@@ -34,6 +37,9 @@ class Versions:
 
     A version is invisible until all its files are written. One that drops out is unlisted, and
     its files are removed if this process wrote them; otherwise a warning names them.
+
+    A version is a base and any replacements, each of which holds all rows of some owners. The owner of a
+    row is its first column, and the last replacement that names it counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: VersionSpec):
@@ -41,6 +47,7 @@ class Versions:
         self.path = f"{root}/{spec.name}"
         self._spark = spark
         self._schema = StructType.fromDDL(spec.columns)
+        self._owner = self._schema.names[0]
         self._files = Files(spark, root)
         self._manifest = Manifest(self._files, self.path)
         self._listing = threading.Lock()
@@ -77,17 +84,22 @@ class Versions:
         as_of = from_micros(micros(as_of))
         if self.has_expired(as_of):
             raise VersionError(f"{self.path} keeps only later versions than that of {as_of}; use another warehouse")
-        target = self._files.new_folder(f"{self.path}/{as_of:%Y%m%dT%H%M%S}-")
-        writer = rows.selectExpr(*self._schema.names).write.options(**self.spec.options)
-        writer.format(self.spec.file_format).save(target)
-        added = {"as_of": as_of.isoformat(), "folder": target.rpartition("/")[2], "arguments": arguments}
-        with self._listing:
-            number, before = self._manifest.read()
-            others = [entry for entry in before if _time_of(entry) != as_of]
-            kept = sorted([added, *others], key=_time_of, reverse=True)[: self.spec.keep]
-            self._manifest.write_after(number, kept)
-        dropped = (f"{self.path}/{entry['folder']}" for entry in [added, *before] if entry not in kept)
-        warn_of_leftovers("An expired version", [folder for folder in dropped if not self._files.discard(folder)])
+        folder = self._new_folder(as_of)
+        self._write(rows, folder)
+        self._list({"as_of": as_of.isoformat(), "folder": folder, "arguments": arguments})
+
+    def replace_owners(self, rows: DataFrame, owners: DataFrame, as_of: datetime) -> None:
+        """Make `rows` all that the `owners` have in the version for `as_of`. No other owner's rows are written."""
+        entry, owners = self._entry(as_of), owners.select(self._owner)
+        replacements = folders_of(entry)[1:]
+        if len(replacements) >= MAX_REPLACEMENTS:
+            earlier_rows, earlier_owners = self._replaced(replacements, {})
+            rows = union_all(rows, earlier_rows.join(owners, self._owner, "left_anti"))
+            owners, replacements = owners.union(earlier_owners), []
+        folder = self._new_folder(_time_of(entry))
+        self._write(rows.hint("rebalance"), f"{folder}/rows")
+        owners.distinct().write.parquet(f"{self.path}/{folder}/owners")
+        self._list(entry | {"replacements": [*replacements, folder]}, succeeds=entry)
 
     def load(self, version: int = 1, **options: str) -> DataFrame:
         """The rows of a version, with its `as_of`; none if there is no such version."""
@@ -115,10 +127,47 @@ class Versions:
     def _read(self, entry: dict | None, options: Mapping[str, str]) -> DataFrame:
         if entry is None:
             return no_rows(self._spark, self._schema).selectExpr("*", "timestamp(NULL) AS as_of")
-        reader = self._spark.read.schema(self._schema).options(**{**self.spec.options, **options})
-        rows = reader.format(self.spec.file_format).load(f"{self.path}/{entry['folder']}")
+        base, *replacements = folders_of(entry)
+        rows = self._scan(base, options)
+        if replacements:
+            newer, owners = self._replaced(replacements, options)
+            rows = rows.join(owners, self._owner, "left_anti").unionByName(newer)
         return rows.selectExpr("*", f"{instant(_time_of(entry))} AS as_of")
 
+    def _scan(self, folder: str, options: Mapping[str, str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema).options(**{**self.spec.options, **options})
+        return reader.format(self.spec.file_format).load(f"{self.path}/{folder}")
+
+    def _replaced(self, replacements: Sequence[str], options: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that count in these replacements, and the owners that they name."""
+        rows, owners, reader = [], [], self._spark.read.schema(self._schema[:1])
+        for layer, folder in enumerate(replacements):
+            rows.append(self._scan(f"{folder}/rows", options).selectExpr("*", f"{layer} AS layer"))
+            owners.append(reader.parquet(f"{self.path}/{folder}/owners").selectExpr("*", f"{layer} AS layer"))
+        last = aggregate(union_all(*owners), [self._owner], "max(layer) AS layer")
+        current = union_all(*rows).join(last, [self._owner, "layer"], "left_semi")
+        return current.drop("layer"), union_all(*owners).drop("layer")
+
+    def _new_folder(self, as_of: datetime) -> str:
+        return self._files.new_folder(f"{self.path}/{as_of:%Y%m%dT%H%M%S}-").rpartition("/")[2]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.selectExpr(*self._schema.names).write.options(**self.spec.options)
+        writer.format(self.spec.file_format).save(f"{self.path}/{folder}")
+
+    def _list(self, added: dict, succeeds: dict | None = None) -> None:
+        """Make a version visible. One that `succeeds` another fails if that is no longer there."""
+        with self._listing:
+            number, before = self._manifest.read()
+            if succeeds and succeeds not in before:
+                raise Overtaken(f"{self.path} was changed by another job")
+            others = [entry for entry in before if _time_of(entry) != _time_of(added)]
+            kept = sorted([added, *others], key=_time_of, reverse=True)[: self.spec.keep]
+            self._manifest.write_after(number, kept)
+        unlisted = set(folders_of(added, *before)) - set(folders_of(*kept))
+        dropped = (f"{self.path}/{folder}" for folder in sorted(unlisted))
+        warn_of_leftovers("An expired version", [folder for folder in dropped if not self._files.discard(folder)])
+
 
 def _time_of(entry: dict) -> datetime:
     return datetime.fromisoformat(entry["as_of"])
