@@ -127,19 +127,11 @@ def ensure_two_versions(warehouse: Warehouse, source: ReadingSource, recipe: Rec
             publish(warehouse, source, [(recipe, now if is_old else only - RETRAIN_EVERY)])
 
 
-def announce(warehouse: Warehouse, published: Iterable[tuple[Recipe, datetime]]) -> None:
-    """Tell each home that has a model in one of these versions, once per version."""
-    items = (
-        new_items(
-            warehouse.versions(recipe.spec).load_as_of(as_of),
-            INFO,
-            f"New {recipe.model_type} model",
-            "as_of",
-            literal(f"It was trained on the readings of the last {recipe.look_back / HOUR:g} hours."),
-        ).distinct()
-        for recipe, as_of in published
-    )
-    post(warehouse, union_all(*items))
+def announcements(warehouse: Warehouse, recipe: Recipe, as_of: datetime) -> DataFrame:
+    """An information item for each home that has a model in this version."""
+    body = literal(f"It was trained on the readings of the last {recipe.look_back / HOUR:g} hours.")
+    models = warehouse.versions(recipe.spec).load_as_of(as_of)
+    return new_items(models, INFO, f"New {recipe.model_type} model", "as_of", body).distinct()
 
 
 def train(warehouse: Warehouse, source: ReadingSource, recipes: Sequence[Recipe], as_of: datetime) -> None:
@@ -153,4 +145,4 @@ def train(warehouse: Warehouse, source: ReadingSource, recipes: Sequence[Recipe]
             raise VersionError(f"{versions.path} has a version for {as_of} made with {used}, not {recipe.arguments}")
     missing = [recipe for recipe in recipes if not warehouse.versions(recipe.spec).has(as_of)]
     publish(warehouse, source, [(recipe, as_of) for recipe in missing])
-    announce(warehouse, [(recipe, as_of) for recipe in recipes])
+    post(warehouse, union_all(*(announcements(warehouse, recipe, as_of) for recipe in recipes)))

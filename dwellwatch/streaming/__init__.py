@@ -1,7 +1,9 @@
 """Structured Streaming jobs that keep a warehouse's tables current.
 
+One stream logs the arriving readings, and those for runs, checks and models follow that log; see `log`.
+
 Devices upload hours or days late, so nothing here has a watermark. The written tables are the
 state: each batch finds the earliest time it touches in each home, reopens what was derived from
 then on, and derives it again with the batch operators. The result is written as a correction, so a batch
-costs what it changes. A repeated batch gives the same tables.
+costs what it changes. A repeated batch gives the same tables. Only `live` never revises what it has said.
 """

@@ -1,6 +1,12 @@
-"""Stays, visits and moves, written as readings arrive and corrected when late ones do."""
+"""Stays, visits and moves, written as readings arrive and corrected when late ones do.
+
+Each home's open run is its state: a stored row with the run's two ends and its counts. Readings that come
+after it continue it from that row alone, however long ago it began. Only a late reading goes back to the
+log, for its own home, and no further than the run that it falls in.
+"""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellwatch.functions.clock import utc_date
 from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.operators.movement import TRANSITION_COLUMNS, moves_after, visit_runs
-from dwellwatch.operators.readings import latest_writes
 from dwellwatch.operators.stays import IS_STAY, STAY_COLUMNS, room_runs
 from dwellwatch.settings import HOME
 from dwellwatch.sources.scratch import checkpoint, lookup
-from dwellwatch.sources.table import Table, TableSpec
+from dwellwatch.sources.table import TableSpec
 from dwellwatch.sources.warehouse import Warehouse
 from dwellwatch.streaming.arrivals import Arrival, follow_readings
+from dwellwatch.streaming.log import Step
 
 
 def _by_closing_date(name: str, columns: str) -> TableSpec:
@@ -31,7 +37,7 @@ def _by_closing_date(name: str, columns: str) -> TableSpec:
 ROOM_RUNS = _by_closing_date(
     "room_runs",
     """group_id BIGINT, room STRING, start_time TIMESTAMP, end_time TIMESTAMP,
-    duration_seconds DOUBLE, first_seq BIGINT""",
+    duration_seconds DOUBLE, n_readings BIGINT, first_seq BIGINT""",
 )
 VISITS = _by_closing_date(
     "visits",
@@ -44,53 +50,71 @@ TRANSITIONS = _by_closing_date(
 )
 
 
-def _rebuilt(
-    log: Table,
-    arrival: Arrival,
-    in_doubt: DataFrame,
-    form_runs: Callable[..., DataFrame],
-    begins: str,
-    counters: Mapping[str, int],
-) -> DataFrame:
-    """Form runs again from the first reading of each home's earliest run in doubt.
+@dataclass(frozen=True)
+class _RunKind:
+    """How runs of one `label` are formed, what their ends are called, and the `counters` of a home's first."""
+
+    formed: Callable[..., DataFrame]
+    label: str
+    begins: str
+    ends: str
+    counters: Mapping[str, int]
+
+
+_ROOMS = _RunKind(room_runs, "room", "start_time", "end_time", {"group_id": 1})
+_LOCATIONS = _RunKind(visit_runs, "location", "enter_time", "leave_time", {"group_id": 1, "moves_before": 0})
+
+
+def _restarts(kind: _RunKind, arrival: Arrival, in_doubt: DataFrame) -> DataFrame:
+    """Per home with news: its earliest `run` in doubt, whether that `is_intact`, and whether the news `is_late`.
 
-    That run began before everything new, so it still begins there and its numbers still hold,
-    unless the new readings precede the home's whole history. `counters` gives the numbered
-    columns and the value that each has in a home's first run.
+    That run keeps its numbers. It is intact if it ended before everything new, and on time it is the open one.
     """
-    candidates = union_all(
-        arrival.rows.selectExpr("home_id", "ts AS since"),
-        in_doubt.selectExpr("home_id", f"{begins} AS began", "first_seq", *counters),
-    )
-    restarts = aggregate(
-        candidates,
+    run = f"struct({kind.begins} AS began, {kind.ends} AS ended, {kind.label}, first_seq, n_readings)"
+    found = aggregate(
+        union_all(arrival.since, in_doubt),
         HOME,
-        "least(min(since), min(began)) AS from_ts",
-        "IF(min(began) < min(since), min_by(first_seq, group_id), NULL) AS from_seq",
-        *(f"coalesce(min({name}) - {first}, 0) AS {name}_offset" for name, first in counters.items()),
+        "min(since) AS since",
+        f"min_by({run}, group_id) AS run",
+        f"(max({kind.ends}) >= min(since)) IS TRUE AS is_late",
+        *(f"coalesce(min({name}) - {first}, 0) AS {name}_offset" for name, first in kind.counters.items()),
     )
-    restarts = lookup(restarts)
-    needed = (
-        log.near(restarts.selectExpr("home_id", "from_ts AS ts"), onward=True)
-        .join(restarts, "home_id")
-        .where("ts > from_ts OR (ts = from_ts AND (seq < from_seq) IS NOT TRUE)")
+    return found.selectExpr("*", "(run.ended < since) IS TRUE AS is_intact")
+
+
+def _continued(kind: _RunKind, step: Step, arrival: Arrival, in_doubt: DataFrame) -> DataFrame:
+    """The runs that take the place of those in doubt. The two ends of an intact one stand in for its readings."""
+    restarts = lookup(_restarts(kind, arrival, in_doubt))
+    ends = "array_distinct(array(run.began, run.ended))"
+    resumed = restarts.where("is_intact").selectExpr(
+        "home_id", f"explode({ends}) AS ts", "run.first_seq AS seq", f"run.{kind.label}"
     )
-    runs = form_runs(latest_writes(needed), also_first=["seq"])
+    on_time = step.news.join(restarts.where("NOT is_late"), "home_id", "left_semi")
+    rereads = restarts.where("is_late").selectExpr(
+        "home_id",
+        "IF(is_intact, since, least(since, run.began)) AS from_ts",
+        "IF(NOT is_intact AND run.began < since, run.first_seq, NULL) AS from_seq",
+    )
+    reread = step.readings.near(rereads.selectExpr("home_id", "from_ts AS ts"), onward=True).join(rereads, "home_id")
+    reread = reread.where("ts > from_ts OR (ts = from_ts AND (seq < from_seq) IS NOT TRUE)")
+
+    readings = union_all(*(rows.select("home_id", "ts", "seq", kind.label) for rows in (resumed, on_time, reread)))
+    runs = kind.formed(readings, also_first=["seq"])
+    added = {name: f"{name}_offset" for name in kind.counters}
+    added["n_readings"] = f"IF(is_intact AND group_id = 1, run.n_readings - size({ends}), 0)"
     return runs.join(restarts, "home_id").selectExpr(
-        *(f"{name} + {name}_offset AS {name}" if name in counters else name for name in runs.columns)
+        *(f"{name} + {added[name]} AS {name}" if name in added else name for name in runs.columns)
     )
 
 
-def start_stays(
-    points: DataFrame, catalog: DataFrame, warehouse: Warehouse, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep `ROOM_RUNS`, and with it the `closed_stays`, current from a stream of points."""
+def start_stays(warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Keep `ROOM_RUNS`, and with it the `closed_stays`, current with the warehouse's readings."""
 
-    def derive(log: Table, arrival: Arrival, _: int) -> None:
+    def derive(step: Step, arrival: Arrival) -> None:
         runs = arrival.reopen(warehouse.table(ROOM_RUNS), "closed_at")
-        runs.settle(_rebuilt(log, arrival, runs.in_doubt, room_runs, "start_time", {"group_id": 1}))
+        runs.settle(_continued(_ROOMS, step, arrival, runs.in_doubt))
 
-    return follow_readings(points, catalog, warehouse, "stays", derive, every)
+    return follow_readings(warehouse, "stays", derive, every)
 
 
 def closed_stays(warehouse: Warehouse) -> DataFrame:
@@ -99,20 +123,17 @@ def closed_stays(warehouse: Warehouse) -> DataFrame:
     return runs.where(f"closed_date IS NOT NULL AND {IS_STAY}").selectExpr("home_id", *STAY_COLUMNS)
 
 
-def start_transitions(
-    points: DataFrame, catalog: DataFrame, warehouse: Warehouse, every: timedelta | None = None
-) -> StreamingQuery:
-    """Keep `VISITS` and `TRANSITIONS` current from a stream of points."""
+def start_transitions(warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
+    """Keep `VISITS` and `TRANSITIONS` current with the warehouse's readings."""
 
-    def derive(log: Table, arrival: Arrival, _: int) -> None:
+    def derive(step: Step, arrival: Arrival) -> None:
         visits = arrival.reopen(warehouse.table(VISITS), "closed_at")
-        counters = {"group_id": 1, "moves_before": 0}
-        rebuilt = checkpoint(_rebuilt(log, arrival, visits.in_doubt, visit_runs, "enter_time", counters))
+        continued = checkpoint(_continued(_LOCATIONS, step, arrival, visits.in_doubt))
         moves = arrival.reopen(warehouse.table(TRANSITIONS), "closed_at")
-        moves.settle(moves_after(rebuilt, ("home_id", "closed_at")))
-        visits.settle(rebuilt)
+        moves.settle(moves_after(continued, ("home_id", "closed_at")))
+        visits.settle(continued)
 
-    return follow_readings(points, catalog, warehouse, "transitions", derive, every)
+    return follow_readings(warehouse, "transitions", derive, every)
 
 
 def written_transitions(warehouse: Warehouse) -> DataFrame:
