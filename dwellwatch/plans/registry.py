@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.plans import behaviour, burglary, cycle, health, messaging, movement, occupancy, streams, telemetry
+from dwellwatch.plans import (
+    behaviour,
+    burglary,
+    cycle,
+    health,
+    messaging,
+    migration,
+    movement,
+    occupancy,
+    streams,
+    telemetry,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (telemetry, occupancy, movement, behaviour, burglary, health, messaging, cycle, streams)
+    for module in (telemetry, occupancy, movement, behaviour, burglary, health, messaging, migration, cycle, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
