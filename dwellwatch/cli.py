@@ -15,6 +15,9 @@ LEFTOVERS = "leftovers"
 _OPTIONS = {
     "now": (datetime.fromisoformat, "the present, in ISO format; UTC unless it names an offset"),
     "since": (datetime.fromisoformat, "the time of the first report to make, in ISO format"),
+    "report_time": (datetime.fromisoformat, "the time of the report, in ISO format"),
+    "start": (datetime.fromisoformat, "when the timers start, in ISO format"),
+    "end": (datetime.fromisoformat, "when the timers stop, usually the present, in ISO format"),
     "output": (str, "the warehouse folder; run again with the same one to resume"),
     "threshold": (float, "how many standard deviations make an emergency"),
     "zone": (str, "the residents' time zone"),
@@ -32,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in sorted(_OPTIONS.keys() & inspect.signature(query).parameters.keys()):
             parse, meaning = _OPTIONS[option]
             # A scheduled run must never fall back on the library's fixed time, or on a scratch folder.
-            needed = option in ("now", "output")
+            needed = option in ("now", "start", "end", "output")
             command.add_argument(f"--{option}", type=parse, help=meaning, required=needed, default=argparse.SUPPRESS)
     leftovers = commands.add_parser(LEFTOVERS, help="List the folders of a warehouse that hold nothing current.")
     leftovers.add_argument("warehouse", help="the warehouse folder")

@@ -6,8 +6,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import TimeRange, instants, shifted
-from dwellwatch.functions.sql import aggregate, literal, literals, over
-from dwellwatch.operators.slicing import SLICE, Slicing, slice_keys
+from dwellwatch.functions.sql import EARLIER, aggregate, literal, literals, over
+from dwellwatch.operators.slicing import SLICE, Slicing, slice_keys, sliced
 from dwellwatch.settings import HOME, UNKNOWN_ROOM, UNKNOWN_SENSOR
 from dwellwatch.sources.scratch import lookup
 
@@ -72,6 +72,17 @@ def latest_writes(writes: DataFrame, keys: Sequence[str] = HOME, slicing: Slicin
     return marked.where("NOT is_replaced").drop("is_replaced")
 
 
+def write_history(writes: DataFrame) -> DataFrame:
+    """Distinct writes, each with the time at which one with a higher `seq` arrived, if any, as `replaced_at`.
+
+    Like the `latest_writes`, the result is sliced and partitioned for the ordered operators.
+    """
+    writes = sliced(writes, HOME)
+    group = slice_keys(writes, HOME)
+    higher = over([*group, "ts", "bucket"], ["seq DESC"], EARLIER)
+    return writes.repartition(*group).selectExpr("*", f"min(received_at) {higher} AS replaced_at")
+
+
 def point_slicing(points: DataFrame, period: TimeRange | None = None) -> Slicing:
     """How to slice the readings of a period, or of any part of it.
 
@@ -111,9 +122,12 @@ def snapshot_readings(
 def readings_per_check(readings: DataFrame, times: Sequence[datetime], look_back: timedelta) -> DataFrame:
     """Each reading once for every time, as `checked_at`, that has it in its `look_back`.
 
-    The copies are made after the readings' shuffle, within their task.
+    Of a `write_history`, a check sees the writes that had arrived by then and still counted. The copies are
+    made after the readings' shuffle, within their task.
     """
     seen = f"ts < checked_at AND ts >= {shifted('checked_at', -look_back)}"
+    if "replaced_at" in readings.columns:
+        seen += " AND received_at < checked_at AND (replaced_at < checked_at) IS NOT TRUE"
     return readings.selectExpr("*", f"explode({instants(times)}) AS checked_at").where(seen)
 
 

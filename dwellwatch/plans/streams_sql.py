@@ -1,9 +1,13 @@
 """DuckDB definitions of the tables that the streams have written once their input is exhausted."""
 
+from dwellwatch.plans.cycle_sql import move_counts
 from dwellwatch.plans.fleet_sql import (
     EVENTS,
+    NOW,
     READINGS,
     STAYS,
+    WRITES,
+    hours_before,
     recent,
     seconds,
     stays,
@@ -11,7 +15,7 @@ from dwellwatch.plans.fleet_sql import (
 )
 from dwellwatch.plans.messaging_sql import CORRELATE_EVENTS, ENVELOPE_MEMBER, NOTIFICATION_STORE
 from dwellwatch.plans.movement_sql import ROOM_TRANSITIONS
-from dwellwatch.plans.occupancy_sql import past_verdicts
+from dwellwatch.plans.occupancy_sql import past_verdicts, verdicts
 
 _CLOCK = f"(SELECT max(ts) FROM {READINGS})"
 
@@ -61,6 +65,38 @@ def _inventory(version: int) -> str:
 
 STREAM_MODEL_REFRESH = f"{_inventory(1)} UNION ALL {_inventory(2)}"
 
+
+def _arrived(moments: str, end: str, hours: int) -> str:
+    """The readings of each window, among the writes that were received before its `end`."""
+    return f"""(
+        SELECT home_id, seq, ts, {end}, 'any' AS sensor, coalesce(room, 'unknown_room') AS room, value_str AS location
+        FROM {WRITES} JOIN sensor_catalog USING (bucket, measurement)
+        JOIN (SELECT DISTINCT home_id, {end} FROM {moments}) USING (home_id)
+        WHERE enabled AND point_type = 'sensor-value' AND field = 'roomID' AND measurement IN ('PIR', 'MagneticSwitch')
+            AND ts >= {hours_before(hours, end)} AND ts < {end} AND received_at < {end}
+        QUALIFY seq = max(seq) OVER (PARTITION BY home_id, {end}, bucket, ts))"""
+
+
+# The columns of `stream_live_monitoring` that no random draw affects.
+LIVE_TICKS = f"""
+WITH ticks AS (
+    SELECT *, if(tick = {hours_before(24)}, NULL, time_bucket(INTERVAL 12 HOUR, tick - INTERVAL 1 SECOND)) AS model_as_of
+    FROM (SELECT home_id, {NOW} + to_minutes(30 * unnest(range(-48, 24))) AS tick FROM homes)),
+trainings AS (FROM ticks WHERE tick = time_bucket(INTERVAL 12 HOUR, tick)),
+motion AS {move_counts(_arrived("trainings", "tick", 168), "tick")},
+infos AS (
+    SELECT DISTINCT home_id, tick FROM {stays(_arrived("trainings", "tick", 336), "home_id, tick")}
+    UNION ALL SELECT home_id, tick FROM motion
+    UNION ALL SELECT home_id, tick FROM {move_counts(_arrived("trainings", "tick", 1008), "tick")} WHERE n >= 2
+    UNION ALL SELECT DISTINCT home_id, date_trunc('day', tick) + INTERVAL 12 HOUR FROM motion),
+recent AS {_arrived("ticks", "tick", 24)},
+training AS {_arrived("ticks", "model_as_of", 336)}
+SELECT home_id, tick, model_as_of, duration_seconds, mean_seconds, status, is_emergency,
+    if(minute(tick) = 0, coalesce(n, 0), NULL) AS n_transitions, coalesce(n_items, 0) AS n_infos
+FROM {verdicts("ticks", "(FROM recent)", "home_id, tick", "training", "home_id, model_as_of")}
+LEFT JOIN {move_counts(_arrived("ticks", "tick", 2), "tick")} USING (home_id, tick)
+LEFT JOIN (SELECT home_id, tick, count(*) AS n_items FROM infos GROUP BY ALL) USING (home_id, tick)"""
+
 STREAM_SENSOR_LIVENESS = f"""
 SELECT *, silent_seconds > 172800 AS is_silent,
     min(silent_seconds) OVER (PARTITION BY home_id) > 172800 AS home_silent
