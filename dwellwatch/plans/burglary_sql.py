@@ -20,6 +20,19 @@ SELECT home_id, transition_seq, (list_position(origins, from_loc) - 1)::INT AS f
         AS features
 FROM ({TRANSITION_FEATURES}) JOIN vocabularies USING (home_id)"""
 
+ENCODE_FLEET_TRANSITIONS = f"""
+WITH vocabulary AS (
+    SELECT list_sort(list(DISTINCT from_loc)) AS origins, list_sort(list(DISTINCT to_loc)) AS targets
+    FROM {transitions(recent(1008))} HAVING count(*) > 0),
+dense AS (
+    SELECT *, [(place = from_loc)::DOUBLE FOR place IN origins] || [(place = to_loc)::DOUBLE FOR place IN targets]
+        || [duration_seconds, leave_hour, leave_minute, leave_second, enter_hour, enter_minute, enter_second] AS cells
+    FROM ({TRANSITION_FEATURES}), vocabulary)
+SELECT home_id, transition_seq, (list_position(origins, from_loc) - 1)::INT AS from_index,
+    (list_position(targets, to_loc) - 1)::INT AS to_index, len(cells)::INT AS n_features,
+    [n::INT FOR n IN range(len(cells)) IF cells[n + 1] != 0] AS indices, [x FOR x IN cells IF x != 0] AS "values"
+FROM dense"""
+
 PATH_ANOMALY_DETECTION = f"""
 WITH moves AS (
     SELECT *, 1 + count(*) FILTER (to_loc IN ('went to sleep', 'went outside')) OVER (

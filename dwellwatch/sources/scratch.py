@@ -37,13 +37,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether checkpointed rows take few enough bytes to be sent to every task."""
+    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a checkpointed join side, and mark it for broadcast only if it is small enough.
 
     A larger one is joined by a shuffle, whose skewed partitions adaptive execution splits.
     """
-    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return rows.hint("broadcast") if size <= BROADCAST_LIMIT_BYTES else rows
+    return rows.hint("broadcast") if is_small(rows) else rows
 
 
 def lookup(rows: DataFrame) -> DataFrame:
