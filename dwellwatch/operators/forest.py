@@ -4,14 +4,15 @@ Each tree draws positions from all of its owner's moves, and the vocabularies co
 forest is one row of an ordinary table, and depends only on those moves and the seed.
 
 No task ever sees more than one shard of an owner's moves. An ordinary home is a single shard, so
-one task grows its trees and sets its cutoff. For a larger owner, a join fetches the drawn moves, and
-the cutoff is the exact quantile of shards that are scored in parallel. The forest is the same.
+one task grows its trees and sets its cutoff. For a larger owner, the drawn moves are fetched by their
+offsets, and the cutoff is the exact quantile of all moves, scored in parallel. The forest is the same. The
+few forests of such owners, the fleet's among them, are broadcast, so their moves are scored where they lie.
 
 An `owner` is a list of columns, of which the first is a whole number that seeds the draws.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,13 @@ from pyspark.sql.types import StructType
 
 from dwellwatch.functions import isolation
 from dwellwatch.functions.sql import aggregate, union_all
+from dwellwatch.operators.draws import moves_at
 from dwellwatch.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, vocabularies, with_features
-from dwellwatch.operators.ordered import numbered, running
+from dwellwatch.operators.ordered import running
 from dwellwatch.operators.slicing import sliced
 from dwellwatch.session import parallelism
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint, lookup
+from dwellwatch.sources.scratch import checkpoint, is_small, lookup
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(isolation)
@@ -80,6 +82,14 @@ class _Shards:
     large: DataFrame | None
     most: int
 
+    @classmethod
+    def of(cls, moves: DataFrame, sizes: DataFrame, shard_rows: int) -> "_Shards":
+        """`sizes` has each owner's columns and its `n_moves`."""
+        owner = sizes.drop("n_moves").columns
+        sizes = sizes.selectExpr("*", f"int(ceil(n_moves / {shard_rows})) AS n_shards")
+        (most,) = sizes.selectExpr("coalesce(max(n_shards), 1)").first()
+        return cls(owner, moves, lookup(sizes.where("n_shards > 1")) if most > 1 else None, most)
+
     def grouped(self, rows: DataFrame) -> GroupedData:
         """Group by shard. Few bytes mean much work here, so the partitions are not merged."""
         return rows.repartition(parallelism(rows.sparkSession), *self.owner, "shard").groupBy(*self.owner, "shard")
@@ -99,9 +109,7 @@ class _Shards:
 
 def _deal(transitions: DataFrame, owner: Sequence[str], shard_rows: int) -> _Shards:
     moves = checkpoint(transitions)
-    sizes = aggregate(moves, owner, "count(*) AS n_moves", f"int(ceil(count(*) / {shard_rows})) AS n_shards")
-    (most,) = sizes.selectExpr("coalesce(max(n_shards), 1)").first()
-    return _Shards(list(owner), moves, lookup(sizes.where("n_shards > 1")) if most > 1 else None, most)
+    return _Shards.of(moves, aggregate(moves, owner, "count(*) AS n_moves"), shard_rows)
 
 
 def _matrix(moves: pa.Table, locations: Sequence[pa.Array]) -> np.ndarray:
@@ -123,6 +131,54 @@ def _cutoff(scores: np.ndarray, contamination: float | str) -> float:
     return float(below + (above - below) * (position - int(position)))
 
 
+def _forest(
+    matrix: np.ndarray, samples: np.ndarray, rng: np.random.Generator, locations: Sequence[pa.Array]
+) -> dict[str, object]:
+    features, values = isolation.grow(matrix, len(CATEGORICAL_FEATURES), samples, rng)
+    return {
+        "n_features": sum(map(len, locations)) + len(NUMERIC_FEATURES),
+        "n_locations": len(pc.unique(pa.concat_arrays(locations))),
+        "n_trees": samples.shape[0],
+        "sample_size": samples.shape[1],
+        "origins": locations[0].to_pylist(),
+        "targets": locations[1].to_pylist(),
+        "node_features": features.tobytes(),
+        "node_values": values.tobytes(),
+    }
+
+
+def _scores(matrix: np.ndarray, forest: Mapping) -> np.ndarray:
+    nodes = np.frombuffer(forest["node_features"], "i1"), np.frombuffer(forest["node_values"], "<f4")
+    return isolation.score(matrix, len(CATEGORICAL_FEATURES), forest["n_trees"], forest["sample_size"], *nodes)
+
+
+def _scored(moves: pa.Table, forest: Mapping, layout: pa.Schema) -> pa.Table:
+    """The moves with their scores and the forest's cutoff."""
+    matrix = _matrix(moves, [pa.array(forest[name], pa.string()) for name in ("origins", "targets")])
+    added = [_scores(matrix, forest), pa.repeat(pa.scalar(forest["cutoff"], pa.float64()), moves.num_rows)]
+    return pa.table([*moves.columns, *added], schema=layout)
+
+
+def whole_forest(moves: pa.Table, owner_id: int, settings: ForestSettings, set_cutoff: bool = True) -> dict:
+    """The `FOREST_COLUMNS` of an owner whose moves, two or more, a task holds in order and with their features."""
+    locations = [pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES]
+    matrix = _matrix(moves, locations)
+    forest = _forest(matrix, *settings.draw(owner_id, moves.num_rows), locations) | {"n_transitions": moves.num_rows}
+    if set_cutoff:
+        scores = _scores(matrix, forest)
+        forest["cutoff"] = _cutoff(scores, settings.contamination)
+        forest["n_flagged"] = int((scores > forest["cutoff"]).sum())
+    return forest
+
+
+def forest_schema(owners: DataFrame) -> StructType:
+    return StructType([*owners.schema.toNullable(), *StructType.fromDDL(FOREST_COLUMNS)])
+
+
+def _scored_schema(moves: DataFrame) -> StructType:
+    return moves.drop("shard", "n_shards").schema.toNullable().add("score", "double").add("cutoff", "double")
+
+
 def _drawn_moves(shards: _Shards, moves: DataFrame, settings: ForestSettings) -> DataFrame:
     """For each large owner, the moves that any tree draws, and one row with its count and vocabularies."""
     owner = shards.owner
@@ -136,48 +192,29 @@ def _drawn_moves(shards: _Shards, moves: DataFrame, settings: ForestSettings) ->
 
     sizes = shards.large.select(*owner, "n_moves")
     draws = sizes.mapInArrow(draw, sizes.withColumnRenamed("n_moves", "move_no").schema)
-    in_order = numbered(sliced(moves, owner, _MOVE_ORDER), owner, _MOVE_ORDER, "move_no")
-    drawn = in_order.join(lookup(draws), [*owner, "move_no"], "left_semi")
-    return union_all(drawn, vocabularies(moves, owner).join(sizes, owner))
+    return union_all(moves_at(moves, lookup(draws), owner), vocabularies(moves, owner).join(sizes, owner))
 
 
 def _grow(shards: _Shards, settings: ForestSettings, set_cutoff: bool) -> tuple[DataFrame, DataFrame | None]:
     """The forests of the ordinary owners, and those of the large ones, if any, still without their cutoffs."""
     owner = shards.owner
-    schema = StructType([*shards.moves.select(owner).schema.toNullable(), *StructType.fromDDL(FOREST_COLUMNS)])
-    layout = to_arrow_schema(schema)
+    schema = forest_schema(shards.moves.select(owner))
+    layout, in_order = to_arrow_schema(schema), [(name, "ascending") for name in _MOVE_ORDER]
 
-    def forest_of(moves: pa.Table, n_moves: int, positions: np.ndarray | None, locations: list[pa.Array]) -> pa.Table:
-        matrix = _matrix(moves.sort_by([(name, "ascending") for name in _MOVE_ORDER]), locations)
-        samples, rng = settings.draw(moves[owner[0]][0].as_py(), n_moves)
-        held = samples if positions is None else np.searchsorted(positions, samples)
-        features, values = isolation.grow(matrix, len(CATEGORICAL_FEATURES), held, rng)
-        forest = {name: moves[name][0].as_py() for name in owner} | {
-            "n_transitions": n_moves,
-            "n_features": sum(map(len, locations)) + len(NUMERIC_FEATURES),
-            "n_locations": len(pc.unique(pa.concat_arrays(locations))),
-            "n_trees": samples.shape[0],
-            "sample_size": samples.shape[1],
-            "origins": locations[0].to_pylist(),
-            "targets": locations[1].to_pylist(),
-            "node_features": features.tobytes(),
-            "node_values": values.tobytes(),
-        }
-        if set_cutoff and positions is None:
-            scores = isolation.score(matrix, len(CATEGORICAL_FEATURES), *samples.shape, features, values)
-            forest["cutoff"] = _cutoff(scores, settings.contamination)
-            forest["n_flagged"] = int((scores > forest["cutoff"]).sum())
-        return pa.Table.from_pylist([forest], layout)
+    def owned(moves: pa.Table, forest: dict) -> pa.Table:
+        return pa.Table.from_pylist([{name: moves[name][0].as_py() for name in owner} | forest], layout)
 
     def from_all(moves: pa.Table) -> pa.Table:
         if moves.num_rows < 2:
             return layout.empty_table()
-        return forest_of(moves, moves.num_rows, None, [pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES])
+        return owned(moves, whole_forest(moves.sort_by(in_order), moves[owner[0]][0].as_py(), settings, set_cutoff))
 
     def from_drawn(rows: pa.Table) -> pa.Table:
-        moves, whole = (rows.filter(rows[name].is_valid()) for name in ("move_no", "n_moves"))
-        locations = [whole[name][0].values for name in ("origins", "targets")]
-        return forest_of(moves, whole["n_moves"][0].as_py(), np.sort(moves["move_no"].to_numpy()) - 1, locations)
+        moves, whole = (rows.filter(rows[name].is_valid()).sort_by(name) for name in ("move_no", "n_moves"))
+        n_moves, locations = whole["n_moves"][0].as_py(), [whole[name][0].values for name in ("origins", "targets")]
+        samples, rng = settings.draw(moves[owner[0]][0].as_py(), n_moves)
+        held = np.searchsorted(moves["move_no"].to_numpy(), samples + 1)
+        return owned(moves, _forest(_matrix(moves, locations), held, rng, locations) | {"n_transitions": n_moves})
 
     def grown(rows: DataFrame, grow_one: Callable[[pa.Table], pa.Table]) -> DataFrame:
         return shards.grouped(rows.selectExpr("*", "0 AS shard")).applyInArrow(grow_one, schema)
@@ -189,8 +226,25 @@ def _grow(shards: _Shards, settings: ForestSettings, set_cutoff: bool) -> tuple[
     return ordinary, grown(_drawn_moves(shards, shards.rows.where("n_shards > 1").select(needed), settings), from_drawn)
 
 
+def _score_in_place(owner: Sequence[str], rows: DataFrame, forests: DataFrame) -> DataFrame:
+    """Like `_score`, but without moving any of `rows`. The forests are broadcast, and must have been measured."""
+    by_owner = {tuple(forest[name] for name in owner): forest for forest in forests.toArrow().to_pylist()}
+    shared, schema = rows.sparkSession.sparkContext.broadcast(by_owner), _scored_schema(rows)
+    layout = to_arrow_schema(schema)
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for moves in map(pa.table, batches):
+            numbered = moves.select(owner).append_column("row", [np.arange(moves.num_rows)])
+            groups = numbered.group_by(owner, use_threads=False).aggregate([("row", "list")])
+            for key, own in zip(groups.select(owner).to_pylist(), groups["row_list"]):
+                if forest := shared.value.get(tuple(key.values())):
+                    yield from _scored(moves.take(own.values), forest, layout).to_batches()
+
+    return rows.drop("shard", "n_shards").mapInArrow(score_batches, schema)
+
+
 def _score(shards: _Shards, rows: DataFrame, forests: DataFrame) -> DataFrame:
-    """Add `score` and `cutoff` to those of `rows` whose owner has a forest."""
+    """Add `score` and `cutoff` to those of `rows` whose owner has a forest. Each shard meets a copy of it."""
     copies = shards.with_shard_count(forests.selectExpr(*shards.owner, "cutoff", *_TREE_COLUMNS))
     copies = copies.selectExpr("*", f"explode(sequence(0, n_shards - 1, {_FAN_OUT})) AS lowest")
     if shards.most > _FAN_OUT:
@@ -198,27 +252,15 @@ def _score(shards: _Shards, rows: DataFrame, forests: DataFrame) -> DataFrame:
     each_shard = f"explode(sequence(lowest, least(lowest + {_FAN_OUT}, n_shards) - 1)) AS shard"
     copies = copies.selectExpr("*", each_shard)
 
-    moves = rows.drop("n_shards")
-    kept = [field for field in moves.schema.toNullable() if field.name != "shard"]
-    schema = StructType(kept).add("score", "double").add("cutoff", "double")
+    schema = _scored_schema(rows)
     layout = to_arrow_schema(schema)
 
     def score_shard(shard: pa.Table, found: pa.Table) -> pa.Table:
         if not (shard.num_rows and found.num_rows):
             return layout.empty_table()
-        forest = {name: found[name][0] for name in found.column_names}
-        scores = isolation.score(
-            _matrix(shard, [forest["origins"].values, forest["targets"].values]),
-            len(CATEGORICAL_FEATURES),
-            forest["n_trees"].as_py(),
-            forest["sample_size"].as_py(),
-            np.frombuffer(forest["node_features"].as_py(), "i1"),
-            np.frombuffer(forest["node_values"].as_py(), "<f4"),
-        )
-        added = [scores, pa.repeat(forest["cutoff"], shard.num_rows)]
-        return pa.table([*shard.drop_columns("shard").columns, *added], schema=layout)
+        return _scored(shard.drop_columns("shard"), found.to_pylist()[0], layout)
 
-    return shards.grouped(moves).cogroup(shards.grouped(copies)).applyInArrow(score_shard, schema)
+    return shards.grouped(rows.drop("n_shards")).cogroup(shards.grouped(copies)).applyInArrow(score_shard, schema)
 
 
 def score_cutoffs(scores: DataFrame, contaminations: Sequence[float | str], owner: Sequence[str] = HOME) -> DataFrame:
@@ -260,12 +302,21 @@ def fit_forests(
     """One row per owner with at least two moves: its trees, vocabularies and cutoff."""
     shards = _deal(transitions, owner, settings.shard_rows)
     ordinary, large = _grow(shards, settings, set_cutoff=True)
-    if large is None:
-        return ordinary
-    large = checkpoint(large)
-    cutoffs = score_cutoffs(_score(shards, shards.rows.where("n_shards > 1"), large), [settings.contamination], owner)
-    measured = ("cutoff", "n_flagged")
-    return ordinary.unionByName(large.drop(*measured).join(cutoffs.select(*owner, *measured), list(owner)))
+    return ordinary if large is None else ordinary.unionByName(_with_cutoffs(shards, large, settings))
+
+
+def fit_large_forests(transitions: DataFrame, sizes: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Like `fit_forests`, for owners whose `sizes` are known to exceed a shard. Their moves are read, never stored."""
+    shards = _Shards.of(transitions, sizes, settings.shard_rows)
+    return _with_cutoffs(shards, _grow(shards, settings, set_cutoff=True)[1], settings)
+
+
+def _with_cutoffs(shards: _Shards, large: DataFrame, settings: ForestSettings) -> DataFrame:
+    large, measured = checkpoint(large), ("cutoff", "n_flagged")
+    moves = shards.rows.where("n_shards > 1")
+    scores = _score_in_place(shards.owner, moves, large) if is_small(large) else _score(shards, moves, large)
+    cutoffs = score_cutoffs(scores, [settings.contamination], shards.owner)
+    return large.drop(*measured).join(cutoffs.select(*shards.owner, *measured), shards.owner)
 
 
 def score_transitions(
@@ -287,3 +338,15 @@ def training_scores(
     shards = _deal(transitions, owner, settings.shard_rows)
     trees = union_all(*(part for part in _grow(shards, settings, set_cutoff=False) if part is not None))
     return _score(shards, shards.rows, trees).drop("cutoff")
+
+
+def fleet_scores(transitions: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Grow one forest on the moves of all homes, and add each move's `score` and a constant `fleet_id`.
+
+    Only the drawn moves are shuffled, unless all of them fit into one shard.
+    """
+    shards = _deal(transitions.selectExpr("*", "0L AS fleet_id"), ["fleet_id"], settings.shard_rows)
+    ordinary, large = _grow(shards, settings, set_cutoff=False)
+    if is_small(forests := checkpoint(ordinary if large is None else large)):
+        return _score_in_place(shards.owner, with_features(shards.moves), forests).drop("cutoff")
+    return _score(shards, shards.rows, forests).drop("cutoff")

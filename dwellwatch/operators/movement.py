@@ -36,6 +36,11 @@ def at_night(time: str, zone: str = "UTC") -> str:
     return f"({hour} >= {NIGHT_FROM_HOUR} OR {hour} < {NIGHT_UNTIL_HOUR})"
 
 
+def pause_after(entered: str, zone: str = "UTC") -> str:
+    """What a long pause is taken for, after a visit that began at the time `entered`."""
+    return f"IF({at_night(entered, zone)}, '{ASLEEP}', '{OUTSIDE}')"
+
+
 def visit_runs(
     readings: DataFrame,
     keys: Sequence[str] = HOME,
@@ -96,7 +101,7 @@ def moves_after(visits: DataFrame, keys: Sequence[str] = HOME, zone: str = "UTC"
     """The moves out of each of the `visit_runs`: one, or two around sleep or time outside."""
     legs = visits.where("n_moves > 0").selectExpr(
         "*",
-        f"IF({at_night('enter_time', zone)}, '{ASLEEP}', '{OUTSIDE}') AS away",
+        f"{pause_after('enter_time', zone)} AS away",
         "explode(IF(n_moves = 1, array(1), array(1, 2))) AS leg",
     )
     return legs.selectExpr(

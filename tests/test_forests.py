@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,9 +10,15 @@ import pytest
 from dwellwatch.functions.clock import DAY, HOUR, SECOND, TimeRange
 from dwellwatch.operators import forest
 from dwellwatch.operators.burglary import ALL_CLEAR
+from dwellwatch.operators.draws import moves_at
+from dwellwatch.operators.movement import room_transitions
+from dwellwatch.operators.window_forests import fit_window_forests
+from dwellwatch.operators.windows import MoveSpans, windows_before
 from dwellwatch.plans.burglary_sql import ENCODE_TRANSITIONS, REQUESTED_CHECK_COUNTS
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.plans.fleet_sql import hours_before, recent, transitions
+from dwellwatch.settings import ASLEEP, DEFAULT_NOW, OUTSIDE
+from dwellwatch.sources import scratch
 from dwellwatch.sources.scratch import checkpoint
 from tests.compare import records, rows
 from tests.fleets import at, frame
@@ -79,6 +86,40 @@ def test_a_large_home_is_drawn_from_and_described_whole(spark):
     assert [model] == records(forest.fit_forests(moves, forest.ForestSettings(shard_rows=200_000)))
 
 
+@pytest.mark.parametrize("kept", ["true", "transition_seq < 2000 OR transition_seq % 3 > 0"], ids=["whole", "holes"])
+def test_offsets_find_the_moves_that_sorting_would(slicing_spark, monkeypatch, kept):
+    monkeypatch.setattr("dwellwatch.operators.draws._BLOCK_MOVES", 64)
+    moves = frame(slicing_spark, MOVES, routine(1, 5000) + routine(-2, 301) + routine(3, 1))
+    moves = moves.where(kept).selectExpr("*", "0L AS fleet_id")
+    in_order = rows(moves, "home_id", "transition_seq")
+    wanted = sorted({1, 301, 302, len(in_order), *random.Random(1).sample(range(1, len(in_order)), 200)})
+    found = moves_at(moves, frame(slicing_spark, "fleet_id BIGINT, move_no BIGINT", product([0], wanted)), ["fleet_id"])
+    assert rows(found, "move_no", "home_id", "transition_seq") == [(n, *in_order[n - 1]) for n in wanted]
+
+
+def test_the_fleet_forest_scores_moves_where_they_lie_and_as_one_task_would(history, capsys, monkeypatch):
+    in_one_task = rows(forest.training_scores(history.selectExpr("*", "0L AS fleet_id"), owner=["fleet_id"]))
+    for limit, shuffles in [(scratch.BROADCAST_LIMIT_BYTES, False), (0, True)]:
+        monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", limit)
+        scored = forest.fleet_scores(history, SMALL_SHARDS)
+        scored.explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffles
+        assert rows(scored) == in_one_task
+
+
+def test_the_forests_of_overlapping_windows_are_those_of_each_window_alone(spark, awkward):
+    owner, readings = ["home_id", "as_of"], Fleet(spark, awkward.folder).readings()
+    ends = product([1, 2, 3, 7, 9, 77], (DEFAULT_NOW - n * 7 * HOUR for n in range(30)))
+    windows = windows_before(frame(spark, "home_id BIGINT, as_of TIMESTAMP", ends), "as_of", 2 * DAY, "as_of")
+    seen = readings.join(windows, "home_id").where("ts >= window_start AND ts < window_end")
+    alone = rows(forest.fit_forests(room_transitions(seen, owner), forest.ForestSettings(n_trees=10), owner))
+
+    located = MoveSpans.of(windows, readings)
+    sizes = [size for (size,) in rows(located.spans, "window_moves")]
+    assert rows(located.spans.select("first_pause").distinct()) == [(None,), (OUTSIDE,), (ASLEEP,)]
+    assert rows(fit_window_forests(located, owner, forest.ForestSettings(n_trees=10, shard_rows=sizes[-10]))) == alone
+
+
 def test_scores_do_not_depend_on_how_a_forest_reaches_its_shards(history, forests, monkeypatch):
     whole = rows(forest.score_transitions(history, forests))
     monkeypatch.setattr(forest, "_FAN_OUT", 4)
