@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 4 * 2**20
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+_FILTER_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -84,3 +85,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive parts begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+class KeySet:
+    """Distinct signed hashes, numbered in order. A table of their lowest bits rules out most others at a glance."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.keys = distinct(hashes)
+        self._mask = 2 ** min(len(self.keys).bit_length() + 6, _FILTER_BITS) - 1
+        self._occupied = np.zeros(self._mask + 1, bool)
+        self._occupied[self.keys & self._mask] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these hashes are in the set, and under what number."""
+        at = np.flatnonzero(self._occupied[hashes & self._mask])
+        number = np.searchsorted(self.keys[:-1], hashes[at])
+        known = self.keys[number] == hashes[at]
+        return at[known], number[known]

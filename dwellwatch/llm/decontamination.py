@@ -1,56 +1,63 @@
-"""Finding benchmark items in training texts: BM25 retrieval, then a check of the overlap.
+"""Finding benchmark items in training texts: BM25 retrieval, then a check of question and answer.
 
-The items are indexed by their word pairs. Every passage of every text queries that index, and all
-items above their threshold are retrieved. An item's threshold is the lowest score with which a
-passage could still pass the check, so retrieval loses no leak that lies within a passage.
+The items are indexed by their word pairs. Every passage of every text queries that index, and all items
+above their threshold are retrieved. An item leaks if one passage holds enough of its question and of its
+answer. Its threshold is the lowest score with which a passage could do so, so retrieval loses no leak.
 
 Spark computes the postings; the corpus is then read once and never shuffled. A benchmark that is too
-large for one index is split into shards, each of which takes a pass.
+large for one index is split into shards. Each takes a pass that keeps only its findings, and those are
+joined to the corpus once.
 """
 
 import math
 import re
 import unicodedata
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellwatch.functions.sql import aggregate
-from dwellwatch.llm.batches import distinct, mix, offsets, text_function, word_hashes
+from dwellwatch.functions.sql import aggregate, union_all
+from dwellwatch.llm.batches import KeySet, distinct, mix, offsets, text_function, word_hashes
 from dwellwatch.llm.wand import THRESHOLD, BlockMaxIndex
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 LEAK_TYPE = "STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE, n_words INT>"
 
 # BM25's customary saturation and length normalisation.
 K1, B = 1.2, 0.75
 
+_FINDINGS = ("leaks", "excerpt_words")
 _WORD = re.compile(r"\w+")
 # Unicode's blocks of Han characters, which are written without spaces.
-_HAN = re.compile(r"[\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
+_HAN = re.compile(r"[㐀-䶿一-鿿\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """An item's word is found if it lies in a run of `gram_words` words that the text has too.
+    """An item leaks if a passage holds `min_overlap` of the words of its question, and of its answer.
 
-    The item leaks if `min_overlap` of its question and of its answer are found, or any
-    `excerpt_words` of its words. Passages of `passage_words` words overlap by half.
+    A word counts if it lies in a run of `gram_words` that the passage has too, or in a shorter question or
+    answer that stands there whole. Passages overlap by half. They have `passage_words` words, or 4, 16 or
+    more times as many where it takes that to be four times the item's length.
+
+    Any `excerpt_words` consecutive words of an item are an excerpt. Those are counted, and decide nothing.
     """
 
     gram_words: int = 5
     min_overlap: float = 0.8
     excerpt_words: int = 13
-    passage_words: int = 128
+    passage_words: int = 256
 
     def __post_init__(self):
-        if not (2 <= self.gram_words <= self.excerpt_words <= self.passage_words // 2 and 0 < self.min_overlap <= 1):
-            raise ValueError("need 2 <= gram_words <= excerpt_words <= passage_words / 2, and 0 < min_overlap <= 1")
+        if not (2 <= self.gram_words <= self.excerpt_words and 0 < self.min_overlap <= 1):
+            raise ValueError("need 2 <= gram_words <= excerpt_words, and 0 < min_overlap <= 1")
+        if self.passage_words < 4 or self.passage_words % 2:
+            raise ValueError("a passage needs an even number of words, at least 4")
 
 
 def normal_words(text: bytes) -> list[str]:
@@ -59,23 +66,18 @@ def normal_words(text: bytes) -> list[str]:
     return _WORD.findall(folded if folded.isascii() else _HAN.sub(r" \g<0> ", folded))
 
 
-def check_overlap(item: list[str], n_question: int, passages: list[list[str]], rule: LeakRule) -> tuple | None:
-    """If the item leaks into the passages: the shares of its question and answer, and the words, that are found.
-
-    A question or answer that is shorter than a gram is also found if the passages have all of it.
-    """
+def check_overlap(item: list[str], n_question: int, passage: list[str], rule: LeakRule) -> tuple | None:
+    """If the item leaks into the passage: the shares of its question and answer, and the words, that are found."""
     found = np.zeros(len(item), bool)
-    short_parts = [(0, n_question), (n_question, len(item))]
-    for first, end in [(0, len(item)), *(part for part in short_parts if 0 < part[1] - part[0] < rule.gram_words)]:
+    parts = [(0, n_question), (n_question, len(item))]
+    for first, end in [(0, len(item)), *(part for part in parts if 0 < part[1] - part[0] < rule.gram_words)]:
         size = min(rule.gram_words, end - first)
-        grams = {gram for words in passages for gram in zip(*(words[skip:] for skip in range(size)))}
+        grams = set(zip(*(passage[skip:] for skip in range(size))))
         for at in range(first, end - size + 1):
             if tuple(item[at : at + size]) in grams:
                 found[at : at + size] = True
     shares = [float(part.mean()) if len(part) else None for part in (found[:n_question], found[n_question:])]
-    if found.sum() >= rule.excerpt_words or all(share is None or share >= rule.min_overlap for share in shares):
-        return (*shares, int(found.sum()))
-    return None
+    return (*shares, int(found.sum())) if all(share is None or share >= rule.min_overlap for share in shares) else None
 
 
 def find_leaks(
@@ -85,21 +87,21 @@ def find_leaks(
     rule: LeakRule = LeakRule(),
     shard_words: int = 1_000_000,
 ) -> DataFrame:
-    """Add `leaks`: for each item in the `text`, its best BM25 score and its overlap, as `LEAK_TYPE`.
+    """Add `leaks`, a `LEAK_TYPE` for each item in the `text`, and `excerpt_words`, the text's words in excerpts.
 
     `benchmark` has `item_id, text`. If `answer` names a column, `text` is the question. Otherwise an
-    item is a text to be continued, and its last third is the answer. An index holds about
-    `shard_words` words of items, which bounds what is sent to the tasks.
-
-    Null and empty texts have no leaks; long texts are searched whole. Items shorter than a gram, null
-    ones included, cannot be told from chance and match nothing. Repeated items count once, and equal
-    items with different ids, or a null id, are all reported. Every document row stays, repeated or
-    not. A column `leaks` is replaced, and all others are kept, nulls included. An empty benchmark finds
-    nothing, and no documents give no rows.
+    item is a text to be continued, and its last third is the answer; one shorter than a gram must stand
+    whole. An index holds about `shard_words` words of items, which bounds what is sent to the tasks.
+
+    Null and empty texts have no leaks; long texts are searched whole. Of an item's passages, the one with
+    the best BM25 score is reported, and the first on a tie. Every item with a word is searched for, however
+    short. Repeated items count once, and equal items with different ids, or a null id, are all reported.
+    Every document row stays, repeated or not. Columns of the added names are replaced, and all others are
+    kept, nulls included. An empty benchmark finds nothing, and no documents give no rows.
     """
     searched = _search(documents, benchmark, answer, rule, shard_words)
-    kept = [F.col("original")[name].alias(name) for name in documents.columns if name.lower() != "leaks"]
-    return searched.select(*kept, F.sort_array("leaks").alias("leaks"))
+    kept = [F.col("original")[name].alias(name) for name in documents.columns if name.lower() not in _FINDINGS]
+    return searched.select(*kept, F.sort_array("leaks").alias("leaks"), "excerpt_words")
 
 
 def drop_contaminated(
@@ -109,51 +111,85 @@ def drop_contaminated(
     rule: LeakRule = LeakRule(),
     shard_words: int = 1_000_000,
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, unchanged."""
+    """The rows in which `find_leaks` finds no leak, unchanged."""
     return _search(documents, benchmark, answer, rule, shard_words).where("size(leaks) = 0").select("original.*")
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, answer: str | None, rule: LeakRule, limit: int) -> DataFrame:
     items = _items(benchmark, answer, rule)
     n_items, n_terms = items.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
-    n_shards = math.ceil((n_items + n_terms) / limit)
+    n_shards = max(1, math.ceil((n_items + n_terms) / limit))
     weighted = checkpoint(_weigh(items, n_items, n_terms / max(n_items, 1), rule))
 
-    rows = documents.selectExpr("struct(*) AS original", f"CAST(array() AS ARRAY<{LEAK_TYPE}>) AS leaks")
-    for shard in range(n_shards):
-        if shard:
-            # Finishing a pass releases its index before the next one is built.
-            rows = checkpoint(rows)
+    def findings(shard: int) -> Column:
         searcher = _Searcher(weighted.where(f"pmod(item, {n_shards}) = {shard}").toArrow(), rule)
-        found = text_function(searcher.leaks, f"ARRAY<{LEAK_TYPE}>")
-        rows = rows.withColumn("leaks", F.concat("leaks", found("original.text")))
-    return rows
+        result = f"STRUCT<leaks ARRAY<{LEAK_TYPE}>, excerpts ARRAY<INT>>"
+        return text_function(searcher.findings, result)("original.text")
+
+    rows = documents.selectExpr("struct(*) AS original", "sha2(coalesce(text, ''), 256) AS digest")
+    if n_shards == 1:
+        searched = rows.withColumn("found", findings(0)).select("original", "found.*")
+    else:
+        # Finishing a pass releases its index before the next one is built.
+        passes = (rows.withColumn("found", findings(shard)).select("digest", "found.*") for shard in range(n_shards))
+        hits = union_all(*(checkpoint(found.where("size(leaks) + size(excerpts) > 0").distinct()) for found in passes))
+        merged = (f"flatten(collect_list({name})) AS {name}" for name in ("leaks", "excerpts"))
+        searched = rows.join(lookup(aggregate(hits, ["digest"], *merged)), "digest", "left")
+    # Each excerpt adds its words up to where the next begins.
+    added = f"transform(starts, (start, number) -> least(get(starts, number + 1) - start, {rule.excerpt_words}))"
+    return searched.selectExpr("*", "sort_array(excerpts) AS starts").selectExpr(
+        "original",
+        "coalesce(leaks, array()) AS leaks",
+        f"coalesce(aggregate({added}, 0L, (sum, words) -> sum + words), 0) AS excerpt_words",
+    )
 
 
-def _pair_terms(hashes: np.ndarray) -> np.ndarray:
-    return mix(hashes[:-1], hashes[1:]).view(np.int64)
+def _gram_terms(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of so many words."""
+    if size == 1:
+        return hashes.view(np.int64)
+    halves = _gram_terms(hashes, size - size // 2).view(np.uint64)
+    return mix(halves[: -(size // 2)], halves[size // 2 :]).view(np.int64)
 
 
 def _items(benchmark: DataFrame, answer: str | None, rule: LeakRule) -> DataFrame:
-    """Each distinct item's `words`, their `terms`, and `n_question`, how many of the words ask."""
+    """Each distinct item's `words`, of which `n_question` ask, its `passage_words`, and its `terms`.
+
+    A term has `term_words` words: two, unless neither question nor answer has that many.
+    """
+
+    def terms(size: int) -> Column:
+        def hashed(texts: list[bytes]) -> list[np.ndarray]:
+            return [_gram_terms(word_hashes(text.split()), size) for text in texts]
+
+        return text_function(hashed, "ARRAY<BIGINT>")("words")
+
     cut = text_function(lambda texts: list(map(normal_words, texts)), "ARRAY<STRING>")
-    paired = text_function(lambda texts: [_pair_terms(word_hashes(text.split())) for text in texts], "ARRAY<BIGINT>")
     answered = cut(answer) if answer else F.expr("CAST(array() AS ARRAY<STRING>)")
-    n_question = "size(asked)" if answer else "size(asked) - size(asked) div 3"
+    n_answer = "size(answered)" if answer else f"IF(size(asked) < {rule.gram_words}, 0, size(asked) div 3)"
+    lengths = ", ".join(f"{rule.passage_words * 4**step}L" for step in range(16))
     items = (
         benchmark.select("item_id", cut("text").alias("asked"), answered.alias("answered"))
-        .selectExpr("CAST(item_id AS BIGINT)", "concat(asked, answered) AS words", f"{n_question} AS n_question")
-        .where(f"size(words) >= {rule.gram_words}")
-        .selectExpr("xxhash64(*) AS item", "item_id", "concat_ws(' ', words) AS words", "n_question")
+        .selectExpr("CAST(item_id AS BIGINT)", "concat(asked, answered) AS words", f"{n_answer} AS n_answer")
+        .where("size(words) > 0")
+        .selectExpr(
+            "xxhash64(*) AS item",
+            "item_id",
+            "n_answer",
+            "size(words) - n_answer AS n_question",
+            "least(greatest(n_question, n_answer), 2) AS term_words",
+            f"array_min(filter(array({lengths}), length -> length >= 4L * size(words))) AS passage_words",
+            "concat_ws(' ', words) AS words",
+        )
     )
-    return checkpoint(items.withColumn("terms", paired("words")).distinct())
+    return checkpoint(items.withColumn("terms", F.when(items.term_words == 2, terms(2)).otherwise(terms(1))).distinct())
 
 
 def _weigh(items: DataFrame, n_items: int, mean_terms: float, rule: LeakRule) -> DataFrame:
     """Give each item its `postings` of BM25 weights, and its `threshold`.
 
     Found words form runs, each with one pair fewer than words. All runs but a short question or answer
-    are at least a gram long. That gives the fewest pairs of a leak, and they score no less than the
+    are at least a gram long. That gives the fewest terms of a leak, and they score no less than the
     item's lightest ones.
     """
     counted = aggregate(
@@ -168,53 +204,71 @@ def _weigh(items: DataFrame, n_items: int, mean_terms: float, rule: LeakRule) ->
         counted.join(frequencies, "term"), ["item"], f"collect_list(struct(term, tf, {weight} AS weight)) AS postings"
     )
 
-    n_answer = "(size(terms) + 1 - n_question)"
-    fewest_words = f"least({rule.excerpt_words}, floor({rule.min_overlap} * (size(terms) + 1)))"
-    short_runs = " + ".join(f"CAST({n} BETWEEN 1 AND {rule.gram_words - 1} AS INT)" for n in ("n_question", n_answer))
-    fewest_pairs = f"greatest(1, {fewest_words} - {fewest_words} div {rule.gram_words} - ({short_runs}))"
-    per_pair = "sort_array(flatten(transform(postings, p -> array_repeat(p.weight / p.tf, CAST(p.tf AS INT)))))"
-    threshold = f"aggregate(slice({per_pair}, 1, CAST({fewest_pairs} AS INT)), 0D, (sum, weight) -> sum + weight)"
+    fewest_words = f"floor({rule.min_overlap} * (n_question + n_answer))"
+    short_runs = " + ".join(f"int({n} BETWEEN 1 AND {rule.gram_words - 1})" for n in ("n_question", "n_answer"))
+    fewest_terms = f"greatest(1, {fewest_words} - {fewest_words} div {rule.gram_words} - ({short_runs}))"
+    per_term = "sort_array(flatten(transform(postings, p -> array_repeat(p.weight / p.tf, CAST(p.tf AS INT)))))"
+    threshold = f"aggregate(slice({per_term}, 1, CAST({fewest_terms} AS INT)), 0D, (sum, weight) -> sum + weight)"
     return items.join(postings, "item").selectExpr("* EXCEPT (terms)", f"{threshold} AS threshold")
 
 
-class _Searcher:
-    """One shard of the benchmark, as the tasks hold it."""
+class _PassageIndex:
+    """The items that go by the same length of term and of passage."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table):
+        self._term_words, self._passage_words = (items[name][0].as_py() for name in ("term_words", "passage_words"))
         postings = items["postings"].combine_chunks()
         owner = pc.list_parent_indices(postings).to_numpy()
         terms, _, weights = (column.to_numpy() for column in postings.flatten().flatten())
         self._units = items["threshold"].to_numpy() / THRESHOLD
         self._index = BlockMaxIndex(terms, owner, (weights / self._units[owner]).astype(np.int64) + 1)
         self._items = list(zip(*(items[name].to_pylist() for name in ("item_id", "words", "n_question"))))
-        self._rule = rule
 
-    def leaks(self, texts: list[bytes]) -> list[list[tuple]]:
-        stride = self._rule.passage_words // 2
-        leaks = [[] for _ in texts]
-        for row, retrieved in self._retrieve(texts, stride).items():
-            words = normal_words(texts[row])
-            for item, scores in retrieved.items():
-                item_id, item_words, n_question = self._items[item]
-                passages = [words[number * stride : (number + 2) * stride + 1] for number in scores]
-                if overlap := check_overlap(item_words.split(" "), n_question, passages, self._rule):
-                    leaks[row].append((item_id, max(scores.values()) * self._units[item], *overlap))
-        return leaks
-
-    def _retrieve(self, texts: list[bytes], stride: int) -> dict[int, dict[int, dict[int, int]]]:
-        """The scores that reach their threshold, by row, item and the passage's number in its text."""
-        terms = [_pair_terms(word_hashes(normal_words(text))) for text in texts]
-        sizes = np.array(list(map(len, terms)), np.int64)
-        starts, first_passages = offsets(sizes), offsets(sizes // stride + 1)
-        at, term = self._index.find(np.concatenate([np.empty(0, np.int64), *terms]))
-        row = np.searchsorted(starts, at, side="right") - 1
-        half = (at - starts[row]) // stride
-
-        n_terms = len(self._index.terms)
-        passages = first_passages[row] + np.stack([half, np.maximum(half - 1, 0)])
+    def retrieve(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, slice, tuple, float]]:
+        """For texts whose words lie end to end from their `starts`: each text, passage, item and sufficient score."""
+        stride, n_terms = self._passage_words // 2, len(self._index.terms.keys)
+        first_passages = offsets(np.diff(starts) // stride + 1)
+        row, at, term = _find_grams(self._index.terms, hashes, starts, self._term_words)
+        passages = first_passages[row] + np.stack([at // stride, np.maximum(at // stride - 1, 0)])
         queries = np.divmod(distinct((passages * n_terms + term).ravel()), n_terms)
-        retrieved = defaultdict(lambda: defaultdict(dict))
-        for passage, item, score in self._index.search(*queries):
+        for passage, item, score in sorted(self._index.search(*queries)):
             owner = np.searchsorted(first_passages, passage, side="right") - 1
-            retrieved[owner][item][passage - first_passages[owner]] = score
-        return retrieved
+            first = (passage - first_passages[owner]) * stride
+            yield owner, slice(first, first + self._passage_words), self._items[item], score * self._units[item]
+
+
+class _Searcher:
+    """One shard of the benchmark, as the tasks hold it."""
+
+    def __init__(self, items: pa.Table, rule: LeakRule):
+        kinds = items.group_by(["term_words", "passage_words"]).aggregate([])
+        alike = ((pc.field("term_words") == a) & (pc.field("passage_words") == b) for a, b in zip(*kinds.columns))
+        self._indexes = [_PassageIndex(items.filter(kind)) for kind in alike]
+        hashed = (word_hashes(item.split(" ")) for item in items["words"].to_pylist())
+        excerpts = (_gram_terms(hashes, rule.excerpt_words) for hashes in hashed)
+        self._excerpts = KeySet(np.concatenate([np.empty(0, np.int64), *excerpts]))
+        self._rule = rule
+
+    def findings(self, texts: list[bytes]) -> list[tuple[list[tuple], list[int]]]:
+        """Each text's leaks, and the words at which its excerpts begin."""
+        hashed = [word_hashes(normal_words(text)) for text in texts]
+        hashes, starts = np.concatenate([np.empty(0, np.uint64), *hashed]), offsets(list(map(len, hashed)))
+        leaks, words = [{} for _ in texts], {}
+        for index in self._indexes:
+            for row, passage, item, score in sorted(index.retrieve(hashes, starts), key=lambda hit: -hit[-1]):
+                if item not in leaks[row]:
+                    item_id, item_words, n_question = item
+                    words[row] = words.get(row) or normal_words(texts[row])
+                    if overlap := check_overlap(item_words.split(" "), n_question, words[row][passage], self._rule):
+                        leaks[row][item] = (item_id, score, *overlap)
+        row, at, _ = _find_grams(self._excerpts, hashes, starts, self._rule.excerpt_words)
+        excerpts = np.split(at, np.searchsorted(row, np.arange(1, len(texts))))
+        return [(list(found.values()), begun.tolist()) for found, begun in zip(leaks, excerpts)]
+
+
+def _find_grams(known: KeySet, hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """For each known run of so many words within one text: that text, the run's first word in it, and its number."""
+    at, number = known.find(_gram_terms(hashes, size))
+    row = np.searchsorted(starts, at, side="right") - 1
+    within = at + size <= starts[row + 1]
+    return row[within], (at - starts[row])[within], number[within]

@@ -6,23 +6,19 @@ scaled so that every item's threshold is `THRESHOLD`, which makes all bounds exa
 
 import numpy as np
 
-from dwellwatch.llm.batches import offsets, run_starts
+from dwellwatch.llm.batches import KeySet, offsets, run_starts
 
 THRESHOLD = 2**32
 
-_FILTER_BITS = 22
-
 
 class BlockMaxIndex:
     """Postings `(term, item, weight)`, with items numbered from 0. Each list ends with the item `end`."""
 
     def __init__(self, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, block_size: int = 16):
-        self.terms, term = np.unique(terms, return_inverse=True)
-        self._occupied = np.zeros(2**_FILTER_BITS, bool)
-        self._occupied[self.terms % 2**_FILTER_BITS] = True
-
+        self.terms = KeySet(terms)
+        _, term = self.terms.find(terms)
         self._end = int(items.max(initial=0)) + 1
-        everyone = np.arange(len(self.terms))
+        everyone = np.arange(len(self.terms.keys))
         keys = np.concatenate([self._key(term, items), self._key(everyone, self._end)])
         order = np.argsort(keys)
         self._keys, self._weights = keys[order], np.concatenate([weights, np.zeros_like(everyone)])[order]
@@ -35,13 +31,6 @@ class BlockMaxIndex:
         self._block_max = np.maximum.reduceat(self._weights, blocks)
         self._block_keys, self._block_last = self._keys[last], self._items[last]
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these hashes are indexed, and under what number."""
-        at = np.flatnonzero(self._occupied[terms & (2**_FILTER_BITS - 1)])
-        number = np.searchsorted(self.terms[:-1], terms[at])
-        known = self.terms[number] == terms[at]
-        return at[known], number[known]
-
     def search(self, query: np.ndarray, term: np.ndarray) -> list[tuple[int, int, int]]:
         """Every `(query, item, score)` that reaches the threshold, given each query's distinct term numbers."""
         found, at = [], self._first[term]

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from dwellwatch.llm.decontamination import LeakRule, check_overlap, drop_contaminated, find_leaks, normal_words
+from dwellwatch.llm.decontamination import LeakRule, drop_contaminated, find_leaks, normal_words
 from dwellwatch.llm.wand import THRESHOLD, BlockMaxIndex
 from tests.llm.texts import ODD_TEXTS, documents, listed, prose, table, with_clashes
 
@@ -33,24 +33,65 @@ def test_the_search_returns_exactly_the_scores_that_reach_the_threshold(block_si
     assert sorted(index.search(*np.nonzero(asked))) == expected
 
 
-@pytest.mark.parametrize("shard_words", [10**6, 500])
-def test_retrieval_loses_nothing_that_the_check_accepts(spark, shard_words):
+def leaks_by_definition(item: list[str], text: list[str], passage_words: int) -> bool:
+    """Try every passage, and look for every run of the item in it as a string."""
+    n_question = len(item) if len(item) < 5 else len(item) - len(item) // 3
+    parts = [part for part in (range(n_question), range(n_question, len(item))) if part]
+    runs = [range(at, at + 5) for at in range(len(item) - 4)] + [part for part in parts if len(part) < 5]
+    while passage_words < 4 * len(item):
+        passage_words *= 4
+    for first in range(0, len(text), passage_words // 2):
+        passage = f" {' '.join(text[first : first + passage_words])} "
+        found = {at for run in runs if f" {' '.join(item[run.start : run.stop])} " in passage for at in run}
+        if all(5 * len(found.intersection(part)) >= 4 * len(part) for part in parts):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("shard_words, passage_words", [(10**6, 256), (500, 16)])
+def test_leaks_and_excerpts_equal_those_of_trying_every_item_on_every_passage(spark, shard_words, passage_words):
     rng = random.Random(1)
-    items = [prose(seed, rng.randint(5, 60)).split() for seed in range(30)] + [["la", "di"] * 9, prose(50, 300).split()]
+    items = [prose(seed, size).split() for seed, size in enumerate([*range(1, 16), *range(16, 90, 5), 300])]
+    items += [["la", "di"] * 9, items[20][5:] + items[21]]
 
     def damaged(item: list[str]) -> str:
-        excerpt = item[rng.choice([0, 0, 2]) :][: rng.choice([12, 13, 20, 60])]
-        return " ".join("oops" if rng.random() < 0.06 else word for word in excerpt)
+        excerpt = item[rng.choice([0, 0, 2]) :][: rng.choice([13, 20, 999, 999, 999])]
+        return " ".join(rng.choices([word, "oops", f"{word} {prose(77, 40)}"], [50, 1, 0.3])[0] for word in excerpt)
 
-    def leaks_into(text: str, item: list[str]) -> tuple | None:
-        return check_overlap(item, len(item) - len(item) // 3, [text.split()], LeakRule())
+    def in_excerpts(text: list[str]) -> int:
+        return len({at + n for at in range(len(text)) if tuple(text[at : at + 13]) in excerpts for n in range(13)})
 
     seeds = range(100, 300)
-    texts = [f"{prose(n, rng.randint(0, 300))} {damaged(rng.choice(items))} {prose(n + 500, 70)}" for n in seeds]
-    expected = [[n for n, item in enumerate(items) if leaks_into(text, item)] for text in texts]
-    assert 50 < sum(map(len, expected)) < 180
-    found = leaks_of(spark, texts, table(spark, ITEMS, enumerate(map(" ".join, items))), shard_words=shard_words)
-    assert [[leak["item_id"] for leak in leaks] for leaks in found] == expected
+    texts = [f"{prose(n, rng.randint(0, 300))} {damaged(rng.choice(items))} {prose(n + 500, n % 9)}" for n in seeds]
+    texts += texts[:9]
+    excerpts = {tuple(item[at : at + 13]) for item in items for at in range(len(item) - 12)}
+    expected = [
+        (doc, [n for n, item in enumerate(items) if leaks_by_definition(item, text, passage_words)], in_excerpts(text))
+        for doc, text in enumerate(map(str.split, texts))
+    ]
+    assert 50 < sum(len(leaks) for _, leaks, _ in expected) < 180
+    benchmark, rule = table(spark, ITEMS, enumerate(map(" ".join, items))), LeakRule(passage_words=passage_words)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, rule=rule, shard_words=shard_words)
+    assert listed(found, "doc_id", "leaks.item_id", "excerpt_words") == expected
+
+
+def test_stock_phrases_and_a_shared_instruction_are_no_leak(spark):
+    instruction = "Read the following question with care and then answer it in a single short sentence only:"
+    history = "Which of the following is to make the president of the United States sign at the end of the day?"
+    items = [(-1, history, prose(1, 12))]
+    items += [(n, f"{instruction} {prose(n, 4)}", prose(n + 5000, 6)) for n in range(2, 2002)]
+    benchmark = table(spark, f"{ITEMS}, solution STRING", items)
+    cake = "Which of the following is cake? Say at the end of the day. The president of the United States likes pie."
+    texts = documents(spark, enumerate([cake, f"{instruction} Is it raining?", " ".join(items[7][1:])]))
+    found = listed(find_leaks(texts, benchmark, "solution"), "doc_id", "leaks.item_id", "excerpt_words")
+    assert found == [(0, [], 0), (1, [], 16), (2, [items[7][0]], 26)]
+
+
+def test_the_shortest_items_are_found_if_they_stand_whole(spark):
+    texts = ["Q: Capital of Zorblat? A: Quux.", "Capital of Zorblat? No idea.", "Quux, Zorblat capital", "Grib is flob"]
+    benchmark = table(spark, f"{ITEMS}, solution STRING", [(1, "Capital of Zorblat?", "Quux"), (2, "grib", "flob")])
+    found = leaks_of(spark, texts, benchmark, answer="solution")
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[1], [], [], [2]]
 
 
 def test_a_short_item_needs_its_question_and_its_answer(spark):
@@ -79,7 +120,7 @@ def test_an_item_without_spaces_is_found_within_a_sentence(spark):
 
 def test_odd_rows(spark):
     item = prose(1, 30)
-    odd_items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "two words")]
+    odd_items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "?!"), (6, "words two")]
     benchmark = table(spark, ITEMS, odd_items)
     rows = [*enumerate(ODD_TEXTS), (20, f"{prose(2, 200_000)} {item}"), (None, item), (None, item)]
     frame = with_clashes(documents(spark, rows), "leaks")
