@@ -8,13 +8,14 @@ Prefix sums of the turns' tokens place each turn on a grid whose cells fill the
 system turn and the history. The turns that end in a cell form a window. One that begins too far
 before the cell gets a window of its own.
 
-The texts are shuffled once, by conversation and slice of turn numbers, so a very long conversation
-is spread over many tasks. Each slice hands the system turn and its last turns on to the next.
+The texts are shuffled once, by conversation and slice of turn numbers, so a very long conversation is
+spread over many tasks. The totals of earlier slices make the prefix sums those of the whole conversation,
+so slicing changes no window. Only the windows at the seams between slices are shuffled again.
 """
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.sql import EARLIER, SO_FAR, WHOLE, aggregate, literal, over
+from dwellwatch.functions.sql import EARLIER, WHOLE, aggregate, literal, over
 
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ASST]", "</s>")}
@@ -27,6 +28,8 @@ _MARKER_TOKENS = 2
 _MARKER_TAIL = r"(?=\\*/?(?:s>|(?:SYS|INST|ASST|ROLE|TURN)\]))"
 _TURN = literal(r"(?s)(?:\[ROLE\](.*?)\[/ROLE\]|\[(?:SYS|INST|ASST)\])(.*?)(?:</s>|\[/(?:SYS|INST|TURN)\])")
 _SLICE = ("conv", "slice")
+_WINDOW = ("conv", "cell", "alone")
+_SHARED = tuple(f"first({name}) AS {name}" for name in ("n_places", "system", "fixed_tokens"))
 
 
 def escaped(text: str) -> str:
@@ -49,59 +52,90 @@ def format_conversations(
 
     Its columns are `conv_id`, `first_turn` (the place of its first new turn, from 0), `n_turns` (its
     new turns), `n_repeated` (the turns before them), `is_last`, `n_tokens`, `over_budget`, `text` and
-    `loss_spans`. Every turn is new in exactly one window, and a window also ends at each multiple of
-    `slice_turns`. Later windows repeat an opening system turn, and as many last turns of the window
-    or slice before as fit into `history` tokens. The loss spans (`start` from 0 and `length`, in code
+    `loss_spans`. Every turn is new in exactly one window. Only the order of the turn numbers matters, and
+    `slice_turns` of them share a task. Later windows repeat an opening system turn, and as many last turns
+    of the window before as fit into `history` tokens. The loss spans (`start` from 0 and `length`, in code
     points) cover the new assistant texts only, so no target is learnt twice. `tokens` is a SQL
     expression for a text's tokens, such as a column of exact counts.
 
     Turns are never cut. A window is `over_budget` only if it holds one new turn that does not fit, or
     if the system turn takes over three quarters of the budget. Null texts and roles are empty. Null
-    turn numbers form a last slice. Ties are ordered by role and text, and a repeated row is a further
+    turn numbers come last. Ties are ordered by role and text, and a repeated row is a further
     turn. Rows with a null `conv_id` form one conversation. Other columns are ignored; no rows give no rows.
     """
     if budget < 4 or history < 0:
         raise ValueError("the budget must be at least 4 tokens, and the history cannot be negative")
     room = f"greatest({budget} - fixed_tokens, {budget // 4})"
     placed = (
-        _with_context(_numbered_turns(conversations, tokens, slice_turns), history)
+        _numbered_turns(conversations, tokens, slice_turns)
         .selectExpr("*", f"{room} AS room", f"{room} - least({history}, {room} div 2) AS stride")
         .selectExpr("*", "(greatest(start + tokens - room, 0) + stride - 1) div stride AS cell")
         .selectExpr("*", "cell > 0 AND start < cell * stride AS alone")
     )
-    spans = aggregate(
-        placed,
-        (*_SLICE, "cell", "alone"),
-        "sort_array(collect_list(struct(place, start, char_start, block))) AS turns",
-        "min(place) AS first_turn",
-        "max(start + tokens) AS span_end",
-        *(f"first({name}) AS {name}" for name in ("n_places", "system", "fixed_tokens", "handed")),
-    )
+    spans = _pieces(placed).where("is_whole AND before IS NOT NULL").drop("is_whole")
     fitting = f"""filter(before, t -> (t.place > 0 OR system IS NULL)
         AND t.start >= greatest(turns[0].start - {history}, fixed_tokens + span_end - {budget}))"""
-    windows = spans.selectExpr(
-        "*", f"coalesce(lag(turns) {over(_SLICE, ['first_turn'])}, handed, array()) AS before"
-    ).selectExpr("*", f"concat({fitting}, turns) AS shown", "first_turn > 0 AND system IS NOT NULL AS repeats_system")
+    windows = spans.unionByName(_across_seams(placed)).selectExpr(
+        "*", f"concat({fitting}, turns) AS shown", "first_turn > 0 AND system IS NOT NULL AS repeats_system"
+    )
     return _render(windows, budget, loss_on_end_marker)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
-    """Add what each window's `text` says: its new `turns` (`role, text`), and the `targets` under its loss spans."""
+    """Add what each window's `text` says: its new `turns` (`role, text`), and the `targets` under its loss spans.
+
+    Columns of these two names are replaced, and all other columns and all rows stay. A null text gives null turns.
+    """
     roles = " ".join(f"WHEN startswith(block, '{opener}') THEN '{role}'" for role, (opener, _) in MARKERS.items())
     role = f"CASE {roles} ELSE {unescaped(f'regexp_extract(block, {_TURN}, 1)')} END"
     blocks = f"filter(regexp_extract_all(text, {_TURN}, 0), (block, place) -> place >= n_repeated)"
     turn = f"struct({role} AS role, {unescaped(f'regexp_extract(block, {_TURN}, 2)')} AS text)"
-    return windows.selectExpr(
+    return windows.drop("turns", "targets").selectExpr(
         "*",
         f"transform({blocks}, block -> {turn}) AS turns",
         f"transform(loss_spans, span -> {unescaped('substr(text, span.start + 1, span.length)')}) AS targets",
     )
 
 
+def conversation_digests(windows: DataFrame) -> DataFrame:
+    """Per conversation, counts and SHA-256 digests of the turns and targets that are read back from its windows.
+
+    Comparing them with the source's proves that formatting lost, changed and doubled nothing. A conversation
+    of one window is digested where it is. SHA-256 cannot be computed in parts, so this step, unlike the
+    formatting, gathers the texts of any other in one row. Other columns are ignored; no rows give no rows.
+    """
+    texts = read_back(windows).selectExpr(
+        "conv_id",
+        "first_turn",
+        "size(turns) AS n_turns",
+        "length(text) AS n_chars",
+        "first_turn = 0 AND is_last AS is_whole",
+        r"concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n')) AS said",
+        "concat_ws('', targets) AS learnt",
+    )
+
+    def digest(text: str) -> str:
+        part = f"struct(first_turn, if(is_whole, sha2({text}, 256), {text}) AS part)"
+        joined = f"concat_ws('', sort_array(collect_list({part})).part)"
+        return f"if(bool_and(is_whole), {joined}, sha2({joined}, 256))"
+
+    return aggregate(
+        texts,
+        ["conv_id"],
+        "sum(n_turns) AS n_turns",
+        f"{digest('said')} AS turns_sha256",
+        "sum(length(learnt)) AS loss_chars",
+        f"{digest('learnt')} AS loss_sha256",
+        "sum(n_chars) AS formatted_chars",
+        "count(*) AS n_windows",
+    )
+
+
 def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) -> DataFrame:
-    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it in its slice.
+    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it.
 
-    The id is wrapped in a struct, so that null joins like a value.
+    Tokens are counted from the end of the conversation's `system` block. `fixed_tokens` is what that and the
+    begin marker take of every window. The id is wrapped in a struct, so that null joins like a value.
     """
     open_role, close_role, close_turn = OTHER_MARKERS
     known = " ".join(f"WHEN '{role}' THEN '{first}' || body || '{last}'" for role, (first, last) in MARKERS.items())
@@ -114,50 +148,64 @@ def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) ->
         "coalesce(text, '') AS text",
         f"{_MARKER_TOKENS}L + greatest({tokens}, 0) AS tokens",
     )
-    layout = aggregate(turns, _SLICE, "count(*) AS places").selectExpr(
+    turns = turns.repartition(*_SLICE).selectExpr("*", f"{escaped('text')} AS body", f"{block} AS block")
+    order = ("turn IS NULL", "turn", "role", "text", "tokens")
+    # Only a system turn's text is wanted, so only that has to take part in the order.
+    opening = "turn IS NULL, turn, role, IF(role = 'system', struct(text, tokens, block), NULL) AS system"
+    sums = {"places": "1", "tokens": "tokens", "chars": "length(block)"}
+    totals = (f"sum({term}) AS slice_{name}" for name, term in sums.items())
+    earlier, whole = over(["conv"], ["slice"], EARLIER), over(["conv"], ["slice"], WHOLE)
+    layout = aggregate(turns, _SLICE, *totals, f"min(struct({opening})).system AS opening").selectExpr(
         *_SLICE,
-        f"coalesce(sum(places) {over(['conv'], ['slice'], EARLIER)}, 0) AS places_before",
-        f"sum(places) {over(['conv'], ['slice'], WHOLE)} AS n_places",
-        f"lead(slice) {over(['conv'], ['slice'])} AS next_slice",
+        "slice_places",
+        *(f"coalesce(sum(slice_{name}) {earlier}, 0) AS {name}_before" for name in sums),
+        f"sum(slice_places) {whole} AS n_places",
+        f"first(opening.block) {whole} AS system",
+        f"1 + coalesce(first(opening.tokens) {whole}, 0) AS fixed_tokens",
     )
-    order = ("turn NULLS LAST", "role", "text", "tokens")
-    earlier, whole = over(_SLICE, order, EARLIER), over(_SLICE, order, WHOLE)
-    return (
-        turns.repartition(*_SLICE)
-        .join(layout, list(_SLICE))
-        .selectExpr("*", f"{escaped('text')} AS body")
-        .selectExpr("*", f"{block} AS block")
-        .selectExpr(
-            "* EXCEPT (turn, role, text, body)",
-            f"places_before + count(*) {earlier} AS place",
-            f"coalesce(sum(tokens) {earlier}, 0) AS start",
-            f"coalesce(sum(length(block)) {earlier}, 0) AS char_start",
-            f"sum(tokens) {whole} AS slice_tokens",
-            f"sum(length(block)) {whole} AS slice_chars",
-            f"first(if(places_before = 0 AND role = 'system', struct(block, tokens), NULL)) {whole} AS opening",
-        )
+    within = over(_SLICE, order, EARLIER)
+    before = {name: f"{name}_before + coalesce(sum({term}) {within}, 0)" for name, term in sums.items()}
+    return turns.join(layout, list(_SLICE)).selectExpr(
+        "* EXCEPT (turn, role, text, body)",
+        f"{before['places']} AS place",
+        f"{before['tokens']} + 1 - fixed_tokens AS start",
+        f"{before['chars']} AS char_start",
     )
 
 
-def _with_context(turns: DataFrame, history: int) -> DataFrame:
-    """Add the conversation's `system` block, and the last turns that the slice before has `handed` on.
+def _pieces(placed: DataFrame) -> DataFrame:
+    """The `turns` that each slice has of each window. A piece that touches no seam `is_whole`.
 
-    `fixed_tokens` is what the system turn and the begin marker take of every window. Tokens are now
-    counted from the end of the system turn, and handed turns start below zero.
+    `before` are the turns of the window before, and null if that may reach into another slice.
     """
-    last_turn = "struct(place, start - slice_tokens AS start, char_start - slice_chars AS char_start, block)"
-    handed = aggregate(
-        turns.where("next_slice IS NOT NULL"),
-        (*_SLICE, "next_slice"),
-        "first(opening) AS opening",
-        f"sort_array(collect_list({last_turn}) FILTER (WHERE slice_tokens - start <= {history})) AS handed",
-    ).selectExpr("*", f"first(opening) {over(['conv'], ['slice'], SO_FAR)} AS inherited")
-    handed = handed.selectExpr("conv", "next_slice AS slice", "handed", "inherited")
-    return turns.join(handed, list(_SLICE), "left").selectExpr(
-        "* EXCEPT (start)",
-        "start - coalesce(opening.tokens, 0) AS start",
-        "coalesce(opening, inherited).block AS system",
-        "1 + coalesce(opening.tokens, inherited.tokens, 0) AS fixed_tokens",
+    at_seam = "place = nullif(places_before, 0) OR place + 1 = nullif(places_before + slice_places, n_places)"
+    pieces = aggregate(
+        placed,
+        (*_WINDOW, "slice"),
+        "sort_array(collect_list(struct(place, start, char_start, block))) AS turns",
+        "min(place) AS first_turn",
+        "max(start + tokens) AS span_end",
+        f"count_if({at_seam}) = 0 AS is_whole",
+        *_SHARED,
+    )
+    before = f"IF(first_turn = 0, array(), lag(IF(is_whole, turns, NULL)) {over(_SLICE, ['first_turn'])}) AS before"
+    return pieces.selectExpr("* EXCEPT (slice)", before)
+
+
+def _across_seams(placed: DataFrame) -> DataFrame:
+    """The windows that one slice cannot finish: their pieces put together, and joined with the window before."""
+    spans = aggregate(
+        _pieces(placed.where("slice_places < n_places")).where("NOT is_whole OR before IS NULL"),
+        _WINDOW,
+        "sort_array(flatten(collect_list(turns))) AS turns",
+        "min(first_turn) AS first_turn",
+        "max(span_end) AS span_end",
+        "min_by(before, first_turn) AS before",
+        *_SHARED,
+    )
+    ends = spans.selectExpr("conv", "first_turn + size(turns) AS first_turn", "turns AS handed")
+    return spans.join(ends, ["conv", "first_turn"], "left").selectExpr(
+        "* EXCEPT (before, handed)", "coalesce(before, handed) AS before"
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellwatch.functions.sql import literal
 from dwellwatch.llm import (
+    chat,
     classifier,
     collocations,
     decontamination,
@@ -100,8 +101,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256")
 
 
+def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation formatted as training windows, and digests of the turns and targets read back from them."""
+    return chat.conversation_digests(chat.format_conversations(read_table(spark, folder, "conversations")))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and how much of them at most."""
+    """Whether each document holds benchmark items, which ones, how much of them at most, and its words in excerpts."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     measures = ("score", "question_overlap", "answer_overlap")
     return decontamination.find_leaks(documents, read_table(spark, folder, "benchmark")).selectExpr(
@@ -110,6 +116,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         "CAST(size(leaks) AS BIGINT) AS n_items",
         "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS items",
         *(f"coalesce(array_max(leaks.{name}), 0D) AS {name}" for name in measures),
+        "excerpt_words",
     )
 
 

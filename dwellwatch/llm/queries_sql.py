@@ -72,6 +72,22 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id"""
 
 
+def digests_of(conversations: str) -> str:
+    """The digests of each conversation's turns and assistant texts, straight from its rows."""
+    return f"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {conversations}),
+joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learnt
+    FROM turns GROUP BY conv_id)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learnt) AS loss_chars, sha256(learnt) AS loss_sha256
+FROM joined"""
+
+
+CHAT_DIGESTS = digests_of("conversations")
+
+
 def variants_of(occurrences: str) -> str:
     """The spelling groups of a table with a row per occurrence of a `word`."""
     return f"""

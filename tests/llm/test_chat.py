@@ -24,11 +24,6 @@ def test_windows_worked_by_hand(spark):
         (4, 2, 41, "<s>[SYS]S[/SYS][INST]u1[/INST][ASST]a1</s>[INST]u2[/INST]", ["a1"]),
         (6, 2, 31, "<s>[SYS]S[/SYS][INST]u2[/INST][ASST]a2</s>", ["a2"]),
     ]
-    sliced = format_conversations(turns, budget=41, history=10, tokens="8", slice_turns=3)
-    assert listed(sliced.where("first_turn > 0"), "first_turn", "text") == [
-        (3, "<s>[SYS]S[/SYS][INST]u1[/INST][ASST]a1</s>[INST]u2[/INST]"),
-        (6, "<s>[SYS]S[/SYS][INST]u2[/INST][ASST]a2</s>"),
-    ]
     masked = read_back(format_conversations(turns, budget=31, history=10, tokens="8", loss_on_end_marker=True))
     assert listed(masked.where("first_turn BETWEEN 3 AND 4"), "first_turn", "text", "targets") == [
         (3, "<s>[SYS]S[/SYS][ASST]a0</s>[INST]u1[/INST]", []),
@@ -73,6 +68,45 @@ def test_every_turn_and_target_comes_back_once_within_the_budget(turns, said, sl
                 assert not window.over_budget or (window.n_turns, window.n_repeated) == (1, 1)
 
 
+def plain_windows(turns: list[tuple[str, str]], budget: int, history: int) -> list[tuple[int, int, int, int]]:
+    """Each window's first turn and its numbers of new turns, repeated turns and tokens, walking turn by turn."""
+    sizes = [len(text) + 2 for _, text in turns]
+    opening = int(turns[0][0] == "system")
+    fixed = 1 + opening * sizes[0]
+    room = max(budget - fixed, budget // 4)
+    stride = room - min(history, room // 2)
+    spans, reach, used, is_closed = [list(range(opening))], room, 0, False
+    for place in range(opening, len(turns)):
+        begins, used = used, used + sizes[place]
+        if spans[-1] and (used > reach or is_closed):
+            spans.append([])
+        while used > reach:
+            reach += stride
+        spans[-1].append(place)
+        is_closed = begins < reach - room
+    windows = []
+    for before, span in zip([[], *spans], spans):
+        n_tokens, repeated = (fixed if before else 1) + sum(sizes[place] for place in span), []
+        for place in reversed(before):
+            if place < opening or sum(repeated) + sizes[place] > min(history, budget - n_tokens):
+                break
+            repeated.append(sizes[place])
+        windows.append((span[0], len(span), len(repeated) + opening * bool(before), n_tokens + sum(repeated)))
+    return windows
+
+
+def test_windows_equal_a_plain_walk_for_any_slices_and_turn_numbers(turns, said, pool):
+    def formatted(slice_turns: int, renumbered: str) -> list[tuple]:
+        rows = turns.selectExpr("conv_id", f"{renumbered} AS turn", "role", "text")
+        windows = format_conversations(rows, 200, 40, "length(text)", slice_turns=slice_turns)
+        return listed(windows, "conv_id", "first_turn", "n_turns", "n_repeated", "n_tokens", "text", "loss_spans")
+
+    whole, *others = pool.map(formatted, [4096, 1, 61, 4096], ["turn", "turn", "turn", "4095 + turn * abs(turn)"])
+    assert all(other == whole for other in others)
+    expected = [(conv, *window) for conv in said for window in plain_windows(said[conv], 200, 40)]
+    assert sorted(window[:5] for window in whole) == expected
+
+
 def test_the_texts_are_read_and_shuffled_once(spark, turns, tmp_path, capsys):
     turns.write.parquet(f"{tmp_path}/turns")
     windows = format_conversations(spark.read.parquet(f"{tmp_path}/turns"), slice_turns=50)
@@ -85,9 +119,10 @@ def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     rows += [(None, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)] + [(2, 0, "assistant", long)]
-    windows = read_back(format_conversations(with_clashes(table(spark, TURNS, rows), "block", "conv")))
-    tied, last, huge, odd = listed(windows, "conv_id", "first_turn", "turns", "targets", "over_budget")
-    ordered = [tuple(turn.values()) for turn in tied[2] + last[2]]
+    formatted = format_conversations(with_clashes(table(spark, TURNS, rows), "block", "conv"))
+    windows = read_back(with_clashes(formatted, "turns", "targets"))
+    tied, huge, odd = listed(windows, "conv_id", "first_turn", "turns", "targets", "over_budget")
+    ordered = [tuple(turn.values()) for turn in tied[2]]
     assert ordered == [*[("user", "a")] * 2, ("user", "b"), ("", ""), ("user", "last")]
     assert huge[3:] == ([long], True)
     assert odd[3] == [text or "" for text in ODD_TEXTS]
