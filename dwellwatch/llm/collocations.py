@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.sql import aggregate, over
 from dwellwatch.llm.batches import mix, offsets, run_starts, text_chunks, word_hashes
+from dwellwatch.llm.crowds import Crowds, marks_of
 from dwellwatch.llm.multikey import Suffixes, frequent_prefixes
 from dwellwatch.session import parallelism
 from dwellwatch.sources.scratch import checkpoint
@@ -38,8 +39,6 @@ _FOLDED = bytes.maketrans(
 )
 # The sample holds this many suffixes of a full route. A beginning with a quarter of that is crowded.
 _SAMPLED_PER_ROUTE = 64
-# Crowded beginnings are marked in a bitmap of this size. A false mark only spreads a count further.
-_MARK_BITS = 2**26
 _PARCEL = "route BIGINT, lang STRING, words BINARY, lengths ARRAY<TINYINT>, times ARRAY<INT>, n_spread ARRAY<TINYINT>"
 
 
@@ -144,20 +143,14 @@ class _Text:
                 by_language[lang].append(text)
             yield from (text for pair in by_language.items() if (text := cls(*pair, max_words)).tokens.size)
 
-    @property
-    def marks(self) -> np.ndarray:
-        """The bit that stands for each beginning of each suffix."""
-        return (self.hashes >> 32).astype(np.int32) & (_MARK_BITS - 1)
-
 
 @dataclass(frozen=True)
 class _Routing:
-    """The number of routes, and the bitmap of crowded beginnings as its 64-bit `cells` that have `bits` set."""
+    """The number of routes, and the beginnings that are too `crowded` for one."""
 
     max_words: int
     n_routes: int
-    cells: np.ndarray
-    bits: np.ndarray
+    crowded: Crowds
 
     @classmethod
     def measure(cls, texts: DataFrame, max_words: int, route_suffixes: int) -> "_Routing":
@@ -166,17 +159,13 @@ class _Routing:
         tallies = checkpoint(aggregate(sample, ["mark"], "count(*) AS times", "count_if(is_word) AS n_suffixes"))
         (n_sampled,) = tallies.selectExpr("coalesce(sum(n_suffixes), 0)").first()
         n_routes = max(math.ceil(n_sampled / rate / route_suffixes), parallelism(texts.sparkSession))
-        crowded = tallies.where(f"times >= {rate * route_suffixes / 4}")
-        bitmap = aggregate(crowded, ["mark div 64"], "bit_or(shiftleft(1L, mark % 64))").toArrow()
-        return cls(max_words, n_routes, *(column.to_numpy() for column in bitmap.columns))
+        return cls(max_words, n_routes, Crowds.of(tallies.where(f"times >= {rate * route_suffixes / 4}")))
 
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per chunk, language and route, with each of its suffixes once and how often it was found."""
-        bitmap = np.zeros(_MARK_BITS // 64, "<i8")
-        bitmap[self.cells] = self.bits
+        is_crowded = self.crowded.tester()
         for text in _Text.each(batches, self.max_words):
-            marks = text.marks
-            crowded = (bitmap.view(np.uint8)[marks >> 3] >> (marks & 7) & 1 > 0) & (text.tokens >= 0)
+            crowded = is_crowded(text.hashes) & (text.tokens >= 0)
             n_spread = np.logical_and.accumulate(crowded).sum(axis=0, dtype=np.int8)
             lengths = (text.tokens >= 0).sum(axis=0, dtype=np.int8)
             leading = np.take_along_axis(text.hashes, np.minimum(n_spread, lengths - 1)[None], axis=0)[0]
@@ -201,7 +190,7 @@ def _sample(max_words: int, rate: float, batches: Iterator[pa.RecordBatch]) -> I
     for text in _Text.each(batches, max_words):
         drawn = np.flatnonzero(rng.random(text.tokens.shape[1]) < rate)
         depth, suffix = np.nonzero(text.tokens[:, drawn] >= 0)
-        yield pa.record_batch([text.marks[depth, drawn[suffix]], depth == 0], ["mark", "is_word"])
+        yield pa.record_batch([marks_of(text.hashes[depth, drawn[suffix]]), depth == 0], ["mark", "is_word"])
 
 
 def _route_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:

@@ -8,8 +8,9 @@
 3. Where the stretches of an anchor differ, as at the ends of a repeat, their windows are digested
    one by one. The earliest place of each digest is its original, and all others are repeats.
 
-A passage that a third of the corpus shares is no hot key: each chunk of texts sends one row to an
-anchor, and digests of windows are reduced to their earliest place before they are shuffled.
+A passage that a third of the corpus shares is no hot key. A sample of the texts tells which anchors are
+crowded, and their stretches skip step 2, so no anchor gathers more than some ten thousand rows. Step 3
+reduces digests to their earliest place before it shuffles them. The sample decides no result.
 """
 
 import re
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 from dwellwatch.functions.sql import aggregate, over
 from dwellwatch.llm.batches import distinct, mix, offsets, run_starts, text_chunks, word_hashes
 from dwellwatch.llm.corpus import DOCUMENT_KEY, KEYED
+from dwellwatch.llm.crowds import Crowds, marks_of
 from dwellwatch.llm.recompression import window_anchors
 from dwellwatch.sources.scratch import checkpoint
 
@@ -38,6 +40,8 @@ _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _NO_ANCHOR, _NO_WINDOW = -1, -2
 # A stretch of windows travels as one number: its first window, shifted, and how many there are.
 _STRETCH_BITS = 32
+# An anchor of this many stretches is crowded, and the sample is sized to hold it so many times.
+_CROWD, _CROWD_IN_SAMPLE = 8192, 8
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -72,7 +76,8 @@ def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
     rows = documents.select(*map(F.expr, KEYED), "text", F.struct("*").dropFields("text").alias("rest"))
 
     columns = "doc BIGINT, version BIGINT, stretch BIGINT, repeats BOOLEAN, anchor BIGINT, digest BINARY"
-    candidates = checkpoint(_judge_stretches(rows.drop("rest").mapInArrow(partial(_stretches, window), columns)))
+    stretches = rows.drop("rest").mapInArrow(partial(_stretches, window, _crowded_anchors(rows, window)), columns)
+    candidates = checkpoint(_judge_stretches(stretches))
 
     # Both later steps take all columns of this join, so that Spark shuffles the texts only once.
     located = rows.join(candidates.hint("merge"), _KEY, "left")
@@ -85,6 +90,14 @@ def _cut_repeats(documents: DataFrame, window: int) -> DataFrame:
     return located.join(originals.hint("merge"), _KEY, "left").mapInArrow(partial(_cut, window), result)
 
 
+def _crowded_anchors(rows: DataFrame, window: int) -> Crowds:
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch([marks_of(anchors)], ["mark"]) for _, anchors, _ in _anchored(window, batches))
+
+    sample = rows.drop("rest").sample(_CROWD_IN_SAMPLE / _CROWD, seed=0).mapInArrow(marks, "mark INT")
+    return Crowds.of(aggregate(sample, ["mark"], "count(*) AS times").where(f"times >= {_CROWD_IN_SAMPLE}"))
+
+
 def _judge_stretches(stretches: DataFrame) -> DataFrame:
     """Per document, its stretches that are `repeated` as a whole, and the `doubtful` ones."""
     anchor = over(["anchor"])
@@ -101,8 +114,15 @@ def _judge_stretches(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each stretch of windows with one anchor, and the digest of its words."""
+def _stretches(window: int, crowds: Crowds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each stretch of windows with one anchor."""
+    is_crowded = crowds.tester()
+    for places, anchors, digests in _anchored(window, batches):
+        yield from _settled_locally(places, np.where(is_crowded(anchors), _NO_ANCHOR, anchors), digests)
+
+
+def _anchored(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
+    """Per chunk: the place of each stretch, its anchor, and the digest of its words."""
     for chunk, texts in text_chunks(batches):
         words = [text.split() for text in texts]
         sizes = np.array(list(map(len, words)))
@@ -119,14 +139,14 @@ def _stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         stretch = pa.array((first - starts[row]) << _STRETCH_BITS | count)
         names = np.append((keys >> 1).view(np.int64), _NO_ANCHOR)[anchor[first]]
         digests = pa.array(_digests_of(words, first, first + count - 1 + window), pa.binary())
-        yield from _settled_locally(chunk.select(_KEY).take(row).append_column("stretch", stretch), names, digests)
+        yield chunk.select(_KEY).take(row).append_column("stretch", stretch), names, digests
 
 
 def _settled_locally(places: pa.RecordBatch, anchors: np.ndarray, digests: pa.Array) -> Iterator[pa.RecordBatch]:
     """Set `repeats` where this chunk alone decides it, and give those rows a salt for an anchor.
 
-    A stretch is doubtful if it has no anchor, or if the chunk has different stretches with its
-    anchor. One row without a stretch then tells that anchor's rows from other chunks.
+    A stretch is doubtful if it has no anchor or a crowded one, or if the chunk has different stretches with
+    its anchor. One row without a stretch then tells that anchor's rows from other chunks.
     """
     place = np.stack([column.to_numpy() for column in places.columns])
     wording = digests.dictionary_encode().indices.to_numpy()

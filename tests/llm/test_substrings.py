@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from dwellwatch.llm import substrings
 from dwellwatch.llm.batches import mix
 from dwellwatch.llm.recompression import recompress, window_anchors
 from dwellwatch.llm.substrings import drop_repeats, remove_repeats
@@ -79,6 +80,20 @@ def test_a_passage_in_every_text_is_cut_alike_in_one_task_and_in_many(spark):
         assert [text.encode().split() for _, text, *_ in listed(remove_repeats(dealt))] == kept_words(texts, 20)
 
 
+def test_a_crowded_anchor_gathers_no_rows(spark, monkeypatch):
+    def noting_sizes(stretches):
+        sizes.append(stretches.where("anchor >= 0").groupBy("anchor").count().selectExpr("max(count)").first()[0])
+        return judge(stretches)
+
+    sizes, judge = [], substrings._judge_stretches
+    monkeypatch.setattr(substrings, "_judge_stretches", noting_sizes)
+    monkeypatch.setattr(substrings, "_CROWD", 8)
+    texts = [f"{prose(100 + n, n % 30)} {prose(1, 40)} {prose(900 + n // 2, 30)}" for n in range(200)]
+    cut = listed(remove_repeats(documents(spark, enumerate(texts)).repartition(16)))
+    assert [text.encode().split() for _, text, *_ in cut] == kept_words(texts, 20)
+    assert 2 <= sizes[0] < 8
+
+
 def test_odd_rows(spark):
     a, b, long = prose(1, 30), prose(2, 30), prose(3, 200_000)
     rows = [(-5, a), (-5, a), (None, f"new\n{a}\n\nend"), (1, a), (2, None)]
