@@ -2,109 +2,94 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
-BLOCK_TYPE = "STRUCT<text STRING, link_density DOUBLE, heading INT, furniture BOOLEAN, region INT>"
+from dwellwatch.llm.page_parts import ARTICLE, COMMENT_NAMES, FURNITURE_TAGS, MAIN, UNMARKED, Block, Box, weigh_markup
 
-# A block's `region` has a bit for each way in which the markup places it in the article. The least
-# sure is an element that opens with a title and holds most of the page's text.
-UNMARKED, TITLED, MAIN, ARTICLE = REGIONS = (0, 1, 2, 4)
-
-# Elements of the HTML standard, by how they affect the text.
+# Elements of the HTML and MathML standards, by how they affect the text.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q ruby
-    s samp small source span strike strong sub sup time tt u var wbr""".split()
+    s samp small source span strike strong sub sup time tt u var wbr
+    math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mprescripts mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
-    """audio button canvas datalist iframe noscript object rp rt script select style svg template textarea title
-    video""".split()
+    """annotation annotation-xml audio button canvas datalist iframe mphantom noscript object rp rt script select
+    style svg template textarea title video""".split()
 )
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_SUSPECT = FURNITURE_TAGS | {"form"}
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Words by which classes, ids and roles usually name the parts of a page.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
+_FURNITURE_NAMES = COMMENT_NAMES | frozenset(
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related search share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar""".split()
+)
+_LAYOUT_NAMES = frozenset(
+    """area bar block bottom box column container inline inner left list main outer page panel right section site
+    slot top widget wrap wrapper""".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
 
-# How English, German, French and Spanish pages usually head their readers' comments.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
-    r"|\d+ (comment|responses?|replies)|leave a (comment|reply)",
-    re.IGNORECASE,
-)
-_PARAGRAPH_CHARS = 150
-
-# A class such as `has-sidebar` or `tag-ads` says what an element has, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# A class such as `has-sidebar`, `tag-ads` or `comments-open` says what an element has, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\bcomments?[-_](?:open|closed|enabled|disabled)\b")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class _Block(NamedTuple):
-    text: str
-    link_density: float
-    heading: int
-    furniture: bool
-    region: int
-
-
-@dataclass
-class _Box:
-    """The blocks of one element: from the `first` to before the `end`."""
-
-    tag: str
-    first: int
-    end: int = -1
+def _names(*attributes: str | None) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME.findall(_MODIFIER.sub("", " ".join(filter(None, attributes))))))
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for all text inside it. `furniture` is the innermost such box."""
+    """An open element, with what holds for all text inside it. `suspect` is the innermost such box."""
 
     tag: str = ""
     block: str = ""
     hidden: bool = False
     link: bool = False
     heading: int = 0
-    furniture: _Box | None = None
+    suspect: Box | None = None
     region: int = UNMARKED
+    in_main: bool = False
 
-    def child(self, box: _Box, attributes: dict[str, str | None]) -> "_Element":
+    def child(self, box: Box, attributes: dict[str, str | None]) -> "_Element":
         tag, style = box.tag, attributes.get("style") or ""
         if self.hidden or tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(style):
             return self._replace(tag=tag, block=self.block if tag in _INLINE else tag, hidden=True)
+        attributes = {} if tag in ("html", "body") else attributes
+        kinds = _names(tag, *map(attributes.get, ("class", "role", "itemprop")))
         # A heading's id usually just repeats its words.
-        naming = ("class",) if tag in _HEADINGS else ("class", "id", "role", "itemprop")
-        named = _MODIFIER.sub("", " ".join(attributes.get(name) or "" for name in naming))
-        names = set() if tag in ("html", "body") else {name.lower() for name in _NAME.findall(f"{tag} {named}")}
-        marks = names & _FURNITURE_NAMES | {tag} & _FURNITURE
+        own = _names(attributes["id"]) if "id" in attributes and tag not in _HEADINGS else frozenset()
+        names = kinds | own
+        marks = names & _FURNITURE_NAMES | {tag} & _SUSPECT
         if tag in _INLINE:
             return self._replace(tag=tag, link=self.link or tag == "a" and "href" in attributes or bool(marks))
 
-        # An article's own header holds its title and lead.
-        if marks == {"header"} and (self.region & ARTICLE or names & _ARTICLE_NAMES):
-            marks = set()
-        region = UNMARKED if marks else ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES else UNMARKED
-        furniture = box if marks else None if tag == "main" else self.furniture
+        # The header of an article, or of the main element, holds its title and lead.
+        if marks == {"header"} and (self.region & ARTICLE or names & _ARTICLE_NAMES or self.in_main):
+            marks = frozenset()
+        if marks:
+            is_topic = own - marks - _LAYOUT_NAMES and not marks & (kinds | COMMENT_NAMES)
+            box.marks, box.topic, box.outer = marks, own if is_topic else frozenset(), self.suspect
+        is_main = "main" in (tag, attributes.get("role"))
+        region = ARTICLE if names & _ARTICLE_NAMES else MAIN if names & _MAIN_NAMES and not marks else UNMARKED
+        suspect = box if marks else None if is_main else self.suspect
         heading = _HEADINGS.get(tag, self.heading)
-        return _Element(tag, tag, False, self.link, heading, furniture, region | self.region)
+        return _Element(tag, tag, False, self.link, heading, suspect, region | self.region, is_main or self.in_main)
 
 
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._found, self._titled = [], []
+        self._blocks, self._within, self._opened = [], [], []
         self._open, self._boxes, self._n_open = [_Element()], [], Counter()
         self._parts, self._linked, self._after_break = [], 0, False
 
@@ -121,7 +106,8 @@ class _Splitter(HTMLParser):
                 if self._open[-1].block in ended:
                     self.handle_endtag(self._open[-1].block)
         if tag not in _VOID:
-            self._boxes.append(_Box(tag, len(self._found)))
+            self._boxes.append(Box(tag, len(self._blocks)))
+            self._opened.append(self._boxes[-1])
             self._open.append(self._open[-1].child(self._boxes[-1], dict(attrs)))
             self._n_open[tag] += 1
 
@@ -136,82 +122,40 @@ class _Splitter(HTMLParser):
             if self._open[-1].link:
                 self._linked += len("".join(data.split()))
 
-    def blocks(self) -> list[_Block]:
-        """End the page. Some sites wrap all of it in a form, or in a box named after its sidebar; that is ignored."""
+    def blocks(self) -> list[Block]:
+        """End the page."""
         self.close()
         while self._boxes:
             self._close_element()
         self._end_block()
-        chars = list(accumulate((len(text) * (1 - linked) for text, linked, _ in self._found), initial=0))
-        titles = list(accumulate((element.heading == 1 for *_, element in self._found), initial=0))
-
-        def holds_most(box: _Box) -> bool:
-            return 2 * (chars[box.end] - chars[box.first]) > chars[-1]
-
-        def is_furniture(box: _Box) -> bool:
-            return box.tag in _FURNITURE - {"form"} or titles[box.first] == titles[box.end] or not holds_most(box)
-
-        spans = (range(box.first, box.end) for box in self._titled if holds_most(box))
-        titled = next((span for span in spans if len(span) < len(self._found)), ())
-        return [
-            _Block(
-                text,
-                linked,
-                element.heading,
-                element.furniture is not None and is_furniture(element.furniture),
-                element.region | TITLED * (number in titled),
-            )
-            for number, (text, linked, element) in enumerate(self._found)
-        ]
+        return weigh_markup(self._blocks, self._within, self._opened)
 
     def _close_element(self) -> str:
         if self._is_boundary(self._open[-1].tag):
             self._end_block()
         self._open.pop()
         box = self._boxes.pop()
-        box.end = len(self._found)
+        box.end = len(self._blocks)
         self._n_open[box.tag] -= 1
-        if box.first + 1 < box.end and self._found[box.first][2].heading == 1:
-            self._titled.append(box)
         return box.tag
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            self._found.append((" ".join(words), self._linked / sum(map(len, words)), self._open[-1]))
+            element, link_density = self._open[-1], self._linked / sum(map(len, words))
+            self._blocks.append(Block(" ".join(words), link_density, element.heading, False, element.region))
+            self._within.append(element.suspect)
         self._parts, self._linked, self._after_break = [], 0, False
 
     def _is_boundary(self, tag: str) -> bool:
         return not (tag in _INLINE or tag in _NOT_TEXT or self._open[-1].hidden)
 
 
-def _comments_start(blocks: list[_Block]) -> int:
-    """Where comments begin that only their heading names, or the number of blocks.
-
-    That heading follows a title and a paragraph, and its section is the page's last. A chapter
-    called "Comments" has further chapters after it, and a counter under the title is a link.
-    """
-    start, level, has_title, has_paragraph = len(blocks), 0, False, False
-    for number, block in enumerate(blocks):
-        if block.furniture:
-            continue
-        if not block.heading:
-            has_paragraph |= has_title and len(block.text) >= _PARAGRAPH_CHARS
-        elif block.heading > 1 and has_paragraph and not block.link_density and _COMMENTS_HEADING.fullmatch(block.text):
-            start, level = min(start, number), level or block.heading
-        elif block.heading <= level:
-            start, level = len(blocks), 0
-        has_title |= block.heading == 1
-    return start
-
-
 def split_blocks(html: bytes) -> list[tuple]:
-    """The visible blocks in page order, as values of `BLOCK_TYPE`.
+    """The visible blocks in page order, as values of `page_parts.BLOCK_TYPE`.
 
     Block elements and double line breaks end a block. Missing and stray end tags are tolerated.
     """
     splitter = _Splitter()
     # Older parsers raise on an unknown marked section, which browsers read as a comment.
     splitter.feed(html.decode("utf-8-sig", errors="replace").replace("<![", "<! ["))
-    blocks = splitter.blocks()
-    start = _comments_start(blocks)
-    return blocks[:start] + [block._replace(furniture=True) for block in blocks[start:]]
+    return splitter.blocks()

@@ -2,8 +2,9 @@
 
 The first pass judges each block alone, by its length, its share of stop words and its share of
 link text. Short blocks give too little evidence, so in the second pass they inherit from the
-nearest decided block on each side. Markup adds evidence where a page has it: a menu, advert or
-comment is bad however well it reads, and the edges of a marked article count as good neighbours.
+nearest decided block on each side. Markup adds evidence where a page has it: what `page_parts` finds to be
+a menu, advert or comment is bad however well it reads, and the edges of a marked article count as good
+neighbours. A page whose prose has too few known stop words is judged by length and links alone.
 
 Only cutting the markup runs in Python. The rules are expressions on each page's array of blocks,
 take time in proportion to it, and need no shuffle.
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from dwellwatch.functions.sql import literal, literals
 from dwellwatch.llm.batches import text_function
-from dwellwatch.llm.html_blocks import BLOCK_TYPE, REGIONS, UNMARKED, split_blocks
+from dwellwatch.llm.html_blocks import split_blocks
+from dwellwatch.llm.page_parts import BLOCK_TYPE, REGIONS, UNMARKED
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -39,7 +41,8 @@ class BlockRules:
     """Lengths are in characters; densities are shares of a block's characters or words.
 
     Markup is believed about the article only if that has over `min_article_share` of the page's
-    prose; a teaser or a byline is often marked up like one.
+    prose; a teaser or a byline is often marked up like one. Likewise, its language counts as known
+    only if over that share has `low_stop_density`.
     """
 
     min_article_share: float = 0.2
@@ -66,33 +69,36 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     prose = f"NOT b.furniture AND b.heading = 0 AND b.link_density <= {rules.max_link_density}"
     within = f"aggregate(blocks, 0L, (sum, b) -> sum + if({prose} AND b.region & region = region, length(b.text), 0))"
     trusted = f"filter(regions, r -> r.chars > {rules.min_article_share} * regions[0].chars).region"
+    stop_words = f"filter(split(lower(b.text), {_NOT_LETTERS}), word -> word IN ({literals(sorted(rules.stop_words))}))"
+    is_measured = f"NOT b.furniture AND length(b.text) >= {rules.short_length}"
+    density = f"IF({is_measured}, size({stop_words}) / size(split(b.text, ' ')), NULL)"
+    vote = f"IF({prose}, length(b.text) * (int(density >= {rules.low_stop_density}) - {rules.min_article_share}D), 0)"
+    votes = f"aggregate(zip_with(blocks, densities, (b, density) -> {vote}), 0D, (sum, vote) -> sum + nvl(vote, 0))"
     judged = (
         pages.select("page_id", "url", split("html").alias("blocks"))
         .selectExpr("*", f"transform(array{REGIONS}, region -> struct(region AS region, {within} AS chars)) AS regions")
         .selectExpr("*", f"coalesce(array_max({trusted}), {UNMARKED}) AS article_region")
-        .selectExpr("*", f"transform(blocks, b -> {_first_pass(rules)}) AS labels")
+        .selectExpr("*", f"transform(blocks, b -> {density}) AS densities")
+        .selectExpr("*", f"{votes} > 0 AS is_known")
+        .selectExpr("*", f"transform(array(is_known), known -> {_first_pass(rules)})[0] AS labels")
     )
     good = f"zip_with(blocks, labels, (b, label) -> if(label = {_GOOD}, b.text, NULL))"
     return _second_pass(judged).selectExpr("page_id", "url", f"concat_ws('\\n\\n', {good}) AS text")
 
 
 def _first_pass(rules: BlockRules) -> str:
-    """The label of the block `b`. Within a marked article, a lack of stop words alone condemns nothing."""
-    stop_words = f"filter(split(lower(b.text), {_NOT_LETTERS}), word -> word IN ({literals(sorted(rules.stop_words))}))"
-    density = f"size({stop_words}) / size(split(b.text, ' '))"
+    """Each block's own label, if its language is `known` or not. In a marked article, few stop words condemn none."""
     inside = f"(b.region & article_region > {UNMARKED})"
-    by_density = f"""transform(array({density}), density -> CASE
-        WHEN density >= {rules.high_stop_density} AND length(b.text) >= {rules.long_length} THEN {_GOOD}
-        WHEN density >= {rules.low_stop_density} OR {inside} OR b.heading > 0 THEN {_NEAR_GOOD}
-        WHEN length(b.text) >= {rules.long_length} AND b.link_density > 0 THEN {_BAD}
-        ELSE {_SHORT} END)[0]"""
-    return f"""CASE
+    return f"""zip_with(blocks, densities, (b, density) -> CASE
         WHEN b.furniture THEN {_BAD}
         WHEN b.heading = 1 AND ({inside} OR b.link_density = 0) THEN {_SHORT}
         WHEN b.region & article_region < article_region OR NOT {inside} AND contains(b.text, '©') THEN {_BAD}
         WHEN b.link_density > if({inside}, {rules.max_article_link_density}, {rules.max_link_density}) THEN {_BAD}
         WHEN length(b.text) < {rules.short_length} THEN {_SHORT}
-        ELSE {by_density} END"""
+        WHEN (density >= {rules.high_stop_density} OR NOT known) AND length(b.text) >= {rules.long_length} THEN {_GOOD}
+        WHEN density >= {rules.low_stop_density} OR NOT known OR {inside} OR b.heading > 0 THEN {_NEAR_GOOD}
+        WHEN length(b.text) >= {rules.long_length} AND b.link_density > 0 THEN {_BAD}
+        ELSE {_SHORT} END)"""
 
 
 def _second_pass(judged: DataFrame) -> DataFrame:

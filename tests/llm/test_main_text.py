@@ -1,12 +1,13 @@
 """Articles in several page layouts. All pages are made up, the broken ones on purpose."""
 
 import random
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dwellwatch.llm.html_blocks import split_blocks
-from dwellwatch.llm.main_text import extract_main_text
+from dwellwatch.llm.main_text import STOP_WORDS, extract_main_text
 from tests.llm.texts import listed, prose, table, with_clashes
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -14,6 +15,7 @@ PAGES = "page_id BIGINT, url STRING, html STRING"
 FIRST, SECOND, CHATTER = (f"{prose(seed, 45)}." for seed in range(3))
 ARTICLE = ["A title", FIRST, "Short", "A heading", SECOND, "The end."]
 BODY = f"<h1>A title</h1><p>{FIRST}<p>Short</p><h2 id=related-work>A heading</h2><p>{SECOND}</p><p>The end.</p>"
+LOWER = BODY.replace("h2", "h3").replace("h1", "h2")
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 6).split()) + "</ul>"
 SCRAPS = "<p> </p> <li> <td> <a> </a> <b> </div> <div/> <br/> <svg> <!-- &# < > x \n".split(" ")
 
@@ -35,6 +37,16 @@ LAYOUTS = {
     "interrupted": "<article>"
     + BODY.replace("<p>Short</p>", f'<div class="ad">{CHATTER}</div><p>Short</p><p class="ad">Buy<form>Join</form>')
     + f"{MENU}</article>",
+    "open for comments": f'<nav>{MENU}</nav><article class="post comments-open">{LOWER}</article>',
+    "named after a feature": f'<div class=ad><h2>Buy</h2>{CHATTER}</div><article class="post share-top">{LOWER}',
+    "lower title beside a sidebar": f"""<h1><a href=/>Site</a></h1><div class="content-sidebar-wrap">
+        <article>{LOWER}</article><div class="sidebar"><h2>About</h2>{f"<p>{CHATTER}" * 5}</div></div>""",
+    "lower title in a form": f"<form><nav>{MENU}</nav><article>{LOWER}</article><div id=comments><h2>Ann</h2>{CHATTER}",
+    "chapters named like boxes": f"""<article><h1>A title</h1><section id="binary-search"><p>{FIRST}<p>Short</section>
+        <div id="ad-slot-top">{CHATTER}</div><section id="related-work"><h2>A heading</h2><p>{SECOND}</section>
+        <p>The end.<div id="related-posts"><h2>Related posts</h2>{MENU}</div><div id="reader-comments">{CHATTER}""",
+    "header of the main element": f"<main>{BODY.replace('<h1>A title</h1>', '<header><h1>A title</h1></header>')}",
+    "discussion": f"<article>{BODY}<section><h2>Discussion</h2><article><h3>Ann</h3><p>{CHATTER}</article></section>",
     "unseen parts": f"""<title>Tab</title><style>p {{}}</style><script>let p = "</p>{CHATTER}"</script>
         <!-- {CHATTER} -->
         {BODY}<p hidden>{CHATTER}<div style="display: none"><p>{CHATTER}</div><noscript>{CHATTER}</noscript>""",
@@ -53,15 +65,79 @@ def test_every_layout_gives_the_same_article(spark):
 def test_a_heading_about_comments_within_the_article_ends_nothing(spark):
     chapter = f"<article>{BODY}<h2>Comments</h2><p>{CHATTER}<h2>Strings</h2><p>{FIRST}"
     counter = f"<article><h1>A title</h1><h4>3 comments</h4><p>{FIRST}<h4><a href=#c>3 comments</a></h4><p>{SECOND}"
-    assert [text.split("\n\n") for text in texts_of(spark, [chapter, counter])] == [
+    paper = f"<article>{BODY}<h2>Discussion</h2><p>{CHATTER}"
+    assert [text.split("\n\n") for text in texts_of(spark, [paper, chapter, counter])] == [
+        [*ARTICLE, "Discussion", CHATTER],
         [*ARTICLE, "Comments", CHATTER, "Strings", FIRST],
         ["A title", "3 comments", FIRST, SECOND],
     ]
 
 
-def test_reading_aids_do_not_cut_a_paragraph(spark):
-    html = "<article><p><ruby>台<rp>(<rt>だい</rt><rp>)</ruby><ruby>所<rt>どころ</ruby>です。"
-    assert texts_of(spark, [html]) == ["台所です。"]
+def test_reading_aids_and_formulas_do_not_cut_a_paragraph(spark):
+    ruby = "<article><p><ruby>台<rp>(<rt>だい</rt><rp>)</ruby><ruby>所<rt>どころ</ruby>です。"
+    formula = "<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> hold."
+    assert texts_of(spark, [ruby, formula]) == ["台所です。", "Let x=2 hold."]
+
+
+def test_an_unknown_language_is_judged_by_length_and_links(spark):
+    russian = " ".join(["Утром кошка сидела на крыше и считала голубей."] * 4)
+    html = f"<div>Главная</div>{MENU}<div>{russian}</div><div>Потом</div><div>{russian}</div>{MENU}<div>Вход</div>"
+    assert texts_of(spark, [html]) == [f"{russian}\n\nПотом\n\n{russian}"]
+
+
+def plain_main_text(html: str) -> str:
+    """Both passes with the default rules, one block after the other."""
+    blocks = split_blocks(html.encode())
+    plain = [b for b in blocks if not b.furniture and not b.heading and b.link_density <= 0.35]
+    sizes = {region: sum(len(b.text) for b in plain if b.region & region == region) for region in (0, 1, 2, 4)}
+    article = max(region for region in sizes if 5 * sizes[region] > sizes[0] or not region)
+
+    def density(text: str) -> float:
+        return sum(word in STOP_WORDS for word in re.findall(r"[^\W\d_]+", text.lower())) / len(text.split())
+
+    known = sum(len(b.text) * (4 if density(b.text) >= 0.1 else -1) for b in plain if len(b.text) >= 70) > 0
+
+    def alone(b) -> str:
+        inside, stop_share = b.region & article, density(b.text) if known else 1
+        if b.heading == 1 and not b.furniture and (inside or not b.link_density):
+            return "S"
+        if b.furniture or not inside and (article or "©" in b.text) or b.link_density > (0.75 if inside else 0.35):
+            return "B"
+        if len(b.text) >= 150 and stop_share >= 0.18:
+            return "G"
+        if len(b.text) >= 70 and (stop_share >= 0.1 or inside or b.heading):
+            return "N"
+        return "B" if len(b.text) >= 150 and b.link_density else "S"
+
+    labels = "".join(map(alone, blocks))
+    labels = labels if "G" in labels else labels.replace("N", "G")
+
+    def nearest(places: range) -> str:
+        heard = (at for at in places if not article or blocks[at].region & article and not blocks[at].furniture)
+        return next((labels[at] for at in heard if labels[at] in "GB"), "G" if article else "B")
+
+    def is_kept(at: int, b) -> bool:
+        before, after = nearest(range(at)[::-1]), nearest(range(at + 1, len(blocks)))
+        if labels[at] in "GB":
+            return labels[at] == "G"
+        if article and not b.region & article:
+            return labels[at + 1 : at + 2] not in "B" and after == "G"
+        if article:
+            return labels[at] == "N" or "G" in (before, after)
+        if before == after or b.heading:
+            return after == "G"
+        return labels[at] == "N" or b.text.endswith(".")
+
+    return "\n\n".join(b.text for at, b in enumerate(blocks) if is_kept(at, b))
+
+
+def test_both_passes_equal_their_plain_version_on_shuffled_pages(spark):
+    rng, foreign = random.Random(1), "слово " * 30
+    texts = [FIRST, prose(5, 14), "short", "It ends.", f"© {SECOND}", foreign, foreign[:90], f"{foreign}<a href>x</a>"]
+    parts = [f"<p>{text}</p>" for text in texts] + [MENU, "<h1>Title</h1>", "<h2>Part</h2>", "<h2>Comments</h2>"]
+    parts += "<article> </article> <main> </main> <div> </div> <form> </form> <aside> </aside>".split()
+    pages = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(1500)] + list(LAYOUTS.values())
+    assert texts_of(spark, pages) == list(map(plain_main_text, pages))
 
 
 def test_short_blocks_inherit_from_their_nearest_decided_neighbours(spark):
