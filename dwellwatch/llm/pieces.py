@@ -128,6 +128,8 @@ class Tokenizer:
 @lru_cache(maxsize=4)
 def load_tokenizer(model_file: str | None = None) -> Tokenizer:
     """`model_file` need only exist where the job is submitted. It defaults to a model in `TOKENIZER_DIR`."""
+    if not (model_file or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"give the path of a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL}")
     return Tokenizer(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
 
 
@@ -159,7 +161,8 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add or replace `text`, decoded from `token_ids`.
 
     A null list is empty, and control tokens are dropped. Null ids and those outside the vocabulary
-    read as the unknown token, and bytes that are not UTF-8 as U+FFFD. All rows and columns stay.
+    read as the unknown token, and bytes that are not UTF-8 as U+FFFD. Very long lists are decoded whole.
+    Every row stays, repeated or not, and so do all other columns; no rows give no rows.
     """
     tokenizer = load_tokenizer(model_file)
 

@@ -137,8 +137,9 @@ def calibrate_cutoffs(
     `labels` has `doc_id, quality`. The guarantee is for documents that pass the base rule and are
     drawn like the labelled ones. A rule has no row where no cutoff is worth its cost, or in a stratum
     with too few good documents to certify any: with the defaults and four strata, under about 220.
+    Further columns of either table are ignored, and no rule can refer to one named `good`.
     """
-    holdout = signals.where("NOT base_failed").join(quality_labels(labels), "doc_id").distinct()
+    holdout = signals.drop("good").where("NOT base_failed").join(quality_labels(labels), "doc_id").distinct()
     histogram = checkpoint(
         aggregate(
             holdout.selectExpr("stratum", "good", f"explode({_steps(rules)}) AS (rule, step)"),
@@ -168,13 +169,17 @@ def calibrate_cutoffs(
 
 
 def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Add `failed_rules`, those whose share is above the stratum's cutoff, and `kept`."""
+    """Add `failed_rules`, those whose share is above the stratum's cutoff, and `kept`.
+
+    Columns of these two names are replaced, and all other columns and all rows stay. A null share passes.
+    """
     limit = f"struct(rule, round(cutoff * {GRID_STEPS}))"
     limits = aggregate(cutoffs, ["stratum AS calibrated"], f"map_from_entries(collect_list({limit})) AS limits")
-    failed = f"map_keys(map_filter({_steps(rules)}, (rule, step) -> step > try_element_at(limits, rule)))"
+    failed = "map_keys(map_filter(steps, (rule, step) -> step > try_element_at(limits, rule)))"
+    rows = signals.drop("failed_rules", "kept").selectExpr("struct(*) AS original", f"{_steps(rules)} AS steps")
     return (
-        signals.join(lookup(limits), F.expr("stratum <=> calibrated"), "left")
-        .selectExpr(*signals.columns, f"{failed} AS failed_rules")
+        rows.join(lookup(limits), F.expr("original.stratum <=> calibrated"), "left")
+        .selectExpr("original.*", f"{failed} AS failed_rules")
         .selectExpr("*", "NOT base_failed AND size(failed_rules) = 0 AS kept")
     )
 

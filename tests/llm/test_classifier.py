@@ -1,5 +1,7 @@
 """The quality classifier: its optimiser, its accuracy on held-out texts, and odd rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -51,6 +53,26 @@ def test_ratios_are_the_smoothed_log_count_ratios(spark):
     assert sorted(np.exp(ratios[ngram_features(b"aa")])) == pytest.approx([(3 / 7) / (2 / 5), (3 / 7) / (1 / 5)])
 
 
+def test_scores_equal_those_of_a_dense_solver_on_the_same_features(spark, training, model):
+    texts = [text for _, text in corpus(range(400))]
+    features = [set(ngram_features(text.encode()).tolist()) for text in texts]
+    counts = Counter(feature for present in features[:300] for feature in present)
+    dense = np.array([[feature in present for feature in counts if counts[feature] >= 3] for present in features])
+    signs = np.array([1 if n % 5 else -1 for n in range(300)])
+    good, bad = (1 + dense[:300][signs == sign].sum(axis=0) for sign in (1, -1))
+    scaled = dense * np.log(good / good.sum() / (bad / bad.sum()))
+    vectors = np.c_[scaled / np.linalg.norm(scaled, axis=1, keepdims=True), np.ones(400)]
+
+    # Projected gradient ascent on all of the dual's multipliers at once.
+    signed, multipliers = vectors[:300] * signs[:, None], np.zeros(300)
+    kernel = signed @ signed.T
+    for step in [1 / np.linalg.norm(kernel, 2)] * 20_000:
+        multipliers = np.clip(multipliers + step * (1 - kernel @ multipliers), 0, 4)
+    expected = (1 + np.tanh(vectors @ (multipliers @ signed))) / 2
+    scored = listed(score_quality(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx(expected, abs=0.03)
+
+
 def test_held_out_texts_are_classified(spark, model):
     predicted = listed(score_quality(documents(spark, corpus(range(1000, 1400))), model), "doc_id", "predicted")
     assert np.mean([label == (n % 5 > 0) for n, label in predicted]) >= 0.99

@@ -7,7 +7,7 @@ import pytest
 
 from dwellwatch.llm.license_texts import BASE_PHRASES, MIT_GRANT, NOTICES, Template
 from dwellwatch.llm.licenses import WORD, scan_licenses
-from tests.llm.texts import ODD_TEXTS, documents, listed, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, distance, documents, listed, prose, with_clashes
 
 
 def words_of(text: str | None) -> list[str]:
@@ -45,6 +45,23 @@ def test_an_edited_notice_is_one_span_scored_by_its_edits(spark):
     assert cut_short == out_of_order == []
 
 
+def test_randomly_edited_notices_are_found_by_their_true_edit_distance(spark):
+    rng, grant = random.Random(1), words_of(MIT_GRANT)
+
+    def edited(share: float) -> list[str]:
+        """Every fourth word may be dropped, replaced or followed by others, so that all the rest lie in a gram."""
+        edits = ([[], ["zz"], [word, "zz"], ["zz", "zz"]] if at % 4 == 3 else [[word]] for at, word in enumerate(grant))
+        parts = (rng.choice(ways) if rng.random() < share else [word] for word, ways in zip(grant[:-3], edits))
+        return sum(parts, []) + grant[-3:]
+
+    variants = [edited(step / 60) for step in range(80)]
+    similarities = [1 - distance(words, grant) / len(grant) for words in variants]
+    assert 5 < sum(similarity < 0.8 for similarity in similarities) < 60
+    found = spans_of(spark, [f"{prose(1, 9)} {' '.join(words)} zz" for words in variants])
+    expected = [[(9, len(words), pytest.approx(s))] * (s >= 0.8) for words, s in zip(variants, similarities)]
+    assert [[(span["first_word"], span["n_words"], span["score"]) for span in spans] for spans in found] == expected
+
+
 def test_of_similar_notices_only_the_best_fit_stays(spark):
     found = spans_of(spark, [notice.text for notice in NOTICES], templates=NOTICES)
     assert [[(span["label"], span["score"]) for span in spans] for spans in found] == [[(n.label, 1)] for n in NOTICES]

@@ -3,7 +3,7 @@
 import pytest
 
 from corpus_pipeline import STAGES, run
-from dwellwatch.llm.pieces import decode
+from dwellwatch.llm.pieces import decode, load_tokenizer
 from tests.llm.texts import junk, listed, prose, table, with_clashes
 from tests.stops import Stopped, stopping
 
@@ -62,6 +62,16 @@ def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monke
         assert begun == [1, 2, 2, 3]
     with pytest.raises(ValueError, match="choose another output"):
         run(spark, write_tables(spark, tmp_path / "other", []), output)
+    table(spark, "item_id BIGINT, text STRING", [(2, SHARED)]).write.parquet(f"{folder}/benchmark.parquet", "append")
+    with pytest.raises(ValueError, match="choose another output"):
+        run(spark, folder, output)
+
+
+def test_a_missing_tokenizer_is_reported_before_any_table_is_read(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    load_tokenizer.cache_clear()
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        run(spark, "no such folder")
 
 
 @pytest.mark.parametrize("texts", [[], [(None, None)], [(1, "")]], ids=["no rows", "nulls", "empty text"])

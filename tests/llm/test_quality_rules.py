@@ -79,6 +79,25 @@ def test_no_stratum_loses_more_good_documents_than_allowed(spark):
     assert set(listed(cutoffs, "n_allowed")) == {(allowed_rejections(600, 0.1, 0.05 / 21),)}
 
 
+def test_the_chosen_cutoffs_gain_as_much_as_the_best_of_the_whole_grid_despite_clashing_columns(spark):
+    rng, risk, rules = random.Random(2), Risk(0.1, cost=2), {"noise": "share"}
+    rows = [(name, rng.betavariate(2, 9), 1) for name in "abc" for _ in range(500)]
+    rows += [(name, rng.betavariate(3, 4), 0) for name, n in zip("abc", (40, 200, 3000)) for _ in range(n)]
+    columns = "doc_id BIGINT, base_failed BOOLEAN, stratum STRING, share DOUBLE, quality INT"
+    signals = table(spark, columns, ((number, False, *row) for number, row in enumerate(rows)))
+    signals = with_clashes(signals, "good", "failed_rules", "kept", "limits", "calibrated", "steps", "rule")
+    judged = quality_rules.apply_cutoffs(signals, quality_rules.calibrate_cutoffs(signals, signals, risk, rules), rules)
+    rejected = listed(judged.where("NOT kept AND limits = 'limits'"), "stratum", "quality")
+
+    def gain(qualities: list[int]) -> float:
+        is_certified = qualities.count(1) <= allowed_rejections(500, 0.1, 0.05 / 3)
+        return qualities.count(0) - 2 * qualities.count(1) if is_certified else -math.inf
+
+    for name in "abc":
+        grid = ([quality for own, share, quality in rows if own == name and share > step / 200] for step in range(200))
+        assert gain([quality for own, quality in rejected if own == name]) == max(map(gain, grid)) > 1
+
+
 def test_calibrated_rules_reject_unlabelled_junk_and_handle_odd_rows(spark):
     rows = [(n, None, prose(n, 60)) for n in range(700)] + [(n, None, junk(n, 60)) for n in range(700, 790)]
     labels = [(n, 1) for n in range(600)] + [(n, 0) for n in range(700, 760)] + [(1, 1), (2, None), (None, 0)]

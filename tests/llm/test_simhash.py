@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from dwellwatch.llm.components import connected_components
+from dwellwatch.llm.queries import near_duplicates
 from dwellwatch.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import ODD_TEXTS, documents, in_order, listed, prose, table, with_clashes
 
@@ -79,3 +80,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
 def test_an_unusable_code_is_refused(spark, options):
     with pytest.raises(ValueError):
         close_pairs(table(spark, "fingerprint BIGINT", []), **options)
+
+
+def test_the_query_writes_fingerprints_as_sixteen_hex_digits(spark, tmp_path):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 30) for seed in range(60))]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc, f"{plain_fingerprint(text):016x}") for doc, text in rows]
+    assert listed(near_duplicates(spark, str(tmp_path)), "doc_id", "fingerprint") == expected

@@ -12,20 +12,11 @@ from hypothesis import strategies as st
 from dwellwatch.llm import spelling
 from dwellwatch.llm.edit_scan import SortedLists
 from dwellwatch.llm.spelling import group_variants, letter_runs
-from tests.llm.texts import ODD_TEXTS, documents, in_order, listed, table, with_clashes
+from tests.llm.texts import ODD_TEXTS, distance, documents, in_order, listed, table, with_clashes
 
 LISTS = st.sets(st.text("ab\0🛁", min_size=1, max_size=5), min_size=1, max_size=40).map(sorted)
 
 
-def distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for done, letter in enumerate(one, start=1):
-        above, row = row, [done]
-        for at, against in enumerate(other):
-            row.append(min(above[at] + (letter != against), above[at + 1] + 1, row[at] + 1))
-    return row[-1]
-
-
 def groups_by_all_pairs(counts: Mapping[str, int], dominance: int) -> list[tuple]:
     near = {word: [other for other in counts if distance(word, other) == 1] for word in counts}
     best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}

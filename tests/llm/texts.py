@@ -66,3 +66,13 @@ def junk(seed: int, n_words: int) -> str:
     stutter = sorted(words[:4] * (n_words // 4))
     spoilt = ([f"{word}###" for word in words], [f"{word.upper()}!!" for word in words], stutter)
     return " ".join(spoilt[seed % 3])
+
+
+def distance(one: Sequence, other: Sequence) -> int:
+    """The edit distance, from the whole matrix."""
+    row = list(range(len(other) + 1))
+    for done, item in enumerate(one, start=1):
+        above, row = row, [done]
+        for at, against in enumerate(other):
+            row.append(min(above[at] + (item != against), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
