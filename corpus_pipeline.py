@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of the tables.
-All but the last return the columns of `documents`. Null and empty texts, null ids, repeated rows and
-further columns pass through as the stage's operator describes, and no rows give no rows.
+All but the last return the columns of `documents`. Every stage reads long texts whole, hands on further
+columns and their nulls whatever they are named, and gives no rows for no rows.
 """
 
 import argparse
@@ -18,33 +18,50 @@ from dwellwatch.session import session_builder
 from dwellwatch.sources.files import Files
 from dwellwatch.sources.scratch import scratch_folder
 
-# Marks a stage's result as whole, and names the tables that it came from.
+_TABLES = ("documents", "labels", "benchmark")
+# Marks a stage's result as whole, and describes the tables that it came from.
 _SOURCE = "_SOURCE"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the labels that are not held out, rejects."""
+    """Drop what a classifier, trained on the labels that are not held out, rejects.
+
+    Null and empty texts are judged like a text of unknown words, and a score right on the limit stays.
+    Repeated rows share a verdict, and null ids teach nothing. Without labels of both kinds all rows stay.
+    """
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
     return classifier.drop_low_quality(docs, classifier.train_quality_model(docs, labels))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose fingerprints of 3-word shingles chain within 2 bits."""
+    """Keep the smallest id of each group whose fingerprints of 3-word shingles chain within 2 bits.
+
+    Null and empty texts form one group. Of repeated rows, or several with that id, one stays; a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every run of 20 words that occurs earlier, drop documents with nothing left, and recount `n_chars`."""
+    """Cut every run of 20 words that occurs earlier, drop documents with nothing left, and recount `n_chars`.
+
+    Null, empty and short texts stay as they are. A null id comes last, and repeated rows do not cut each other.
+    """
     return substrings.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item or a long excerpt of one."""
+    """Drop the documents that hold both the question and the answer of a benchmark item.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows share a verdict.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say whether they decode to it again."""
+    """Replace each text by its SentencePiece ids, and say whether they decode to it again.
+
+    Null and empty texts have no ids. Every row stays, and columns of the added names are replaced.
+    """
     return pieces.encode(docs).drop("text")
 
 
@@ -63,7 +80,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     The results go to subfolders of `output`, or of a new folder under `spark.checkpoint.dir`. Given
     the `output` of a stopped run over the same, unchanged tables, it goes on after the last whole stage.
     """
-    output, source = output or scratch_folder(spark), sf_dir.rstrip("/")
+    # A missing tokenizer is reported now, and not after four passes over the corpus.
+    pieces.load_tokenizer()
+    source = _describe_tables(spark, sf_dir) if output else sf_dir
+    output = output or scratch_folder(spark)
     files = Files(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
@@ -77,6 +97,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _describe_tables(spark: SparkSession, sf_dir: str) -> str:
+    """The folder, and a hash of the paths, sizes and times of each table's files. No file is opened."""
+    folder, summary = sf_dir.rstrip("/"), "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    hashes = {name: listing.load(f"{folder}/{name}.parquet").selectExpr(summary).first()[0] for name in _TABLES}
+    return f"{folder} with {hashes}"
+
+
 def _stage_folder(files: Files, path: str) -> str:
     """The folder with a stage's whole result, or else an unused one. What a stopped write left is passed over."""
     attempts = (path if attempt == 1 else f"{path}-{attempt}" for attempt in count(1))
