@@ -63,7 +63,7 @@ def mix_sources(
     total_words: int | None = None,
     max_copies: int = 3,
     seed: int = 42,
-    bucket_documents: int = 20_000,
+    bucket_documents: int = 1000,
     max_pools: int = 250_000,
 ) -> Mix:
     """Choose whole documents, some of them repeatedly, so that each source has its weight's share of the words.
