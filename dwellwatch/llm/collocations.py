@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.sql import aggregate, over
+from dwellwatch.functions.sql import EARLIER, aggregate, over
 from dwellwatch.llm.batches import mix, offsets, run_starts, text_chunks, word_hashes
 from dwellwatch.llm.crowds import Crowds, marks_of
 from dwellwatch.llm.multikey import Suffixes, frequent_prefixes
 from dwellwatch.session import parallelism
-from dwellwatch.sources.scratch import checkpoint
+from dwellwatch.sources.scratch import checkpoint, lookup
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -39,6 +39,9 @@ _FOLDED = bytes.maketrans(
 )
 # The sample holds this many suffixes of a full route. A beginning with a quarter of that is crowded.
 _SAMPLED_PER_ROUTE = 64
+# Scores are counted in bands, so many to each factor of e.
+_BANDS_PER_E = 100
+_SCORED = ("phrase", "a", "l", "r", "n", "score")
 _PARCEL = "route BIGINT, lang STRING, words BINARY, lengths ARRAY<TINYINT>, times ARRAY<INT>, n_spread ARRAY<TINYINT>"
 
 
@@ -103,14 +106,18 @@ def score_phrases(counts: DataFrame, absorbed_percent: int = 80) -> DataFrame:
 def top_phrases(scored: DataFrame, count: int = 2000) -> DataFrame:
     """Each language's best `count` of the `score_phrases`, with their `rank` from 1.
 
-    Ties go to the more frequent phrase, and then to the first in byte order. Each task's best are found
-    first, so no task ranks a whole language.
+    Ties go to the more frequent phrase, and then to the first in byte order. A histogram of the scores rules
+    out all but the contenders, and each task's best of those are found first, so none ranks a whole language.
     """
+    banded = checkpoint(scored.selectExpr("lang", *_SCORED, f"int(log1p(score) * {_BANDS_PER_E}) AS band"))
+    bands = aggregate(banded, ["lang", "band"], "count(*) AS n_phrases").selectExpr(
+        "lang", "band", f"coalesce(sum(n_phrases) {over(['lang'], ['band DESC'], EARLIER)}, 0) AS n_better"
+    )
+    scored = banded.join(lookup(bands.where(f"n_better < {count}")), ["lang", "band"], "left_semi")
     order = ["score DESC", "a DESC", "phrase"]
     share = f"pmod(xxhash64(phrase), {parallelism(scored.sparkSession)})"
-    columns = ("phrase", "a", "l", "r", "n", "score")
     for group in (["lang", share], ["lang"]):
-        ranked = scored.selectExpr("lang", f"bigint(row_number() {over(group, order)}) AS rank", *columns)
+        ranked = scored.selectExpr("lang", f"bigint(row_number() {over(group, order)}) AS rank", *_SCORED)
         scored = ranked.where(f"rank <= {count}")
     return scored
 

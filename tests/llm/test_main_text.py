@@ -81,7 +81,7 @@ def test_reading_aids_and_formulas_do_not_cut_a_paragraph(spark):
 
 def test_an_unknown_language_is_judged_by_length_and_links(spark):
     russian = " ".join(["Утром кошка сидела на крыше и считала голубей."] * 4)
-    html = f"<div>Главная</div>{MENU}<div>{russian}</div><div>Потом</div><div>{russian}</div>{MENU}<div>Вход</div>"
+    html = f"<div>Главная</div>{MENU}<div>{russian}</div><div>Потом</div><div>{russian}</div>{MENU}Вход"
     assert texts_of(spark, [html]) == [f"{russian}\n\nПотом\n\n{russian}"]
 
 
