@@ -15,8 +15,8 @@ WITH checks AS (
     SELECT *, if(checked_at = {NOW}, {hours_before(12)}, {NOW}) AS model_as_of
     FROM (SELECT home_id, {NOW} + to_minutes(30 * unnest(range(24))) AS checked_at FROM homes)),
 facts AS (
-    SELECT home_id, count(*) FILTER (snapshot = 'Old') AS n_old_facts, count(*) FILTER (snapshot = 'New') AS n_new_facts,
-        {NOW} + INTERVAL 1 HOUR AS checked_at
+    SELECT home_id, {NOW} + INTERVAL 1 HOUR AS checked_at,
+        count(*) FILTER (snapshot = 'Old') AS n_old_facts, count(*) FILTER (snapshot = 'New') AS n_new_facts
     FROM homes LEFT JOIN ({BEHAVIOUR_REPORT}) USING (home_id) GROUP BY home_id)
 SELECT home_id, checked_at, model_as_of, room, duration_seconds, mean_seconds, status, is_emergency,
     if(minute(checked_at) = 0, coalesce(recent.n, 0), NULL) AS n_transitions,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.jobs.dashboard import dismiss, receive_posts, stored_items
-from dwellwatch.jobs.dispatch import dispatch
+from dwellwatch.jobs.dispatch import OUTBOX, dispatch
+from dwellwatch.jobs.queues import queue_depths
 from dwellwatch.operators import events, notifications
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.settings import DEFAULT_NOW, FEED_LOOK_BACK
@@ -45,6 +46,13 @@ def dispatch_events(spark: SparkSession, folder: str, *, output: str | None = No
     return dispatch(Warehouse(spark, output), fleet.read_checked("named_events"), fleet.rules())
 
 
+def event_queue_depths(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Dispatch what is new, and show for every home, rule and topic how many events still wait, and since when."""
+    fleet, warehouse = Fleet(spark, folder), Warehouse(spark, output)
+    dispatch(warehouse, fleet.read_checked("named_events"), fleet.rules())
+    return queue_depths(warehouse.table(OUTBOX))
+
+
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated alerts collapsed into one episode per incident."""
     return events.alert_episodes(Fleet(spark, folder).read("named_events"))

@@ -29,6 +29,12 @@ SELECT home_id, rule_name, firing_no, fired_at,
     '{{' || string_agg({ENVELOPE_MEMBER}, ',' ORDER BY event_name) || '}}' AS envelope
 FROM {_CONSUMED} GROUP BY ALL"""
 
+EVENT_QUEUE_DEPTHS = f"""
+SELECT home_id, rule_name, event_name, count(firing_no) AS head, count(*) AS tail, tail - head AS n_waiting,
+    min(ts::DATE) FILTER (firing_no IS NULL) AS waiting_since, max(ts) AS last_event_at
+FROM {_QUEUED} LEFT JOIN (SELECT rule_name, seq, firing_no FROM {_CONSUMED}) USING (rule_name, seq)
+GROUP BY home_id, rule_name, event_name"""
+
 CORRELATION_BACKLOG = f"""
 WITH fired AS (
     SELECT home_id, rule_name, count(DISTINCT n) AS n_firings, max(fired_at) AS last_fired_at

@@ -80,7 +80,8 @@ def _arrived(moments: str, end: str, hours: int) -> str:
 # The columns of `stream_live_monitoring` that no random draw affects.
 LIVE_TICKS = f"""
 WITH ticks AS (
-    SELECT *, if(tick = {hours_before(24)}, NULL, time_bucket(INTERVAL 12 HOUR, tick - INTERVAL 1 SECOND)) AS model_as_of
+    SELECT *,
+        if(tick = {hours_before(24)}, NULL, time_bucket(INTERVAL 12 HOUR, tick - INTERVAL 1 SECOND)) AS model_as_of
     FROM (SELECT home_id, {NOW} + to_minutes(30 * unnest(range(-48, 24))) AS tick FROM homes)),
 trainings AS (FROM ticks WHERE tick = time_bucket(INTERVAL 12 HOUR, tick)),
 motion AS {move_counts(_arrived("trainings", "tick", 168), "tick")},
