@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import HOUR, MICROSECOND, TimeRange, micros
-from dwellwatch.functions.sql import literal, union_all
+from dwellwatch.functions.sql import aggregate, literal, union_all
 from dwellwatch.jobs.dashboard import post
 from dwellwatch.jobs.parallel import side_by_side
 from dwellwatch.operators.forest import FOREST_COLUMNS, ForestSettings, fit_forests
@@ -17,7 +17,7 @@ from dwellwatch.operators.notifications import INFO, new_items
 from dwellwatch.operators.occupancy import occupancy_stats
 from dwellwatch.operators.stays import room_stays
 from dwellwatch.settings import BURGLARY_LOOK_BACK, LONG_PAUSE, MOTION_LOOK_BACK, OCCUPANCY_LOOK_BACK, RETRAIN_EVERY
-from dwellwatch.sources.versions import VersionError, VersionSpec
+from dwellwatch.sources.versions import VersionError, Versions, VersionSpec
 from dwellwatch.sources.warehouse import Warehouse
 
 # Gives the readings of a period, from raw points, the point store or a stream's table.
@@ -139,10 +139,43 @@ def train(warehouse: Warehouse, source: ReadingSource, recipes: Sequence[Recipe]
 
     Verdicts may rest on a published version, so asking for it with other arguments is a `VersionError`.
     """
-    for recipe in recipes:
-        versions = warehouse.versions(recipe.spec)
-        if versions.has(as_of) and (used := versions.arguments(as_of)) != recipe.arguments:
-            raise VersionError(f"{versions.path} has a version for {as_of} made with {used}, not {recipe.arguments}")
     missing = [recipe for recipe in recipes if not warehouse.versions(recipe.spec).has(as_of)]
+    for recipe in recipes:
+        if recipe not in missing:
+            _require_arguments(warehouse.versions(recipe.spec), recipe, as_of)
     publish(warehouse, source, [(recipe, as_of) for recipe in missing])
     post(warehouse, union_all(*(announcements(warehouse, recipe, as_of) for recipe in recipes)))
+
+
+def refit_homes(warehouse: Warehouse, source: ReadingSource, recipe: Recipe, as_of: datetime, homes: DataFrame) -> None:
+    """Build the models of some homes again, in place of theirs in a published version. No other's is written.
+
+    The `source` need give only their readings. A version made with other arguments is a `VersionError`.
+    """
+    versions = warehouse.versions(recipe.spec)
+    _require_arguments(versions, recipe, as_of)
+    readings = source(TimeRange.before(as_of, recipe.look_back)).join(homes, "home_id", "left_semi")
+    versions.replace_owners(recipe.built(readings), homes, as_of)
+
+
+def _require_arguments(versions: Versions, recipe: Recipe, as_of: datetime) -> None:
+    if (used := versions.arguments(as_of)) != recipe.arguments:
+        raise VersionError(f"{versions.path} has a version for {as_of} made with {used}, not {recipe.arguments}")
+
+
+def model_inventory(warehouse: Warehouse, recipes: Sequence[Recipe] = STANDARD_RECIPES) -> DataFrame:
+    """Per model type, kept version and home: how many inputs and places its model was made from."""
+    keys = ["model_type", "version", "home_id", "as_of"]
+
+    def described(recipe: Recipe) -> DataFrame:
+        versions, numbers = warehouse.versions(recipe.spec), range(1, recipe.spec.keep + 1)
+        kept = union_all(*(versions.load(number).selectExpr("*", f"{number} AS version") for number in numbers))
+        kept = kept.selectExpr("*", f"'{recipe.model_type}' AS model_type")
+        if recipe.spec is OCCUPANCY_MODEL:
+            return aggregate(kept, keys, "sum(n_stays) AS n_inputs", "count(*) AS n_places")
+        if recipe.spec is MOTION_MODEL:
+            ends = kept.selectExpr(*keys, "explode(array(from_loc, to_loc)) AS location")
+            return aggregate(ends, keys, "count(*) div 2 AS n_inputs", "count(DISTINCT location) AS n_places")
+        return kept.selectExpr(*keys, "n_transitions AS n_inputs", "n_locations AS n_places")
+
+    return union_all(*map(described, recipes))

@@ -1,7 +1,7 @@
-"""DuckDB definitions of the timed checks, as far as no random draw affects them."""
+"""DuckDB definitions of the timed checks and trainings, as far as no random draw affects them."""
 
 from dwellwatch.plans.behaviour_sql import BEHAVIOUR_REPORT
-from dwellwatch.plans.fleet_sql import NOW, hours_before, transitions, windowed
+from dwellwatch.plans.fleet_sql import NOW, READING_WRITES, hours_before, recent, stays, transitions, windowed
 from dwellwatch.plans.occupancy_sql import past_verdicts
 
 
@@ -10,6 +10,20 @@ def move_counts(readings: str, end: str) -> str:
     return f"(SELECT home_id, {end}, count(*) AS n FROM {transitions(readings, f'home_id, {end}')} GROUP BY ALL)"
 
 
+def inventory(version: int, as_of: str) -> str:
+    """What each home's three models of one time are made from."""
+    from_moves = (
+        f"""SELECT '{model_type}', home_id, count(*), len(list_distinct(list(from_loc) || list(to_loc)))
+            FROM {transitions(recent(hours, as_of))} GROUP BY ALL HAVING count(*) >= {fewest}"""
+        for model_type, hours, fewest in (("motion", 168, 1), ("burglary", 1008, 2))
+    )
+    return f"""
+        SELECT model_type, {version} AS version, home_id, {as_of} AS as_of, n_inputs, n_places FROM (
+            SELECT 'occupancy' AS model_type, home_id, count(*) AS n_inputs, count(DISTINCT room) AS n_places
+            FROM {stays(recent(336, as_of))} GROUP BY ALL
+            UNION ALL {" UNION ALL ".join(from_moves)})"""
+
+
 CHECKS_BETWEEN_TRAININGS = f"""
 WITH checks AS (
     SELECT *, if(checked_at = {NOW}, {hours_before(12)}, {NOW}) AS model_as_of
@@ -25,3 +39,11 @@ FROM {past_verdicts("checks", "checked_at")}
 LEFT JOIN {move_counts(windowed("checks", "checked_at", 2), "checked_at")} recent USING (home_id, checked_at)
 LEFT JOIN {move_counts(windowed("checks", "model_as_of", 1008), "model_as_of")} training USING (home_id, model_as_of)
 LEFT JOIN facts USING (home_id, checked_at)"""
+
+REFIT_LATE_HOMES = f"""
+SELECT * EXCLUDE (version), EXISTS (
+    FROM {READING_WRITES} late
+    WHERE late.home_id = models.home_id AND received_at >= as_of AND ts < as_of
+        AND ts >= as_of - to_hours(CASE model_type WHEN 'occupancy' THEN 336 WHEN 'motion' THEN 168 ELSE 1008 END)
+    ) AS was_refitted
+FROM ({inventory(1, NOW)}) models"""

@@ -56,6 +56,9 @@ def readings_of(writes: str) -> str:
 
 
 READINGS = readings_of(WRITES)
+READING_WRITES = f"""(
+    FROM {WRITES} JOIN sensor_catalog USING (bucket, measurement)
+    WHERE enabled AND point_type = 'sensor-value' AND field = 'roomID' AND measurement IN ('PIR', 'MagneticSwitch'))"""
 BATTERY = f"""(
     SELECT * FROM {_enabled_points(WRITES)}
     WHERE measurement = 'battery' AND field IN ('soc', 'voltage') AND isfinite(value_num))"""

@@ -1,18 +1,7 @@
 """DuckDB definitions of the tables that the streams have written once their input is exhausted."""
 
-from dwellwatch.plans.cycle_sql import move_counts
-from dwellwatch.plans.fleet_sql import (
-    EVENTS,
-    NOW,
-    READINGS,
-    STAYS,
-    WRITES,
-    hours_before,
-    recent,
-    seconds,
-    stays,
-    transitions,
-)
+from dwellwatch.plans.cycle_sql import inventory, move_counts
+from dwellwatch.plans.fleet_sql import EVENTS, NOW, READING_WRITES, READINGS, STAYS, hours_before, seconds, stays
 from dwellwatch.plans.messaging_sql import CORRELATE_EVENTS, ENVELOPE_MEMBER, NOTIFICATION_STORE
 from dwellwatch.plans.movement_sql import ROOM_TRANSITIONS
 from dwellwatch.plans.occupancy_sql import past_verdicts, verdicts
@@ -48,32 +37,16 @@ WITH checks AS (
 SELECT home_id, tick, model_as_of, room, duration_seconds, status, is_emergency
 FROM {past_verdicts("checks", "tick")}"""
 
-
-def _inventory(version: int) -> str:
-    as_of = f"(time_bucket(INTERVAL 12 HOUR, {_CLOCK}) - INTERVAL {12 * (version - 1)} HOUR)"
-    from_moves = (
-        f"""SELECT '{model_type}', home_id, count(*), len(list_distinct(list(from_loc) || list(to_loc)))
-            FROM {transitions(recent(hours, as_of))} GROUP BY ALL HAVING count(*) >= {fewest}"""
-        for model_type, hours, fewest in (("motion", 168, 1), ("burglary", 1008, 2))
-    )
-    return f"""
-        SELECT model_type, {version} AS version, home_id, {as_of} AS as_of, n_inputs, n_places FROM (
-            SELECT 'occupancy' AS model_type, home_id, count(*) AS n_inputs, count(DISTINCT room) AS n_places
-            FROM {stays(recent(336, as_of))} GROUP BY ALL
-            UNION ALL {" UNION ALL ".join(from_moves)})"""
-
-
-STREAM_MODEL_REFRESH = f"{_inventory(1)} UNION ALL {_inventory(2)}"
+_LAST_DUE = f"time_bucket(INTERVAL 12 HOUR, {_CLOCK})"
+STREAM_MODEL_REFRESH = f"{inventory(1, _LAST_DUE)} UNION ALL {inventory(2, hours_before(12, _LAST_DUE))}"
 
 
 def _arrived(moments: str, end: str, hours: int) -> str:
     """The readings of each window, among the writes that were received before its `end`."""
     return f"""(
         SELECT home_id, seq, ts, {end}, 'any' AS sensor, coalesce(room, 'unknown_room') AS room, value_str AS location
-        FROM {WRITES} JOIN sensor_catalog USING (bucket, measurement)
-        JOIN (SELECT DISTINCT home_id, {end} FROM {moments}) USING (home_id)
-        WHERE enabled AND point_type = 'sensor-value' AND field = 'roomID' AND measurement IN ('PIR', 'MagneticSwitch')
-            AND ts >= {hours_before(hours, end)} AND ts < {end} AND received_at < {end}
+        FROM {READING_WRITES} JOIN (SELECT DISTINCT home_id, {end} FROM {moments}) USING (home_id)
+        WHERE ts >= {hours_before(hours, end)} AND ts < {end} AND received_at < {end}
         QUALIFY seq = max(seq) OVER (PARTITION BY home_id, {end}, bucket, ts))"""
 
 
