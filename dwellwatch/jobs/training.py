@@ -1,7 +1,7 @@
 """Training, publishing and announcing the occupancy, motion and burglary models."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -11,7 +11,7 @@ from dwellwatch.functions.clock import HOUR, MICROSECOND, TimeRange, micros
 from dwellwatch.functions.sql import aggregate, literal, union_all
 from dwellwatch.jobs.dashboard import post
 from dwellwatch.jobs.parallel import side_by_side
-from dwellwatch.operators.forest import FOREST_COLUMNS, ForestSettings, fit_forests
+from dwellwatch.operators.forest import FLEET, FOREST_COLUMNS, ForestSettings, fit_forests, pooled
 from dwellwatch.operators.movement import room_transitions
 from dwellwatch.operators.notifications import INFO, new_items
 from dwellwatch.operators.occupancy import occupancy_stats
@@ -40,6 +40,7 @@ BURGLARY_MODEL = VersionSpec(
     # A forest is tens of kilobytes; small row groups keep a reader's batches of them small.
     options={"parquet.block.size": str(16 * 2**20)},
 )
+FLEET_MODEL = VersionSpec("models/fleet_burglary", f"fleet_id BIGINT, {FOREST_COLUMNS}")
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,15 @@ def burglary_recipe(
     return Recipe("burglary", BURGLARY_MODEL, look_back, built, options)
 
 
+def fleet_recipe(look_back: timedelta = BURGLARY_LOOK_BACK, settings: ForestSettings = ForestSettings()) -> Recipe:
+    """One isolation forest over the moves of all homes."""
+
+    def built(readings: DataFrame) -> DataFrame:
+        return fit_forests(pooled(room_transitions(readings)), settings, FLEET)
+
+    return replace(burglary_recipe(look_back, settings), model_type="fleet burglary", spec=FLEET_MODEL, built=built)
+
+
 STANDARD_RECIPES = (occupancy_recipe(), motion_recipe(), burglary_recipe())
 
 

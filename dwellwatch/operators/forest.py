@@ -44,7 +44,10 @@ FOREST_COLUMNS = """n_transitions BIGINT, n_features INT, n_locations BIGINT, cu
     n_flagged BIGINT, n_trees INT, sample_size INT, origins ARRAY<STRING>, targets ARRAY<STRING>,
     node_features BINARY, node_values BINARY"""
 _TREE_COLUMNS = ("n_trees", "sample_size", "origins", "targets", "node_features", "node_values")
+# The owner of moves that are `pooled`.
+FLEET = ("fleet_id",)
 _MOVE_ORDER = ("home_id", "transition_seq")
+_IS_ANOMALY = "score > cutoff AS is_anomaly"
 
 SHARD_ROWS = 50_000
 # The most copies of one forest that a single task makes.
@@ -324,11 +327,13 @@ def score_transitions(
 ) -> DataFrame:
     """Add the features, `score`, `cutoff` and `is_anomaly` to the moves that have a forest.
 
-    Only the forests of owners with a move are shuffled.
+    Only the forests of owners with a move are shuffled, and for the `FLEET` nothing is.
     """
+    if tuple(owner) == FLEET and is_small(forests := checkpoint(forests)):
+        return _score_in_place(FLEET, with_features(transitions), forests).selectExpr("*", _IS_ANOMALY)
     shards = _deal(transitions, owner, shard_rows)
     needed = forests.join(lookup(shards.moves.select(*owner).distinct()), list(owner), "left_semi")
-    return _score(shards, shards.rows, needed).selectExpr("*", "score > cutoff AS is_anomaly")
+    return _score(shards, shards.rows, needed).selectExpr("*", _IS_ANOMALY)
 
 
 def training_scores(
@@ -340,12 +345,17 @@ def training_scores(
     return _score(shards, shards.rows, trees).drop("cutoff")
 
 
+def pooled(rows: DataFrame) -> DataFrame:
+    """Make the whole `FLEET` the owner of all rows."""
+    return rows.selectExpr("*", "0L AS fleet_id")
+
+
 def fleet_scores(transitions: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Grow one forest on the moves of all homes, and add each move's `score` and a constant `fleet_id`.
+    """Grow one forest on the `pooled` moves of all homes, and add each move's `score`.
 
     Only the drawn moves are shuffled, unless all of them fit into one shard.
     """
-    shards = _deal(transitions.selectExpr("*", "0L AS fleet_id"), ["fleet_id"], settings.shard_rows)
+    shards = _deal(pooled(transitions), FLEET, settings.shard_rows)
     ordinary, large = _grow(shards, settings, set_cutoff=False)
     if is_small(forests := checkpoint(ordinary if large is None else large)):
         return _score_in_place(shards.owner, with_features(shards.moves), forests).drop("cutoff")
