@@ -1,17 +1,18 @@
 """Mixing sources to target weights, where a document may belong to several.
 
 1. Documents with the same sources form a pool. Spark adds up the words of each.
-2. A min-cost flow over the pools decides how many words each gives to which source; see `quota_flow`.
+2. A min-cost flow decides how many words each pool gives to which source; see `quota_flow`. Sources that
+   overlap, directly or through others, form a network, and each network is solved in a task.
 3. Each pool is dealt into small buckets by a seeded hash, and every bucket gives its share of those words
    in whole documents. A pool with a third of the corpus is thus only more buckets, and is never sorted.
 """
 
 import json
 import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate, cycle, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +21,31 @@ from pyspark.sql import functions as F
 
 from dwellwatch.functions.sql import aggregate, literal
 from dwellwatch.llm.batches import offsets
+from dwellwatch.llm.components import connected_components
 from dwellwatch.llm.corpus import DOCUMENT_KEY, KEYED
-from dwellwatch.llm.quota_flow import Source, capped_targets, route_words
-from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
+from dwellwatch.llm.quota_flow import route_words
+from dwellwatch.operators.ordered import numbered
+from dwellwatch.operators.slicing import by_text, sliced
+from dwellwatch.sources.scratch import checkpoint, lookup
 
-# The weight of each source, or a function that gives those for the sorted sources of the corpus.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# What one task may have to solve: a network with this many links between a pool and a source.
+MAX_NETWORK_ARCS = 1_000_000
 
 _KEY = [*DOCUMENT_KEY, "pattern"]
 _SIZE = f"bigint(coalesce(regexp_count(text, {literal(r'\S+')}), 0)) AS size"
 _CHOSEN = "doc BIGINT, version BIGINT, pattern STRING, size BIGINT, uses ARRAY<STRING>"
-_SOURCES = "source STRING, weight DOUBLE, source_size BIGINT, target DOUBLE, routed BIGINT"
 
 
-def weights_in_turn(*weights: float) -> Weights:
-    """Give the sources these weights in code point order, null last, and begin again when they run out."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
+def weights_in_turn(*weights: float) -> str:
+    """Give the sources these weights in their order, and begin again when they run out."""
+    return f"array({', '.join(f'double({weight})' for weight in weights)})[int((source_no - 1) % {len(weights)})]"
+
+
+def weights_by_name(weights: Mapping[str | None, float]) -> str:
+    """Give the named sources their weights, and all others none."""
+    names = ("NULL" if source is None else literal(source) for source in weights)
+    cases = (f"IF(source <=> {name}, double('{weight}'), NULL)" for name, weight in zip(names, weights.values()))
+    return f"coalesce({', '.join([*cases, '0D'])})"
 
 
 @dataclass(frozen=True)
@@ -58,68 +68,98 @@ class Mix:
 
 def mix_sources(
     documents: DataFrame,
-    weights: Weights,
+    weights: str,
     sources: str = "array(source)",
     total_words: int | None = None,
     max_copies: int = 3,
     seed: int = 42,
     bucket_documents: int = 1000,
-    max_pools: int = 250_000,
 ) -> Mix:
     """Choose whole documents, some of them repeatedly, so that each source has its weight's share of the words.
 
-    `documents` has `doc_id, text`, and the expression `sources` lists those that a row belongs to. The mix
-    has `total_words`, by default as many as the corpus, and takes no document over `max_copies` times. A
-    target stops at that many times its source's size, and the excess is shared by weight again. Per
-    bucket, a source misses its share by less than a document. The same `seed` gives the same mix for any
-    order of rows. One row per pool reaches the driver, and more than `max_pools` are a `ValueError`.
+    `documents` has `doc_id, text`, and the expression `sources` lists those that a row belongs to. `weights` is
+    an expression of a `source`, its `source_size` in words, and its `source_no`, from 1 in code point order
+    with null last: `pow(source_size, 0.3)`, say. The mix has `total_words`, by default as many as the corpus,
+    and takes no document over `max_copies` times. A target stops at that many times its source's size, and the
+    excess is shared by weight again. Per bucket, a source misses its share by less than a document. The same
+    `seed` gives the same mix for any order of rows. There may be any number of sources, but if they overlap in
+    a network of more than `MAX_NETWORK_ARCS`, that is a `ValueError`.
 
     Words are cut at ASCII white space. Null and empty texts have none and are not taken; long ones are
-    counted whole. Null is a source like any other, and one without a weight weighs 0. A row whose list of
+    counted whole. Null is a source like any other, and a null weight is 0. A row whose list of
     sources is null or empty is not taken. Null ids are allowed. Rows equal in id, text and sources each
     count and are taken together; ties in the seeded order go by id. Columns `size` and `uses` are replaced,
     and all others are kept; no rows give no rows.
     """
     if min(max_copies, bucket_documents) < 1 or (total_words or 0) < 0:
         raise ValueError("a mix needs at least one copy and one document per bucket, and no negative total")
-    spark = documents.sparkSession
     keys = (*KEYED, f"coalesce(to_json(array_sort(array_distinct(CAST({sources} AS ARRAY<STRING>)))), '[]') AS pattern")
     units = checkpoint(aggregate(documents.selectExpr(*keys, _SIZE), [*_KEY, "size"], "sum(size) AS words"))
-    pools = aggregate(units, ["pattern"], "sum(words) AS words", "count(*) AS n_units").limit(max_pools + 1).collect()
-    if len(pools) > max_pools:
-        raise ValueError(f"the documents have over {max_pools} different lists of sources; merge some or allow more")
-    pools = {tuple(json.loads(pool.pattern)): pool for pool in sorted(pools)}
-    flows, summary = _plan({pattern: pool.words for pattern, pool in pools.items()}, weights, total_words, max_copies)
-
-    orders = [
-        (pool.pattern, math.ceil(pool.n_units / bucket_documents), pool.words, list(flows[pattern].values()))
-        for pattern, pool in pools.items()
-    ]
-    orders = spark.createDataFrame(orders, "pattern STRING, n_buckets BIGINT, pool_words BIGINT, given ARRAY<BIGINT>")
-    lots = units.selectExpr("*", f"xxhash64({seed}L, doc, version) AS lot").join(broadcast_if_small(orders), "pattern")
+    pools = checkpoint(aggregate(units, ["pattern"], "sum(words) AS pool_words", "count(*) AS n_units"))
+    members = pools.selectExpr("*", "posexplode(from_json(pattern, 'ARRAY<STRING>')) AS (position, member)")
+    if total_words is None:
+        (total_words,) = pools.selectExpr("coalesce(sum(pool_words), 0)").first()
+    targets = lookup(_targets(members, weights, total_words, max_copies))
+    flows = checkpoint(_flows(members.join(targets, F.expr("member <=> source")), max_copies))
+
+    orders = aggregate(flows, ["pattern"], "sort_array(collect_list(struct(position, given))).given AS given")
+    orders = pools.join(orders, "pattern", "left").selectExpr("*", f"ceil(n_units / {bucket_documents}) AS n_buckets")
+    lots = units.selectExpr("*", f"xxhash64({seed}L, doc, version) AS lot").join(lookup(orders), "pattern")
     buckets = lots.selectExpr("*", "pmod(lot, n_buckets) AS bucket").groupBy("pattern", "bucket")
     chosen = buckets.applyInArrow(_choose, _CHOSEN)
 
     kept = [F.col("original")[name].alias(name) for name in documents.columns if name.lower() not in ("size", "uses")]
     rows = documents.selectExpr(*keys, "struct(*) AS original").join(chosen, _KEY)
-    return Mix(rows.select(*kept, "size", "uses"), spark.createDataFrame(summary, _SOURCES))
-
-
-def _plan(pools: Mapping[tuple, int], weights: Weights, total: int | None, max_copies: int) -> tuple[dict, list[tuple]]:
-    """The words that each pool gives each of its sources, and the rows of `Mix.sources`."""
-    sizes, routed = Counter(), Counter()
-    for pattern, words in pools.items():
-        sizes.update(dict.fromkeys(pattern, words))
-    names = sorted(sizes, key=lambda source: (source is None, source))
-    weights = weights(names) if callable(weights) else weights
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("weights must be finite and not negative")
-    caps = {source: max_copies * sizes[source] for source in names}
-    targets = capped_targets(caps, weights, sum(pools.values()) if total is None else total)
-    flows = route_words(pools, {source: round(target) for source, target in targets.items()}, max_copies)
-    for given in flows.values():
-        routed.update(given)
-    return flows, [(s, float(weights.get(s, 0)), sizes[s], float(targets[s]), routed[s]) for s in names]
+    summary = targets.join(aggregate(flows, ["source_no"], "sum(given) AS routed"), "source_no").drop("source_no")
+    return Mix(rows.select(*kept, "size", "uses"), checkpoint(summary))
+
+
+def _targets(members: DataFrame, weights: str, total_words: int, max_copies: int) -> DataFrame:
+    """Each `source` with its `source_no`, `weight`, `source_size` and `target`.
+
+    Weights are added up as decimals, so that no target depends on the order of the rows.
+    """
+    order = ["int(source IS NULL)", *by_text("nvl(source, '')")]
+    sizes = aggregate(members, ["member AS source"], "sum(pool_words) AS source_size", "true AS everyone")
+    ranked = numbered(sliced(sizes, ["everyone"], order), ["everyone"], [order[0], "source"], "source_no")
+    sources = checkpoint(ranked.selectExpr("*", f"try_cast(coalesce({weights}, 0) AS DECIMAL(38, 18)) AS weight"))
+    if not sources.where("(weight >= 0) IS NOT TRUE").isEmpty():
+        raise ValueError("weights must be below 1e20 and not negative")
+
+    # What a unit of weight gets only rises from round to round, so a source that is capped stays so.
+    cap, per_weight, before = f"{max_copies} * source_size", 0.0, -1.0
+    while per_weight > before:
+        is_capped = f"weight * {per_weight}D > {cap}"
+        left = f"{total_words} - sum(IF({is_capped}, {cap}, 0))", f"sum(IF({is_capped}, 0, weight))"
+        words_left, weight_left = sources.selectExpr(*left).first()
+        before, per_weight = per_weight, float(words_left / weight_left) if weight_left else per_weight
+    target = f"least(weight * {before}D, {cap}) AS target"
+    return sources.selectExpr("source_no", "source", "double(weight) AS weight", "source_size", target)
+
+
+def _flows(arcs: DataFrame, max_copies: int) -> DataFrame:
+    """The words `given` along each arc from a pool's `pattern` to the source at its `position`."""
+    arcs = checkpoint(arcs.selectExpr("pattern", "position", "source_no", "pool_words", "bigint(rint(target)) quota"))
+    if arcs.where("position > 0").isEmpty():
+        networks = arcs.selectExpr("*", "source_no AS network")
+    else:
+        firsts = arcs.where("position = 0").selectExpr("pattern", "source_no AS one")
+        roots = connected_components(arcs.join(firsts, "pattern").selectExpr("one", "source_no AS other"))
+        networks = arcs.join(roots, F.expr("source_no = node"), "left")
+        networks = networks.selectExpr(*arcs.columns, "coalesce(root, source_no) AS network")
+        if not aggregate(networks, ["network"], "count(*) AS n_arcs").where(f"n_arcs > {MAX_NETWORK_ARCS}").isEmpty():
+            raise ValueError(f"the sources overlap in over {MAX_NETWORK_ARCS} ways; merge some of them")
+
+    def solve(network: pa.Table) -> pa.Table:
+        network = network.sort_by([("pattern", "ascending"), ("position", "ascending")])
+        pools, quotas = defaultdict(tuple), {}
+        for arc in network.to_pylist():
+            pools[arc["pattern"], arc["pool_words"]] += (arc["source_no"],)
+            quotas[arc["source_no"]] = arc["quota"]
+        flows = route_words({sources: words for (_, words), sources in pools.items()}, quotas, max_copies)
+        return network.append_column("given", [[words for pool in flows.values() for words in pool.values()]])
+
+    return networks.groupBy("network").applyInArrow(solve, networks.selectExpr("*", "0L AS given").schema.toNullable())
 
 
 def _choose(bucket: pa.Table) -> pa.Table:
@@ -128,7 +168,7 @@ def _choose(bucket: pa.Table) -> pa.Table:
     pattern, pool_words, given = (bucket[name][0].as_py() for name in ("pattern", "pool_words", "given"))
     words = bucket["words"].to_numpy()
     per_pass = max(int(words.sum()), 1)
-    ends = [end * per_pass // max(pool_words, 1) for end in accumulate(given, initial=0)]
+    ends = [end * per_pass // max(pool_words, 1) for end in accumulate(given or [], initial=0)]
     used_for = np.full((math.ceil(ends[-1] / per_pass), len(words)), -1)
     for source, (start, end) in enumerate(pairwise(ends)):
         for number in range(start // per_pass, math.ceil(end / per_pass)):

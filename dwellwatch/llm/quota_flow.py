@@ -6,26 +6,14 @@ the load: no pool is repeated while another that could stand in for it, even thr
 """
 
 from collections import deque
-from collections.abc import Mapping
-from fractions import Fraction
+from collections.abc import Hashable, Mapping
 
-Source = str | None
+Source = Hashable
 Pattern = tuple[Source, ...]
 
 STEPS_PER_PASS = 16
 
 
-def capped_targets(caps: Mapping[Source, int], weights: Mapping[Source, float], total: int) -> dict[Source, Fraction]:
-    """Share `total` by weight. A source stops at its cap, and what it cannot take is shared among the others."""
-    targets = dict.fromkeys(caps, Fraction(0))
-    wanted = {source: Fraction(weights[source]) for source in caps if weights.get(source)}
-    words_left, weight_left = Fraction(total), sum(wanted.values())
-    for source in sorted(wanted, key=lambda source: caps[source] / wanted[source]):
-        targets[source] = min(Fraction(caps[source]), words_left * wanted[source] / weight_left)
-        words_left, weight_left = words_left - targets[source], weight_left - wanted[source]
-    return targets
-
-
 def route_words(
     pools: Mapping[Pattern, int], quotas: Mapping[Source, int], max_passes: int
 ) -> dict[Pattern, dict[Source, int]]:

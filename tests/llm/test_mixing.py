@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dwellwatch.llm.mixing import mix_sources, weights_in_turn
-from dwellwatch.llm.quota_flow import capped_targets, route_words
+from dwellwatch.llm.mixing import mix_sources, weights_by_name, weights_in_turn
+from dwellwatch.llm.quota_flow import route_words
 from tests.llm.texts import ODD_TEXTS, listed, table, with_clashes
 
 DOCUMENTS = "doc_id BIGINT, source STRING, text STRING"
@@ -48,10 +48,17 @@ def test_a_chain_of_pools_relieves_one_that_would_be_repeated():
     }
 
 
-def test_the_excess_of_a_capped_source_is_shared_until_none_is_above_its_cap():
-    caps, weights = {"a": 30, "b": 45, "c": 900, None: 900, "e": 9}, {"a": 5, "b": 2, "c": 1, None: 2}
-    assert capped_targets(caps, weights, 165) == {"a": 30, "b": 45, "c": 30, None: 60, "e": 0}
-    assert capped_targets(caps, weights, 10**6) == caps | {"e": 0}
+def test_the_excess_of_a_capped_source_is_shared_until_none_is_above_its_cap(spark):
+    sizes, weights = {"a": 10, "b": 15, "c": 300, None: 300, "e": 3}, weights_by_name({"a": 5, "b": 2, "c": 1, None: 2})
+    rows = table(spark, DOCUMENTS, ((0, source, "w " * size) for source, size in sizes.items()))
+    targets = listed(mix_sources(rows, weights, total_words=165).sources, "source", "target")
+    assert dict(targets) == {"a": 30, "b": 45, "c": 30, None: 60, "e": 0}
+
+
+def test_very_many_sources_are_weighed_in_their_order(slicing_spark):
+    rows = slicing_spark.range(600).selectExpr("id AS doc_id", "nullif('site ' || id, 'site 7') AS source", "'w' text")
+    mix = mix_sources(rows, weights_in_turn(2, 1, 0))
+    assert [copies for _, copies in listed(mix.documents.selectExpr("source", "size(uses)"))] == [2, 1, 0] * 200
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +69,7 @@ def corpus(spark):
     return table(spark, DOCUMENTS, ((n, source, "w " * rng.randint(1, 200)) for n, source in enumerate(sources)))
 
 
-@pytest.mark.parametrize("bucket_documents", [20_000, 100])
+@pytest.mark.parametrize("bucket_documents", [5000, 100])
 def test_each_source_comes_near_its_target_and_is_repeated_evenly(corpus, bucket_documents):
     mix = mix_sources(corpus, weights_in_turn(5, 2, 1), bucket_documents=bucket_documents)
     targets, sizes = (dict(listed(mix.sources, "source", name)) for name in ("target", "source_size"))
@@ -75,23 +82,24 @@ def test_each_source_comes_near_its_target_and_is_repeated_evenly(corpus, bucket
 
 def test_a_mix_depends_on_its_seed_and_not_on_the_order_of_rows(corpus):
     def drawn(rows, seed: int) -> list[tuple]:
-        return listed(mix_sources(rows, {"web": 1}, total_words=9000, seed=seed).documents, "doc_id", "uses")
+        return listed(mix_sources(rows, "pow(source_size, 0.3)", seed=seed).documents, "doc_id", "uses")
 
     assert drawn(corpus, 1) == drawn(corpus.repartition(7), 1) != drawn(corpus, 2)
 
 
-def test_overlapping_sources_share_documents_within_the_limit_on_copies(spark):
+def test_overlapping_sources_share_documents_within_the_limit_on_copies(spark, monkeypatch):
     lists = [["web"]] * 300 + [["news", "web", "news"]] * 100 + [["law", "tax"]] * 50 + [[], None]
     tagged = ((*row, "w " * 10) for row in enumerate(lists))
     rows = table(spark, "doc_id BIGINT, tags ARRAY<STRING>, text STRING", tagged)
-    mix = mix_sources(rows, {"web": 3, "news": 2, "law": 1, "tax": 1}, "tags", total_words=7000)
+    mix = mix_sources(rows, weights_by_name({"web": 3, "news": 2, "law": 1, "tax": 1}), "tags", total_words=7000)
     # Law and tax each want 1,000 words of the same 500, and the web leaves the news its documents.
     assert words_by_source(mix) == {"web": 3000, "news": 2000, "law": 1000, "tax": 500}
     assert dict(listed(mix.sources, "source", "routed")) == words_by_source(mix)
     uses = Counter(tuple(uses) for _, uses in listed(mix.documents, "doc_id", "uses"))
     assert uses == {("web",): 300, ("news", "news"): 100, ("law", "law", "tax"): 50, (): 2}
-    with pytest.raises(ValueError, match="over 3 different"):
-        mix_sources(rows, {}, "tags", max_pools=3)
+    monkeypatch.setattr("dwellwatch.llm.mixing.MAX_NETWORK_ARCS", 2)
+    with pytest.raises(ValueError, match="overlap in over 2"):
+        mix_sources(rows, "1", "tags")
 
 
 def test_odd_rows(spark):
@@ -105,4 +113,4 @@ def test_odd_rows(spark):
     assert words_by_source(mix)[None] == 12
     assert listed(mix_sources(table(spark, DOCUMENTS, []), weights_in_turn(1)).copies()) == []
     with pytest.raises(ValueError, match="not negative"):
-        mix_sources(frame, {"": -1})
+        mix_sources(frame, weights_by_name({"": -1}))
