@@ -16,6 +16,7 @@ so slicing changes no window. Only the windows at the seams between slices are s
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.sql import EARLIER, WHOLE, aggregate, literal, over
+from dwellwatch.sources.scratch import lookup
 
 BEGIN = "<s>"
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ASST]", "</s>")}
@@ -29,6 +30,8 @@ _MARKER_TAIL = r"(?=\\*/?(?:s>|(?:SYS|INST|ASST|ROLE|TURN)\]))"
 _TURN = literal(r"(?s)(?:\[ROLE\](.*?)\[/ROLE\]|\[(?:SYS|INST|ASST)\])(.*?)(?:</s>|\[/(?:SYS|INST|TURN)\])")
 _SLICE = ("conv", "slice")
 _WINDOW = ("conv", "cell", "alone")
+_SUMS = {"places": "1", "tokens": "tokens", "chars": "length(block)"}
+_SETTLED = "is_whole AND before IS NOT NULL"
 _SHARED = tuple(f"first({name}) AS {name}" for name in ("n_places", "system", "fixed_tokens"))
 
 
@@ -65,17 +68,23 @@ def format_conversations(
     """
     if budget < 4 or history < 0:
         raise ValueError("the budget must be at least 4 tokens, and the history cannot be negative")
+    turns = _sliced_turns(conversations, tokens, slice_turns)
+    layout = _slice_layout(turns)
     room = f"greatest({budget} - fixed_tokens, {budget // 4})"
-    placed = (
-        _numbered_turns(conversations, tokens, slice_turns)
-        .selectExpr("*", f"{room} AS room", f"{room} - least({history}, {room} div 2) AS stride")
-        .selectExpr("*", "(greatest(start + tokens - room, 0) + stride - 1) div stride AS cell")
-        .selectExpr("*", "cell > 0 AND start < cell * stride AS alone")
-    )
-    spans = _pieces(placed).where("is_whole AND before IS NOT NULL").drop("is_whole")
+
+    def pieces(join: str) -> DataFrame:
+        return _pieces(
+            _numbered(turns.repartition(*_SLICE).join(layout, list(_SLICE), join))
+            .selectExpr("*", f"{room} AS room", f"{room} - least({history}, {room} div 2) AS stride")
+            .selectExpr("*", "(greatest(start + tokens - room, 0) + stride - 1) div stride AS cell")
+            .selectExpr("*", "cell > 0 AND start < cell * stride AS alone")
+        )
+
+    # The layout has only the conversations with a seam.
+    spans = pieces("left").where(_SETTLED).drop("is_whole").unionByName(_across_seams(pieces("inner")))
     fitting = f"""filter(before, t -> (t.place > 0 OR system IS NULL)
         AND t.start >= greatest(turns[0].start - {history}, fixed_tokens + span_end - {budget}))"""
-    windows = spans.unionByName(_across_seams(placed)).selectExpr(
+    windows = spans.selectExpr(
         "*", f"concat({fitting}, turns) AS shown", "first_turn > 0 AND system IS NOT NULL AS repeats_system"
     )
     return _render(windows, budget, loss_on_end_marker)
@@ -131,16 +140,9 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) -> DataFrame:
-    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it.
-
-    Tokens are counted from the end of the conversation's `system` block. `fixed_tokens` is what that and the
-    begin marker take of every window. The id is wrapped in a struct, so that null joins like a value.
-    """
-    open_role, close_role, close_turn = OTHER_MARKERS
-    known = " ".join(f"WHEN '{role}' THEN '{first}' || body || '{last}'" for role, (first, last) in MARKERS.items())
-    block = f"CASE role {known} ELSE '{open_role}' || {escaped('role')} || '{close_role}' || body || '{close_turn}' END"
-    turns = conversations.selectExpr(
+def _sliced_turns(conversations: DataFrame, tokens: str, slice_turns: int) -> DataFrame:
+    """The id is wrapped in a struct, so that null joins like a value."""
+    return conversations.selectExpr(
         "struct(conv_id) AS conv",
         f"coalesce(turn div {slice_turns}, {2**63 - 1}) AS slice",
         "turn",
@@ -148,29 +150,57 @@ def _numbered_turns(conversations: DataFrame, tokens: str, slice_turns: int) ->
         "coalesce(text, '') AS text",
         f"{_MARKER_TOKENS}L + greatest({tokens}, 0) AS tokens",
     )
-    turns = turns.repartition(*_SLICE).selectExpr("*", f"{escaped('text')} AS body", f"{block} AS block")
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn as a formatted `block`, with its `place`, and the tokens and characters before it.
+
+    Tokens are counted from the end of the conversation's `system` block. `fixed_tokens` is what that and the
+    begin marker take of every window.
+    """
     order = ("turn IS NULL", "turn", "role", "text", "tokens")
-    # Only a system turn's text is wanted, so only that has to take part in the order.
-    opening = "turn IS NULL, turn, role, IF(role = 'system', struct(text, tokens, block), NULL) AS system"
-    sums = {"places": "1", "tokens": "tokens", "chars": "length(block)"}
-    totals = (f"sum({term}) AS slice_{name}" for name, term in sums.items())
+    earlier, whole = over(_SLICE, order, EARLIER), over(_SLICE, order, WHOLE)
+    before = {name: f"nvl({name}_before, 0) + nvl(sum({term}) {earlier}, 0)" for name, term in _SUMS.items()}
+    first = f"first(IF(role = 'system', struct(tokens, block), NULL)) {whole}"
+    return (
+        _with_blocks(turns)
+        .selectExpr(
+            "* EXCEPT (turn, role, text, body, n_places, opening)",
+            *(f"{before[name]} AS {column}" for name, column in zip(_SUMS, ("place", "start", "char_start"))),
+            f"coalesce(n_places, count(*) {whole}) AS n_places",
+            f"IF(slice_places IS NULL, {first}, opening) AS opening",
+        )
+        .selectExpr(
+            "* EXCEPT (start, opening)",
+            "start - nvl(opening.tokens, 0) AS start",
+            "opening.block AS system",
+            "1 + nvl(opening.tokens, 0) AS fixed_tokens",
+        )
+    )
+
+
+def _with_blocks(turns: DataFrame) -> DataFrame:
+    open_role, close_role, close_turn = OTHER_MARKERS
+    known = " ".join(f"WHEN '{role}' THEN '{first}' || body || '{last}'" for role, (first, last) in MARKERS.items())
+    block = f"CASE role {known} ELSE '{open_role}' || {escaped('role')} || '{close_role}' || body || '{close_turn}' END"
+    return turns.selectExpr("*", f"{escaped('text')} AS body", f"{block} AS block")
+
+
+def _slice_layout(turns: DataFrame) -> DataFrame:
+    """For each slice of the conversations that have several: the totals before it, and the opening system turn."""
+    split = lookup(aggregate(turns, ["conv"], "min(slice) < max(slice) AS is_split").where("is_split"))
+    totals = (f"sum({term}) AS slice_{name}" for name, term in _SUMS.items())
+    first = "min(struct(turn IS NULL, turn, role, text, tokens, block)) AS first"
+    slices = aggregate(_with_blocks(turns.join(split, "conv", "left_semi")), _SLICE, *totals, first)
     earlier, whole = over(["conv"], ["slice"], EARLIER), over(["conv"], ["slice"], WHOLE)
-    layout = aggregate(turns, _SLICE, *totals, f"min(struct({opening})).system AS opening").selectExpr(
+    layout = slices.selectExpr(
         *_SLICE,
         "slice_places",
-        *(f"coalesce(sum(slice_{name}) {earlier}, 0) AS {name}_before" for name in sums),
+        *(f"sum(slice_{name}) {earlier} AS {name}_before" for name in _SUMS),
         f"sum(slice_places) {whole} AS n_places",
-        f"first(opening.block) {whole} AS system",
-        f"1 + coalesce(first(opening.tokens) {whole}, 0) AS fixed_tokens",
-    )
-    within = over(_SLICE, order, EARLIER)
-    before = {name: f"{name}_before + coalesce(sum({term}) {within}, 0)" for name, term in sums.items()}
-    return turns.join(layout, list(_SLICE)).selectExpr(
-        "* EXCEPT (turn, role, text, body)",
-        f"{before['places']} AS place",
-        f"{before['tokens']} + 1 - fixed_tokens AS start",
-        f"{before['chars']} AS char_start",
+        f"first(IF(first.role = 'system', struct(first.tokens, first.block), NULL)) {whole} AS opening",
     )
+    return lookup(layout)
 
 
 def _pieces(placed: DataFrame) -> DataFrame:
@@ -178,7 +208,7 @@ def _pieces(placed: DataFrame) -> DataFrame:
 
     `before` are the turns of the window before, and null if that may reach into another slice.
     """
-    at_seam = "place = nullif(places_before, 0) OR place + 1 = nullif(places_before + slice_places, n_places)"
+    at_seam = "place = places_before OR place + 1 = nullif(nvl(places_before, 0) + slice_places, n_places)"
     pieces = aggregate(
         placed,
         (*_WINDOW, "slice"),
@@ -192,10 +222,10 @@ def _pieces(placed: DataFrame) -> DataFrame:
     return pieces.selectExpr("* EXCEPT (slice)", before)
 
 
-def _across_seams(placed: DataFrame) -> DataFrame:
+def _across_seams(pieces: DataFrame) -> DataFrame:
     """The windows that one slice cannot finish: their pieces put together, and joined with the window before."""
     spans = aggregate(
-        _pieces(placed.where("slice_places < n_places")).where("NOT is_whole OR before IS NULL"),
+        pieces.where(f"NOT ({_SETTLED})"),
         _WINDOW,
         "sort_array(flatten(collect_list(turns))) AS turns",
         "min(first_turn) AS first_turn",
