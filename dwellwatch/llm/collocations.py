@@ -106,20 +106,20 @@ def score_phrases(counts: DataFrame, absorbed_percent: int = 80) -> DataFrame:
 def top_phrases(scored: DataFrame, count: int = 2000) -> DataFrame:
     """Each language's best `count` of the `score_phrases`, with their `rank` from 1.
 
-    Ties go to the more frequent phrase, and then to the first in byte order. A histogram of the scores rules
-    out all but the contenders, and each task's best of those are found first, so none ranks a whole language.
+    Ties go to the more frequent phrase, and then to the first in byte order. A histogram of the scores gives
+    each narrow band of them its first rank, so only the best bands are sorted, each on its own. A band that
+    many phrases tie in is thinned task by task first.
     """
     banded = checkpoint(scored.selectExpr("lang", *_SCORED, f"int(log1p(score) * {_BANDS_PER_E}) AS band"))
     bands = aggregate(banded, ["lang", "band"], "count(*) AS n_phrases").selectExpr(
         "lang", "band", f"coalesce(sum(n_phrases) {over(['lang'], ['band DESC'], EARLIER)}, 0) AS n_better"
     )
-    scored = banded.join(lookup(bands.where(f"n_better < {count}")), ["lang", "band"], "left_semi")
-    order = ["score DESC", "a DESC", "phrase"]
+    best = banded.join(lookup(bands.where(f"n_better < {count}")), ["lang", "band"])
     share = f"pmod(xxhash64(phrase), {parallelism(scored.sparkSession)})"
-    for group in (["lang", share], ["lang"]):
-        ranked = scored.selectExpr("lang", f"bigint(row_number() {over(group, order)}) AS rank", *_SCORED)
-        scored = ranked.where(f"rank <= {count}")
-    return scored
+    for group in (["lang", "band", share], ["lang", "band"]):
+        rank = f"n_better + row_number() {over(group, ['score DESC', 'a DESC', 'phrase'])} AS rank"
+        best = best.drop("rank").selectExpr("*", rank).where(f"rank <= {count}")
+    return best.select("lang", "rank", *_SCORED)
 
 
 class _Text:
