@@ -18,13 +18,13 @@ _FILTER_BITS = 22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand tasks about two chunks at a time, unless the session sets its own limit.
+def limit_batches(spark: SparkSession, n_bytes: int = _BATCH_BYTES) -> None:
+    """Have Spark hand tasks so many bytes at a time, by default two chunks, unless the session sets its own limit.
 
     Ten thousand texts are tens of megabytes, of which the executor and its worker each hold several copies.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, n_bytes)
 
 
 def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
