@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellwatch.llm import classifier, decontamination, pieces, simhash, substrings
+from dwellwatch.llm.batches import limit_batches
 from dwellwatch.llm.corpus import read_table
 from dwellwatch.llm.queries import HELD_OUT
 from dwellwatch.session import session_builder
 from dwellwatch.sources.files import Files
 from dwellwatch.sources.scratch import scratch_folder
 
+# The same workers serve every stage and keep what memory each has taken, so their batches are small.
+_BATCH_BYTES = 1_500_000
 _TABLES = ("documents", "labels", "benchmark")
 # Marks a stage's result as whole, and describes the tables that it came from.
 _SOURCE = "_SOURCE"
@@ -29,6 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts are judged like a text of unknown words, and a score right on the limit stays.
     Repeated rows share a verdict, and null ids teach nothing. Without labels of both kinds all rows stay.
     """
+    limit_batches(spark, _BATCH_BYTES)
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
     return classifier.drop_low_quality(docs, classifier.train_quality_model(docs, labels))
 
@@ -38,6 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null and empty texts form one group. Of repeated rows, or several with that id, one stays; a null id comes last.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -46,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null, empty and short texts stay as they are. A null id comes last, and repeated rows do not cut each other.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return substrings.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,6 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows share a verdict.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -62,6 +69,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no ids. Every row stays, and columns of the added names are replaced.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return pieces.encode(docs).drop("text")
 
 
@@ -82,6 +90,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     # A missing tokenizer is reported now, and not after four passes over the corpus.
     pieces.load_tokenizer()
+    limit_batches(spark, _BATCH_BYTES)
     source = _describe_tables(spark, sf_dir) if output else sf_dir
     output = output or scratch_folder(spark)
     files = Files(spark, output)
