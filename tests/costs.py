@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+from pyspark.sql.classic.dataframe import DataFrame
 
 from dwellwatch.sources.table import Table
 
@@ -36,3 +37,17 @@ def cost_to(watched: Table) -> Iterator[Cost]:
     with patch.object(Table, "located", noting_partitions):
         yield cost
     cost.rows = [row for path in files() - before for row in pq.ParquetFile(path).read().to_pylist()]
+
+
+@contextmanager
+def checkpoint_sizes() -> Iterator[list[int]]:
+    """The number of rows of each intermediate result that is checkpointed meanwhile."""
+    sizes, checkpoint = [], DataFrame.checkpoint
+
+    def noting_size(rows: DataFrame) -> DataFrame:
+        kept = checkpoint(rows)
+        sizes.append(kept.count())
+        return kept
+
+    with patch.object(DataFrame, "checkpoint", noting_size):
+        yield sizes
