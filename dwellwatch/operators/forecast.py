@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from dwellwatch.functions.clock import day_segment, instant
-from dwellwatch.functions.sql import aggregate, over, union_all
+from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint, lookup
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint, lookup
 
 
 def next_location_model(transitions: DataFrame, test_from: datetime) -> DataFrame:
@@ -53,21 +53,16 @@ def location_forecast(transitions: DataFrame, steps: int = 10) -> DataFrame:
             "max(transition_seq) AS last_used",
         )
     )
-    ends = routes.selectExpr("home_id", "stack(2, from_loc, true, to_loc, false) AS (location, leaves)")
-    places = aggregate(ends, ["home_id", "location"], "bool_or(leaves) AS is_left")
+    ends = routes.selectExpr("home_id", "stack(2, from_loc, n_moves, to_loc, 0L) AS (location, n_moves)")
+    places = checkpoint(aggregate(ends, ["home_id", "location"], "sum(n_moves) AS n_leaving"))
+    leaving = routes.withColumnRenamed("from_loc", "location").join(broadcast_if_small(places), ["home_id", "location"])
     starts = lookup(aggregate(routes, HOME, "max_by(to_loc, last_used) AS start_loc"))
     # Every location gets a loop that carries its earlier probabilities along to the next step.
     edges = checkpoint(
         union_all(
-            routes.selectExpr(
-                "home_id",
-                "from_loc AS location",
-                "to_loc",
-                f"n_moves / sum(n_moves) {over(['home_id', 'from_loc'])} AS chance",
-                "0D AS carries",
-            ),
+            leaving.selectExpr("home_id", "location", "to_loc", "n_moves / n_leaving AS chance", "0D AS carries"),
             places.selectExpr(
-                "home_id", "location", "location AS to_loc", "IF(is_left, 0D, 1D) AS chance", "1D AS carries"
+                "home_id", "location", "location AS to_loc", "double(n_leaving = 0) AS chance", "1D AS carries"
             ),
         )
     )
