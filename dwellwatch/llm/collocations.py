@@ -10,9 +10,10 @@ added up. A sample tells which they are. It decides only how the work is shared,
 """
 
 import math
+import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +38,7 @@ _FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + b"\t" + _CLAUSE_ENDS,
     string.ascii_lowercase.encode() + b" " + b"\n" * len(_CLAUSE_ENDS),
 )
+_IN_WORD = b"[^ \t%s]" % _CLAUSE_ENDS
 # The sample holds this many suffixes of a full route. A beginning with a quarter of that is crowded.
 _SAMPLED_PER_ROUTE = 64
 # Scores are counted in bands, so many to each factor of e.
@@ -135,7 +137,7 @@ class _Text:
         line = words.indices.to_numpy()
         line = line[line > 0]
         first = np.flatnonzero(line > 1)
-        self.lang, self.vocabulary = lang, words.dictionary
+        self.lang, self.vocabulary, self.opens_clause = lang, words.dictionary, line[first - 1] == 1
         self.tokens = line.take(first + np.arange(max_words)[:, None], mode="clip")
         self.tokens[np.logical_or.accumulate(self.tokens == 1)] = -1
         self.hashes = np.append(word_hashes(self.vocabulary.to_pylist()), np.uint64(0))[self.tokens]
@@ -145,10 +147,14 @@ class _Text:
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator["_Text"]:
         for chunk, texts in text_chunks(batches):
-            by_language = defaultdict(list)
-            for lang, text in zip(chunk["lang"].to_pylist(), texts):
-                by_language[lang].append(text)
-            yield from (text for pair in by_language.items() if (text := cls(*pair, max_words)).tokens.size)
+            yield from cls.per_language(zip(chunk["lang"].to_pylist(), texts), max_words)
+
+    @classmethod
+    def per_language(cls, rows: Iterable[tuple[str, bytes]], max_words: int) -> Iterator["_Text"]:
+        by_language = defaultdict(list)
+        for lang, text in rows:
+            by_language[lang].append(text)
+        return (text for pair in by_language.items() if (text := cls(*pair, max_words)).tokens.size)
 
 
 @dataclass(frozen=True)
@@ -194,10 +200,28 @@ class _Routing:
 def _sample(max_words: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The marks of all beginnings of some suffixes."""
     rng = np.random.default_rng(TaskContext.get().partitionId())
-    for text in _Text.each(batches, max_words):
-        drawn = np.flatnonzero(rng.random(text.tokens.shape[1]) < rate)
-        depth, suffix = np.nonzero(text.tokens[:, drawn] >= 0)
-        yield pa.record_batch([marks_of(text.hashes[depth, drawn[suffix]]), depth == 0], ["mark", "is_word"])
+    for chunk, texts in text_chunks(batches):
+        langs = chunk["lang"].to_pylist()
+        drawn = ((langs[row], suffix) for row, suffix in _drawn_suffixes(texts, max_words, rate, rng))
+        for text in _Text.per_language(drawn, max_words):
+            depth, suffix = np.nonzero((text.tokens >= 0) & text.opens_clause)
+            yield pa.record_batch([marks_of(text.hashes[depth, suffix]), depth == 0], ["mark", "is_word"])
+
+
+def _drawn_suffixes(
+    texts: list[bytes], max_words: int, rate: float, rng: np.random.Generator
+) -> Iterator[tuple[int, bytes]]:
+    """Each suffix with the chance `rate`, and the number of its text.
+
+    Bytes are drawn, and count if they begin a word. So the rest of the texts need not be cut into words.
+    """
+    suffix_at = re.compile(b"(?<!%s)(?:%s++[ \t]*+){1,%d}" % (_IN_WORD, _IN_WORD, max_words)).match
+    starts = offsets(list(map(len, texts)))
+    places = rng.choice(starts[-1], rng.binomial(starts[-1], rate), replace=False, shuffle=False)
+    rows = np.searchsorted(starts, places, side="right") - 1
+    for row, place in zip(rows.tolist(), (places - starts[rows]).tolist()):
+        if found := suffix_at(texts[row], place):
+            yield row, found[0]
 
 
 def _route_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:

@@ -69,6 +69,14 @@ def test_words_that_begin_a_third_of_the_suffixes_are_spread_over_routes(spark,
     assert rows.max() < 3000 and occurrences.max() <= occurrences.sum() / 12
 
 
+def test_every_suffix_is_drawn_with_the_same_chance_however_long_its_words():
+    texts, rng = [b"", b"a bb\t ccc, d", b"", b" .", b"e" * 5000], np.random.default_rng(0)
+    every = sorted((row, suffix.split()) for row, suffix in collocations._drawn_suffixes(texts, 2, 1, rng))
+    assert every == [(1, [b"a", b"bb"]), (1, [b"bb", b"ccc"]), (1, [b"ccc"]), (1, [b"d"]), (4, [texts[4]])]
+    drawn = collocations._drawn_suffixes([b"a." + b"b" * 200] * 10_000, 2, 0.1, rng)
+    assert list(Counter(suffix for _, suffix in drawn).values()) == pytest.approx([1000, 1000], rel=0.1)
+
+
 def test_scores_worked_by_hand(spark):
     english = {"": 999, "new": 100, "york": 50, "city": 70, "new york": 50, "york city": 49, "new york city": 39}
     # The longest absorbs "a b c", which in turn absorbs "a b" although it is dropped itself.
