@@ -169,5 +169,12 @@ class Versions:
         warn_of_leftovers("An expired version", [folder for folder in dropped if not self._files.discard(folder)])
 
 
+def in_force(times: Sequence[datetime], moment: str) -> str:
+    """The newest of the versions' times that lies strictly before the expression `moment`; null if none does."""
+    newest_first = map(instant, sorted(times, key=micros, reverse=True))
+    choices = [f"IF({moment} > {time}, {time}, NULL)" for time in newest_first]
+    return f"coalesce({', '.join([*choices, 'timestamp(NULL)'])})"
+
+
 def _time_of(entry: dict) -> datetime:
     return datetime.fromisoformat(entry["as_of"])
