@@ -7,6 +7,8 @@ Rare phrases, nearly all that there are, are thus never even enumerated.
 A route goes by the first word, or by as many more as it takes to leave the crowded beginnings behind; a
 suffix that is crowded to its end is salted. The counts of crowded beginnings are then partial, and are
 added up. A sample tells which they are. It decides only how the work is shared, never a count.
+
+Each word travels in several suffixes, so the sample's commonest words are shuffled as codes of one or two bytes.
 """
 
 import math
@@ -39,12 +41,19 @@ _FOLDED = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " + b"\n" * len(_CLAUSE_ENDS),
 )
 _IN_WORD = b"[^ \t%s]" % _CLAUSE_ENDS
+# A code begins with a byte that folding leaves in no word, and has no space in it.
+_FREE_BYTES = [byte for byte in range(256) if _FOLDED[byte] != byte]
+_CODES = [bytes([free]) for free in _FREE_BYTES]
+_CODES += [bytes([free, byte]) for free in _FREE_BYTES for byte in range(256) if byte != ord(" ")]
+# No longer word gets a code, so the words that every task is sent take under a megabyte.
+_MAX_CODED_BYTES = 64
 # The sample holds this many suffixes of a full route. A beginning with a quarter of that is crowded.
 _SAMPLED_PER_ROUTE = 64
 # Scores are counted in bands, so many to each factor of e.
 _BANDS_PER_E = 100
 _SCORED = ("phrase", "a", "l", "r", "n", "score")
 _PARCEL = "route BIGINT, lang STRING, words BINARY, lengths ARRAY<TINYINT>, times ARRAY<INT>, n_spread ARRAY<TINYINT>"
+_FOUND = "lang STRING, phrase BINARY, n_words INT, times BIGINT"
 
 
 def count_phrases(
@@ -63,9 +72,10 @@ def count_phrases(
     if not 1 <= max_words <= 100 or min(min_count, route_suffixes) < 1:
         raise ValueError("a phrase has 1 to 100 words, and the other limits must be at least 1")
     texts = documents.selectExpr(f"coalesce(lang, '{UNKNOWN_LANGUAGE}') AS lang", "text")
-    parcels = texts.mapInArrow(_Routing.measure(texts, max_words, route_suffixes).parcels, _PARCEL)
+    routing = _Routing.measure(texts, max_words, route_suffixes)
+    parcels = texts.mapInArrow(routing.parcels, _PARCEL)
     routes = parcels.repartition(parallelism(documents.sparkSession), "route").groupBy("route")
-    found = routes.applyInArrow(_route_counter(min_count), "lang STRING, phrase BINARY, n_words INT, times BIGINT")
+    found = routes.applyInArrow(_route_counter(min_count, routing.coded), _FOUND)
     counts = aggregate(found, ["lang", "string(phrase) AS phrase", "n_words"], "sum(times) AS times")
     return counts.where(f"times >= {min_count} OR n_words = 0")
 
@@ -159,20 +169,26 @@ class _Text:
 
 @dataclass(frozen=True)
 class _Routing:
-    """The number of routes, and the beginnings that are too `crowded` for one."""
+    """The number of routes, the beginnings that are too `crowded` for one, and the words that travel `coded`."""
 
     max_words: int
     n_routes: int
     crowded: Crowds
+    coded: pa.RecordBatch
 
     @classmethod
     def measure(cls, texts: DataFrame, max_words: int, route_suffixes: int) -> "_Routing":
         rate = min(1, _SAMPLED_PER_ROUTE / route_suffixes)
-        sample = texts.mapInArrow(partial(_sample, max_words, rate), "mark INT, is_word BOOLEAN")
+        columns = "mark INT, is_word BOOLEAN, word BINARY"
+        sample = checkpoint(texts.mapInArrow(partial(_sample, max_words, rate), columns))
         tallies = checkpoint(aggregate(sample, ["mark"], "count(*) AS times", "count_if(is_word) AS n_suffixes"))
         (n_sampled,) = tallies.selectExpr("coalesce(sum(n_suffixes), 0)").first()
         n_routes = max(math.ceil(n_sampled / rate / route_suffixes), parallelism(texts.sparkSession))
-        return cls(max_words, n_routes, Crowds.of(tallies.where(f"times >= {rate * route_suffixes / 4}")))
+        crowded = Crowds.of(tallies.where(f"times >= {rate * route_suffixes / 4}"))
+        words = aggregate(sample.where(f"length(word) BETWEEN 2 AND {_MAX_CODED_BYTES}"), ["word"], "count(*) AS times")
+        common = words.orderBy(words.times.desc(), "word").limit(len(_CODES)).toArrow()["word"].combine_chunks()
+        coded = pa.record_batch({"word": common, "code": pa.array(_CODES[: len(common)], pa.binary())})
+        return cls(max_words, n_routes, crowded, coded)
 
     def parcels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per chunk, language and route, with each of its suffixes once and how often it was found."""
@@ -191,21 +207,23 @@ class _Routing:
             kept, times = order[differs], np.diff(np.flatnonzero(differs), append=len(order)).astype(np.int32)
             firsts = run_starts(routes[kept])
             bounds, tokens = np.append(firsts, len(kept)), text.tokens.take(kept, axis=1).T
-            words = _joined(text.vocabulary.take(tokens[tokens >= 0]), offsets(lengths[kept])[bounds])
+            shortened = _replaced(text.vocabulary, self.coded["word"], self.coded["code"])
+            words = _joined(shortened.take(tokens[tokens >= 0]), offsets(lengths[kept])[bounds])
             lists = (pa.ListArray.from_arrays(bounds, values) for values in (lengths[kept], times, n_spread[kept]))
             columns = [routes[kept[firsts]].view(np.int64), pa.repeat(text.lang, len(firsts)), words, *lists]
             yield pa.record_batch(columns, ["route", "lang", "words", *Suffixes._fields[1:]])
 
 
 def _sample(max_words: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The marks of all beginnings of some suffixes."""
+    """The marks of all beginnings of some suffixes, each with its last word."""
     rng = np.random.default_rng(TaskContext.get().partitionId())
     for chunk, texts in text_chunks(batches):
         langs = chunk["lang"].to_pylist()
         drawn = ((langs[row], suffix) for row, suffix in _drawn_suffixes(texts, max_words, rate, rng))
         for text in _Text.per_language(drawn, max_words):
             depth, suffix = np.nonzero((text.tokens >= 0) & text.opens_clause)
-            yield pa.record_batch([marks_of(text.hashes[depth, suffix]), depth == 0], ["mark", "is_word"])
+            marks, words = marks_of(text.hashes[depth, suffix]), text.vocabulary.take(text.tokens[depth, suffix])
+            yield pa.record_batch([marks, depth == 0, words], ["mark", "is_word", "word"])
 
 
 def _drawn_suffixes(
@@ -224,18 +242,19 @@ def _drawn_suffixes(
             yield row, found[0]
 
 
-def _route_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:
+def _route_counter(min_count: int, coded: pa.RecordBatch) -> Callable[[pa.Table], pa.Table]:
     """From the parcels of a route to the counts of its frequent phrases, and its part of the spread ones."""
 
     def count(parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("lang").combine_chunks().to_batches()[0]
         words = pc.split_pattern(parcels["words"], " ").flatten().dictionary_encode()
+        vocabulary = _replaced(words.dictionary, coded["code"], coded["word"])
         details = (parcels[name].flatten().to_numpy() for name in Suffixes._fields[1:])
         suffixes = Suffixes(words.indices.to_numpy(), *details)
         languages = parcels["lang"].dictionary_encode().take(pc.list_parent_indices(parcels["lengths"]))
         starts, groups, found = offsets(suffixes.lengths), np.bincount(languages.indices), []
         for n_words, (first, times) in enumerate(frequent_prefixes(suffixes, groups, min_count)):
-            spelled = words.dictionary.take(suffixes.tokens[starts[first, None] + np.arange(n_words)].ravel())
+            spelled = vocabulary.take(suffixes.tokens[starts[first, None] + np.arange(n_words)].ravel())
             columns = {
                 "lang": languages.take(first).dictionary_decode(),
                 "phrase": _joined(spelled, np.arange(len(first) + 1) * n_words),
@@ -248,5 +267,9 @@ def _route_counter(min_count: int) -> Callable[[pa.Table], pa.Table]:
     return count
 
 
+def _replaced(words: pa.Array, old: pa.Array, new: pa.Array) -> pa.Array:
+    return pc.coalesce(new.cast(words.type).take(pc.index_in(words, value_set=old.cast(words.type))), words)
+
+
 def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(b" ", words.type))

@@ -77,6 +77,14 @@ def test_every_suffix_is_drawn_with_the_same_chance_however_long_its_words():
     assert list(Counter(suffix for _, suffix in drawn).values()) == pytest.approx([1000, 1000], rel=0.1)
 
 
+def test_no_word_is_mistaken_for_a_code_when_all_codes_are_in_use(spark):
+    short = [chr(first) + chr(second) for first in range(128) for second in range(128)]
+    rows = [("en", " ".join([*short, *(f"word{number}" for number in range(12_000)), "long" * 20]))] * 2
+    texts = table(spark, TEXTS, rows)
+    assert len(collocations._Routing.measure(texts, 2, 64).coded) == len(set(collocations._CODES)) > 9000
+    assert listed(count_phrases(texts, 2, 2, route_suffixes=128)) == every_phrase(rows, 2, 2)
+
+
 def test_scores_worked_by_hand(spark):
     english = {"": 999, "new": 100, "york": 50, "city": 70, "new york": 50, "york city": 49, "new york city": 39}
     # The longest absorbs "a b c", which in turn absorbs "a b" although it is dropped itself.
