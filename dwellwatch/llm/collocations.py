@@ -49,6 +49,8 @@ _CODES += [bytes([free, byte]) for free in _FREE_BYTES for byte in range(256) if
 _MAX_CODED_BYTES = 64
 # The sample holds this many suffixes of a full route. A beginning with a quarter of that is crowded.
 _SAMPLED_PER_ROUTE = 64
+# A larger corpus gets more tasks, not larger ones, as far as a driver can keep track of them.
+_ROUTES_PER_TASK, _MAX_TASKS = 32, 200_000
 # Scores are counted in bands, so many to each factor of e.
 _BANDS_PER_E = 100
 _SCORED = ("phrase", "a", "l", "r", "n", "score")
@@ -74,7 +76,8 @@ def count_phrases(
     texts = documents.selectExpr(f"coalesce(lang, '{UNKNOWN_LANGUAGE}') AS lang", "text")
     routing = _Routing.measure(texts, max_words, route_suffixes)
     parcels = texts.mapInArrow(routing.parcels, _PARCEL)
-    routes = parcels.repartition(parallelism(documents.sparkSession), "route").groupBy("route")
+    n_tasks = min(routing.n_routes // _ROUTES_PER_TASK, _MAX_TASKS)
+    routes = parcels.repartition(max(n_tasks, parallelism(documents.sparkSession)), "route").groupBy("route")
     found = routes.applyInArrow(_route_counter(min_count, routing.coded), _FOUND)
     counts = aggregate(found, ["lang", "string(phrase) AS phrase", "n_words"], "sum(times) AS times")
     return counts.where(f"times >= {min_count} OR n_words = 0")
