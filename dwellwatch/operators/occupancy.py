@@ -11,6 +11,9 @@ from dwellwatch.operators.stays import STAY_LENGTH_US, room_stays
 from dwellwatch.settings import EMERGENCY_THRESHOLD, HOME
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint, lookup
 
+# A bound that one retraining moves by more than this factor deserves a look.
+DRIFT_FACTOR = 1.25
+
 _ROOM = ("home_id", "room")
 
 
@@ -30,6 +33,27 @@ def occupancy_by_day_segment(stays: DataFrame) -> DataFrame:
     )
 
 
+def model_drift(
+    old: DataFrame, new: DataFrame, threshold: float = EMERGENCY_THRESHOLD, factor: float = DRIFT_FACTOR
+) -> DataFrame:
+    """Per room of either occupancy model: the longest stay that each calls normal, and the `change` between them.
+
+    A room is `gained` or `lost` if only one model knows it. It is `loosened` or `tightened` if one bound
+    exceeds `factor` times the other, and otherwise `steady`. With a single stay, the bound is its length.
+    """
+    if not factor >= 1:
+        raise ValueError("the factor must be at least 1")
+    bound = f"mean_seconds + {threshold}D * coalesce(std_seconds, 0)"
+    before, after = (
+        model.selectExpr(*_ROOM, f"mean_seconds AS {age}_mean_seconds", f"{bound} AS {age}_upper_bound")
+        for age, model in (("old", old), ("new", new))
+    )
+    change = f"""CASE WHEN old_upper_bound IS NULL THEN 'gained' WHEN new_upper_bound IS NULL THEN 'lost'
+        WHEN new_upper_bound > {factor}D * old_upper_bound THEN 'loosened'
+        WHEN old_upper_bound > {factor}D * new_upper_bound THEN 'tightened' ELSE 'steady' END AS change"""
+    return before.join(after, list(_ROOM), "full").selectExpr("*", change)
+
+
 def first_readings(readings: DataFrame) -> DataFrame:
     """When each home reported for the first time. Repeated writes do no harm."""
     return aggregate(readings, HOME, "min(ts) AS first_seen")

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellwatch.functions.clock import TimeRange
 from dwellwatch.functions.sql import union_all
 from dwellwatch.jobs.checks import alert_on_silences, answer_check_events, check_emergencies
-from dwellwatch.jobs.training import OCCUPANCY_MODEL, ensure_version_before, occupancy_recipe, publish, train
+from dwellwatch.jobs.training import (
+    OCCUPANCY_MODEL,
+    ensure_two_versions,
+    ensure_version_before,
+    occupancy_recipe,
+    publish,
+    train,
+)
 from dwellwatch.operators import emergency, inactivity, occupancy, rolling, stays
 from dwellwatch.plans.fleet import Fleet
 from dwellwatch.settings import (
@@ -98,6 +105,26 @@ def model_snapshot_rotation(
     return union_all(*(versions.load(n).selectExpr(f"{n} AS version", *columns) for n in (1, 2, 3)))
 
 
+def occupancy_model_drift(
+    spark: SparkSession,
+    folder: str,
+    *,
+    now: datetime = DEFAULT_NOW,
+    threshold: float = EMERGENCY_THRESHOLD,
+    output: str | None = None,
+) -> DataFrame:
+    """Show in which rooms the last retraining moved the alert for long stays, or left the room unwatched.
+
+    One emergency among the training stays can widen a bound so far that the next raises no alert. This compares
+    the two newest published models up to `now`, and trains only those that a new warehouse lacks.
+    """
+    warehouse = Warehouse(spark, output)
+    ensure_two_versions(warehouse, Fleet(spark, folder).readings, occupancy_recipe(), now)
+    versions = warehouse.versions(OCCUPANCY_MODEL)
+    new, old = map(versions.load_as_of, versions.latest(now, 2))
+    return occupancy.model_drift(old, new, threshold)
+
+
 def emergency_check(
     spark: SparkSession,
     folder: str,

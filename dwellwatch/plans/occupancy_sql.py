@@ -116,6 +116,17 @@ MODEL_SNAPSHOT_ROTATION = " UNION ALL ".join(
     for version, as_of in ((1, NOW), (2, hours_before(12)))
 )
 
+OCCUPANCY_MODEL_DRIFT = f"""
+SELECT home_id, room, earlier.mean_seconds AS old_mean_seconds,
+    earlier.mean_seconds + 3 * coalesce(earlier.std_seconds, 0) AS old_upper_bound,
+    later.mean_seconds AS new_mean_seconds,
+    later.mean_seconds + 3 * coalesce(later.std_seconds, 0) AS new_upper_bound,
+    CASE WHEN earlier.n_stays IS NULL THEN 'gained' WHEN later.n_stays IS NULL THEN 'lost'
+        WHEN 4 * new_upper_bound > 5 * old_upper_bound THEN 'loosened'
+        WHEN 4 * old_upper_bound > 5 * new_upper_bound THEN 'tightened' ELSE 'steady' END AS change
+FROM {stay_stats(stays(recent(336, hours_before(12))))} earlier
+FULL JOIN {stay_stats(stays(recent(336)))} later USING (home_id, room)"""
+
 EMERGENCY_CHECK = f"""
 SELECT home_id, room, duration_seconds, mean_seconds, std_seconds, lower_bound, upper_bound,
     status, is_emergency
