@@ -67,6 +67,12 @@ class TimeRange:
         end = from_micros(micros(end))
         return cls(end - look_back, end)
 
+    @classmethod
+    def before_any(cls, ends: Iterable[datetime], look_back: timedelta) -> "TimeRange":
+        """The shortest range that holds the `look_back` before each of the `ends`."""
+        moments = sorted(map(micros, ends))
+        return cls(from_micros(moments[0]) - look_back, from_micros(moments[-1]))
+
     @property
     def length(self) -> timedelta:
         return self.end - self.start

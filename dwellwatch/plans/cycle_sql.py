@@ -1,8 +1,18 @@
 """DuckDB definitions of the timed checks and trainings, as far as no random draw affects them."""
 
 from dwellwatch.plans.behaviour_sql import BEHAVIOUR_REPORT
-from dwellwatch.plans.fleet_sql import NOW, READING_WRITES, hours_before, recent, stays, transitions, windowed
-from dwellwatch.plans.occupancy_sql import past_verdicts
+from dwellwatch.plans.fleet_sql import (
+    NOW,
+    READING_WRITES,
+    WRITES,
+    hours_before,
+    readings_of,
+    recent,
+    stays,
+    transitions,
+    windowed,
+)
+from dwellwatch.plans.occupancy_sql import past_verdicts, verdicts
 
 
 def move_counts(readings: str, end: str) -> str:
@@ -47,3 +57,27 @@ SELECT * EXCLUDE (version), EXISTS (
         AND ts >= as_of - to_hours(CASE model_type WHEN 'occupancy' THEN 336 WHEN 'motion' THEN 168 ELSE 1008 END)
     ) AS was_refitted
 FROM ({inventory(1, NOW)}) models"""
+
+_TRAINED = hours_before(12)
+_KNOWN_AT_TRAINING = recent(336, _TRAINED, readings_of(f"(FROM {WRITES} WHERE received_at < {_TRAINED})"))
+REVISED_EMERGENCY_CHECKS = f"""
+WITH checks AS (
+    SELECT home_id, {NOW} - to_minutes(30 * unnest(range(24))) AS checked_at, {_TRAINED} AS model_as_of FROM homes),
+writes AS (
+    SELECT home_id, checked_at, seq, ts, bucket, coalesce(room, 'unknown_room') AS room,
+        ts >= {hours_before(24, "checked_at")} AND ts < checked_at AS in_check, received_at >= checked_at AS is_late,
+        ts >= {hours_before(336, _TRAINED)} AND ts < {_TRAINED} AND received_at >= {_TRAINED} AS late_in_model
+    FROM checks JOIN {READING_WRITES} USING (home_id)),
+late AS (
+    SELECT home_id, checked_at, count(*) FILTER (in_check AND is_late) AS n_late_in_check,
+        count(*) FILTER (late_in_model) AS n_late_in_model
+    FROM writes GROUP BY ALL HAVING n_late_in_check + n_late_in_model > 0),
+on_time AS (
+    SELECT home_id, checked_at, seq, ts, room FROM writes WHERE in_check AND NOT is_late
+    QUALIFY seq = max(seq) OVER (PARTITION BY home_id, checked_at, bucket, ts))
+SELECT late.*, {_TRAINED} AS model_as_of, live.is_emergency AS was_alert, whole.is_emergency AS is_alert,
+    CASE WHEN is_alert > was_alert THEN 'missed' WHEN is_alert < was_alert THEN 'false_alarm' ELSE 'same' END AS effect
+FROM late
+JOIN {verdicts("checks", "(FROM on_time)", "home_id, checked_at", _KNOWN_AT_TRAINING, "home_id")} live
+    USING (home_id, checked_at)
+JOIN {past_verdicts("checks", "checked_at")} whole USING (home_id, checked_at)"""
