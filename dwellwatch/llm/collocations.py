@@ -9,6 +9,7 @@ suffix that is crowded to its end is salted. The counts of crowded beginnings ar
 added up. A sample tells which they are. It decides only how the work is shared, never a count.
 
 Each word travels in several suffixes, so the sample's commonest words are shuffled as codes of one or two bytes.
+The more routes a corpus needs, the fewer suffixes of a chunk share one, so a row carries little else; see `parcels`.
 """
 
 import math
@@ -28,7 +29,8 @@ from pyspark.sql import DataFrame
 from dwellwatch.functions.sql import EARLIER, aggregate, over
 from dwellwatch.llm.batches import mix, offsets, run_starts, text_chunks, word_hashes
 from dwellwatch.llm.crowds import Crowds, marks_of
-from dwellwatch.llm.multikey import Suffixes, frequent_prefixes
+from dwellwatch.llm.multikey import frequent_prefixes
+from dwellwatch.llm.parcels import joined, kinds_of, pack, unpack
 from dwellwatch.session import parallelism
 from dwellwatch.sources.scratch import checkpoint, lookup
 
@@ -54,7 +56,7 @@ _ROUTES_PER_TASK, _MAX_TASKS = 32, 200_000
 # Scores are counted in bands, so many to each factor of e.
 _BANDS_PER_E = 100
 _SCORED = ("phrase", "a", "l", "r", "n", "score")
-_PARCEL = "route BIGINT, lang STRING, words BINARY, lengths ARRAY<TINYINT>, times ARRAY<INT>, n_spread ARRAY<TINYINT>"
+_PARCEL = "route BIGINT, lang STRING, suffixes BINARY"
 _FOUND = "lang STRING, phrase BINARY, n_words INT, times BIGINT"
 
 
@@ -78,7 +80,7 @@ def count_phrases(
     parcels = texts.mapInArrow(routing.parcels, _PARCEL)
     n_tasks = min(routing.n_routes // _ROUTES_PER_TASK, _MAX_TASKS)
     routes = parcels.repartition(max(n_tasks, parallelism(documents.sparkSession)), "route").groupBy("route")
-    found = routes.applyInArrow(_route_counter(min_count, routing.coded), _FOUND)
+    found = routes.applyInArrow(_route_counter(max_words, min_count, routing.coded), _FOUND)
     counts = aggregate(found, ["lang", "string(phrase) AS phrase", "n_words"], "sum(times) AS times")
     return counts.where(f"times >= {min_count} OR n_words = 0")
 
@@ -207,14 +209,16 @@ class _Routing:
 
             order = np.argsort(routes << 32 | text.hashes[-1] >> 32)
             differs = np.diff(text.tokens.take(order, axis=1), prepend=-1).any(axis=0)
-            kept, times = order[differs], np.diff(np.flatnonzero(differs), append=len(order)).astype(np.int32)
+            kept, times = order[differs], np.diff(np.flatnonzero(differs), append=len(order))
+            kinds = kinds_of(lengths[kept], times, n_spread[kept], self.max_words)
+            # Suffixes of one kind share a label, and those that begin alike compress well side by side.
+            packing = np.argsort(routes[kept] << 32 | kinds.view(np.uint64) % 256 << 24 | leading[kept] >> 40)
+            kept, kinds = kept[packing], kinds[packing]
             firsts = run_starts(routes[kept])
-            bounds, tokens = np.append(firsts, len(kept)), text.tokens.take(kept, axis=1).T
             shortened = _replaced(text.vocabulary, self.coded["word"], self.coded["code"])
-            words = _joined(shortened.take(tokens[tokens >= 0]), offsets(lengths[kept])[bounds])
-            lists = (pa.ListArray.from_arrays(bounds, values) for values in (lengths[kept], times, n_spread[kept]))
-            columns = [routes[kept[firsts]].view(np.int64), pa.repeat(text.lang, len(firsts)), words, *lists]
-            yield pa.record_batch(columns, ["route", "lang", "words", *Suffixes._fields[1:]])
+            packed = pack(text.tokens.take(kept, axis=1).T, kinds, firsts, shortened)
+            columns = [routes[kept[firsts]].view(np.int64), pa.repeat(text.lang, len(firsts)), packed]
+            yield pa.record_batch(columns, ["route", "lang", "suffixes"])
 
 
 def _sample(max_words: int, rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,22 +249,20 @@ def _drawn_suffixes(
             yield row, found[0]
 
 
-def _route_counter(min_count: int, coded: pa.RecordBatch) -> Callable[[pa.Table], pa.Table]:
+def _route_counter(max_words: int, min_count: int, coded: pa.RecordBatch) -> Callable[[pa.Table], pa.Table]:
     """From the parcels of a route to the counts of its frequent phrases, and its part of the spread ones."""
 
     def count(parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("lang").combine_chunks().to_batches()[0]
-        words = pc.split_pattern(parcels["words"], " ").flatten().dictionary_encode()
-        vocabulary = _replaced(words.dictionary, coded["code"], coded["word"])
-        details = (parcels[name].flatten().to_numpy() for name in Suffixes._fields[1:])
-        suffixes = Suffixes(words.indices.to_numpy(), *details)
-        languages = parcels["lang"].dictionary_encode().take(pc.list_parent_indices(parcels["lengths"]))
+        suffixes, shortened, parcel_of = unpack(parcels["suffixes"], max_words)
+        vocabulary = _replaced(shortened, coded["code"], coded["word"])
+        languages = parcels["lang"].dictionary_encode().take(parcel_of)
         starts, groups, found = offsets(suffixes.lengths), np.bincount(languages.indices), []
         for n_words, (first, times) in enumerate(frequent_prefixes(suffixes, groups, min_count)):
             spelled = vocabulary.take(suffixes.tokens[starts[first, None] + np.arange(n_words)].ravel())
             columns = {
                 "lang": languages.take(first).dictionary_decode(),
-                "phrase": _joined(spelled, np.arange(len(first) + 1) * n_words),
+                "phrase": joined(spelled, np.arange(len(first) + 1) * n_words),
                 "n_words": np.full(len(first), n_words, np.int32),
                 "times": times,
             }
@@ -272,7 +274,3 @@ def _route_counter(min_count: int, coded: pa.RecordBatch) -> Callable[[pa.Table]
 
 def _replaced(words: pa.Array, old: pa.Array, new: pa.Array) -> pa.Array:
     return pc.coalesce(new.cast(words.type).take(pc.index_in(words, value_set=old.cast(words.type))), words)
-
-
-def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, words), pa.scalar(b" ", words.type))

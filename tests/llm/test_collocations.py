@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from dwellwatch.llm import collocations
 from dwellwatch.llm.collocations import count_phrases, score_phrases, top_phrases
 from dwellwatch.llm.multikey import Suffixes, frequent_prefixes
+from dwellwatch.llm.parcels import kinds_of, pack, unpack
 from tests.llm.texts import ODD_TEXTS, in_order, listed, prose, table, with_clashes
 
 TEXTS = "lang STRING, text STRING"
@@ -50,6 +52,22 @@ def test_the_sort_reports_exactly_the_frequent_and_the_spread_prefixes(first, se
     assert sorted(found) == sorted((key, n) for key, n in counts.items() if n >= min_count or key[1:] in [(), (0,)])
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(st.sampled_from([1, 4, 100]), st.data())
+def test_parcels_give_back_the_suffixes_that_were_packed(max_words, data):
+    vocabulary = [b"7", b"A\n", b"\xff\x00", b"word"]
+    words = st.lists(st.sampled_from(vocabulary), min_size=1, max_size=max_words)
+    suffix = st.tuples(st.integers(0, 2), words, st.sampled_from([1, 1, 2, 2**40]), st.sampled_from([0, max_words]))
+    routes, spelled, times, n_spread = zip(*sorted(data.draw(st.lists(suffix, min_size=1))))
+    tokens = np.array([[*map(vocabulary.index, row), *[-1] * (max_words - len(row))] for row in spelled])
+    kinds = kinds_of(np.int8(list(map(len, spelled))), np.array(times), np.int8(n_spread), max_words)
+    _, firsts, parcel_nos = np.unique(routes, return_index=True, return_inverse=True)
+
+    found, spellings, parcel_of = unpack(pack(tokens, kinds, firsts, pa.array(vocabulary)), max_words)
+    assert spellings.take(found.tokens).to_pylist() == sum(spelled, [])
+    assert list(zip(parcel_of, *found[1:])) == list(zip(parcel_nos, map(len, spelled), times, n_spread))
+
+
 @pytest.mark.parametrize("max_words, route_suffixes", [(4, 250_000), (4, 300), (6, 8), (1, 50)])
 def test_counts_equal_those_of_every_phrase_however_they_are_routed(spark, max_words, route_suffixes):
     rng = random.Random(route_suffixes)
@@ -63,9 +81,10 @@ def test_counts_equal_those_of_every_phrase_however_they_are_routed(spark, max_w
 def test_words_that_begin_a_third_of_the_suffixes_are_spread_over_routes(spark, text):
     texts = spark.range(60_000, numPartitions=12).selectExpr("'en' AS lang", f"{text} AS text")
     routing = collocations._Routing.measure(texts, 4, 2000)
-    parcels = texts.mapInArrow(routing.parcels, collocations._PARCEL)
-    loads = parcels.selectExpr("route", "explode(times) AS times").groupBy("route").agg({"*": "count", "times": "sum"})
-    rows, occurrences = np.array(listed(loads, "count(1)", "sum(times)")).T
+    parcels = texts.mapInArrow(routing.parcels, collocations._PARCEL).toArrow()
+    suffixes, _, parcel_of = unpack(parcels["suffixes"].combine_chunks(), 4)
+    routes = parcels["route"].to_numpy()[parcel_of]
+    rows, occurrences = np.bincount(routes), np.bincount(routes, suffixes.times)
     assert rows.max() < 3000 and occurrences.max() <= occurrences.sum() / 12
 
 
