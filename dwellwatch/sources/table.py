@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dwellwatch.functions.clock import date_of, from_micros
-from dwellwatch.functions.sql import over, union_all
+from dwellwatch.functions.clock import MINUTE, date_of, from_micros, micros
+from dwellwatch.functions.sql import aggregate, over, union_all
 from dwellwatch.sources.files import Files, Manifest, Overtaken
 from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 
@@ -23,6 +23,10 @@ MAX_FOLDERS = 32
 _RETRIES = 4
 # Where only this many owners matter in a partition, they are pushed down into its scan.
 _FEW_OWNERS = 256
+# A date that is read from some time on takes a scan of its own, so only the newest this many are.
+_FEW_TAILS = 3
+# An owner's own pages lie in every file, so it is read alone only if it reaches this much further back than the rest.
+_STRAGGLING = 10 * MINUTE
 _ADDED, _RETRACTED = "write", "retracted"
 
 
@@ -33,7 +37,8 @@ class TableSpec:
     `partition` is the last of the `columns` and is computed from the others by `partition_by`.
     For upserts, rows with the same `key` must share a partition. The highest `version` wins, and
     the stored row on a tie; in a table without a version the new row always wins. Files are sorted
-    by their rows' owner, which is the first column of the key or, without one, of the table.
+    by their rows' owner, which is the first column of the key or, without one, of the table. A table that is
+    partitioned by the date of a `time` column may name it, so that lookups skip the files that end too early.
     """
 
     name: str
@@ -42,6 +47,7 @@ class TableSpec:
     partition_by: str
     key: tuple[str, ...] = ()
     version: str | None = None
+    time: str | None = None
 
 
 @dataclass(frozen=True)
@@ -148,24 +154,31 @@ class Table:
         """At least the stored rows that share owner and partition with one of `rows`, each with its `place`.
 
         With `onward`, an owner's later partitions count too. The partitions in `whole` are read in
-        any case. A few late homes thus cost their own pages of the old dates, not the fleet's.
+        any case. A few late homes thus cost their own pages of the old dates, not the fleet's. If the
+        table has a `time`, rows from before an owner's earliest do not count. Of many owners, the few that
+        reach back furthest are then read alone, and the date whole only from where the others begin.
         """
-        wanted, stored = defaultdict(set), self.partitions()
-        if stored:
-            pairs = rows.selectExpr(f"{self._partition_name} AS name", f"{self._owner} AS owner").distinct()
-            counted = pairs.selectExpr("*", f"row_number() {over(['name'], ['owner'])} AS number")
-            for name, owner, _ in counted.where(f"number <= {_FEW_OWNERS + 1}").collect():
-                wanted[name].add(owner)
-        dense, sparse, few, owners = set(whole), set(), set(), set()
+        stored = self.partitions()
+        wanted = self._earliest_owners(rows) if stored else {}
+        dense, sparse, few, owners, tails = set(whole), set(), set(), set(), []
         for name in sorted({*stored, *wanted}):
-            owners = owners | wanted[name] if onward else wanted[name]
-            if len(owners) > _FEW_OWNERS:
-                dense.add(name)
-            elif owners and name not in dense:
+            earlier, since = owners if onward else set(), wanted.get(name, {})
+            owners = earlier | set(since)
+            if not owners or name in dense or name not in stored:
+                continue
+            if len(owners) <= _FEW_OWNERS:
                 sparse.add(name)
                 few |= owners
-        owner = F.col(self._owner)
-        return self.located(dense).union(self.located(sparse).where(owner.isin(*few - {None}) | owner.isNull()))
+            elif len(earlier) <= _FEW_OWNERS and None not in since.values():
+                tails.append((name, self._tail(since, earlier)))
+            else:
+                dense.add(name)
+        dense.update(name for name, _ in tails[:-_FEW_TAILS])
+        return union_all(
+            self.located(dense),
+            self.located(sparse).where(self._owned_by(few)),
+            *(self.located([name]).where(tail) for name, tail in tails[-_FEW_TAILS:]),
+        )
 
     def with_keys_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key is that of one of the checkpointed `rows`, each with its `place`."""
@@ -265,6 +278,26 @@ class Table:
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"new.{name} <=> stored.{name}" for name in self.spec.key))
 
+    def _earliest_owners(self, rows: DataFrame) -> dict[str, dict[object, int | None]]:
+        """Per partition, a few owners and one more, with the microsecond of their first row. No other is earlier."""
+        time = f"unix_micros({self.spec.time})" if self.spec.time else "bigint(NULL)"
+        pairs = aggregate(rows, [f"{self._partition_name} AS name", f"{self._owner} AS owner"], f"min({time}) AS since")
+        counted = pairs.selectExpr("*", f"row_number() {over(['name'], ['since', 'owner'])} AS number")
+        earliest = defaultdict(dict)
+        for name, owner, since, _ in counted.where(f"number <= {_FEW_OWNERS + 1}").collect():
+            earliest[name][owner] = since
+        return earliest
+
+    def _tail(self, since: dict[object, int], others: set) -> Column:
+        """The rows from where most owners begin, and all those of the stragglers and the `others`."""
+        usual = max(since.values()) - micros(_STRAGGLING)
+        start = min(time for time in since.values() if time >= usual)
+        stragglers = {owner for owner, time in since.items() if time < start}
+        return F.expr(f"{self.spec.time} >= timestamp_micros({start}L)") | self._owned_by(stragglers | others)
+
+    def _owned_by(self, owners: set) -> Column:
+        return F.col(self._owner).isin(*owners - {None}) | F.col(self._owner).isNull()
+
     def _together(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         new = self._conformed(rows).selectExpr("*", "true AS is_new")
         return union_all(stored.selectExpr("*", "false AS is_new"), new)

@@ -31,6 +31,7 @@ def _by_closing_date(name: str, columns: str) -> TableSpec:
         f"home_id BIGINT, {columns}, closed_at TIMESTAMP, closed_date DATE",
         partition="closed_date",
         partition_by=utc_date("closed_at"),
+        time="closed_at",
     )
 
 

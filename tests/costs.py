@@ -39,6 +39,13 @@ def cost_to(watched: Table) -> Iterator[Cost]:
     cost.rows = [row for path in files() - before for row in pq.ParquetFile(path).read().to_pylist()]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the files give to a plan without shuffles, before Spark filters them."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @contextmanager
 def checkpoint_sizes() -> Iterator[list[int]]:
     """The number of rows of each intermediate result that is checkpointed meanwhile."""
