@@ -12,6 +12,8 @@ _RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams repeat the same few hundred generated classes in every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A stream lists dozens of folders several times a batch; a job with a task for each costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
