@@ -11,7 +11,7 @@ from dwellwatch.settings import DEFAULT_NOW as NOW
 from tests.fleets import motion, write_fleet
 
 
-@pytest.mark.parametrize("name", ["emergency_threshold_backtest"])
+@pytest.mark.parametrize("name", ["emergency_threshold_backtest", "rolling_occupancy_models"])
 def test_twice_the_homes_get_twice_the_tasks(spark, tmp_path, capsys, name):
     session = spark.newSession()
     session.conf.set(TASK_ROWS_SETTING, "28")
