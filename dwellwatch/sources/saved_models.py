@@ -4,17 +4,26 @@
     <home_id>/model_<type>_yyyyMMddHHmmss.json   one array of records, saved at that UTC time
 
 An occupancy record is {room, mean, std}, and a motion record {from, to, leave_time, enter_time}. Files are
-read and parsed in tasks, each as a whole, since a JSON array cannot be split.
+listed, read and parsed in tasks, each as a whole, since a JSON array cannot be split.
 """
 
+import sys
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch.functions.sql import literal, union_all
+from dwellwatch.session import parallelism
 from dwellwatch.sources.files import Files
 from dwellwatch.sources.scratch import checkpoint, lookup
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _POINTER = "STRUCT<latest STRING, second_latest STRING>"
 _RECORDS = """ARRAY<STRUCT<room STRING, mean DOUBLE, std DOUBLE,
     `from` STRING, `to` STRING, leave_time TIMESTAMP, enter_time TIMESTAMP>>"""
@@ -24,6 +33,8 @@ _MEMBERS = {
     "motion": {"from": "from_loc", "to": "to_loc", "leave_time": "leave_time", "enter_time": "enter_time"},
 }
 _MODEL = ["home_id", "model_type"]
+# A task hands on the files that it has read once they hold this many bytes.
+_BATCH_BYTES = 4 * 2**20
 
 
 class SavedModels(NamedTuple):
@@ -43,7 +54,9 @@ def read_saved_models(spark: SparkSession, folder: str) -> SavedModels:
     """
     types = f"({'|'.join(_MEMBERS)})"
     pointer_type, any_type = literal(rf"^latest_{types}\.json$"), literal(rf"^(?:latest|model)_{types}(_\d+)?\.json$")
-    pointers = _files(spark, folder, "latest_*.json").selectExpr(
+    uri = _uri_for_tasks(spark, folder)
+    files = _listed_in_tasks(spark, uri) if uri else _listed_by_spark(spark, folder)
+    pointers = _with_text(files.where("startswith(file_name, 'latest_')"), uri).selectExpr(
         "home_id",
         f"regexp_extract(file_name, {pointer_type}) AS model_type",
         f"IF(json_object_keys(text) IS NULL, NULL, from_json(text, '{_POINTER}')) AS pointer",
@@ -51,9 +64,8 @@ def read_saved_models(spark: SparkSession, folder: str) -> SavedModels:
     versions = "stack(2, 1, pointer.latest, 2, pointer.second_latest) AS (version, file_name)"
     named = lookup(pointers.where("model_type != '' AND pointer.latest != ''").selectExpr(*_MODEL, versions).dropna())
 
-    files = _files(spark, folder, "*.json")
     saved_at = rf"try_to_timestamp(regexp_extract(file_name, {literal(r'_(\d{14})\.json$')}) || 'Z', 'yyyyMMddHHmmssX')"
-    parsed = files.join(named, ["home_id", "file_name"]).selectExpr(
+    parsed = _with_text(files.join(named, ["home_id", "file_name"]), uri).selectExpr(
         *named.columns,
         f"{saved_at} AS as_of",
         "json_array_length(text) AS n_records",
@@ -77,9 +89,72 @@ def read_saved_models(spark: SparkSession, folder: str) -> SavedModels:
     return SavedModels(_records(found.where("is_readable")), union_all(*reported).distinct())
 
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The `home_id`, `file_name` and `text` of each such file that lies right in a home's folder."""
-    listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+def _uri_for_tasks(spark: SparkSession, folder: str) -> str | None:
+    """The address under which Arrow finds the folder; none if only Hadoop does."""
+    uri = quote(Files(spark, folder).full_path(folder), safe=":/@")
+    try:
+        system, root = FileSystem.from_uri(uri)
+        return uri if system.get_file_info(root).type == FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _listed_in_tasks(spark: SparkSession, uri: str) -> DataFrame:
+    """The `home_id`, `file_name` and `path` of the files that `_listed_by_spark` finds. None reaches the driver."""
+
+    def list_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for _ in batches:
+            names = [e.base_name for e in system.get_file_info(FileSelector(root)) if e.type == FileType.Directory]
+            yield pa.record_batch({"home": pa.array(names, pa.string())})
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            found = [
+                {"home": home, "file_name": entry.base_name, "path": entry.path}
+                for home in batch["home"].to_pylist()
+                for entry in system.get_file_info(FileSelector(f"{root}/{home}"))
+                if entry.is_file and entry.size
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    homes = spark.range(0, 1, numPartitions=1).mapInArrow(list_homes, "home STRING")
+    files = (
+        homes.where("try_cast(home AS BIGINT) IS NOT NULL")
+        .repartition(parallelism(spark), "home")
+        .mapInArrow(list_files, "home STRING, file_name STRING, path STRING")
+        .where("endswith(file_name, '.json') AND left(file_name, 1) NOT IN ('_', '.')")
+    )
+    return checkpoint(files.selectExpr("bigint(home) AS home_id", "file_name", "path"))
+
+
+def _with_text(files: DataFrame, uri: str | None) -> DataFrame:
+    """Add the `text` of listed files. Without a `uri`, Spark's reader has done so."""
+    if uri is None:
+        return files
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            contents, size = [], 0
+            for n_read, path in enumerate(batch["path"].to_pylist(), start=1):
+                with system.open_input_stream(path) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or n_read == batch.num_rows:
+                    yield batch[n_read - len(contents) : n_read].append_column("content", pa.array(contents))
+                    contents, size = [], 0
+
+    dealt = files.repartition(parallelism(files.sparkSession), "path")
+    contents = dealt.mapInArrow(read, files.selectExpr("*", "binary(NULL) AS content").schema)
+    return contents.selectExpr(*files.columns, "string(content) AS text")
+
+
+def _listed_by_spark(spark: SparkSession, folder: str) -> DataFrame:
+    """The `home_id`, `file_name` and `text` of each JSON file right in a home's folder, unless hidden or empty."""
+    listed = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.json")
     depth = Files(spark, folder).full_path(folder).count("/")
     named = listed.selectExpr("split(path, '/') AS steps", "content").where(f"size(steps) = {depth + 3}")
     return named.selectExpr(

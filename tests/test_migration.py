@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from dwellwatch.functions.clock import DAY, HOUR, MINUTE
 from dwellwatch.jobs.migration import UNREAD_FILES, UnreadFiles
@@ -13,6 +14,7 @@ from dwellwatch.plans.behaviour import behaviour_report
 from dwellwatch.plans.migration import migrate_model_store
 from dwellwatch.plans.occupancy import emergency_check, train_occupancy_model
 from dwellwatch.settings import DEFAULT_NOW as NOW
+from dwellwatch.sources import saved_models
 from dwellwatch.sources.versions import VersionError
 from dwellwatch.sources.warehouse import Warehouse
 from tests.compare import rows
@@ -106,3 +108,15 @@ def test_checks_and_reports_use_the_imported_models_and_a_second_import_doubles_
 
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     assert rows(migrate_model_store(spark, str(tmp_path))) == []
+
+
+def test_files_are_listed_in_tasks_and_read_as_spark_would(spark, tmp_path, monkeypatch):
+    save(tmp_path / "1", "occupancy", {12: [KITCHEN], 24: ""})
+    save(tmp_path / "2", "motion", {12: [MOVE], 24: "["})
+    save(tmp_path / "3", "motion", {12: None})
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "load", lambda *_, **__: pytest.fail("the driver listed the files"))
+        in_tasks = [rows(part) for part in saved_models.read_saved_models(spark, str(tmp_path))]
+    monkeypatch.setattr(saved_models, "_uri_for_tasks", lambda *_: None)
+    assert in_tasks == [rows(part) for part in saved_models.read_saved_models(spark, str(tmp_path))]
+    assert list(map(len, in_tasks)) == [2, 3]
