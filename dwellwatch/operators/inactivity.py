@@ -4,17 +4,18 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from dwellwatch.functions.clock import instant, micros_between, shifted
+from dwellwatch.functions.clock import instant, micros, micros_between, shifted
 from dwellwatch.functions.moments import MEAN_AND_STD, MOMENTS, moments_of
-from dwellwatch.functions.sql import aggregate
+from dwellwatch.functions.sql import aggregate, over
 from dwellwatch.functions.text import duration_text, time_text
 from dwellwatch.operators.movement import at_night
 from dwellwatch.operators.ordered import running
-from dwellwatch.operators.slicing import sliced
+from dwellwatch.operators.slicing import SLICE, Slicing, sliced
 from dwellwatch.settings import DOOR_ROOM, EMERGENCY_THRESHOLD, HOME, OCCUPANCY_LOOK_BACK
 from dwellwatch.sources.scratch import checkpoint
 
 _PEERS = ("home_id", "room", "is_night")
+_BY_START = ("unix_micros(silent_from)",)
 
 SILENCE_MESSAGE = f"""concat('No motion for ', {duration_text("silent_seconds")}, ' since ', {time_text("silent_from")},
     ' UTC, when it was last seen in the room ', room, '. Up to ', {duration_text("limit_seconds")},
@@ -37,28 +38,48 @@ def silences(readings: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def abnormal_silences(
-    all_silences: DataFrame, look_back: timedelta = OCCUPANCY_LOOK_BACK, threshold: float = EMERGENCY_THRESHOLD
-) -> DataFrame:
-    """The `silences` that exceed the mean of at least two peers by more than `threshold` deviations.
+def _peers_within_a_task(rows: DataFrame, look_back: timedelta) -> DataFrame:
+    """Add the `MOMENTS` of each silence's peers. Both frames only ever grow, so each takes one pass."""
 
-    Peers began in the `look_back` before, in the same room, and likewise by night or by day. Their
-    statistics are the difference of exact running totals at the two edges of that time.
-    """
-    all_silences = checkpoint(all_silences)
+    def total(term: str, until_us: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until_us}L PRECEDING"
+        return f"coalesce(sum({term}) {over(_PEERS, _BY_START, frame)}, 0)"
+
+    terms, too_old = moments_of("silent_us").items(), micros(look_back) + 1
+    return rows.selectExpr("*", *(f"{total(term, 1)} - {total(term, too_old)} AS {name}" for name, term in terms))
+
+
+def _peers_across_slices(rows: DataFrame, look_back: timedelta) -> DataFrame:
+    """The same for rooms with too many silences for one task."""
     # Marks 0 and 1 are the edges. They come before mark 2, the silence itself, so that it is not its own peer.
     marks = f"posexplode(array({shifted('silent_from', -look_back)}, silent_from, silent_from)) AS (mark, ts)"
     at_edges = running(
-        sliced(all_silences.selectExpr("*", marks), _PEERS),
+        sliced(rows.selectExpr("*", marks), _PEERS),
         _PEERS,
         ["ts", "mark", "seq"],
         totals={name: f"IF(mark = 2, {term}, NULL)" for name, term in moments_of("silent_us").items()},
         keep="mark < 2",
     )
-    differences = (f"sum(IF(mark = 0, -{name}, {name})) AS {name}" for name in MOMENTS)
+    return aggregate(at_edges, rows.columns, *(f"sum(IF(mark = 0, -{name}, {name})) AS {name}" for name in MOMENTS))
+
+
+def abnormal_silences(
+    all_silences: DataFrame, look_back: timedelta = OCCUPANCY_LOOK_BACK, threshold: float = EMERGENCY_THRESHOLD
+) -> DataFrame:
+    """The `silences` that exceed the mean of at least two peers by more than `threshold` deviations.
+
+    Peers began in the `look_back` before, in the same room, and likewise by night or by day. Their
+    statistics are the difference of exact running totals at the two edges of that time.
+    """
+    all_silences = checkpoint(all_silences)
+    slicing = Slicing.measure(all_silences, _PEERS, _BY_START)
+    marked = slicing.apply(all_silences)
+    with_peers = _peers_within_a_task(marked.where(f"{SLICE} IS NULL").drop(SLICE), look_back)
+    if slicing.cuts:
+        crowded = marked.where(f"{SLICE} IS NOT NULL").drop(SLICE)
+        with_peers = with_peers.unionByName(_peers_across_slices(crowded, look_back))
     return (
-        aggregate(at_edges, all_silences.columns, *differences)
-        .where("n_stays >= 2")
+        with_peers.where("n_stays >= 2")
         .selectExpr("*", *MEAN_AND_STD)
         .selectExpr(
             "seq",
