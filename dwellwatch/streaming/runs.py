@@ -17,7 +17,7 @@ from dwellwatch.functions.sql import aggregate, union_all
 from dwellwatch.operators.movement import TRANSITION_COLUMNS, moves_after, visit_runs
 from dwellwatch.operators.stays import IS_STAY, STAY_COLUMNS, room_runs
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint, lookup
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint
 from dwellwatch.sources.table import TableSpec
 from dwellwatch.sources.warehouse import Warehouse
 from dwellwatch.streaming.arrivals import Arrival, follow_readings
@@ -84,18 +84,22 @@ def _restarts(kind: _RunKind, arrival: Arrival, in_doubt: DataFrame) -> DataFram
 
 
 def _continued(kind: _RunKind, step: Step, arrival: Arrival, in_doubt: DataFrame) -> DataFrame:
-    """The runs that take the place of those in doubt. The two ends of an intact one stand in for its readings."""
-    restarts = lookup(_restarts(kind, arrival, in_doubt))
+    """The runs that take the place of those in doubt. The two ends of an intact one stand in for its readings.
+
+    Readings are joined only with the late homes, which can be broadcast when the whole fleet cannot.
+    """
+    restarts = checkpoint(_restarts(kind, arrival, in_doubt))
     ends = "array_distinct(array(run.began, run.ended))"
     resumed = restarts.where("is_intact").selectExpr(
         "home_id", f"explode({ends}) AS ts", "run.first_seq AS seq", f"run.{kind.label}"
     )
-    on_time = step.news.join(restarts.where("NOT is_late"), "home_id", "left_semi")
     rereads = restarts.where("is_late").selectExpr(
         "home_id",
         "IF(is_intact, since, least(since, run.began)) AS from_ts",
         "IF(NOT is_intact AND run.began < since, run.first_seq, NULL) AS from_seq",
     )
+    rereads = broadcast_if_small(rereads)
+    on_time = step.news.join(rereads, "home_id", "left_anti")
     reread = step.readings.near(rereads.selectExpr("home_id", "from_ts AS ts"), onward=True).join(rereads, "home_id")
     reread = reread.where("ts > from_ts OR (ts = from_ts AND (seq < from_seq) IS NOT TRUE)")
 
@@ -103,7 +107,7 @@ def _continued(kind: _RunKind, step: Step, arrival: Arrival, in_doubt: DataFrame
     runs = kind.formed(readings, also_first=["seq"])
     added = {name: f"{name}_offset" for name in kind.counters}
     added["n_readings"] = f"IF(is_intact AND group_id = 1, run.n_readings - size({ends}), 0)"
-    return runs.join(restarts, "home_id").selectExpr(
+    return runs.join(broadcast_if_small(restarts), "home_id").selectExpr(
         *(f"{name} + {added[name]} AS {name}" if name in added else name for name in runs.columns)
     )
 
