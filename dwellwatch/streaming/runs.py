@@ -106,8 +106,10 @@ def _continued(kind: _RunKind, step: Step, arrival: Arrival, in_doubt: DataFrame
     readings = union_all(*(rows.select("home_id", "ts", "seq", kind.label) for rows in (resumed, on_time, reread)))
     runs = kind.formed(readings, also_first=["seq"])
     added = {name: f"{name}_offset" for name in kind.counters}
-    added["n_readings"] = f"IF(is_intact AND group_id = 1, run.n_readings - size({ends}), 0)"
-    return runs.join(broadcast_if_small(restarts), "home_id").selectExpr(
+    skipped = f"IF(is_intact, run.n_readings - size({ends}), 0) AS n_skipped"
+    offsets = broadcast_if_small(restarts.selectExpr("home_id", *added.values(), skipped))
+    added["n_readings"] = "IF(group_id = 1, n_skipped, 0)"
+    return runs.join(offsets, "home_id").selectExpr(
         *(f"{name} + {added[name]} AS {name}" if name in added else name for name in runs.columns)
     )
 
