@@ -178,12 +178,6 @@ def _nth_set_bit(words, n):
     return shift.view(np.int64) + _at(_SET_BITS, (((words >> shift & 255) << 3) + within).view(np.int64))
 
 
-def _second_child_range(features, values, n_categorical):
-    """A row goes to a node's second child if its cell is above the first and up to the second."""
-    categorical = features < n_categorical
-    return np.where(features == LEAF, np.inf, values - categorical), np.where(categorical, values, np.inf)
-
-
 def _deflated(array):
     deflater = zlib.compressobj(strategy=zlib.Z_RLE)
     return deflater.compress(array.tobytes()) + deflater.flush()
@@ -213,31 +207,47 @@ def expected_depth(size):
     return np.where(size > 2, estimate, size - 1)
 
 
-def score(matrix, n_categorical, n_trees, sample_size, features, values):
-    """The anomaly score of each row: between 0 and 1, and higher the sooner it is isolated."""
-    # Both children of a leaf are the leaf itself, so all rows can take the same number of steps.
-    children = np.repeat(np.arange(features.size), 2).reshape(-1, 2)
-    depth = np.zeros(features.size)
+def _siblings_together(n_trees, features, values):
+    """The features, values, depths and first children of the nodes, listed with each second child after the first.
+
+    A leaf is its own first child, so all rows can take the same number of steps.
+    """
+    is_split = features != LEAF
+    order, depth = np.arange(features.size), np.zeros(features.size)
     start, end = 0, n_trees
     while end < features.size:
-        parents = start + np.flatnonzero(features[start:end] != LEAF)
-        start, end = end, end + 2 * parents.size
-        children[parents] = np.arange(start, end).reshape(2, -1).T
-        depth[start:] += 1
-    leaf_sizes = np.where(features == LEAF, values, 1).astype(np.intp)
-    lengths = depth + expected_depth(np.arange(sample_size + 1))[leaf_sizes]
-    path = np.rint(lengths * _PATH_SCALE).astype(np.int64)
-    tested = np.maximum(features, 0).astype(np.intp)
-    above, up_to = _second_child_range(features, values, n_categorical)
+        start, end = end, end + 2 * np.count_nonzero(is_split[start:end])
+        order[start:end:2], order[start + 1 : end : 2] = np.arange(start, end).reshape(2, -1)
+        depth[start:end] = depth[start - 1] + 1
+    first_child = np.where(_at(is_split, order), n_trees + 2 * _at(is_split.cumsum() - 1, order), np.arange(order.size))
+    return _at(features, order), _at(values, order), depth, first_child
+
+
+def score(matrix, n_categorical, n_trees, sample_size, features, values):
+    """The anomaly score of each row: between 0 and 1, and higher the sooner it is isolated."""
+    features, thresholds, depth, first_child = _siblings_together(n_trees, features, values)
+    leaves, path = np.flatnonzero(features == LEAF), np.zeros(features.size, np.int64)
+    lengths = depth[leaves] + expected_depth(np.arange(sample_size + 1))[thresholds[leaves].astype(np.intp)]
+    path[leaves] = np.rint(lengths * _PATH_SCALE)
+    # Each category that is set apart gets a one-hot line, which makes every split a threshold.
+    tested, hot = features.astype(np.intp), np.flatnonzero((features != LEAF) & (features < n_categorical))
+    labels, lines = np.unique(thresholds[hot].astype(np.intp) * n_categorical + tested[hot], return_inverse=True)
+    hot_code, hot_feature = np.divmod(labels, n_categorical)
+    tested[hot], thresholds[hot] = len(matrix) + lines, 0
+    tested[leaves], thresholds[leaves] = 0, np.inf
+    # Added to this, a cell above the threshold carries into the upper half, and so leads to the second child.
+    steps = ((first_child + 1) << 32) - 1 - _sort_keys(0, thresholds)
 
     totals = np.empty(matrix.shape[1], dtype=np.int64)
     for first in range(0, matrix.shape[1], _BLOCK_ROWS):
-        cells = matrix[:, first : first + _BLOCK_ROWS].T.ravel()
-        row_start = np.arange(0, cells.size, len(matrix))
+        block = matrix[:, first : first + _BLOCK_ROWS]
+        block = np.concatenate([block, block[hot_feature] == hot_code[:, None]], dtype=np.float32)
+        cells, row_start = _sort_keys(0, block.T.ravel()), np.arange(0, block.size, len(block))
         node = np.arange(n_trees)[:, None]
         for _ in range(int(depth[-1])):
-            cell = _at(cells, _at(tested, node) + row_start)
-            node = _at(children, node + node + ((cell > _at(above, node)) & (cell <= _at(up_to, node))))
+            reached = _at(cells, _at(tested, node) + row_start)
+            reached += _at(steps, node)
+            node = np.right_shift(reached, 32, out=reached)
         totals[first : first + _BLOCK_ROWS] = _at(path, node).sum(axis=0)
     typical = n_trees * np.rint(expected_depth(sample_size) * _PATH_SCALE)
     return np.exp2(-totals / typical)

@@ -38,3 +38,8 @@ def test_a_split_draws_evenly_among_the_set_bits(n_words):
     expected = [[*np.flatnonzero(line), -1][int(share * line.sum())] for line, share in zip(allowed, shares)]
     words = np.packbits(allowed, axis=1, bitorder="little").view("<u8")
     assert isolation._draw_bit(words, np.random.default_rng(1)).tolist() == expected
+
+
+def test_scoring_takes_under_three_lookups_per_row_and_level(matrix):
+    n_lookups = _n_lookups(isolation.score, matrix, 2, N_TREES, SAMPLE_SIZE, *_grown(matrix))
+    assert n_lookups < 3 * N_TREES * N_ROWS * DEPTH
