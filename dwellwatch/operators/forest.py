@@ -128,6 +128,11 @@ def _deal(transitions: DataFrame, owner: Sequence[str], shard_rows: int) -> _Sha
     return _Shards.of(moves, aggregate(moves, owner, "count(*) AS n_moves"), shard_rows)
 
 
+def _locations(moves: pa.Table) -> list[pa.Array]:
+    """The sorted origins and the sorted targets."""
+    return [pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES]
+
+
 def _matrix(moves: pa.Table, locations: Sequence[pa.Array]) -> np.ndarray:
     """One line per feature; a location outside the vocabulary gets the code -1."""
     codes = [
@@ -147,12 +152,16 @@ def _cutoff(scores: np.ndarray, contamination: float | str) -> float:
     return float(below + (above - below) * (position - int(position)))
 
 
+def _nodes(matrix: np.ndarray, samples: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    features, values = isolation.grow(matrix, len(CATEGORICAL_FEATURES), samples, rng)
+    # Whole numbers fall on the same side of a threshold without its fraction, which would not compress.
+    return features, np.where(features == _DURATION, values, np.floor(values))
+
+
 def _forest(
     matrix: np.ndarray, samples: np.ndarray, rng: np.random.Generator, locations: Sequence[pa.Array]
 ) -> dict[str, object]:
-    features, values = isolation.grow(matrix, len(CATEGORICAL_FEATURES), samples, rng)
-    # Whole numbers fall on the same side of a threshold without its fraction, which would not compress.
-    node_features, node_values = isolation.pack(features, np.where(features == _DURATION, values, np.floor(values)))
+    node_features, node_values = isolation.pack(*_nodes(matrix, samples, rng))
     return {
         "n_features": sum(map(len, locations)) + len(NUMERIC_FEATURES),
         "n_locations": len(pc.unique(pa.concat_arrays(locations))),
@@ -179,7 +188,7 @@ def _scored(moves: pa.Table, forest: Mapping, layout: pa.Schema) -> pa.Table:
 
 def whole_forest(moves: pa.Table, owner_id: int, settings: ForestSettings, set_cutoff: bool = True) -> dict:
     """The `FOREST_COLUMNS` of an owner whose moves, two or more, a task holds in order and with their features."""
-    locations = [pc.unique(moves[name]).sort() for name in CATEGORICAL_FEATURES]
+    locations = _locations(moves)
     matrix = _matrix(moves, locations)
     forest = _forest(matrix, *settings.draw(owner_id, moves.num_rows), locations) | {"n_transitions": moves.num_rows}
     if set_cutoff:
@@ -352,10 +361,29 @@ def score_transitions(
 def training_scores(
     transitions: DataFrame, settings: ForestSettings = ForestSettings(), owner: Sequence[str] = HOME
 ) -> DataFrame:
-    """Grow the trees of `fit_forests` and add each training move's `score`; sets no cutoff."""
+    """Grow the trees of `fit_forests` and add each training move's `score`; sets no cutoff.
+
+    An ordinary owner's moves are scored by the task that grows its trees, and so are shuffled only once.
+    """
     shards = _deal(transitions, owner, settings.shard_rows)
-    trees = union_all(*(part for part in _grow(shards, settings, set_cutoff=False) if part is not None))
-    return _score(shards, shards.rows, trees).drop("cutoff")
+    schema = _scored_schema(shards.rows)[:-1]
+    layout, in_order = to_arrow_schema(schema), [(name, "ascending") for name in _MOVE_ORDER]
+
+    def grow_and_score(moves: pa.Table) -> pa.Table:
+        if moves.num_rows < 2:
+            return layout.empty_table()
+        moves, n_categorical = moves.drop_columns("shard").sort_by(in_order), len(CATEGORICAL_FEATURES)
+        matrix = _matrix(moves, _locations(moves))
+        samples, rng = settings.draw(moves[owner[0]][0].as_py(), moves.num_rows)
+        nodes = _nodes(matrix, samples, rng)
+        return pa.table([*moves.columns, isolation.score(matrix, n_categorical, *samples.shape, *nodes)], schema=layout)
+
+    ordinary = shards.grouped_moves(shards.rows.where("n_shards = 1"), schema.names[:-1])
+    scores = ordinary.applyInArrow(grow_and_score, schema)
+    if shards.large is None:
+        return scores
+    _, large = _grow(shards, settings, set_cutoff=False)
+    return scores.unionByName(_score(shards, shards.rows.where("n_shards > 1"), large).drop("cutoff"))
 
 
 def pooled(rows: DataFrame) -> DataFrame:
