@@ -10,6 +10,7 @@ A matrix here has one line per feature, the categorical codes first, and one col
 """
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 
@@ -17,7 +18,7 @@ LEAF = -1
 # Path lengths are summed as integers of this scale, so a score never depends on its batch.
 _PATH_SCALE = 2**40
 # Rows walked through the trees at once; sized for the processor's cache.
-_BLOCK_ROWS = 128
+_BLOCK_ROWS = 1024
 # Up to this size, a call of the generator for each sample costs more than its draws.
 _SMALL_SAMPLE = 500
 # The most bits that one of the `_sort_keys` takes.
@@ -247,47 +248,81 @@ def expected_depth(size):
     return np.where(size > 2, estimate, size - 1)
 
 
-def _siblings_together(n_trees, features, values):
-    """The features, values, depths and first children of the nodes, listed with each second child after the first.
-
-    A leaf is its own first child, so all rows can take the same number of steps.
-    """
-    is_split = features != LEAF
-    order, depth = np.arange(features.size), np.zeros(features.size)
-    start, end = 0, n_trees
-    while end < features.size:
-        start, end = end, end + 2 * np.count_nonzero(is_split[start:end])
-        order[start:end:2], order[start + 1 : end : 2] = np.arange(start, end).reshape(2, -1)
-        depth[start:end] = depth[start - 1] + 1
-    first_child = np.where(_at(is_split, order), n_trees + 2 * _at(is_split.cumsum() - 1, order), np.arange(order.size))
-    return _at(features, order), _at(values, order), depth, first_child
+class _Tests:
+    """The tests that some splits make. Splits that agree in feature and value share one."""
+
+    def __init__(self, features, values, n_categorical):
+        firsts, self._numbers = _distinct(_sort_keys(features.astype(np.int64), values))
+        self._values, self._n_categorical = _at(values, firsts)[:, None], n_categorical
+        self._bounds = [0, *np.bincount(_at(features, firsts)).cumsum().tolist()]
+
+    def passed_by(self, block):
+        """For each split, the rows that it would send to its second child: a line of words, with one bit per row."""
+        block = np.hstack([block, np.zeros((len(block), -block.shape[1] % 64), block.dtype)])
+        passed = np.empty((len(self._values), block.shape[1]), bool)
+        for feature, (start, end) in enumerate(pairwise(self._bounds)):
+            compare = np.equal if feature < self._n_categorical else np.greater
+            compare(block[feature], self._values[start:end], out=passed[start:end])
+        return _at(np.packbits(passed).view(np.uint64).reshape(-1, block.shape[1] // 64), self._numbers, axis=0)
+
+
+class _Routes:
+    """The ways down the trees. A route is a tree's number and then a bit for each level, 1 for the second child."""
+
+    def __init__(self, n_trees, sample_size, features, values):
+        # For each level that has splits, their places in it.
+        self._levels, is_split, start, end = [], features != LEAF, 0, n_trees
+        while end < features.size:
+            self._levels += is_split[start:end].nonzero()
+            start, end = end, end + 2 * self._levels[-1].size
+        height, n_splits = len(self._levels), np.array([level.size for level in self._levels], np.intp)
+        routes = [np.arange(n_trees) << height]
+        for depth, level in enumerate(self._levels, start=1):
+            above = _at(routes[-1], level)
+            routes.append(np.concatenate([above, above + (1 << (height - depth))]))
+        self._roots, routes = routes[0][:, None], np.concatenate(routes)
+        depths = np.arange(height + 1).repeat([n_trees, *(2 * n_splits)])
+        (splits,), (leaves,) = is_split.nonzero(), (~is_split).nonzero()
+
+        depth_left = _at(expected_depth(np.arange(sample_size + 1)), _at(values, leaves).astype(np.intp))
+        self._lengths = np.zeros(n_trees << height, np.int64)
+        self._lengths[_at(routes, leaves)] = np.rint((_at(depths, leaves) + depth_left) * _PATH_SCALE).astype(np.int64)
+
+        # A tier is one level of one tree. A row meets at most one of its splits.
+        tiers = _at(depths * n_trees + (routes >> height), splits)
+        self._by_tier = tiers.astype(np.min_scalar_type(height * n_trees)).argsort(kind="stable")
+        counts = np.bincount(tiers)
+        (self._tiers,) = counts.nonzero()
+        self._tier_starts = _at(counts.cumsum() - counts, self._tiers)
+
+    def total_lengths(self, passed, n_rows):
+        """Each row's path lengths, summed over the trees. `passed` is cut down to the rows that reach each split."""
+        height, n_trees, n_words = len(self._levels), len(self._roots), passed.shape[1]
+        reached, start = ~np.zeros((n_trees, n_words), np.uint64), 0
+        for level in self._levels:
+            rows, second = _at(reached, level, axis=0), passed[start : start + level.size]
+            second &= rows
+            rows ^= second
+            reached, start = np.concatenate([rows, second]), start + level.size
+        turns = np.zeros((height * n_trees, n_words), np.uint64)
+        turns[self._tiers] = np.bitwise_or.reduceat(_at(passed, self._by_tier, axis=0), self._tier_starts)
+        taken = np.zeros((n_trees, 64 * n_words), np.min_scalar_type(2**height - 1))
+        for bits in turns.view(np.uint8).reshape(height, n_trees, 8 * n_words):
+            taken += taken
+            taken += np.unpackbits(bits).reshape(taken.shape)
+        return _at(self._lengths, taken[:, :n_rows] + self._roots).sum(axis=0)
 
 
 def score(matrix, n_categorical, n_trees, sample_size, features, values):
-    """The anomaly score of each row: between 0 and 1, and higher the sooner it is isolated."""
-    features, thresholds, depth, first_child = _siblings_together(n_trees, features, values)
-    leaves, path = np.flatnonzero(features == LEAF), np.zeros(features.size, np.int64)
-    lengths = depth[leaves] + expected_depth(np.arange(sample_size + 1))[thresholds[leaves].astype(np.intp)]
-    path[leaves] = np.rint(lengths * _PATH_SCALE)
-    # Each category that is set apart gets a one-hot line, which makes every split a threshold.
-    tested, hot = features.astype(np.intp), np.flatnonzero((features != LEAF) & (features < n_categorical))
-    labels, lines = np.unique(thresholds[hot].astype(np.intp) * n_categorical + tested[hot], return_inverse=True)
-    hot_code, hot_feature = np.divmod(labels, n_categorical)
-    tested[hot], thresholds[hot] = len(matrix) + lines, 0
-    tested[leaves], thresholds[leaves] = 0, np.inf
-    # Added to this, a cell above the threshold carries into the upper half, and so leads to the second child.
-    steps = ((first_child + 1) << 32) - 1 - _sort_keys(0, thresholds)
+    """The anomaly score of each row: between 0 and 1, and higher the sooner it is isolated.
 
+    The rows that reach a node are a set of bits, so one operation takes 64 of them through its split.
+    """
+    routes, (splits,) = _Routes(n_trees, sample_size, features, values), (features != LEAF).nonzero()
+    tests = _Tests(_at(features, splits), _at(values, splits), n_categorical)
     totals = np.empty(matrix.shape[1], dtype=np.int64)
     for first in range(0, matrix.shape[1], _BLOCK_ROWS):
-        block = matrix[:, first : first + _BLOCK_ROWS]
-        block = np.concatenate([block, block[hot_feature] == hot_code[:, None]], dtype=np.float32)
-        cells, row_start = _sort_keys(0, block.T.ravel()), np.arange(0, block.size, len(block))
-        node = np.arange(n_trees)[:, None]
-        for _ in range(int(depth[-1])):
-            reached = _at(cells, _at(tested, node) + row_start)
-            reached += _at(steps, node)
-            node = np.right_shift(reached, 32, out=reached)
-        totals[first : first + _BLOCK_ROWS] = _at(path, node).sum(axis=0)
+        block = matrix[:, first : first + _BLOCK_ROWS].astype(np.float32, copy=False)
+        totals[first : first + _BLOCK_ROWS] = routes.total_lengths(tests.passed_by(block), block.shape[1])
     typical = n_trees * np.rint(expected_depth(sample_size) * _PATH_SCALE)
     return np.exp2(-totals / typical)
