@@ -13,7 +13,7 @@ An `owner` is a list of columns, of which the first is a whole number that seeds
 
 import sys
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from dwellwatch.operators.ordered import running
 from dwellwatch.operators.slicing import sliced
 from dwellwatch.session import tasks_for
 from dwellwatch.settings import HOME
-from dwellwatch.sources.scratch import checkpoint, is_small, lookup
+from dwellwatch.sources.scratch import broadcast_if_small, checkpoint, is_small, lookup
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(isolation)
@@ -80,22 +80,33 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class _Shards:
-    """Some `moves`, the `n_moves` and `n_shards` of their `large` owners, if any, and the `most` shards."""
+    """Some `moves`, their `owners`, the `n_moves` and `n_shards` of the `large` ones, if any, and the `most` shards."""
 
     owner: list[str]
     moves: DataFrame
+    owners: DataFrame
     large: DataFrame | None
     most: int
     n_tasks: int
+    is_mostly_ordinary: bool
 
     @classmethod
     def of(cls, moves: DataFrame, sizes: DataFrame, shard_rows: int) -> "_Shards":
         """`sizes` has each owner's columns and its `n_moves`."""
         owner = sizes.drop("n_moves").columns
         sizes = sizes.selectExpr("*", f"int(ceil(n_moves / {shard_rows})) AS n_shards")
-        most, n_moves = sizes.selectExpr("coalesce(max(n_shards), 1)", "coalesce(sum(n_moves), 0)").first()
+        most, n_moves, n_large = sizes.selectExpr(
+            "coalesce(max(n_shards), 1)", "coalesce(sum(n_moves), 0)", "coalesce(sum(IF(n_shards > 1, n_moves, 0)), 0)"
+        ).first()
         large = lookup(sizes.where("n_shards > 1")) if most > 1 else None
-        return cls(owner, moves, large, most, tasks_for(moves.sparkSession, n_moves))
+        n_tasks = tasks_for(moves.sparkSession, n_moves)
+        return cls(owner, moves, sizes.select(owner), large, most, n_tasks, 2 * n_large < n_moves)
+
+    def large_apart(self) -> "_Shards":
+        """For steps that read only the large owners' moves, several times: store those apart if they are the fewer."""
+        if self.large is None or not self.is_mostly_ordinary:
+            return self
+        return replace(self, moves=checkpoint(self.moves.join(self.large, self.owner, "left_semi")))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Few bytes mean much work here, so the partitions are not merged."""
@@ -125,7 +136,7 @@ class _Shards:
 
 def _deal(transitions: DataFrame, owner: Sequence[str], shard_rows: int) -> _Shards:
     moves = checkpoint(transitions)
-    return _Shards.of(moves, aggregate(moves, owner, "count(*) AS n_moves"), shard_rows)
+    return _Shards.of(moves, checkpoint(aggregate(moves, owner, "count(*) AS n_moves")), shard_rows)
 
 
 def _locations(moves: pa.Table) -> list[pa.Array]:
@@ -222,8 +233,13 @@ def _drawn_moves(shards: _Shards, moves: DataFrame, settings: ForestSettings) ->
     return union_all(moves_at(moves, lookup(draws), owner), vocabularies(moves, owner).join(sizes, owner))
 
 
-def _grow(shards: _Shards, settings: ForestSettings, set_cutoff: bool) -> tuple[DataFrame, DataFrame | None]:
-    """The forests of the ordinary owners, and those of the large ones, if any, still without their cutoffs."""
+def _grow(
+    shards: _Shards, settings: ForestSettings, set_cutoff: bool, apart: _Shards | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The forests of the ordinary owners, and those of the large ones, if any, still without their cutoffs.
+
+    The moves of the latter may have been stored `apart`.
+    """
     owner = shards.owner
     schema = forest_schema(shards.moves.select(owner))
     layout, in_order = to_arrow_schema(schema), [(name, "ascending") for name in _MOVE_ORDER]
@@ -248,7 +264,7 @@ def _grow(shards: _Shards, settings: ForestSettings, set_cutoff: bool) -> tuple[
     ordinary = shards.grouped_moves(shards.rows.where("n_shards = 1"), needed).applyInArrow(from_all, schema)
     if shards.large is None:
         return ordinary, None
-    drawn = _drawn_moves(shards, shards.rows.where("n_shards > 1").select(needed), settings)
+    drawn = _drawn_moves(shards, (apart or shards).rows.where("n_shards > 1").select(needed), settings)
     return ordinary, shards.grouped(drawn.selectExpr("*", "0 AS shard")).applyInArrow(from_drawn, schema)
 
 
@@ -327,8 +343,9 @@ def fit_forests(
 ) -> DataFrame:
     """One row per owner with at least two moves: its trees, vocabularies and cutoff."""
     shards = _deal(transitions, owner, settings.shard_rows)
-    ordinary, large = _grow(shards, settings, set_cutoff=True)
-    return ordinary if large is None else ordinary.unionByName(_with_cutoffs(shards, large, settings))
+    apart = shards.large_apart()
+    ordinary, large = _grow(shards, settings, set_cutoff=True, apart=apart)
+    return ordinary if large is None else ordinary.unionByName(_with_cutoffs(apart, large, settings))
 
 
 def fit_large_forests(transitions: DataFrame, sizes: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -355,7 +372,7 @@ def score_transitions(
     if tuple(owner) == FLEET and is_small(forests := checkpoint(forests)):
         return _score_in_place(FLEET, with_features(transitions), forests).selectExpr("*", _IS_ANOMALY)
     shards = _deal(transitions, owner, shard_rows)
-    needed = forests.join(lookup(shards.moves.select(*owner).distinct()), list(owner), "left_semi")
+    needed = forests.join(broadcast_if_small(shards.owners), list(owner), "left_semi")
     return _score(shards, shards.rows, needed).selectExpr("*", _IS_ANOMALY)
 
 
